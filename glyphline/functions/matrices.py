@@ -16,15 +16,20 @@ _FLOAT_OVERFLOW = 2.0**128 - 2.0**103
 
 def feature_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Parse packed images or numeric arrays into a matrix of the valid ones, and say which those are."""
-    if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
-        numerals = pc.match_substring_regex(column, rf"\A{NUMBER}(?: {NUMBER})*\z")
-        column = pc.split_pattern(pc.if_else(numerals, column, None), " ")
-    valid = np.array(pc.fill_null(pc.equal(pc.list_value_length(column), width), False), dtype=bool)
-    values = pc.list_flatten(column.filter(valid)).cast(pa.float64())
-    matrix = values.to_numpy(zero_copy_only=False).reshape(-1, width)
-    finite = (matrix.max(axis=1) < _FLOAT_OVERFLOW) & (matrix.min(axis=1) > -_FLOAT_OVERFLOW)
-    valid[valid] = finite
-    return (matrix if finite.all() else matrix[finite]), valid
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    valid, blocks = np.zeros(len(column), dtype=bool), []
+    for rows, lists in _number_lists(column):
+        fits = _as_mask(pc.equal(pc.list_value_length(lists), width))
+        block = lists.filter(fits).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+        finite = np.abs(block).max(axis=1).astype(np.float64) < _FLOAT_OVERFLOW
+        valid[rows[fits][finite]] = True
+        blocks.append((rows[fits][finite], block[finite]))
+
+    matrix, places = np.empty((valid.sum(), width)), np.cumsum(valid) - 1
+    for rows, block in blocks:
+        matrix[places[rows]] = block
+    return matrix, valid
 
 
 def list_column(matrix: np.ndarray) -> pa.Array:
@@ -44,3 +49,34 @@ def row_groups(rows: pa.Table, keys: Sequence[str]) -> Iterator[tuple[tuple, np.
     groups = numbered.group_by(keys, use_threads=False).aggregate([("position", "list")])
     key_values = zip(*(groups[key].to_pylist() for key in keys))
     return zip(key_values, (positions.values.to_numpy() for positions in groups["position_list"]))
+
+
+def _number_lists(column: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """The rows that hold only numbers, in one or two lots: their positions and their values."""
+    if not (pa.types.is_string(column.type) or pa.types.is_large_string(column.type)):
+        yield np.arange(len(column)), column
+        return
+    plain = _as_mask(pc.match_substring_regex(column, r"\A[0-9]{1,3}(?: [0-9]{1,3})*\z"))
+    if plain.any():
+        yield np.flatnonzero(plain), _small_integers(column.filter(plain))
+    others = column.filter(~plain)
+    numerals = _as_mask(pc.match_substring_regex(others, rf"\A{NUMBER}(?: {NUMBER})*\z"))
+    yield np.flatnonzero(~plain)[numerals], pc.split_pattern(others.filter(numerals), " ").cast(pa.list_(pa.float64()))
+
+
+def _small_integers(texts: pa.Array) -> pa.Array:
+    """Read lists of up to three digits, as nearly all images are, from their bytes: far faster than split and cast."""
+    padded = pc.binary_join_element_wise(texts.cast(pa.string()), "", " ")
+    offsets = np.frombuffer(padded.buffers()[1], np.int32, len(padded) + 1)
+    characters = np.frombuffer(padded.buffers()[2], np.uint8, offsets[-1])
+    is_digit = characters != ord(" ")
+    digits = characters & 0x0F
+    values = digits.astype(np.uint16)
+    values[1:] += digits[:-1] * np.uint16(10)
+    values[2:] += digits[:-2] * is_digit[1:-1] * np.uint16(100)
+    last_digits = np.flatnonzero(~is_digit[1:])
+    return pa.LargeListArray.from_arrays(np.searchsorted(last_digits, offsets), values[last_digits])
+
+
+def _as_mask(flags: pa.Array) -> np.ndarray:
+    return flags.fill_null(False).to_numpy(zero_copy_only=False)

@@ -1,9 +1,9 @@
 """The arithmetic of one training pass: what a block of rows contributes, and the step that follows.
 
 Training minimises ``C * summed softmax log loss + summed absolute weights``. A pass over the data
-is by far the dearest part, so each pass gathers curvature as well as slope, and a proximal Newton
-step (Lee, Sun and Saunders, 2014) gets there in about a dozen passes. Curvature is kept per class,
-which makes it linear in the number of classes; doubled, it bounds the full Hessian from above.
+is by far the dearest part, so passes gather curvature as well as slope, and proximal Newton steps
+(Lee, Sun and Saunders, 2014) get there in about a dozen of them. Curvature is kept per class, which
+makes it linear in the number of classes; doubled, it bounds the full Hessian from above.
 
 Coefficients are a matrix with one row per class. Its last column holds the intercepts.
 """
@@ -22,19 +22,19 @@ MAX_PASSES = 500
 
 # How far one coefficient may move a class score in the first step. Each good step widens it.
 _FIRST_RADIUS = 3.0
+# Curvature is measured again once the objective has fallen by this share, or after this many passes.
+_CURVATURE_DRIFT = 0.15
+_CURVATURE_PASSES = 6
 _INNER_ITERATIONS = 60
 
 
-class LossTerms(NamedTuple):
-    """Loss, gradient and curvature summed over some rows. Its size does not depend on their number.
+class Curvature(NamedTuple):
+    """For each class, the moments of the features when rows weigh ``p * (1 - p)``.
 
-    For each class, rows weigh ``p * (1 - p)``: ``mass`` is their total, ``means`` the weighted means of
-    the features and ``scatter`` their weighted products about those means. Scatter is held in units of
-    each feature's range, ``high - low``, so that single precision neither overflows nor cancels.
+    ``mass`` is the total weight and ``scatter`` the weighted products about ``means``. Scatter is held in
+    units of each feature's range, ``high - low``, so that single precision neither overflows nor cancels.
     """
 
-    loss: float
-    gradient: np.ndarray
     mass: np.ndarray
     means: np.ndarray
     scatter: np.ndarray
@@ -42,53 +42,43 @@ class LossTerms(NamedTuple):
     high: np.ndarray
 
 
-def measure(coefficients: np.ndarray, features: np.ndarray, classes: np.ndarray) -> LossTerms:
+class LossTerms(NamedTuple):
+    """What some rows add up to. Its size does not depend on their number."""
+
+    loss: float
+    gradient: np.ndarray
+    curvature: Curvature | None
+
+
+def measure(coefficients: np.ndarray, features: np.ndarray, classes: np.ndarray, with_curvature: bool) -> LossTerms:
     """The terms of one block of rows, given the index of each row's true class."""
     loss, residuals = softmax_loss(features @ coefficients[:, :-1].T + coefficients[:, -1], classes)
     gradient = np.column_stack([residuals.T @ features, residuals.sum(axis=0)])
-
-    low, high = features.min(axis=0), features.max(axis=0)
-    span = _span(low, high)
-    unit = ((features - low) / span).astype(np.float32)
-    errors = np.abs(residuals.T)
-    row_weights = np.maximum(errors * (1 - errors), 1e-14).astype(np.float32, order="C")
-    mass = row_weights.sum(axis=1)
-    means = row_weights @ unit / mass[:, None]
-    scatter = np.empty((len(mass), len(span), len(span)), dtype=np.float32)
-    centred = np.empty_like(unit)
-    for index, spread in enumerate(np.sqrt(row_weights)):
-        np.subtract(unit, means[index], out=centred)
-        centred *= spread[:, None]
-        np.matmul(centred.T, centred, out=scatter[index])
-    return LossTerms(loss, gradient, mass.astype(float), low + means * span, scatter, low, high)
+    return LossTerms(loss, gradient, _curvature(features, np.abs(residuals.T)) if with_curvature else None)
 
 
 def combine(left: LossTerms, right: LossTerms) -> LossTerms:
     """The terms of two sets of rows together."""
-    low, high = np.minimum(left.low, right.low), np.maximum(left.high, right.high)
-    span, mass, apart = _span(low, high), left.mass + right.mass, right.means - left.means
-    between = (apart / span * np.sqrt(left.mass * right.mass / mass)[:, None]).astype(np.float32)
-    scatter = between[:, :, None] * between[:, None, :]
-    for side in (left, right):
-        ratio = (_span(side.low, side.high) / span).astype(np.float32)
-        scatter += side.scatter * np.outer(ratio, ratio)
-    means = left.means + apart * (right.mass / mass)[:, None]
-    return LossTerms(left.loss + right.loss, left.gradient + right.gradient, mass, means, scatter, low, high)
+    curvature = _merge_curvatures(left.curvature, right.curvature) if left.curvature else None
+    return LossTerms(left.loss + right.loss, left.gradient + right.gradient, curvature)
 
 
 class Descent:
-    """The state of one fit between passes: measure ``trial``, call ``advance``, and repeat until ``done``."""
+    """The state of one fit between passes.
+
+    Measure ``trial``, with curvature if it ``wants_curvature``, call ``advance``, and repeat until ``done``.
+    """
 
     def __init__(self, c_value: float, class_sizes: np.ndarray, width: int, start: np.ndarray | None = None):
         log_shares = np.log(np.maximum(class_sizes, 1e-9) / class_sizes.sum())
         self._blank = np.column_stack([np.zeros((len(class_sizes), width)), log_shares])
         self._blank_objective = -c_value * float(class_sizes @ log_shares)
-        self._radius = _FIRST_RADIUS
+        self._radius, self._streak = _FIRST_RADIUS, 0
+        self._curvature, self._curvature_objective, self._curvature_pass = None, np.inf, 0
         self.c_value = c_value
         self.best = self.trial = self._target = self._blank if start is None else start
         self.objective = self.start_objective = np.inf
-        self.passes = self._streak = 0
-        self.done = False
+        self.passes, self.wants_curvature, self.done = 0, True, False
 
     def advance(self, terms: LossTerms) -> None:
         """Take in the terms of all rows at ``trial`` and choose the next trial."""
@@ -105,21 +95,26 @@ class Descent:
             self._step_from_trial(objective, terms)
         else:
             self.trial = self._target = (self.best + self._target) / 2
-            self._streak, self._radius = 0, self._radius / 3
+            self._streak, self._radius, self.wants_curvature = 0, self._radius / 3, True
 
     def _step_from_trial(self, objective: float, terms: LossTerms) -> None:
         gain, self.objective, self.best = self.objective - objective, objective, self.trial
-        target = _newton_target(self.best, terms, self.c_value, self._radius)
+        if terms.curvature:
+            self._curvature, self._curvature_objective, self._curvature_pass = terms.curvature, objective, self.passes
+        target = _newton_target(self.best, terms.gradient, self._curvature, self.c_value, self._radius)
         promised = self.c_value * np.sum(terms.gradient * (self.best - target)) + _penalty(self.best) - _penalty(target)
         settled = self._streak >= 2 and max(promised, gain / 2) < TOLERANCE * objective
         self.done = bool(settled or promised < TOLERANCE**2 * objective)
+        self.wants_curvature = bool(
+            objective - promised < (1 - _CURVATURE_DRIFT) * self._curvature_objective
+            or self.passes - self._curvature_pass >= _CURVATURE_PASSES
+        )
 
         ahead = target + min(self._streak / (self._streak + 3), 0.9) * (target - self._target)
         # Momentum must not carry a weight across zero, or the model would lose its sparsity.
         overshoot = np.where(ahead * target > 0, 0.0, ahead)[:, :-1]
-        ahead += np.column_stack([-overshoot, np.sum(overshoot * terms.means, axis=1)])
-        self.trial, self._target = ahead, target
-        self._streak, self._radius = self._streak + 1, self._radius * 1.5
+        self.trial = ahead + np.column_stack([-overshoot, np.sum(overshoot * self._curvature.means, axis=1)])
+        self._target, self._streak, self._radius = target, self._streak + 1, self._radius * 1.5
 
 
 def _span(low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -130,21 +125,49 @@ def _penalty(coefficients: np.ndarray) -> float:
     return float(np.abs(coefficients[:, :-1]).sum())
 
 
-def _newton_target(coefficients: np.ndarray, terms: LossTerms, c_value: float, radius: float) -> np.ndarray:
+def _curvature(features: np.ndarray, errors: np.ndarray) -> Curvature:
+    low, high = features.min(axis=0), features.max(axis=0)
+    span = _span(low, high)
+    unit = ((features - low) / span).astype(np.float32)
+    row_weights = np.maximum(errors * (1 - errors), 1e-14).astype(np.float32, order="C")
+    mass = row_weights.sum(axis=1)
+    means = row_weights @ unit / mass[:, None]
+    scatter, centred = np.empty((len(mass), len(span), len(span)), dtype=np.float32), np.empty_like(unit)
+    for index, spread in enumerate(np.sqrt(row_weights)):
+        np.subtract(unit, means[index], out=centred)
+        centred *= spread[:, None]
+        np.matmul(centred.T, centred, out=scatter[index])
+    return Curvature(mass.astype(float), low + means * span, scatter, low, high)
+
+
+def _merge_curvatures(left: Curvature, right: Curvature) -> Curvature:
+    low, high = np.minimum(left.low, right.low), np.maximum(left.high, right.high)
+    span, mass, apart = _span(low, high), left.mass + right.mass, right.means - left.means
+    between = (apart / span * np.sqrt(left.mass * right.mass / mass)[:, None]).astype(np.float32)
+    scatter = between[:, :, None] * between[:, None, :]
+    for side in (left, right):
+        ratio = (_span(side.low, side.high) / span).astype(np.float32)
+        scatter += side.scatter * np.outer(ratio, ratio)
+    return Curvature(mass, left.means + apart * (right.mass / mass)[:, None], scatter, low, high)
+
+
+def _newton_target(
+    coefficients: np.ndarray, gradient: np.ndarray, curvature: Curvature, c_value: float, radius: float
+) -> np.ndarray:
     """Minimise the penalty plus a damped quadratic model of the loss, on centred features of unit range."""
-    span = _span(terms.low, terms.high)
+    span = _span(curvature.low, curvature.high)
     weights, penalties = coefficients[:, :-1] * span, 1 / (c_value * span)
-    tilt = terms.gradient[:, -1]
-    slope = (terms.gradient[:, :-1] - terms.means * tilt[:, None]) / span
+    tilt = gradient[:, -1]
+    slope = (gradient[:, :-1] - curvature.means * tilt[:, None]) / span
 
     # Damping in proportion to the distance from optimality tames rare features and fades at the end.
     violation = np.where(weights != 0, np.abs(slope + penalties * np.sign(weights)), np.abs(slope) - penalties)
-    bowl, diagonal = 2 * terms.scatter, np.arange(len(span))
+    bowl, diagonal = 2 * curvature.scatter, np.arange(len(span))
     bowl[:, diagonal, diagonal] += np.maximum(violation / radius, 1e-12)
     solved = _solve_lasso(bowl, slope, weights, penalties) / span
 
-    shift = tilt / (2 * terms.mass + np.abs(tilt) / radius)
-    intercepts = coefficients[:, -1] - shift - np.sum(terms.means * (solved - coefficients[:, :-1]), axis=1)
+    shift = tilt / (2 * curvature.mass + np.abs(tilt) / radius)
+    intercepts = coefficients[:, -1] - shift - np.sum(curvature.means * (solved - coefficients[:, :-1]), axis=1)
 
     # Moving a feature's weight in all classes alike changes no probability; at the median it costs least.
     ranked = np.sort(solved, axis=0)

@@ -3,7 +3,7 @@
 Examples are parsed once into cached blocks of numbers. Each pass then adds up loss, gradient and
 curvature in every task, merges those in a tree, and takes one Newton step per model. Several models
 share the passes, which is what makes cross-validation and penalty search affordable. MLlib's
-``LogisticRegression`` reaches the same objective, but in some five times the passes, one model at a
+``LogisticRegression`` reaches the same objective, but in about four times the passes, one model at a
 time, and it cannot start from given weights.
 """
 
@@ -14,6 +14,7 @@ import pickle
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +25,16 @@ from pyspark.sql import functions as F
 from glyphline.defaults import C_VALUE, IMAGE_WIDTH
 from glyphline.functions.linear import LinearModel, confusion_cells
 from glyphline.functions.matrices import feature_matrix
-from glyphline.functions.newton import Descent, LossTerms, combine, measure
+from glyphline.functions.newton import Curvature, Descent, LossTerms, combine, measure
 from glyphline.operators.metrics import macro_precision
 from glyphline.session import collect_bounded
 
 _BLOCK_SCHEMA = "parts array<bigint>, labels array<bigint>, dtype string, features binary"
 _TERMS_SCHEMA = "fit bigint, task bigint, terms binary"
-_BLOCK_ROWS = 2_500
+_BLOCK_ROWS = 2_000
 _TASKS_PER_CORE = 3
 _MERGE_FAN_IN = 64
-_COLLECTED_BYTES = 32 << 20
+_COLLECTED_BYTES = 48 << 20
 _MAX_CLASS_COUNTS = 1_000_000
 
 
@@ -57,15 +58,25 @@ class Fitted:
     start_objective: float
     passes: int
 
-    @classmethod
-    def of(cls, descent: Descent, labels: np.ndarray, class_sizes: np.ndarray) -> Fitted:
-        model = LinearModel(labels, descent.best[:, -1], np.ascontiguousarray(descent.best[:, :-1]) + 0.0)
-        return cls(model, class_sizes, descent.c_value, descent.objective, descent.start_objective, descent.passes)
-
     def rows(self, model_name: str) -> list[tuple]:
         """One row of the registry's ``FIT_SCHEMA`` per class."""
         columns = (self.model.labels, self.class_sizes, self.model.intercepts, self.model.weights)
-        return [(model_name, *row, self.objective, self.c_value) for row in zip(*(column.tolist() for column in columns))]
+        classes = zip(*(column.tolist() for column in columns))
+        return [(model_name, *values, self.objective, self.c_value) for values in classes]
+
+
+class _Run(NamedTuple):
+    """A fit in progress."""
+
+    descent: Descent
+    labels: np.ndarray
+    class_sizes: np.ndarray
+    parts: list[int] | None = None
+
+    def result(self) -> Fitted:
+        state = self.descent
+        model = LinearModel(self.labels, state.best[:, -1], state.best[:, :-1].copy())
+        return Fitted(model, self.class_sizes, state.c_value, state.objective, state.start_objective, state.passes)
 
 
 class TrainingSet:
@@ -75,27 +86,33 @@ class TrainingSet:
     numbered parts, such as folds or weeks, from which each fit takes its pick.
     """
 
-    def __init__(self, examples: DataFrame, part: Column | None = None, features: str = "img", width: int = IMAGE_WIDTH):
+    def __init__(
+        self, examples: DataFrame, part: Column | None = None, features: str = "img", width: int = IMAGE_WIDTH
+    ):
         self.width = width
         rows = examples.select(
             (F.lit(0) if part is None else part).cast("bigint").alias("part"),
             F.col("label").cast("bigint"),
             F.col(features).alias("features"),
-        ).dropna()
+        ).where("part IS NOT NULL AND label IS NOT NULL")
+        # A few files are spread over the cores first. Many need no shuffle at all.
         cores = examples.sparkSession.sparkContext.defaultParallelism
-        # A few files are spread over the cores. Many are not shuffled, only read by a bounded number of tasks.
-        few_files = len(examples.inputFiles()) < cores
-        self._tasks = cores if few_files else cores * _TASKS_PER_CORE
-        rows = rows.repartition(self._tasks) if few_files else rows.coalesce(self._tasks)
-        self._blocks = rows.mapInArrow(lambda batches: _pack_blocks(batches, width), _BLOCK_SCHEMA).persist()
-        sizes = self._blocks.selectExpr("inline(arrays_zip(parts, labels))").groupBy("parts", "labels").count()
+        if len(examples.inputFiles()) < cores:
+            rows = rows.repartition(cores)
+        self._cache = rows.mapInArrow(lambda batches: _pack_blocks(batches, width), _BLOCK_SCHEMA).persist()
+        sizes = self._cache.selectExpr("inline(arrays_zip(parts, labels))").groupBy("parts", "labels").count()
         self._sizes = collect_bounded(sizes, _MAX_CLASS_COUNTS, "combinations of part and label")
 
+        # Every task of a pass sends a curvature matrix, so their number is kept in step with the cores.
+        n_blocks = math.ceil(self.class_sizes().total() / _BLOCK_ROWS)
+        self._tasks = max(2, min(n_blocks, cores * _TASKS_PER_CORE))
+        self._blocks = self._cache.coalesce(self._tasks)
+
     def __enter__(self) -> TrainingSet:
         return self
 
     def __exit__(self, *exception) -> None:
-        self._blocks.unpersist()
+        self._cache.unpersist()
 
     @property
     def parts(self) -> list[int]:
@@ -113,100 +130,115 @@ class TrainingSet:
     def fit(self, fits: Sequence[Fit], on_pass: Callable[[Fitted], None] | None = None) -> list[Fitted | None]:
         """Train the models side by side. A fit whose rows have fewer than two labels gives None.
 
-        ``on_pass`` is shown the progress of every unfinished fit after each pass.
+        ``on_pass`` is shown the progress of every running fit after each pass.
         """
-        states = {index: state for index, fit in enumerate(fits) if (state := self._begin(fit))}
-        while running := {index: state for index, state in states.items() if not state[0].done}:
-            trials = {index: (descent.trial, labels, fits[index].parts) for index, (descent, labels, _) in running.items()}
-            for index, terms in self._measure(trials).items():
-                running[index][0].advance(terms)
+        runs = [self._begin(fit) for fit in fits]
+        while running := [run for run in runs if run and not run.descent.done]:
+            for run, terms in zip(running, self._measure(running)):
+                run.descent.advance(terms)
                 if on_pass:
-                    on_pass(Fitted.of(*running[index]))
-        return [Fitted.of(*states[index]) if index in states else None for index in range(len(fits))]
+                    on_pass(run.result())
+        return [run.result() if run else None for run in runs]
 
     def macro_precisions(self, tests: Sequence[tuple[LinearModel, int]]) -> list[float | None]:
         """The score of each model on the part paired with it, in one pass. An empty part gives None."""
-        width = self.width
+        width, names = self.width, ["test", "label", "prediction", "n_rows"]
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for parts, labels, features in _unpack_blocks(batches, width):
                 for index, (model, part) in enumerate(tests):
                     cells = confusion_cells(model, features[parts == part], labels[parts == part])
-                    yield pa.record_batch([np.full(len(cells[0]), index), *cells], ["test", "label", "prediction", "n_rows"])
+                    yield pa.record_batch([np.full(len(cells[0]), index), *cells], names)
 
-        confusion = self._blocks.mapInArrow(count, "test bigint, label bigint, prediction bigint, n_rows bigint")
+        confusion = self._blocks.mapInArrow(count, ", ".join(f"{name} bigint" for name in names))
         scores = dict(macro_precision(confusion, ["test"]).select("test", "score").collect()) if tests else {}
         return [scores.get(index) for index in range(len(tests))]
 
-    def _begin(self, fit: Fit) -> tuple[Descent, np.ndarray, np.ndarray] | None:
+    def _begin(self, fit: Fit) -> _Run | None:
         found = self.class_sizes(fit.parts)
         if len(found) < 2:
             return None
-        labels = np.array(sorted({*found, *(fit.start.labels.tolist() if fit.start else ())}))
-        sizes, start = np.array([found[label] for label in labels.tolist()]), None
-        if fit.start:
+        labels = sorted({*found, *(fit.start.labels.tolist() if fit.start else ())})
+        sizes, start = np.array([found[label] for label in labels]), None
+        if known := fit.start:
             start = np.zeros((len(labels), self.width + 1))
-            start[np.searchsorted(labels, fit.start.labels)] = np.column_stack([fit.start.weights, fit.start.intercepts])
-        return Descent(fit.c_value, sizes, self.width, start), labels, sizes
+            start[np.searchsorted(labels, known.labels)] = np.column_stack([known.weights, known.intercepts])
+        parts = None if fit.parts is None else list(fit.parts)
+        return _Run(Descent(fit.c_value, sizes, self.width, start), np.array(labels), sizes, parts)
 
-    def _measure(self, trials: dict[int, tuple]) -> dict[int, LossTerms]:
-        """One pass: the terms of each fit's rows at its trial coefficients."""
+    def _measure(self, runs: Sequence[_Run]) -> list[LossTerms]:
+        """One pass: the terms of each run's rows at its trial coefficients."""
         width = self.width
+        trials = [(run.descent.trial, run.descent.wants_curvature, run.labels, run.parts) for run in runs]
 
         def measure_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, LossTerms]]:
             task = TaskContext.get().partitionId()
             for parts, labels, features in _unpack_blocks(batches, width):
-                for index, (coefficients, classes, wanted) in trials.items():
-                    rows = slice(None) if wanted is None else np.isin(parts, list(wanted))
-                    if len(labels[rows]):
-                        yield (index, task), measure(coefficients, features[rows], np.searchsorted(classes, labels[rows]))
+                for index, (coefficients, with_curvature, classes, wanted) in enumerate(trials):
+                    rows = slice(None) if wanted is None else np.isin(parts, wanted)
+                    if len(truth := np.searchsorted(classes, labels[rows])):
+                        yield (index, task), measure(coefficients, features[rows], truth, with_curvature)
 
         partial = self._blocks.mapInArrow(lambda batches: _write_terms(measure_blocks(batches)), _TERMS_SCHEMA)
-        tasks, bytes_per_task = self._tasks, sum(4 * len(classes) * width**2 for _, classes, _ in trials.values())
-        while tasks > 1 and tasks * bytes_per_task > _COLLECTED_BYTES:
+        tasks = self._tasks
+        task_bytes = sum(trial.nbytes * (width // 2 if with_curvature else 1) for trial, with_curvature, *_ in trials)
+        while tasks > 2 and tasks * task_bytes > _COLLECTED_BYTES:
             tasks = math.ceil(tasks / _MERGE_FAN_IN)
+            merge_id = F.expr(f"int(fit * {tasks} + task)")
             partial = (
                 partial.withColumn("task", F.col("task") % tasks)
-                .repartition(min(tasks * len(trials), self._tasks), "fit", "task")
+                .repartitionById(min(tasks * len(runs), self._tasks), merge_id)
                 .mapInArrow(lambda batches: _write_terms(_read_terms(batches)), _TERMS_SCHEMA)
             )
-        collected = _read_terms(partial.toArrow().to_batches())
-        return _add_by_key((index, terms) for (index, _), terms in collected)
+        totals = _add_by_key((index, terms) for (index, _), terms in _read_terms(partial.toArrow().to_batches()))
+        return [totals[index] for index in range(len(runs))]
 
 
 def fit_in_memory(features: np.ndarray, labels: np.ndarray, c_value: float) -> Fitted | None:
     """The same fit for rows that one task already holds."""
-    classes, indices, sizes = np.unique(labels, return_inverse=True, return_counts=True)
+    classes, truth, sizes = np.unique(labels, return_inverse=True, return_counts=True)
     if len(classes) < 2:
         return None
     descent = Descent(c_value, sizes, features.shape[1])
     while not descent.done:
-        descent.advance(measure(descent.trial, features, indices))
-    return Fitted.of(descent, classes, sizes)
+        descent.advance(measure(descent.trial, features, truth, descent.wants_curvature))
+    return _Run(descent, classes, sizes).result()
 
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Parse rows into blocks, each stored in the narrowest number type that loses nothing."""
+    """Parse rows into blocks. Those whose values are all bytes, as pixels usually are, are stored as such."""
     for batch in batches:
         matrix, valid = feature_matrix(batch["features"], width)
         parts, labels = batch["part"].to_numpy()[valid], batch["label"].to_numpy()[valid]
-        for start in range(0, len(matrix), _BLOCK_ROWS):
-            rows = slice(start, start + _BLOCK_ROWS)
-            with np.errstate(over="ignore", invalid="ignore"):
-                narrowed = (matrix[rows].astype(dtype) for dtype in ("u1", "<f2", "<f4", "<f8"))
-                block = next(block for block in narrowed if np.array_equal(block, matrix[rows]))
-            values = {"parts": parts[rows], "labels": labels[rows], "dtype": block.dtype.str, "features": block.tobytes()}
-            yield pa.record_batch({name: [value] for name, value in values.items()})
+        as_bytes = np.clip(matrix, 0, 255).astype(np.uint8)
+        lossless = (as_bytes == matrix).all(axis=1)
+        for values, kept in ((as_bytes, np.flatnonzero(lossless)), (matrix, np.flatnonzero(~lossless))):
+            for start in range(0, len(kept), _BLOCK_ROWS):
+                rows = kept[start : start + _BLOCK_ROWS]
+                block = (parts[rows], labels[rows], values.dtype.str, values[rows].tobytes())
+                yield pa.record_batch([[value] for value in block], ["parts", "labels", "dtype", "features"])
 
 
 def _unpack_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The parts, labels and features of the blocks, with small blocks joined to their neighbours."""
+
+    def joined(blocks: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        parts, labels, features = zip(*blocks)
+        return np.concatenate(parts), np.concatenate(labels), np.concatenate(features, dtype=np.float64)
+
+    waiting = []
     for batch in batches:
         for parts, labels, dtype, features in zip(*batch.columns):
             matrix = np.frombuffer(features.as_buffer(), dtype.as_py()).reshape(-1, width)
-            yield parts.values.to_numpy(), labels.values.to_numpy(), matrix.astype(np.float64)
+            waiting.append((parts.values.to_numpy(), labels.values.to_numpy(), matrix))
+            if sum(len(block[0]) for block in waiting) >= _BLOCK_ROWS:
+                yield joined(waiting)
+                waiting = []
+    if waiting:
+        yield joined(waiting)
 
 
-def _add_by_key(keyed_terms: Iterable[tuple[object, LossTerms]]) -> dict:
+def _add_by_key[K](keyed_terms: Iterable[tuple[K, LossTerms]]) -> dict[K, LossTerms]:
     totals = {}
     for key, terms in keyed_terms:
         totals[key] = combine(totals[key], terms) if key in totals else terms
@@ -214,11 +246,14 @@ def _add_by_key(keyed_terms: Iterable[tuple[object, LossTerms]]) -> dict:
 
 
 def _write_terms(keyed_terms: Iterable[tuple[tuple, LossTerms]]) -> Iterator[pa.RecordBatch]:
-    for (fit, task), terms in _add_by_key(keyed_terms).items():
-        yield pa.record_batch({"fit": [fit], "task": [task], "terms": [pickle.dumps(tuple(terms), protocol=5)]})
+    """Add up the terms of each fit and task, and give each total one row."""
+    for (fit, task), (loss, gradient, curvature) in _add_by_key(keyed_terms).items():
+        packed = pickle.dumps((loss, gradient, *(curvature or ())), protocol=5)
+        yield pa.record_batch({"fit": [fit], "task": [task], "terms": [packed]})
 
 
 def _read_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, LossTerms]]:
     for batch in batches:
-        for fit, task, terms in zip(*batch.columns):
-            yield (fit.as_py(), task.as_py()), LossTerms(*pickle.loads(terms.as_buffer()))
+        for fit, task, packed in zip(*batch.columns):
+            loss, gradient, *curvature = pickle.loads(packed.as_buffer())
+            yield (fit.as_py(), task.as_py()), LossTerms(loss, gradient, Curvature(*curvature) if curvature else None)
