@@ -33,8 +33,8 @@ def token_count(img: Column) -> Column:
 def img_verdict(img: Column, width: int = IMAGE_WIDTH, missing: str = "missing") -> Column:
     """``ok``, or why the text is no image: it is ``missing``, has a ``bad_token`` or the ``wrong_width``."""
     return (
-        F.when(img.isNull() | (img == ""), missing)
-        .when(is_number_list(img, width), "ok")
+        F.when(is_number_list(img, width), "ok")
+        .when(img.isNull() | (img == ""), missing)
         .when(is_number_list(img), "wrong_width")
         .otherwise("bad_token")
     )

@@ -41,15 +41,22 @@ class LinearModel:
 
 def models_from_rows(weights: pa.Table) -> list[LinearModel]:
     """Assemble the versions found in rows of the weights table."""
+    return models_by_key(weights, []).get((), [])
+
+
+def models_by_key(weights: pa.Table, keys: Sequence[str]) -> dict[tuple, list[LinearModel]]:
+    """The versions found in rows of the weights table, for each value of some of its columns."""
+    found: dict[tuple, list[LinearModel]] = {}
     if not len(weights):
-        return []
+        return found
     weights = weights.sort_by("class_label")
     labels, intercepts = weights["class_label"].to_numpy(), weights["intercept"].to_numpy()
+    names, versions = weights["model_name"], weights["model_version"]
     matrix = pc.list_flatten(weights["weights"]).to_numpy().reshape(len(weights), -1)
-    return [
-        LinearModel(labels[rows], intercepts[rows], matrix[rows], name, version)
-        for (name, version), rows in row_groups(weights, ["model_name", "model_version"])
-    ]
+    for key, rows in row_groups(weights, list(dict.fromkeys([*keys, "model_name", "model_version"]))):
+        identity = names[rows[0]].as_py(), versions[rows[0]].as_py()
+        found.setdefault(key[: len(keys)], []).append(LinearModel(labels[rows], intercepts[rows], matrix[rows], *identity))
+    return found
 
 
 def softmax_loss(scores: np.ndarray, classes: np.ndarray) -> tuple[float, np.ndarray]:

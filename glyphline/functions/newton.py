@@ -162,9 +162,16 @@ def _newton_target(
 
     # Damping in proportion to the distance from optimality tames rare features and fades at the end.
     violation = np.where(weights != 0, np.abs(slope + penalties * np.sign(weights)), np.abs(slope) - penalties)
-    bowl, diagonal = 2 * curvature.scatter, np.arange(len(span))
-    bowl[:, diagonal, diagonal] += np.maximum(violation / radius, 1e-12)
-    solved = _solve_lasso(bowl, slope, weights, penalties) / span
+    damping = np.maximum(violation / radius, 1e-12)
+
+    # A weight at zero whose slope is far from outweighing the penalty sits this step out.
+    pull = np.where(weights != 0, np.inf, np.abs(slope) / penalties)
+    moving = np.argsort(-pull, axis=1, kind="stable")[:, : max(1, np.sum(pull > 0.5, axis=1).max())]
+    cells = np.arange(len(weights))[:, None], moving
+    bowl = 2 * np.stack([scatter[kept][:, kept] for scatter, kept in zip(curvature.scatter, moving)])
+    np.einsum("cii->ci", bowl)[:] += damping[cells]
+    solved = np.zeros_like(weights)
+    solved[cells] = _solve_lasso(bowl, slope[cells], weights[cells], penalties[moving]) / span[moving]
 
     shift = tilt / (2 * curvature.mass + np.abs(tilt) / radius)
     intercepts = coefficients[:, -1] - shift - np.sum(curvature.means * (solved - coefficients[:, :-1]), axis=1)

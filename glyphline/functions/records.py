@@ -9,17 +9,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glyphline.functions.numbers import is_number
+from glyphline.functions.numbers import SMALL_NUMBER, is_number
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^,"\r\n]*+)'
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+_FIELD = rf'(?>"{_INSIDE_QUOTES}"|[^,"\r\n]*)'
 # Captures a sound field without its outer quotes.
-_CONTENT = rf'"?+((?<="){_INSIDE_QUOTES}|[^,]*+)"?+'
+_CONTENT = rf'"?+((?<="){_INSIDE_QUOTES}|[^,]*)"?+'
+
+# Spellings that are sure to fit their type, so that most fields are accepted without a cast.
+_USUAL_SPELLINGS = {"float": SMALL_NUMBER, "double": SMALL_NUMBER, "int": "-?[0-9]{1,9}", "bigint": "-?[0-9]{1,18}"}
 
 
 def has_sound_quoting(line: Column) -> Column:
@@ -29,7 +32,8 @@ def has_sound_quoting(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The fields of a soundly quoted line without their outer quotes. See ``undouble_quotes``."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"{_CONTENT},"), 1)
+    unquoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"{_CONTENT},"), 1)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
 def undouble_quotes(field: Column) -> Column:
@@ -68,52 +72,66 @@ class RecordSchema:
 
     def field(self, line: Column, name: str) -> Column:
         """The typed value of one field of a line that the schema accepts."""
-        if self.types[name] != "string":
-            return F.when(~self._is_empty(line, name), self._text(line, name)).try_cast(self.types[name])
-        is_null = self._is_empty(line, name, quoted_too=not self.keeps_empty_text)
-        return F.when(~is_null, undouble_quotes(self._text(line, name)))
+        is_text = self.types[name] == "string"
+        blank = "" if is_text and self.keeps_empty_text else '(?:"")?'
+        has_value = ~line.rlike(rf"{self._skip_to(name)}{blank}(?:,|\z)")
+        if not is_text:
+            return F.when(has_value, self._content(line, name)).try_cast(self.types[name])
+        is_last = name == list(self.types)[-1]
+        return F.when(has_value, undouble_quotes(self._rest(line, name) if is_last else self._content(line, name)))
 
     def fields(self, line: Column) -> dict[str, Column]:
         """Every field of an accepted line, ready for ``withColumns``."""
         return {name: self.field(line, name) for name in self.types}
 
+    def unchecked_last_field(self, line: Column) -> Column:
+        """All that follows the other fields if those are in order, for callers that check this text themselves."""
+        name = list(self.types)[-1]
+        head_is_sound = reduce(and_, self._type_checks(line).values(), line.rlike(self._skip_to(name)))
+        return F.when(head_is_sound, self._rest(line, name))
+
     def decode(self, rows: DataFrame, column: str = "payload", strict: bool = False) -> DataFrame:
         """Add ``verdict`` and the typed fields. A corrupt record has null fields, or fails if ``strict``."""
-        line, verdict = F.col(column), F.col("verdict")
-        decoded = rows.withColumn("verdict", self.verdict(line))
+        line = F.col(column)
+        verdict, fields = self.verdict(line), self.fields(line)
         if strict:
-            # As a filter, the check runs even when no column of the record is selected.
-            message = F.concat_ws(" ", F.lit("corrupt record:"), verdict, line)
-            decoded = decoded.where(F.assert_true(verdict == "ok", message).isNull())
-        return decoded.withColumns({name: F.when(verdict == "ok", value) for name, value in self.fields(line).items()})
+            # As a filter, the check runs even when no field is selected.
+            check = F.assert_true(self.accepts(line), F.concat_ws(" ", F.lit("corrupt record:"), verdict, line))
+            return rows.where(check.isNull()).withColumns({"verdict": F.lit("ok"), **fields})
+        guarded = {name: F.when(F.col("verdict") == "ok", value) for name, value in fields.items()}
+        return rows.withColumn("verdict", verdict).withColumns(guarded)
 
     def _encode_field(self, name: str) -> Column:
         text = F.col(name).cast("string")
         if self.types[name] == "string":
             quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-            text = F.when(text.rlike(r'\A[^,"\r\n]++\z'), text).otherwise(quoted)
+            text = F.when(text.rlike(r'\A(?>[^,"\r\n]+)\z'), text).otherwise(quoted)
         return F.coalesce(text, F.lit(""))
 
     def _has_all_fields(self, line: Column) -> Column:
-        return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(self.types) - 1}}}+\z")
+        return line.rlike(rf"{self._skip_to(list(self.types)[-1])}{_FIELD}\z")
 
     def _type_checks(self, line: Column) -> dict[str, Column]:
         checks = {}
         for name, sql_type in self.types.items():
             if sql_type != "string":
-                text = self._text(line, name)
+                text, usual = self._content(line, name), _USUAL_SPELLINGS.get(sql_type, "")
                 fits = is_number(text) if sql_type in ("float", "double") else text.try_cast(sql_type).isNotNull()
-                checks[name] = self._is_empty(line, name) | fits
+                checks[name] = line.rlike(rf'{self._skip_to(name)}(?:{usual}|"(?:{usual})?"|)(?:,|\z)') | fits
         return checks
 
     def _skip_to(self, name: str) -> str:
-        return rf"\A(?:{_FIELD},){{{list(self.types).index(name)}}}+"
+        return r"\A" + f"{_FIELD}," * list(self.types).index(name)
 
-    def _text(self, line: Column, name: str) -> Column:
+    def _content(self, line: Column, name: str) -> Column:
         return F.regexp_extract(line, self._skip_to(name) + _CONTENT, 1)
 
-    def _is_empty(self, line: Column, name: str, quoted_too: bool = True) -> Column:
-        return line.rlike(self._skip_to(name) + ('(?:"")?' if quoted_too else "") + r"(?:,|\z)")
+    def _rest(self, line: Column, name: str) -> Column:
+        """The line from a field on, without a pair of quotes around it. No pattern has to run over its length."""
+        head = self._skip_to(name)
+        skipped = F.length(F.regexp_extract(line, head, 0)) if len(self.types) > 1 else F.lit(0)
+        inside = F.substr(line, skipped + 2, F.length(line) - skipped - 2)
+        return F.when(line.endswith('"') & line.rlike(f'{head}"'), inside).otherwise(F.substr(line, skipped + 1))
 
 
 # A labelled image, and a line of free text.

@@ -43,17 +43,15 @@ def wide_to_packed(checked: DataFrame) -> DataFrame:
 def wide_to_positional(checked: DataFrame, width: int = IMAGE_WIDTH) -> DataFrame:
     """The accepted wide lines with every pixel in its place: ``width`` cells, null where one is missing."""
     values = checked.where("verdict = 'ok'").selectExpr("file_path", "try_cast(cells AS array<double>) AS values")
-    padded = values.selectExpr(
-        "file_path", "values[0] AS label", f"slice(values || array_repeat(double(NULL), {width}), 2, {width}) AS cells"
-    )
-    return padded.withColumn("n_missing", F.expr("size(cells) - size(array_compact(cells))"))
+    padded = f"if(size(values) > {width}, values, values || array_repeat(double(NULL), {width}))"
+    rows = values.selectExpr("file_path", "values[0] AS label", f"slice({padded}, 2, {width}) AS cells")
+    return rows.withColumn("n_missing", F.expr("size(cells) - size(array_compact(cells))"))
 
 
 def wide_column_profile(checked: DataFrame, width: int = IMAGE_WIDTH) -> DataFrame:
     """Each wide column's range, missing cells and narrowest type over the accepted lines."""
-    cells = checked.where("verdict = 'ok'").selectExpr(
-        f"posexplode(slice(cells || array_repeat('', {width}), 1, {width + 1})) AS (column_index, cell)"
-    )
+    padded = f"if(size(cells) > {width}, cells, cells || array_repeat('', {width + 1} - size(cells)))"
+    cells = checked.where("verdict = 'ok'").selectExpr(f"posexplode({padded}) AS (column_index, cell)")
     # One row without a cell per column keeps every column in the report, even when no line is accepted.
     columns = checked.sparkSession.range(0, width + 1, 1, 1).selectExpr("int(id) AS column_index", "string(NULL) AS cell")
     return (

@@ -116,40 +116,3 @@ def registration_steps(versions: DataFrame, weights: DataFrame, log: DataFrame)
         .join(weights.select(*VERSION).distinct(), VERSION, "left_semi")
         .selectExpr(*VERSION, "model_version AS step", f"'{GENERATED}' AS stage")
     )
-
-
-def sparsity(weights: DataFrame) -> DataFrame:
-    """How many weights and pixels each version uses, and its L1 distance from the version before it."""
-    usage = (
-        weights.select(*VERSION, F.posexplode("weights").alias("pixel", "weight"))
-        .where("weight != 0")
-        .groupBy(*VERSION)
-        .agg(F.count("*").alias("n_nonzero"), F.count_distinct("pixel").alias("n_pixels_used"))
-    )
-    sizes = weights.groupBy(*VERSION).agg(F.expr("int(count(*)) AS n_classes"))
-    versions = materialize(
-        with_preceding(sizes, ["model_name"], ["model_version"], previous_version=Nearest(F.col("model_version")))
-    )
-    inherited = (
-        weights.selectExpr("model_name", "model_version AS previous_version", "class_label", "weights AS before")
-        .join(versions, ["model_name", "previous_version"])
-        .select(*VERSION, "class_label", "before")
-    )
-    differences = "zip_with(coalesce(weights, array()), coalesce(before, array()), (a, b) -> nvl(a, 0) - nvl(b, 0))"
-    changes = (
-        weights.join(inherited, [*VERSION, "class_label"], "full")
-        .groupBy(*VERSION)
-        .agg(F.expr(f"sum(aggregate({differences}, 0d, (total, difference) -> total + abs(difference))) AS change"))
-    )
-    return (
-        versions.join(usage, VERSION, "left")
-        .join(changes, VERSION)
-        .selectExpr(
-            *VERSION,
-            "n_classes",
-            "coalesce(n_nonzero, 0) AS n_nonzero",
-            "int(coalesce(n_pixels_used, 0)) AS n_pixels_used",
-            "previous_version",
-            "if(previous_version IS NULL, NULL, change) AS weight_change",
-        )
-    )

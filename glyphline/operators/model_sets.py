@@ -18,9 +18,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from glyphline.defaults import IMAGE_WIDTH
-from glyphline.functions.linear import LinearModel, confusion_cells, models_from_rows
+from glyphline.functions.linear import LinearModel, confusion_cells, models_by_key
 from glyphline.functions.matrices import feature_matrix, row_groups
-from glyphline.session import broadcast_if_small
+from glyphline.session import BROADCAST_ROWS, materialize
 
 # Takes one key's rows that have a valid img, their pixels and the key's models, of which there may be none.
 # Yields the output's columns, piece by piece.
@@ -32,8 +32,8 @@ _SHARDS = ["row_shard", "version_shard"]
 @dataclass(frozen=True)
 class SizeLimits:
     broadcast_bytes: int = 32 << 20
-    tile_rows: int = 20_000
-    tile_versions: int = 100
+    tile_rows: int = 10_000
+    tile_versions: int = 500
 
 
 class ModelSet:
@@ -45,12 +45,9 @@ class ModelSet:
         self.weights, self.keys, self.width, self.limits = weights, list(keys), width, limits
         self._shared = None
         if weights.count() * width * 8 <= limits.broadcast_bytes:
-            by_key: dict[tuple, list[LinearModel]] = {}
-            for model in models_from_rows(weights.toArrow()):
-                by_key.setdefault((model.name, model.version)[: len(keys)], []).append(model)
-            self._shared = weights.sparkSession.sparkContext.broadcast(
-                {key: [vars(model) for model in models] for key, models in by_key.items()}
-            )
+            by_key = models_by_key(weights.toArrow(), keys)
+            plain = {key: [vars(model) for model in models] for key, models in by_key.items()}
+            self._shared = weights.sparkSession.sparkContext.broadcast(plain)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Keep the rows with a valid img and replace it by ``prediction``, null where the key has no weights.
@@ -79,14 +76,15 @@ class ModelSet:
         """Run a kernel over rows that have the keys, an ``img`` and a ``row_id`` that tells them apart."""
         schema = schema.toNullable()
         keys, width, shared, output = self.keys, self.width, self._shared, to_arrow_schema(schema)
+        passed = rows.drop("img").columns
 
-        def run(batch: pa.Table, models_of: Callable[[tuple], Sequence[LinearModel]]) -> pa.Table:
+        def run(batch: pa.Table, lookup: Sequence[str], models_of: Callable) -> pa.Table:
             features, is_valid = feature_matrix(batch["img"], width)
             valid = batch.drop_columns("img").filter(is_valid)
             pieces = [
                 pa.table(list(columns), schema=output)
-                for key, positions in row_groups(valid, keys)
-                for columns in kernel(valid.take(positions), features[positions], models_of(key))
+                for key, positions in row_groups(valid, lookup)
+                for columns in kernel(valid.select(passed).take(positions), features[positions], models_of(key))
             ]
             return pa.concat_tables([output.empty_table(), *pieces]).combine_chunks()
 
@@ -95,41 +93,43 @@ class ModelSet:
                 return [LinearModel(**fields) for fields in shared.value.get(key, [])]
 
             for batch in batches:
-                yield from run(pa.table(batch), models_of).to_batches()
+                yield from run(pa.table(batch), keys, models_of).to_batches()
 
-        def run_tile(tile_rows: pa.Table, tile_weights: pa.Table) -> pa.Table:
-            if not len(tile_rows):
-                return output.empty_table()
-            return run(tile_rows.drop_columns(_SHARDS), lambda key: models_from_rows(tile_weights))
+        def run_tiles(tile_rows: pa.Table, tile_weights: pa.Table) -> pa.Table:
+            models = models_by_key(tile_weights, keys + _SHARDS)
+            return run(tile_rows, keys + _SHARDS, lambda key: models.get(key, []))
 
         if shared is not None:
             return rows.mapInArrow(run_batches, schema)
         tiled_rows, tiled_weights = self._tile(rows)
-        tiles = tiled_rows.groupBy(*keys, *_SHARDS).cogroup(tiled_weights.groupBy(*keys, *_SHARDS))
-        return tiles.applyInArrow(run_tile, schema)
+        return tiled_rows.groupBy("bucket").cogroup(tiled_weights.groupBy("bucket")).applyInArrow(run_tiles, schema)
 
     def _tile(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Put each row and each version in one shard of its own side, and in every shard of the other."""
-        versions = self.weights.select("model_name", "model_version").distinct()
-        large_keys = broadcast_if_small(
-            rows.selectExpr(*self.keys, "1 AS is_row")
-            .unionByName(versions.selectExpr(*self.keys, "0 AS is_row"))
-            .groupBy(F.struct(*self.keys).alias("large_key"))
+        """Put each row and each version in one shard of its own side, and in every shard of the other.
+
+        Most keys are far smaller than a tile, so tiles are hashed into buckets of about one full tile each.
+        """
+        keys, versions = self.keys, self.weights.select("model_name", "model_version").distinct()
+        loads = materialize(
+            rows.selectExpr(*keys, "1 AS is_row")
+            .unionByName(versions.selectExpr(*keys, "0 AS is_row"))
+            .groupBy(F.struct(*keys).alias("key"))
             .agg(
-                F.expr(f"ceil(sum(is_row) / {self.limits.tile_rows}) AS row_shards"),
-                F.expr(f"ceil(sum(1 - is_row) / {self.limits.tile_versions}) AS version_shards"),
+                F.expr(f"sum(is_row) / {self.limits.tile_rows} AS row_load"),
+                F.expr(f"sum(1 - is_row) / {self.limits.tile_versions} AS version_load"),
             )
-            .where("row_shards > 1 OR version_shards > 1")
         )
+        n_buckets = loads.selectExpr("ceil(coalesce(sum(row_load + version_load), 1))").first()[0]
+        # A key that needs shards fills a bucket or more, so there are at most that many of them.
+        large = loads.where("row_load > 1 OR version_load > 1")
+        large = F.broadcast(large) if n_buckets <= BROADCAST_ROWS else large
 
         def sharded(side: DataFrame, identity: str, own: str, other: str) -> DataFrame:
-            return side.join(large_keys, F.struct(*self.keys) == F.col("large_key"), "left").selectExpr(
+            tiles = side.join(large, F.struct(*keys) == F.col("key"), "left").selectExpr(
                 *side.columns,
-                f"pmod(xxhash64({identity}), greatest({own}s, 1)) AS {own}",
-                f"explode(sequence(0L, greatest({other}s, 1) - 1)) AS {other}",
+                f"pmod(xxhash64({identity}), greatest(ceil({own}_load), 1)) AS {own}_shard",
+                f"explode(sequence(0L, greatest(ceil({other}_load), 1) - 1)) AS {other}_shard",
             )
+            return tiles.withColumn("bucket", F.pmod(F.xxhash64(*keys, *_SHARDS), F.lit(n_buckets)))
 
-        return (
-            sharded(rows, "row_id", "row_shard", "version_shard"),
-            sharded(self.weights, "model_version", "version_shard", "row_shard"),
-        )
+        return sharded(rows, "row_id", "row", "version"), sharded(self.weights, "model_version", "version", "row")

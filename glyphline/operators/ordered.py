@@ -15,6 +15,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from glyphline.session import broadcast_if_small
+
 
 class Total(NamedTuple):
     """The sum of a value over the preceding rows, 0 if there are none."""
@@ -63,7 +65,7 @@ class Nearest(NamedTuple):
 
 def with_slice(rows: DataFrame, position: str) -> DataFrame:
     """Add ``slice``, a number that rises with a numeric column and takes each value about equally often."""
-    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = max(2, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     rows = rows.withColumn("_position", F.col(position).cast("double"))
     cuts = rows.approxQuantile("_position", [step / count for step in range(1, count)], 0.1 / count)
     splits = sorted({-math.inf, 0.0, *cuts, math.inf})
@@ -115,4 +117,5 @@ def as_of_join(facts: DataFrame, changes: DataFrame, key: str, time: str, value:
         .withColumn("seconds", F.expr(f"CAST({time} - TIMESTAMP_NTZ '1970-01-01' AS decimal(24, 6))"))
     )
     filled = with_preceding(timeline, [key], ["seconds"], earlier=Nearest(F.col(value)))
-    return facts.join(filled.select(key, time, F.coalesce(value, "earlier").alias(value)), [key, time], "left")
+    values = filled.select(key, time, F.coalesce(value, "earlier").alias(value))
+    return facts.join(broadcast_if_small(values), [key, time], "left")

@@ -8,20 +8,28 @@ from pyspark.sql import functions as F
 from glyphline.defaults import IMAGE_WIDTH
 from glyphline.functions.images import img_verdict
 from glyphline.functions.linear import LinearModel, class_scorer, label_array, predictor
+from glyphline.functions.numbers import is_number_list
 from glyphline.functions.records import EXAMPLE_RECORD
 
 
 def with_example(events: DataFrame) -> DataFrame:
-    """Add the ``label`` and ``img`` of each event's payload. A corrupt payload has a null img."""
+    """Add the ``label`` and ``img`` of each event's payload. The img is valid exactly if the event is scorable.
+
+    Extra fields and broken quotes are left in the img, where they make it invalid at no extra cost.
+    """
     payload = F.col("payload")
-    fields = EXAMPLE_RECORD.fields(payload)
-    return events.withColumns({**fields, "img": F.when(EXAMPLE_RECORD.accepts(payload), fields["img"])})
+    img = EXAMPLE_RECORD.unchecked_last_field(payload)
+    return events.withColumns({"label": EXAMPLE_RECORD.field(payload, "label"), "img": img})
 
 
 def scoring_verdict(payload: Column, width: int = IMAGE_WIDTH) -> Column:
     """``ok`` if an event can be scored; otherwise what is wrong with its record or with the img in it."""
     img_fault = img_verdict(EXAMPLE_RECORD.field(payload, "img"), width, missing="missing_img")
-    return F.when(EXAMPLE_RECORD.accepts(payload), img_fault).otherwise(EXAMPLE_RECORD.verdict(payload))
+    return (
+        F.when(is_number_list(EXAMPLE_RECORD.unchecked_last_field(payload), width), "ok")
+        .when(EXAMPLE_RECORD.accepts(payload), img_fault)
+        .otherwise(EXAMPLE_RECORD.verdict(payload))
+    )
 
 
 def with_prediction(rows: DataFrame, model: LinearModel) -> DataFrame:

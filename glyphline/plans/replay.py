@@ -22,10 +22,11 @@ def score_as_served(events: DataFrame, log: DataFrame, weights: DataFrame, width
     ``model_version`` is null before the first deployment, and ``prediction`` also where the weights are lost.
     """
     changes = deployments(log).withColumnRenamed("logged_at", "stored_at")
-    served = as_of_join(events.select("event_id", "model_name", "stored_at", "payload"), changes, "model_name", "stored_at", "model_version")
+    distinct = events.select("event_id", "model_name", "stored_at", "payload").dropDuplicates(["event_id", "model_name", "stored_at"])
+    served = as_of_join(distinct, changes, "model_name", "stored_at", "model_version")
     rows = with_example(served).select(*VERSION, F.col("event_id").alias("row_id"), "img")
     models = ModelSet(weights.join(changes, VERSION, "left_semi"), VERSION, width)
-    return models.predict(rows).selectExpr("row_id AS event_id", "model_version", "float(prediction) AS prediction").distinct()
+    return models.predict(rows).selectExpr("row_id AS event_id", "model_version", "float(prediction) AS prediction")
 
 
 def predictions_table(spark: SparkSession, location: str) -> UpsertTable:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from glyphline.operators import history
 from glyphline.operators.gate import compare_roles
 from glyphline.operators.reports import past_comparisons, report_lines, with_report_fields
+from glyphline.operators.sparsity import sparsity
 from glyphline.queries.shared import RUN_ID, trial_registry
 from glyphline.sources.catalog import read_table
 from glyphline.sources.registry import Registry
@@ -37,7 +38,7 @@ def audit_stage_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How sparse each version is, and how far it moved from the one before."""
-    return history.sparsity(read_table(spark, data_dir, "model_weights"))
+    return sparsity(read_table(spark, data_dir, "model_weights"))
 
 
 def parse_validation_reports(spark: SparkSession, data_dir: str) -> DataFrame:

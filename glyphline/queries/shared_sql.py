@@ -49,7 +49,7 @@ def usable(table: str) -> str:
 
 
 def class_scores(classes: str = "classes", image: str = "pixels") -> str:
-    return f"[class.intercept + list_dot_product(class.weights, {image}) FOR class IN {classes}]"
+    return f"[class.intercept + list_dot_product(class.weights, [pixel FOR pixel IN {image}]) FOR class IN {classes}]"
 
 
 def prediction(classes: str = "classes", image: str = "pixels") -> str:

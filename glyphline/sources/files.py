@@ -66,7 +66,8 @@ def check_wide_lines(lines: DataFrame, width: int = IMAGE_WIDTH) -> DataFrame:
     For such lines ``cells`` holds the text of each cell, the empty string where it is missing.
     """
     line, missing = F.col("line_text"), "|".join(MISSING_CELLS)
-    cells = F.split(F.regexp_replace(line, f'"|{missing}', ""), ",")
+    bare = F.when(line.rlike(r"\A(?>[0-9,.]*)\z"), line).otherwise(F.regexp_replace(line, f'"|{missing}', ""))
+    cells = F.split(bare, ",")
 
     def cells_match(number: str) -> Column:
         cell = f'(?:{number}|{missing}|"(?:{number}|{missing})?")?'

@@ -67,7 +67,11 @@ class Stream:
 
     def append(self, events: DataFrame, batch_name: str) -> None:
         """Publish bounded rows that have a ``payload``, unless a batch of that name is already there."""
-        self.folder.commit(checked_name(batch_name), events.select(*self._event_columns(events)).write.parquet)
+        if (self.folder / checked_name(batch_name)).exists():
+            # A stateful query saves a batch's state while its rows are computed, so a replay must compute them too.
+            events.write.format("noop").mode("append").save()
+        else:
+            self.folder.commit(batch_name, events.select(*self._event_columns(events)).write.parquet)
 
     def _event_columns(self, events: DataFrame) -> list[Column | str]:
         """Envelope columns pass through where the rows have them."""

@@ -6,7 +6,7 @@ import math
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from glyphline.sources.catalog import SCHEMAS
 
@@ -23,10 +23,12 @@ def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    expected = run_sql(sql, data_dir)
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> list[Row]:
+    """Compare the two and return the rows."""
+    expected, rows = run_sql(sql, data_dir), result.collect()
     assert result.dtypes == [(name, _spark_type(str(kind))) for name, kind in zip(expected.columns, expected.types)]
-    assert_same_rows(result.collect(), expected.fetchall())
+    assert_same_rows(rows, expected.fetchall())
+    return rows
 
 
 def assert_same_rows(actual, expected) -> None:
