@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from glyphline.defaults import C_VALUE, GATE_MARGIN, IMAGE_WIDTH, RETRAIN_INTERVAL, SHARED_MODEL
 from glyphline.functions.linear import LinearModel
 from glyphline.functions.records import TEXT_RECORD
-from glyphline.plans import preparation, replay, training, validation
+from glyphline.operators import history
+from glyphline.plans import preparation, replay, retraining, training, validation
 from glyphline.plans.workflow import Workflow
 from glyphline.queries import evaluation, features, scoring
 from glyphline.queries import monitors as monitor_queries
@@ -134,6 +135,53 @@ def train(
     return training.train_and_register(Registry(spark, registry), data, model, run_id, c_value, width)
 
 
+def train_scopes(
+    spark: SparkSession, registry: str, table: str, run_id: str, c_value: float = C_VALUE, width: int = IMAGE_WIDTH
+) -> DataFrame:
+    """Fit and register every scope's own model on a Parquet table of examples."""
+    return training.train_scope_models(Registry(spark, registry), spark.read.parquet(table), run_id, c_value, width)
+
+
+def train_warm(
+    spark: SparkSession, registry: str, table: str, run_id: str, model: str = SHARED_MODEL, c_value: float = C_VALUE
+) -> DataFrame:
+    """Fit on a Parquet table, starting from the deployed weights and saving progress, and register the result."""
+
+    def refit() -> DataFrame:
+        start, progress = _deployed(spark, registry, model), f"{registry}/progress/{run_id}"
+        return training.refit_from(start, spark.read.parquet(table), progress, c_value).drop("model_version")
+
+    return Registry(spark, registry).register(run_id, refit)
+
+
+def train_with_archive(
+    spark: SparkSession,
+    registry: str,
+    table: str,
+    archived: str,
+    run_id: str,
+    model: str = SHARED_MODEL,
+    c_value: float = C_VALUE,
+    width: int = IMAGE_WIDTH,
+) -> DataFrame:
+    """Fit and register a model on a Parquet table together with the table that archive-stream keeps."""
+    examples, events = spark.read.parquet(table), archive.example_archive(spark, archived).read()
+    return learning.retrain_with_archive(Registry(spark, registry), examples, events, model, run_id, c_value, width)
+
+
+def train_weekly(
+    spark: SparkSession,
+    registry: str,
+    table: str,
+    validation_table: str,
+    model: str = SHARED_MODEL,
+    width: int = IMAGE_WIDTH,
+) -> DataFrame:
+    """Train and validate a version for each week of a Parquet table of examples that does not have one yet."""
+    tables = spark.read.parquet(table), spark.read.parquet(validation_table)
+    return retraining.retrain_weekly(Registry(spark, registry), *tables, model, f"weekly-{model}", width=width)
+
+
 def validate(
     spark: SparkSession,
     registry: str,
@@ -154,6 +202,29 @@ def validate(
     return validation.outcome(models, decision)
 
 
+def validate_all(
+    spark: SparkSession, registry: str, table: str, run_id: str, margin: float = GATE_MARGIN, width: int = IMAGE_WIDTH
+) -> DataFrame:
+    """Pass every model's candidate through the gate on a Parquet table; one without a rival is deployed unscored."""
+    models = Registry(spark, registry)
+    decisions = validation.validate_all_models(models, spark.read.parquet(table), run_id, margin, width)
+    models.log_stages(f"{run_id}-first", history.first_promotion_steps(models.stage_log.read()))
+    return decisions
+
+
+def repair_registry(spark: SparkSession, registry: str, run_id: str) -> DataFrame:
+    """Log saved versions that were never logged, finish interrupted promotions, and show each model's state."""
+    models = Registry(spark, registry)
+    validation.repair(models, run_id)
+    return history.version_roles(models.stage_log.read())
+
+
+def copy_registry(spark: SparkSession, source: str, registry: str) -> str:
+    """Start a registry from the tables of a data folder, or from another registry to compact it."""
+    Registry(spark, source).copy_to(registry)
+    return registry
+
+
 def predict(
     spark: SparkSession,
     registry: str,
@@ -322,7 +393,14 @@ COMMANDS = (
     divert,
     archive_stream,
     train,
+    train_scopes,
+    train_warm,
+    train_with_archive,
+    train_weekly,
     validate,
+    validate_all,
+    repair_registry,
+    copy_registry,
     predict,
     workflow,
     backfill,

@@ -3,6 +3,9 @@
 # Pixels in one image: 14 rows of 14.
 IMAGE_WIDTH = 196
 
+# Summaries with one row per class are fetched or broadcast. Data with more classes than this is refused.
+MAX_CLASSES = 500_000
+
 # The model that serves every scope. Any other model serves the scope of the same name.
 SHARED_MODEL = "main"
 

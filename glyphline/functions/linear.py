@@ -55,7 +55,8 @@ def models_by_key(weights: pa.Table, keys: Sequence[str]) -> dict[tuple, list[Li
     matrix = pc.list_flatten(weights["weights"]).to_numpy().reshape(len(weights), -1)
     for key, rows in row_groups(weights, list(dict.fromkeys([*keys, "model_name", "model_version"]))):
         identity = names[rows[0]].as_py(), versions[rows[0]].as_py()
-        found.setdefault(key[: len(keys)], []).append(LinearModel(labels[rows], intercepts[rows], matrix[rows], *identity))
+        model = LinearModel(labels[rows], intercepts[rows], matrix[rows], *identity)
+        found.setdefault(key[: len(keys)], []).append(model)
     return found
 
 

@@ -30,7 +30,9 @@ def confidence_bins(examples: DataFrame, model: LinearModel, bins: int = 10) ->
     )
 
 
-def best_temperature(examples: DataFrame, model: LinearModel, coldest: float = 0.05, hottest: float = 20.0) -> DataFrame:
+def best_temperature(
+    examples: DataFrame, model: LinearModel, coldest: float = 0.05, hottest: float = 20.0
+) -> DataFrame:
     """The divisor of all class scores that gives the least mean log loss, with the loss before and after.
 
     The loss is convex in the sharpness, one over the temperature, so a bracketed Newton search finds it.
@@ -48,7 +50,7 @@ def best_temperature(examples: DataFrame, model: LinearModel, coldest: float = 0
         return local_table(spark, [], TEMPERATURE_SCHEMA)
 
     start = best = points[1.0]
-    if points[low].slope == points[low].bend == 0:
+    if start.all_tied:
         return local_table(spark, [(start.n_rows, 1.0, start.loss, start.loss)], TEMPERATURE_SCHEMA)
     if points[high].slope <= 0 or points[low].slope >= 0:
         best = points[high if points[high].slope <= 0 else low]
@@ -69,10 +71,11 @@ def _loss_curve(gaps: DataFrame, sharpnesses: Sequence[float]) -> dict[float, Ro
     )
     curve = (
         gaps.withColumn("sharpness", F.explode(F.lit(sorted(set(sharpnesses)))))
-        .selectExpr("sharpness", "label_gap", *moments)
+        .selectExpr("*", *moments)
         .groupBy("sharpness")
         .agg(
             F.expr("count(*) AS n_rows"),
+            F.expr("bool_and(array_min(gaps) = 0) AS all_tied"),
             F.expr("avg(ln(m0) - sharpness * label_gap) AS loss"),
             F.expr("avg(m1 / m0 - label_gap) AS slope"),
             F.expr("avg(m2 / m0 - pow(m1 / m0, 2)) AS bend"),

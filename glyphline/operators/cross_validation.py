@@ -16,7 +16,9 @@ from glyphline.operators.folds import with_fold
 from glyphline.operators.training import Fit, TrainingSet
 from glyphline.session import local_table
 
-FOLD_SCORE_SCHEMA = "c_value double, fold int, n_train bigint, n_test bigint, objective double, score double, n_nonzero int"
+FOLD_SCORE_SCHEMA = (
+    "c_value double, fold int, n_train bigint, n_test bigint, objective double, score double, n_nonzero int"
+)
 PENALTY_SCHEMA = "c_value double, mean_objective double, mean_nonzero double, mean_score double, chosen boolean"
 
 

@@ -35,7 +35,10 @@ def one_against_rest_auc(examples: DataFrame, model: LinearModel) -> DataFrame:
         .withColumn("runner_up", runner_up_score())
         .selectExpr("label", "top_score", "runner_up", "inline(arrays_zip(classes, scores)) AS (class_label, score)")
         .groupBy("class_label", F.expr("score - if(score = top_score, runner_up, top_score) AS margin"))
-        .agg(F.expr("count_if(label = class_label) AS positives"), F.expr("count_if(label != class_label) AS negatives"))
+        .agg(
+            F.expr("count_if(label = class_label) AS positives"),
+            F.expr("count_if(label != class_label) AS negatives"),
+        )
     )
     ranked = with_preceding(levels, ["class_label"], ["margin"], below=Total(F.col("negatives")))
     every_class = local_table(examples.sparkSession, zip(model.labels.tolist()), "class_label bigint")
@@ -45,8 +48,10 @@ def one_against_rest_auc(examples: DataFrame, model: LinearModel) -> DataFrame:
         .agg(
             F.expr("coalesce(sum(positives), 0) AS n_positive"),
             F.expr("coalesce(sum(negatives), 0) AS n_negative"),
-            F.expr("try_divide(sum(positives * (below + negatives / 2)), double(sum(positives)) * sum(negatives)) AS auc"),
+            F.expr("sum(positives * (below + negatives / 2)) AS pairs_won"),
         )
+        .withColumn("auc", F.expr("try_divide(pairs_won, double(n_positive) * n_negative)"))
+        .drop("pairs_won")
     )
 
 
@@ -66,7 +71,8 @@ def worst_errors(examples: DataFrame, model: LinearModel, per_label: int = 20) -
 def with_label_score(examples: DataFrame, model: LinearModel) -> DataFrame:
     """``with_class_scores`` for the rows whose label is one of the model's classes, with that class's score."""
     known = examples.where(F.col("label").isin(model.labels.tolist()))
-    return with_class_scores(known, model).withColumn("label_score", F.expr("scores[int(array_position(classes, label)) - 1]"))
+    label_score = F.expr("scores[int(array_position(classes, label)) - 1]")
+    return with_class_scores(known, model).withColumn("label_score", label_score)
 
 
 def optimality(examples: DataFrame, versions: DataFrame, weights: DataFrame, width: int = IMAGE_WIDTH) -> DataFrame:

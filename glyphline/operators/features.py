@@ -53,7 +53,8 @@ def wide_column_profile(checked: DataFrame, width: int = IMAGE_WIDTH) -> DataFra
     padded = f"if(size(cells) > {width}, cells, cells || array_repeat('', {width + 1} - size(cells)))"
     cells = checked.where("verdict = 'ok'").selectExpr(f"posexplode({padded}) AS (column_index, cell)")
     # One row without a cell per column keeps every column in the report, even when no line is accepted.
-    columns = checked.sparkSession.range(0, width + 1, 1, 1).selectExpr("int(id) AS column_index", "string(NULL) AS cell")
+    positions = checked.sparkSession.range(width + 1, numPartitions=1)
+    columns = positions.selectExpr("int(id) AS column_index", "string(NULL) AS cell")
     return (
         cells.unionByName(columns)
         .withColumn("value", F.expr("CASE cell WHEN '0' THEN 0d WHEN '' THEN NULL ELSE double(cell) END"))

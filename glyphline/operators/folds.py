@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glyphline.defaults import FOLDS, IMAGE_WIDTH
+from glyphline.defaults import FOLDS, IMAGE_WIDTH, MAX_CLASSES
 from glyphline.operators.features import is_usable
 from glyphline.operators.ordered import Total, with_preceding
-from glyphline.session import broadcast_if_small, materialize
+from glyphline.session import collect_bounded, local_table, materialize
 
 
 def assign_folds(examples: DataFrame, folds: int = FOLDS, width: int = IMAGE_WIDTH) -> DataFrame:
@@ -18,24 +21,23 @@ def assign_folds(examples: DataFrame, folds: int = FOLDS, width: int = IMAGE_WID
     appearance, each one's surplus rows go to the folds after those that the label before it used.
     """
     ids = materialize(examples.where(is_usable(width)).select("row_id", "label"))
-    sizes = ids.groupBy("label").agg(F.count("*").alias("n"), F.min("row_id").alias("first_id"))
-    classes = with_preceding(sizes, [], ["first_id"], n_earlier=Total(F.col("n")))
-
-    shares = [f"n div {folds} + int(pmod({fold} - n_earlier, {folds}) < n % {folds})" for fold in range(folds)]
-    folds_filled = " + ".join(f"int(place >= {' + '.join(shares[:fold])})" for fold in range(1, folds))
+    classes = collect_bounded(ids.groupBy("label").agg(F.count("*"), F.min("row_id")), MAX_CLASSES, "classes")
+    sizes = [(label, n_rows) for label, n_rows, _ in sorted(classes, key=lambda row: row[-1])]
+    runs = local_table(examples.sparkSession, _run_ends(sizes, folds), "label bigint, ends array<bigint>")
     return (
         with_preceding(ids, ["label"], ["row_id"], place=Total(F.lit(1)))
-        .join(broadcast_if_small(classes), "label")
-        .selectExpr("row_id", "label", f"{folds_filled} AS fold")
+        .join(F.broadcast(runs), "label")
+        .selectExpr("row_id", "label", "size(filter(ends, run_end -> run_end <= place)) AS fold")
     )
 
 
 def with_fold(examples: DataFrame, folds: int = FOLDS, width: int = IMAGE_WIDTH) -> DataFrame:
-    """Add each usable example's ``fold`` without shuffling the images: only where each run starts is joined.
+    """Add each usable example's ``fold``. Unusable rows may remain, with a fold that means nothing.
 
-    Unusable rows may remain, with a fold that means nothing.
+    The images are not shuffled: they are joined to the ids at which runs start, one row for each of the
+    classes that ``assign_folds`` has counted.
     """
-    runs = (
+    starts = (
         assign_folds(examples, folds, width)
         .groupBy("label", "fold")
         .agg(F.min("row_id").alias("first_id"))
@@ -43,4 +45,13 @@ def with_fold(examples: DataFrame, folds: int = FOLDS, width: int = IMAGE_WIDTH)
         .agg(F.collect_list(F.struct("fold", "first_id")).alias("runs"))
     )
     fold = F.expr("array_max(filter(runs, run -> run.first_id <= row_id)).fold")
-    return examples.join(broadcast_if_small(runs), "label").select(*examples.columns, fold.alias("fold"))
+    return examples.join(F.broadcast(materialize(starts)), "label").select(*examples.columns, fold.alias("fold"))
+
+
+def _run_ends(class_sizes: Iterable[tuple[int, int]], folds: int) -> Iterator[tuple[int, list[int]]]:
+    """For each label, how many of its rows the first fold holds, the first two together, and so on."""
+    n_earlier = 0
+    for label, n_rows in class_sizes:
+        share, surplus = divmod(n_rows, folds)
+        yield label, list(accumulate(share + ((fold - n_earlier) % folds < surplus) for fold in range(folds)))
+        n_earlier += n_rows

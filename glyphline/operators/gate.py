@@ -86,7 +86,8 @@ def replay_gate(scores: DataFrame, margins: Sequence[float]) -> DataFrame:
     def replay_from(deployed_score: str) -> Column:
         return F.expr(f"""aggregate(
             versions, struct(0 AS n, bigint(NULL) AS version, {deployed_score} AS score),
-            (now, next) -> if({passes("next.score", "now.score")}, struct(now.n + 1 AS n, next.version, next.score), now))""")
+            (now, next) -> if({passes("next.score", "now.score")},
+                              struct(now.n + 1 AS n, next.version, next.score), now))""")
 
     slices = (
         with_slice(materialize(scores), "model_version")
@@ -94,7 +95,8 @@ def replay_gate(scores: DataFrame, margins: Sequence[float]) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(model_version AS version, score))) AS versions"))
         .withColumn("gate_margin", F.explode(F.lit([float(margin) for margin in margins])))
     )
-    outcome = F.struct(F.array_max("versions.score").alias("best"), replay_from("double('-inf')")["score"].alias("last"))
+    last_score = replay_from("double('-inf')")["score"]
+    outcome = F.struct(F.array_max("versions.score").alias("best"), last_score.alias("last"))
     earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     entries = slices.select(*keys, "slice", F.collect_list(outcome).over(earlier).alias("earlier")).selectExpr(
         *keys,

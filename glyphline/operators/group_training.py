@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from glyphline.defaults import C_VALUE, IMAGE_WIDTH
 from glyphline.functions.matrices import feature_matrix
 from glyphline.operators.training import Fit, TrainingSet, fit_in_memory
-from glyphline.session import broadcast_if_small, local_table, scratch_location
+from glyphline.session import broadcast_if_small, local_table, scratch_location, shuffle_width
 from glyphline.sources.registry import FIT_SCHEMA
 from glyphline.sources.tables import AppendTable
 
@@ -42,7 +42,7 @@ def fit_per_model(
     # The partition count is fixed because these tasks are heavy for their size, which adaptive execution cannot see.
     small_fits = (
         rows.join(large, "model_name", "left_anti")
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "model_name")
+        .repartition(shuffle_width(spark), "model_name")
         .groupBy("model_name")
         .applyInArrow(fit_group, FIT_SCHEMA)
     )

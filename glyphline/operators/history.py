@@ -98,6 +98,14 @@ def first_promotion_steps(log: DataFrame) -> DataFrame:
     return promotion_steps(version_roles(log).withColumn("accepted", waiting))
 
 
+def takeover_steps(log: DataFrame, model_name: str, version: int) -> DataFrame:
+    """The stage changes that deploy one logged version and deprecate every other deployed one of its model."""
+    stages = f"""CASE WHEN model_version = {version} THEN map(2, '{VALIDATED}', 3, '{DEPLOYED}')
+                      WHEN stage = '{DEPLOYED}' THEN map(1, '{DEPRECATED}') END"""
+    versions = last_stages(log.where(F.col("model_name") == model_name))
+    return versions.selectExpr(*VERSION, f"explode({stages}) AS (step, stage)")
+
+
 def repair_steps(log: DataFrame) -> DataFrame:
     """The stage changes that make each model's highest validated or deployed version its only deployed one."""
     live = last_stages(log).where(F.col("stage").isin(VALIDATED, DEPLOYED))
@@ -105,7 +113,8 @@ def repair_steps(log: DataFrame) -> DataFrame:
     return (
         live.join(targets, "model_name")
         .where(f"(model_version = target) = (stage = '{VALIDATED}')")
-        .selectExpr(*VERSION, "model_version AS step", f"if(model_version = target, '{DEPLOYED}', '{DEPRECATED}') AS stage")
+        .withColumn("stage", F.expr(f"if(model_version = target, '{DEPLOYED}', '{DEPRECATED}')"))
+        .selectExpr(*VERSION, "model_version AS step", "stage")
     )
 
 

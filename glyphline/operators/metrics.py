@@ -24,8 +24,9 @@ def label_shares(confusion: DataFrame) -> DataFrame:
 
 def class_metrics(confusion: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Precision, recall and F1 of every class that is true or predicted. A zero denominator gives 0."""
+    involved = F.expr("if(label = prediction, array(label), array(label, prediction))")
     return (
-        confusion.withColumn("class_label", F.expr("explode(if(label = prediction, array(label), array(label, prediction)))"))
+        confusion.withColumn("class_label", F.explode(involved))
         .groupBy(*keys, "class_label")
         .agg(
             F.expr("sum(if(label = class_label, n_rows, 0)) AS n_true"),

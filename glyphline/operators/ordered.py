@@ -15,7 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from glyphline.session import broadcast_if_small
+from glyphline.session import broadcast_if_small, shuffle_width
 
 
 class Total(NamedTuple):
@@ -65,7 +65,7 @@ class Nearest(NamedTuple):
 
 def with_slice(rows: DataFrame, position: str) -> DataFrame:
     """Add ``slice``, a number that rises with a numeric column and takes each value about equally often."""
-    count = max(2, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    count = shuffle_width(rows.sparkSession)
     rows = rows.withColumn("_position", F.col(position).cast("double"))
     cuts = rows.approxQuantile("_position", [step / count for step in range(1, count)], 0.1 / count)
     splits = sorted({-math.inf, 0.0, *cuts, math.inf})
@@ -96,26 +96,34 @@ def with_preceding(
         *(measure.of_slice(F.struct(*order), descending).alias(name) for name, measure in measures.items())
     )
     earlier_slices, earlier_rows = before(keys, ["slice"]), before([*keys, "slice"], order)
-    carried = slices.withColumns({name: m.running(F.col(name)).over(earlier_slices) for name, m in measures.items()})
-    return (
-        rows.join(carried, [*keys, "slice"])
-        .withColumns({name: m.merge(F.col(name), m.running(m.value).over(earlier_rows)) for name, m in measures.items()})
-        .drop("slice")
-    )
+    carried, merged = {}, {}
+    for name, measure in measures.items():
+        carried[name] = measure.running(F.col(name)).over(earlier_slices)
+        merged[name] = measure.merge(F.col(name), measure.running(measure.value).over(earlier_rows))
+    return rows.join(slices.withColumns(carried), [*keys, "slice"]).withColumns(merged).drop("slice")
 
 
-def as_of_join(facts: DataFrame, changes: DataFrame, key: str, time: str, value: str) -> DataFrame:
+def as_of_join(
+    facts: DataFrame, changes: DataFrame, key: str, time: str, value: str, max_periods: int = 200
+) -> DataFrame:
     """Give each fact the ``value`` of its key's latest change at or before its ``time``, or null.
 
-    ``changes`` has one row per key and time. Only the distinct moments are sorted, so neither a key with
-    many changes nor a moment with many facts multiplies rows.
+    ``changes`` has one row per key and time. While no key has more than ``max_periods`` of them, a fact is
+    simply tested against its key's periods. Otherwise the distinct moments of facts and changes are sorted
+    together, which costs more but never multiplies rows.
     """
+    if changes.groupBy(key).count().where(f"count > {max_periods}").isEmpty():
+        until = F.lead(time).over(Window.partitionBy(key).orderBy(time))
+        periods = changes.select(F.col(key).alias("_key"), F.col(time).alias("_since"), until.alias("_until"), value)
+        covers = F.expr(f"{key} = _key AND _since <= {time} AND ({time} < _until OR _until IS NULL)")
+        return facts.join(broadcast_if_small(periods), covers, "left").select(*facts.columns, value)
+
     moments = facts.select(key, time).unionByName(changes.select(key, time, value), allowMissingColumns=True)
     timeline = (
         moments.groupBy(key, time)
         .agg(F.max(value).alias(value))
         .withColumn("seconds", F.expr(f"CAST({time} - TIMESTAMP_NTZ '1970-01-01' AS decimal(24, 6))"))
     )
-    filled = with_preceding(timeline, [key], ["seconds"], earlier=Nearest(F.col(value)))
+    filled = with_preceding(materialize(timeline), [key], ["seconds"], earlier=Nearest(F.col(value)))
     values = filled.select(key, time, F.coalesce(value, "earlier").alias(value))
-    return facts.join(broadcast_if_small(values), [key, time], "left")
+    return facts.join(broadcast_if_small(values), [key, time], "left").select(*facts.columns, value)

@@ -60,12 +60,13 @@ def blanking_effects(examples: DataFrame, model: LinearModel) -> DataFrame:
                 lit = np.flatnonzero(features[:, pixel])
                 before, after = predictions[lit], _predict_without(model, features, scores, lit, pixel)
                 changed = before != after
-                totals[:, pixel] += [np.sum(changed & test) for test in (True, before == labels[lit], after == labels[lit])]
+                broken, mended = changed & (before == labels[lit]), changed & (after == labels[lit])
+                totals[:, pixel] += changed.sum(), broken.sum(), mended.sum()
         yield pa.record_batch([np.arange(model.width, dtype=np.int32), *totals], ["pixel_index", *counts])
 
     schema = "pixel_index int, " + ", ".join(f"{name} bigint" for name in counts)
     partial = examples.where("label IS NOT NULL").select("label", "img").mapInArrow(add_up, schema)
-    every_pixel = examples.sparkSession.range(0, model.width, 1, 1).selectExpr("int(id)", "0L", "0L", "0L")
+    every_pixel = examples.sparkSession.range(model.width, numPartitions=1).selectExpr("int(id)", "0L", "0L", "0L")
     return partial.union(every_pixel).groupBy("pixel_index").agg(*(F.sum(name).alias(name) for name in counts))
 
 

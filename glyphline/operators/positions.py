@@ -10,7 +10,8 @@ from glyphline.operators.ordered import Least, Total, with_preceding
 
 def saved_positions(commits: DataFrame) -> DataFrame:
     """The ``last_event_id`` of each group's latest commit in each scope, even if an earlier one went further."""
-    return commits.groupBy("scope_name", "group_name").agg(F.max_by("last_event_id", "commit_id").alias("last_event_id"))
+    position = F.max_by("last_event_id", "commit_id")
+    return commits.groupBy("scope_name", "group_name").agg(position.alias("last_event_id"))
 
 
 def lag(events: DataFrame, commits: DataFrame) -> DataFrame:

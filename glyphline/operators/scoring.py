@@ -59,7 +59,7 @@ def runner_up_score() -> Column:
 
 def top_classes(rows: DataFrame, model: LinearModel, count: int = 3) -> DataFrame:
     """One row for each of an img's ``count`` best classes, with its rank and its softmax probability."""
-    ranking = "sort_array(zip_with(scores, classes, (score, class) -> struct(top_score - score AS behind, class)))"
+    ranking = "sort_array(zip_with(scores, classes, (score, class) -> struct(-score AS cost, class)))"
     return (
         with_class_scores(rows, model)
         .withColumn("total", softmax_total())
@@ -68,7 +68,7 @@ def top_classes(rows: DataFrame, model: LinearModel, count: int = 3) -> DataFram
             *rows.columns,
             "place + 1 AS class_rank",
             "ranked.class AS class_label",
-            "exp(-ranked.behind) / total AS probability",
+            "exp(-ranked.cost - top_score) / total AS probability",
         )
     )
 

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glyphline.defaults import C_VALUE, IMAGE_WIDTH
+from glyphline.defaults import C_VALUE, IMAGE_WIDTH, MAX_CLASSES
 from glyphline.functions.linear import LinearModel, confusion_cells
 from glyphline.functions.matrices import feature_matrix
 from glyphline.functions.newton import Curvature, Descent, LossTerms, combine, measure
@@ -35,7 +35,6 @@ _BLOCK_ROWS = 2_000
 _TASKS_PER_CORE = 3
 _MERGE_FAN_IN = 64
 _COLLECTED_BYTES = 48 << 20
-_MAX_CLASS_COUNTS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -95,34 +94,42 @@ class TrainingSet:
             F.col("label").cast("bigint"),
             F.col(features).alias("features"),
         ).where("part IS NOT NULL AND label IS NOT NULL")
-        # A few files are spread over the cores first. Many need no shuffle at all.
+        blocks = rows.mapInArrow(lambda batches: _pack_blocks(batches, width), _BLOCK_SCHEMA).persist()
+        self._caches = [blocks]
+        sizes = (
+            blocks.selectExpr("spark_partition_id() AS partition", "inline(arrays_zip(parts, labels)) AS (part, label)")
+            .groupBy("part", "label")
+            .agg(F.count("*").alias("n_rows"), F.max("partition").alias("last_partition"))
+        )
+        self._sizes = collect_bounded(sizes, MAX_CLASSES, "combinations of part and label")
+
+        # Every task of a pass sends back a curvature matrix, so their number follows the cores, not the files.
         cores = examples.sparkSession.sparkContext.defaultParallelism
-        if len(examples.inputFiles()) < cores:
-            rows = rows.repartition(cores)
-        self._cache = rows.mapInArrow(lambda batches: _pack_blocks(batches, width), _BLOCK_SCHEMA).persist()
-        sizes = self._cache.selectExpr("inline(arrays_zip(parts, labels))").groupBy("parts", "labels").count()
-        self._sizes = collect_bounded(sizes, _MAX_CLASS_COUNTS, "combinations of part and label")
-
-        # Every task of a pass sends a curvature matrix, so their number is kept in step with the cores.
-        n_blocks = math.ceil(self.class_sizes().total() / _BLOCK_ROWS)
-        self._tasks = max(2, min(n_blocks, cores * _TASKS_PER_CORE))
-        self._blocks = self._cache.coalesce(self._tasks)
+        partitions = 1 + max((size.last_partition for size in self._sizes), default=0)
+        full_blocks = math.ceil(self.class_sizes().total() / _BLOCK_ROWS)
+        self._tasks = max(2, min(full_blocks, max(cores, partitions), cores * _TASKS_PER_CORE))
+        if partitions < 2 * cores:
+            self._blocks = blocks.repartition(self._tasks).persist()
+            self._caches.insert(0, self._blocks)
+        else:
+            self._blocks = blocks.coalesce(self._tasks)
 
     def __enter__(self) -> TrainingSet:
         return self
 
     def __exit__(self, *exception) -> None:
-        self._cache.unpersist()
+        for cache in self._caches:
+            cache.unpersist()
 
     @property
     def parts(self) -> list[int]:
         """The parts that have usable rows, in order."""
-        return sorted({part for part, _, _ in self._sizes})
+        return sorted({size.part for size in self._sizes})
 
     def class_sizes(self, parts: Collection[int] | None = None) -> Counter[int]:
         """The usable rows of each label in some parts, or in all."""
         sizes: Counter[int] = Counter()
-        for part, label, count in self._sizes:
+        for part, label, count, _ in self._sizes:
             if parts is None or part in parts:
                 sizes[label] += count
         return sizes

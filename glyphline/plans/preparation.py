@@ -73,7 +73,8 @@ def build_examples(
         "archive": read_archives(spark, archives).selectExpr("*", "archive_path AS file_path", "NULL AS line_text"),
     }
     columns = ["file_path", "line_text", "verdict", "try_cast(label AS double) AS label", "pixels"]
-    rows = reduce(DataFrame.union, (part.selectExpr(f"'{kind}' AS source_kind", *columns) for kind, part in sources.items()))
+    parts = [part.selectExpr(f"'{kind}' AS source_kind", *columns) for kind, part in sources.items()]
+    rows = reduce(DataFrame.union, parts)
     verdict = f"""CASE WHEN verdict != 'ok' THEN verdict
                        WHEN (abs(label) < double('inf')) IS NOT TRUE THEN 'missing_label'
                        WHEN pixels IS NULL OR size(pixels) != {width} THEN 'bad_img'

@@ -12,21 +12,24 @@ from glyphline.operators.history import VERSION, deployments
 from glyphline.operators.model_sets import ModelSet
 from glyphline.operators.ordered import as_of_join
 from glyphline.operators.scoring import with_example, with_prediction
+from glyphline.session import materialize
 from glyphline.sources.streams import ReaderGroup
 from glyphline.sources.tables import UpsertTable
 
 
 def score_as_served(events: DataFrame, log: DataFrame, weights: DataFrame, width: int = IMAGE_WIDTH) -> DataFrame:
-    """Predict each distinct scorable event with the version that its ``model_name`` had last deployed by ``stored_at``.
+    """Predict each distinct scorable event with the version that its ``model_name`` had last deployed by then.
 
     ``model_version`` is null before the first deployment, and ``prediction`` also where the weights are lost.
     """
-    changes = deployments(log).withColumnRenamed("logged_at", "stored_at")
-    distinct = events.select("event_id", "model_name", "stored_at", "payload").dropDuplicates(["event_id", "model_name", "stored_at"])
-    served = as_of_join(distinct, changes, "model_name", "stored_at", "model_version")
-    rows = with_example(served).select(*VERSION, F.col("event_id").alias("row_id"), "img")
+    changes = materialize(deployments(log).withColumnRenamed("logged_at", "stored_at"))
+    # Redeliveries are scored too and dropped afterwards, when rows are narrow. Numbering rows as they are
+    # read spreads the copies of one event over many tasks.
+    rows = with_example(events).withColumn("row_id", F.monotonically_increasing_id())
+    served = as_of_join(rows, changes, "model_name", "stored_at", "model_version")
     models = ModelSet(weights.join(changes, VERSION, "left_semi"), VERSION, width)
-    return models.predict(rows).selectExpr("row_id AS event_id", "model_version", "float(prediction) AS prediction")
+    scored = models.predict(served.select(*VERSION, "row_id", "event_id", "img"))
+    return scored.selectExpr("event_id", "model_version", "float(prediction) AS prediction").distinct()
 
 
 def predictions_table(spark: SparkSession, location: str) -> UpsertTable:
@@ -38,10 +41,10 @@ def backfill(events: DataFrame, model: LinearModel, predictions: UpsertTable, gr
     """Score a stream again from the group's position and upsert the results by ``event_id``.
 
     The backlog is committed batch by batch, so the table stays readable throughout and a stopped backfill
-    resumes where it was. Use a new group for each version.
+    resumes where it was. Use a new group for each version. Events without an id have no row in the table.
     """
     scored = (
-        with_prediction(with_example(events), model)
+        with_prediction(with_example(events.where("event_id IS NOT NULL")), model)
         .where("prediction IS NOT NULL")
         .selectExpr("event_id", f"{model.version}L AS model_version", "float(prediction) AS prediction")
     )
@@ -51,5 +54,7 @@ def backfill(events: DataFrame, model: LinearModel, predictions: UpsertTable, gr
 def backfill_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The later state of a predictions table, with each row's earlier prediction and what happened to it."""
     earlier = before.selectExpr("event_id", "model_version AS old_version", "prediction AS old_prediction")
-    kind = "CASE WHEN old_version IS NULL THEN 'inserted' WHEN old_version = model_version THEN 'kept' ELSE 'updated' END"
-    return after.join(earlier, "event_id", "left").selectExpr(*after.columns, "old_prediction", f"{kind} AS change_kind")
+    kind = """CASE WHEN old_version IS NULL THEN 'inserted'
+                   WHEN old_version = model_version THEN 'kept'
+                   ELSE 'updated' END AS change_kind"""
+    return after.join(earlier, "event_id", "left").selectExpr(*after.columns, "old_prediction", kind)

@@ -17,7 +17,9 @@ from glyphline.plans.validation import carry_out, decide, holdout_measures
 from glyphline.session import local_table
 from glyphline.sources.registry import FIT_SCHEMA, Registry, Roles
 
-_WEEK_SCHEMA = "week_start date, model_name string, model_version bigint, n_train bigint, objective double, score double"
+_WEEK_SCHEMA = (
+    "week_start date, model_name string, model_version bigint, n_train bigint, objective double, score double"
+)
 _EPOCH = date(1970, 1, 1)
 _UNDATED = -(2**40)
 
@@ -60,7 +62,7 @@ def retrain_weekly(
             saved = registry.register(f"{run_id}-{monday}", partial(train, fit)).toArrow()
             [latest] = models_from_rows(saved)
             decision = carry_out(registry, f"{run_id}-{monday}", partial(validate, latest)).first()
-            objective = saved["objective"][0].as_py()
-            weeks.append((monday, model_name, latest.version, sum(saved["n_rows"].to_pylist()), objective, decision.candidate_score))
+            n_train, objective = sum(saved["n_rows"].to_pylist()), saved["objective"][0].as_py()
+            weeks.append((monday, model_name, latest.version, n_train, objective, decision.candidate_score))
 
     return local_table(spark, weeks, _WEEK_SCHEMA).join(registry.final_stages(), VERSION)

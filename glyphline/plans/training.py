@@ -27,7 +27,12 @@ def fit_model(
 
 
 def train_and_register(
-    registry: Registry, data_location: str, model_name: str, run_id: str, c_value: float = C_VALUE, width: int = IMAGE_WIDTH
+    registry: Registry,
+    data_location: str,
+    model_name: str,
+    run_id: str,
+    c_value: float = C_VALUE,
+    width: int = IMAGE_WIDTH,
 ) -> DataFrame:
     """Fit a model on CSV files with a header and register it. Returns the saved version, one row per class."""
 

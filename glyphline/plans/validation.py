@@ -13,7 +13,7 @@ from glyphline.functions.linear import LinearModel, joint_predictor
 from glyphline.operators.cross_validation import cross_validate
 from glyphline.operators.features import number_in_file_order
 from glyphline.operators.gate import compare_roles, passes_gate
-from glyphline.operators.history import VERSION, promotion_steps
+from glyphline.operators.history import VERSION, promotion_steps, registration_steps, repair_steps, takeover_steps
 from glyphline.operators.metrics import confusion_counts, macro_precision
 from glyphline.operators.reports import report_lines
 from glyphline.plans.loading import load_examples
@@ -67,17 +67,23 @@ def validate_all_models(
     registry: Registry, examples: DataFrame, run_id: str, margin: float = GATE_MARGIN, width: int = IMAGE_WIDTH
 ) -> DataFrame:
     """Report on and promote every model's candidate in one job, by the stored weights. Returns the decisions."""
-    return carry_out(
-        registry, run_id, lambda: compare_roles(examples, registry.stage_log.read(), registry.weights.read(), margin, width)
-    )
+    log, weights = registry.stage_log.read(), registry.weights.read()
+    return carry_out(registry, run_id, lambda: compare_roles(examples, log, weights, margin, width))
+
+
+def repair(registry: Registry, run_id: str) -> None:
+    """Log the versions that were saved but never logged, and finish the promotions that stopped halfway."""
+    unlogged = registration_steps(registry.versions.read(), registry.weights.read(), registry.stage_log.read())
+    registry.log_stages(f"{run_id}-registered", unlogged)
+    registry.log_stages(f"{run_id}-repaired", repair_steps(registry.stage_log.read()))
 
 
-def promote_unscored(registry: Registry, model_name: str, run_id: str) -> DataFrame:
-    """Deploy a model's candidate without asking the gate, provided that it has weights. Returns the new log entries."""
-    roles = registry.roles(model_name)
-    [candidate] = registry.load(model_name, [roles.candidate])
-    decision = decide(registry.spark, model_name, roles, Measure(), Measure()).withColumn("accepted", F.lit(bool(candidate)))
-    return registry.log_stages(f"{run_id}-promoted", promotion_steps(decision))
+def promote_unscored(registry: Registry, model_name: str, run_id: str) -> None:
+    """Make a model's candidate its only deployed version without asking the gate, provided that it has weights."""
+    [candidate] = registry.load(model_name, [registry.roles(model_name).candidate])
+    if candidate:
+        steps = takeover_steps(registry.stage_log.read(), model_name, candidate.version)
+        registry.log_stages(f"{run_id}-promoted", steps)
 
 
 def refit_measures(examples: DataFrame, c_values: Sequence[float], width: int = IMAGE_WIDTH) -> list[Measure]:
@@ -92,13 +98,19 @@ def holdout_measures(examples: DataFrame, models: Sequence[LinearModel | None])
     if not present:
         return [Measure()] * len(models)
     scored = examples.where("label IS NOT NULL").select("label", joint_predictor(present)("img").alias("predictions"))
-    confusion = confusion_counts(scored.select("label", F.posexplode("predictions").alias("index", "prediction")), ["index"])
-    found = {present[row["index"]]: Measure(row.n_rows, row.score) for row in macro_precision(confusion, ["index"]).collect()}
+    predictions = scored.select("label", F.posexplode("predictions").alias("model", "prediction"))
+    scores = macro_precision(confusion_counts(predictions, ["model"]), ["model"])
+    found = {present[row.model]: Measure(row.n_rows, row.score) for row in scores.collect()}
     return [found.get(model, Measure()) for model in models]
 
 
 def decide(
-    spark: SparkSession, model_name: str, roles: Roles, deployed: Measure, candidate: Measure, margin: float = GATE_MARGIN
+    spark: SparkSession,
+    model_name: str,
+    roles: Roles,
+    deployed: Measure,
+    candidate: Measure,
+    margin: float = GATE_MARGIN,
 ) -> DataFrame:
     """The decision on one model's candidate: accepted if nothing is deployed or it passes the gate."""
     measures = (candidate.n_rows, deployed.score, candidate.score, deployed.objective, candidate.objective)

@@ -29,7 +29,9 @@ class Workflow:
 
     def retrain(self, run_id: str) -> None:
         """Train a new version and deploy it if it passes. Steps that this run has finished are not repeated."""
-        saved = train_and_register(self.registry, self.training_location, self.model_name, run_id, self.c_value, self.width)
+        saved = train_and_register(
+            self.registry, self.training_location, self.model_name, run_id, self.c_value, self.width
+        )
         if trained := saved.select("model_version").first():
             validate_and_promote(
                 self.registry,
@@ -52,5 +54,5 @@ class Workflow:
         The timer is a stream of one row per trigger, so its checkpoint numbers the runs and an interrupted
         one is finished after a restart. Under a group that does not keep running, there is a single run.
         """
-        ticks = self.registry.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        ticks = self.registry.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
         return replace(group, poll_interval=interval).consume(ticks, lambda _, run_id: self.retrain(run_id))

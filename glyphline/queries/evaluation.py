@@ -50,7 +50,7 @@ def class_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confident_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each label, the twenty rows that the deployed model gets most confidently wrong; often the label is at fault."""
+    """For each label, the twenty rows that the deployed model gets most confidently wrong."""
     return with_deployed_model(spark, data_dir, _VALIDATION, diagnostics.worst_errors)
 
 
@@ -79,7 +79,8 @@ def training_objective(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's candidate against its deployed version, with the gate's decision."""
-    return gate.compare_roles(*(read_table(spark, data_dir, name) for name in (_VALIDATION, "stage_log", "model_weights")))
+    log, weights = (read_table(spark, data_dir, name) for name in ("stage_log", "model_weights"))
+    return gate.compare_roles(read_table(spark, data_dir, _VALIDATION), log, weights)
 
 
 def version_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

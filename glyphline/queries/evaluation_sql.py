@@ -43,14 +43,16 @@ CLASS_AUC = f"""{_SCORED},
                   + (count(*) OVER (PARTITION BY class_label, margin) - 1) / 2 AS mid_rank
         FROM margins)
     SELECT class_label, count(*) FILTER (positive) AS n_positive, count(*) FILTER (NOT positive) AS n_negative,
-           (sum(mid_rank) FILTER (positive) - n_positive * (n_positive + 1) / 2) / nullif(n_positive * n_negative, 0) AS auc
+           (sum(mid_rank) FILTER (positive) - n_positive * (n_positive + 1) / 2) / nullif(n_positive * n_negative, 0)
+               AS auc
     FROM (SELECT unnest(classes).class_label AS class_label FROM shared) LEFT JOIN ranked USING (class_label)
     GROUP BY class_label"""
 
 CONFIDENT_ERRORS = f"""{_SCORED}
     SELECT label, row_number() OVER (PARTITION BY label ORDER BY score_gap DESC, row_id)::int AS place, row_id,
            prediction AS predicted_label, score_gap
-    FROM (SELECT *, list_max(scores) - scores[list_position([class.class_label FOR class IN classes], label)] AS score_gap
+    FROM (SELECT *, [class.class_label FOR class IN classes] AS labels,
+                 list_max(scores) - scores[list_position(labels, label)] AS score_gap
           FROM scored)
     WHERE label != prediction AND score_gap IS NOT NULL
     QUALIFY place <= 20"""
@@ -69,13 +71,17 @@ PIXEL_IMPORTANCE = f"""{_SCORED},
 TRAINING_OBJECTIVE = f"""WITH {REGISTRY},
     versions AS (SELECT * FROM models JOIN model_versions USING (model_name, model_version) WHERE model_name = 'main'),
     scored AS (
-        SELECT model_version, label, pixels, [class.class_label FOR class IN classes] AS labels, {class_scores()} AS scores
+        SELECT model_version, label, pixels, [class.class_label FOR class IN classes] AS labels,
+               {class_scores()} AS scores
         FROM ({usable("train_examples")}), versions WHERE list_contains(labels, label)),
     shares AS MATERIALIZED (
         SELECT model_version, label, pixels, unnest(labels) AS class_label,
-               unnest(scores) - list_max(scores) - ln(list_sum([exp(score - list_max(scores)) FOR score IN scores])) AS log_share
+               unnest(scores) - list_max(scores) - ln(list_sum([exp(score - list_max(scores)) FOR score IN scores]))
+                   AS log_share
         FROM scored),
-    losses AS (SELECT model_version, count(*) AS n, -sum(log_share) AS loss FROM shares WHERE label = class_label GROUP BY ALL),
+    losses AS (
+        SELECT model_version, count(*) AS n, -sum(log_share) AS loss
+        FROM shares WHERE label = class_label GROUP BY ALL),
     slopes AS (
         SELECT model_version, class_label, position, sum(residual * pixel) AS slope
         FROM (SELECT model_version, class_label, exp(log_share) - (label = class_label)::int AS residual,
@@ -101,14 +107,16 @@ VERSION_LEADERBOARD = f"""{VERSION_SCORES}
 
 REPLAY_PROMOTIONS = f"""WITH RECURSIVE
     queue AS MATERIALIZED (
-        {VERSION_SCORES} SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY model_version) AS turn FROM scores),
+        {VERSION_SCORES}
+        SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY model_version) AS turn FROM scores),
     replay AS (
         SELECT model_name, unnest([0.5, 0.05, 0]::double[]) AS gate_margin, turn, 1 AS n_deployed,
                model_version AS final_version, score AS final_score
         FROM queue WHERE turn = 1
         UNION ALL
         SELECT model_name, gate_margin, turn, n_deployed + passed::int,
-               CASE WHEN passed THEN model_version ELSE final_version END, CASE WHEN passed THEN score ELSE final_score END
+               CASE WHEN passed THEN model_version ELSE final_version END,
+               CASE WHEN passed THEN score ELSE final_score END
         FROM (SELECT queue.*, replay.* EXCLUDE (model_name, turn), score >= final_score - gate_margin - 1e-9 AS passed
               FROM replay JOIN queue ON queue.model_name = replay.model_name AND queue.turn = replay.turn + 1))
     SELECT model_name, gate_margin, n_deployed, (turn - n_deployed)::int AS n_rejected, final_version, final_score

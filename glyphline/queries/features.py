@@ -55,7 +55,8 @@ def parse_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_csv_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each example event's label and img, or why its payload is corrupt."""
-    return EXAMPLE_RECORD.decode(read_table(spark, data_dir, "example_events")).select("event_id", "verdict", "label", "img")
+    decoded = EXAMPLE_RECORD.decode(read_table(spark, data_dir, "example_events"))
+    return decoded.select("event_id", "verdict", "label", "img")
 
 
 def encode_csv_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,10 @@ SELECT_LABEL_FEATURES = "SELECT label, img FROM train_examples"
 INFER_WIDE_SCHEMA = f"""
     SELECT position::int AS column_index, count(cell) AS n_present, count(texts) - count(cell) AS n_missing,
            min(cell::double) AS min_value, max(cell::double) AS max_value,
-           CASE WHEN count(*) FILTER (regexp_full_match(cell, '[+-]?[0-9]+')) = count(texts) THEN 'long' ELSE 'double' END
-               AS column_type
-    FROM (SELECT *, texts[position + 1] AS cell FROM range(197) columns(position) LEFT JOIN ({ACCEPTED_WIDE_LINES}) ON true)
+           CASE WHEN count(*) FILTER (regexp_full_match(cell, '[+-]?[0-9]+')) = count(texts)
+                THEN 'long' ELSE 'double' END AS column_type
+    FROM (SELECT *, texts[position + 1] AS cell
+          FROM range(197) columns(position) LEFT JOIN ({ACCEPTED_WIDE_LINES}) ON true)
     GROUP BY position"""
 
 CSV_LOAD_REPORT = f"""
@@ -23,7 +24,8 @@ CSV_LOAD_REPORT = f"""
     FROM ({example_records("packed_lines", "line_text")}) GROUP BY ALL"""
 
 SINK_CSV = """
-    SELECT label::float AS label, coalesce([value FOR value IN embedding IF NOT isnan(value)], []) AS features FROM embeddings"""
+    SELECT label::float AS label, coalesce([value FOR value IN embedding IF NOT isnan(value)], []) AS features
+    FROM embeddings"""
 
 PARSE_FEATURES = f"""
     SELECT row_id,
@@ -38,10 +40,12 @@ DECODE_CSV_EVENTS = f"SELECT event_id, verdict, label, img FROM ({example_record
 DATASET_READINESS = f"""
     WITH examples AS (
         SELECT dataset_name, scope_name, label, {pixels("img")} IS NOT NULL AS valid
-        FROM (SELECT 'train' AS dataset_name, * FROM train_examples UNION ALL SELECT 'validation', * FROM validation_examples)),
+        FROM (SELECT 'train' AS dataset_name, * FROM train_examples
+              UNION ALL SELECT 'validation', * FROM validation_examples)),
     classes AS (
         SELECT dataset_name, scope_name, count(*) AS n_classes, min(n) AS smallest_class, sum(n) AS n_usable
-        FROM (SELECT dataset_name, scope_name, label, count(*) AS n FROM examples WHERE valid AND label IS NOT NULL GROUP BY ALL)
+        FROM (SELECT dataset_name, scope_name, label, count(*) AS n FROM examples
+              WHERE valid AND label IS NOT NULL GROUP BY ALL)
         GROUP BY ALL),
     totals AS (
         SELECT dataset_name, scope_name, count(*) AS n_rows, count(*) - count(label) AS n_unlabelled,

@@ -60,7 +60,9 @@ def stream_pixel_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(monitors.pixel_drift(events, training))
 
 
-def _watch_deployed(spark: SparkSession, data_dir: str, watch: Callable[[DataFrame, LinearModel], Monitor]) -> DataFrame:
+def _watch_deployed(
+    spark: SparkSession, data_dir: str, watch: Callable[[DataFrame, LinearModel], Monitor]
+) -> DataFrame:
     model = Registry(spark, data_dir).deployed(SHARED_MODEL)
     return _caught_up(watch(follow_table(spark, data_dir, "example_events"), model or NO_MODEL), run=bool(model))
 

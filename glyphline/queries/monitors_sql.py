@@ -6,7 +6,8 @@ _SCORED = scored_by_shared(SCORABLE_EVENTS)
 
 STREAM_TRAFFIC = """
     SELECT scope_name, stored_at::date AS stored_day, sum(copies)::bigint AS n_rows, count(*) AS n_events,
-           coalesce(sum(strlen(message)), 0)::bigint AS n_bytes, count(*) FILTER (stored_at > sent_at + INTERVAL 1 HOUR) AS n_late
+           coalesce(sum(strlen(message)), 0)::bigint AS n_bytes,
+           count(*) FILTER (stored_at > sent_at + INTERVAL 1 HOUR) AS n_late
     FROM (SELECT *, count(*) AS copies FROM text_events GROUP BY ALL) GROUP BY ALL"""
 
 EXACT_DISTINCT_MESSAGES = """
@@ -14,7 +15,8 @@ EXACT_DISTINCT_MESSAGES = """
 
 STREAM_REGISTRY_STATE = """
     SELECT model_name, model_version, stage, log_id, logged_at, count(*) OVER version AS n_entries
-    FROM stage_log WINDOW version AS (PARTITION BY model_name, model_version) QUALIFY log_id = max(log_id) OVER version"""
+    FROM stage_log WINDOW version AS (PARTITION BY model_name, model_version)
+    QUALIFY log_id = max(log_id) OVER version"""
 
 STREAM_SHADOW_COMPARE = f"""{_SCORED}
     SELECT deployed_prediction, candidate_prediction, count(*) AS n_rows, count(label) AS n_labelled,
@@ -29,7 +31,8 @@ STREAM_LIVE_PRECISION = f"""{_SCORED}, labelled AS (SELECT * FROM scored WHERE l
     SELECT scope_name, n_rows AS n_labelled, score FROM ({macro_precision("labelled", "scope_name")})"""
 
 STREAM_HOURLY_ACCURACY = f"""{_SCORED}
-    SELECT date_trunc('hour', coalesce(sent_at, stored_at)) AS hour_start, count(*) AS n_rows, count(label) AS n_labelled,
+    SELECT date_trunc('hour', coalesce(sent_at, stored_at)) AS hour_start, count(*) AS n_rows,
+           count(label) AS n_labelled,
            count(*) FILTER (label = prediction) AS n_correct, n_correct / nullif(n_labelled, 0) AS accuracy
     FROM scored GROUP BY hour_start"""
 
@@ -39,7 +42,8 @@ STREAM_PREDICTION_DRIFT = f"""{_SCORED},
         SELECT class_label, (count(label) + 1) / sum(count(label) + 1) OVER () AS q
         FROM labels LEFT JOIN ({usable("train_examples")}) ON label = class_label GROUP BY class_label),
     daily AS (
-        SELECT stored_at::date AS stored_day, class_label, count(*) AS n_rows, count(*) FILTER (prediction = class_label) + 1 AS n
+        SELECT stored_at::date AS stored_day, class_label, count(*) AS n_rows,
+               count(*) FILTER (prediction = class_label) + 1 AS n
         FROM scored, labels GROUP BY ALL)
     SELECT stored_day, n_rows, sum((p - q) * ln(p / q)) AS psi
     FROM (SELECT *, n / sum(n) OVER (PARTITION BY stored_day) AS p FROM daily) JOIN trained USING (class_label)

@@ -23,7 +23,8 @@ def latest_generated_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deployed_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of each model's deployed version."""
-    return history.deployed_weights(read_table(spark, data_dir, "stage_log"), read_table(spark, data_dir, "model_weights"))
+    log, weights = (read_table(spark, data_dir, name) for name in ("stage_log", "model_weights"))
+    return history.deployed_weights(log, weights)
 
 
 def deployment_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +78,11 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def finish_interrupted_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete the promotions that stopped halfway, leaving each such model one deployed version."""
     registry = trial_registry(spark, data_dir)
-    return registry.log_stages(RUN_ID, history.repair_steps(registry.stage_log.read())).select(*history.VERSION, "stage")
+    entries = registry.log_stages(RUN_ID, history.repair_steps(registry.stage_log.read()))
+    return entries.select(*history.VERSION, "stage")
 
 
 def _decisions(registry: Registry, data_dir: str) -> DataFrame:
     examples = read_table(registry.spark, data_dir, "validation_examples")
-    return registry.decisions.append(RUN_ID, lambda: compare_roles(examples, registry.stage_log.read(), registry.weights.read()))
+    log, weights = registry.stage_log.read(), registry.weights.read()
+    return registry.decisions.append(RUN_ID, lambda: compare_roles(examples, log, weights))

@@ -9,7 +9,9 @@ LATEST_GENERATED_VERSION = f"""WITH {REGISTRY}
 
 DEPLOYED_VERSION = f"WITH {REGISTRY} SELECT * FROM model_weights SEMI JOIN deployed USING (model_name, model_version)"
 
-_MOVES = "SELECT *, lag(stage) OVER (PARTITION BY model_name, model_version ORDER BY log_id) AS previous_stage FROM stage_log"
+_MOVES = """
+    SELECT *, lag(stage) OVER (PARTITION BY model_name, model_version ORDER BY log_id) AS previous_stage
+    FROM stage_log"""
 
 DEPLOYMENT_HISTORY = f"""
     SELECT log_id, model_name, model_version, logged_at AS deployed_at,
@@ -27,20 +29,24 @@ AUDIT_STAGE_LOG = f"""
                     WHEN stage IS DISTINCT FROM CASE WHEN previous_stage IS NULL THEN 'GENERATED'
                                                      WHEN previous_stage = 'GENERATED' THEN 'VALIDATED'
                                                      WHEN previous_stage = 'VALIDATED' THEN 'DEPLOYED'
-                                                     WHEN previous_stage = 'DEPLOYED' THEN 'DEPRECATED' END THEN 'bad_move'
+                                                     WHEN previous_stage = 'DEPLOYED' THEN 'DEPRECATED' END
+                        THEN 'bad_move'
                     WHEN stage = 'DEPLOYED' AND EXISTS (
                         SELECT 1 FROM spans
-                        WHERE spans.model_name = moves.model_name AND spans.stage = 'DEPLOYED' AND spans.log_id < moves.log_id
+                        WHERE spans.model_name = moves.model_name AND spans.stage = 'DEPLOYED'
+                          AND spans.log_id < moves.log_id
                           AND (until_id IS NULL OR until_id > moves.log_id)) THEN 'double_deploy' END AS finding
         FROM ({_MOVES}) moves)
     WHERE finding IS NOT NULL"""
 
 MODEL_SPARSITY = """
     WITH cells AS MATERIALIZED (
-        SELECT model_name, model_version, class_label, unnest(weights) AS weight, unnest(range(196)) AS pixel FROM model_weights),
+        SELECT model_name, model_version, class_label, unnest(weights) AS weight, unnest(range(196)) AS pixel
+        FROM model_weights),
     versions AS MATERIALIZED (
         SELECT model_name, model_version, count(DISTINCT class_label)::int AS n_classes,
-               count(*) FILTER (weight != 0) AS n_nonzero, (count(DISTINCT pixel) FILTER (weight != 0))::int AS n_pixels_used,
+               count(*) FILTER (weight != 0) AS n_nonzero,
+               (count(DISTINCT pixel) FILTER (weight != 0))::int AS n_pixels_used,
                lag(model_version) OVER (PARTITION BY model_name ORDER BY model_version) AS previous_version
         FROM cells GROUP BY model_name, model_version),
     signed AS (
@@ -58,11 +64,13 @@ MODEL_SPARSITY = """
 PARSE_VALIDATION_REPORTS = f"""
     WITH parts AS (
         SELECT line_id, model_name, regexp_extract(
-            line_text, '^(deployed|generated) model version: ([0-9]{{1,18}}) scores: (.*)$', ['role', 'version', 'score']) AS part
+            line_text, '^(deployed|generated) model version: ([0-9]{{1,18}}) scores: (.*)$',
+            ['role', 'version', 'score']) AS part
         FROM report_lines),
     lines AS (SELECT *, CASE WHEN part.score = 'nan' OR {is_number("part.score")} THEN part END AS this FROM parts),
     pairs AS (SELECT *, lead(this) OVER (PARTITION BY model_name ORDER BY line_id) AS following FROM lines)
-    SELECT line_id, model_name, this.version::bigint AS deployed_version, nullif(this.score, 'nan')::double AS deployed_score,
+    SELECT line_id, model_name, this.version::bigint AS deployed_version,
+           nullif(this.score, 'nan')::double AS deployed_score,
            following.version::bigint AS candidate_version, nullif(following.score, 'nan')::double AS candidate_score,
            (candidate_score >= deployed_score - 0.5 - 1e-9) IS TRUE AS accepted
     FROM pairs WHERE this.role = 'deployed' AND following.role = 'generated'"""
@@ -73,7 +81,8 @@ UNLOGGED_VERSIONS = """
     ANTI JOIN stage_log USING (model_name, model_version)"""
 
 PROMOTE_FIRST_VERSION = f"""WITH {REGISTRY}
-    SELECT model_name, unnest([1, 2]) AS step, candidate_version AS model_version, unnest(['VALIDATED', 'DEPLOYED']) AS stage
+    SELECT model_name, unnest([1, 2]) AS step, candidate_version AS model_version,
+           unnest(['VALIDATED', 'DEPLOYED']) AS stage
     FROM roles WHERE deployed_version IS NULL AND candidate_version IS NOT NULL"""
 
 PROMOTE_REPLACEMENT = f"""{VERSION_SCORES}
@@ -84,13 +93,15 @@ PROMOTE_REPLACEMENT = f"""{VERSION_SCORES}
 
 REPORTED_SCORES = f"""{VERSION_SCORES}
     SELECT model_name, unnest([1, 2]) AS line_no, unnest(['deployed', 'generated']) AS role,
-           unnest([deployed_version, candidate_version]) AS model_version, unnest([deployed_score, candidate_score]) AS score
+           unnest([deployed_version, candidate_version]) AS model_version,
+           unnest([deployed_score, candidate_score]) AS score
     FROM comparisons"""
 
 FINISH_INTERRUPTED_PROMOTIONS = f"""WITH {REGISTRY},
     live AS (
         SELECT *, max(model_version) OVER (PARTITION BY model_name) AS target
         FROM last_stages WHERE stage IN ('VALIDATED', 'DEPLOYED'))
-    SELECT model_name, model_version, 'DEPLOYED' AS stage FROM live WHERE model_version = target AND live.stage = 'VALIDATED'
+    SELECT model_name, model_version, 'DEPLOYED' AS stage FROM live
+    WHERE model_version = target AND live.stage = 'VALIDATED'
     UNION ALL
     SELECT model_name, model_version, 'DEPRECATED' FROM live WHERE model_version != target AND stage = 'DEPLOYED'"""

@@ -45,7 +45,8 @@ def predict_top_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_as_of_deployment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every past event, scored by the version that its scope's own model was serving when it was stored."""
     events = read_table(spark, data_dir, "example_events").withColumnRenamed("scope_name", "model_name")
-    return score_as_served(events, read_table(spark, data_dir, "stage_log"), read_table(spark, data_dir, "model_weights"))
+    log, weights = (read_table(spark, data_dir, name) for name in ("stage_log", "model_weights"))
+    return score_as_served(events, log, weights)
 
 
 def approx_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ FIELD = r'("([^"]|"")*"|[^,"\r\n]*)'
 
 
 def is_number(text: str) -> str:
-    return f"(regexp_full_match({text}, '{NUMBER}') AND abs(try_cast({text} AS double)) < 3.4028235677973366e38) IS TRUE"
+    fits_a_float = f"abs(try_cast({text} AS double)) < 3.4028235677973366e38"
+    return f"(regexp_full_match({text}, '{NUMBER}') AND {fits_a_float}) IS TRUE"
 
 
 def all_numbers(img: str) -> str:
@@ -49,6 +50,7 @@ def usable(table: str) -> str:
 
 
 def class_scores(classes: str = "classes", image: str = "pixels") -> str:
+    # The pixels are copied because list_dot_product rejects nulls even in rows that a filter has dropped.
     return f"[class.intercept + list_dot_product(class.weights, [pixel FOR pixel IN {image}]) FOR class IN {classes}]"
 
 
@@ -61,7 +63,8 @@ def macro_precision(scored: str, keys: str) -> str:
     return f"""
         SELECT {keys}, sum(n_true)::bigint AS n_rows, count(*)::int AS n_classes,
                avg(CASE WHEN n_predicted = 0 THEN 0 ELSE n_correct / n_predicted END) AS score
-        FROM (SELECT {keys}, count(*) FILTER (label = class) AS n_true, count(*) FILTER (prediction = class) AS n_predicted,
+        FROM (SELECT {keys}, count(*) FILTER (label = class) AS n_true,
+                     count(*) FILTER (prediction = class) AS n_predicted,
                      count(*) FILTER (label = prediction) AS n_correct
               FROM (SELECT {keys}, label, prediction, unnest(list_distinct([label, prediction])) AS class FROM {scored})
               GROUP BY {keys}, class)
@@ -78,7 +81,8 @@ REGISTRY = """
         FROM last_stages GROUP BY ALL),
     models AS (
         SELECT model_name, model_version,
-               list({'class_label': class_label, 'intercept': intercept, 'weights': weights} ORDER BY class_label) AS classes
+               list({'class_label': class_label, 'intercept': intercept, 'weights': weights} ORDER BY class_label)
+                   AS classes
         FROM model_weights GROUP BY ALL),
     deployed AS (SELECT models.* FROM models JOIN roles USING (model_name) WHERE model_version = deployed_version),
     shared AS (SELECT * FROM deployed WHERE model_name = 'main'),
@@ -90,14 +94,16 @@ REGISTRY = """
 def scored_by_shared(rows: str) -> str:
     """A WITH clause that ends in ``scored``: the rows with the deployed shared model's scores and prediction."""
     return f"""WITH {REGISTRY},
-        scored AS MATERIALIZED (SELECT *, {class_scores()} AS scores, {prediction()} AS prediction FROM ({rows}), shared)"""
+        scored AS MATERIALIZED (
+            SELECT *, {class_scores()} AS scores, {prediction()} AS prediction FROM ({rows}), shared)"""
 
 
 VERSION_SCORES = f"""WITH {REGISTRY},
     examples AS MATERIALIZED ({usable("validation_examples")}),
     scored AS MATERIALIZED (
         SELECT model_name, model_version, label, {prediction()} AS prediction
-        FROM (SELECT *, unnest(list_distinct([scope_name, 'main'])) AS model_name FROM examples) JOIN models USING (model_name)),
+        FROM (SELECT *, unnest(list_distinct([scope_name, 'main'])) AS model_name FROM examples)
+        JOIN models USING (model_name)),
     scores AS MATERIALIZED ({macro_precision("scored", "model_name, model_version")}),
     comparisons AS (
         SELECT roles.*, earlier.n_rows, earlier.score AS deployed_score, later.score AS candidate_score,

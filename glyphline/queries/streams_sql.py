@@ -1,6 +1,13 @@
 """The results of the stream queries, stated in DuckDB's SQL."""
 
-from glyphline.queries.shared_sql import REGISTRY, SCORABLE_EVENTS, all_numbers, example_records, prediction, scored_by_shared
+from glyphline.queries.shared_sql import (
+    REGISTRY,
+    SCORABLE_EVENTS,
+    all_numbers,
+    example_records,
+    prediction,
+    scored_by_shared,
+)
 
 _RECORDS = example_records("example_events", "payload")
 _POSITIONS = "SELECT DISTINCT ON (scope_name, group_name) * FROM reader_commits ORDER BY commit_id DESC"
@@ -27,7 +34,8 @@ STREAM_DEAD_LETTERS = f"""
     FROM ({_RECORDS}) WHERE reason IS NOT NULL"""
 
 ARCHIVE_STREAM_TO_TABLE = f"""
-    SELECT DISTINCT event_id, stored_at::date AS stored_day, scope_name, label, img FROM ({_RECORDS}) WHERE verdict = 'ok'"""
+    SELECT DISTINCT event_id, stored_at::date AS stored_day, scope_name, label, img FROM ({_RECORDS})
+    WHERE verdict = 'ok'"""
 
 NAMED_CONSUMER = f"""
     SELECT group_name, scope_name, last_event_id AS start_position, count(*) FILTER (due) AS n_delivered,
@@ -41,8 +49,10 @@ CONSUMER_LAG = f"""
     SELECT positions.scope_name, group_name, last_event_id, count(DISTINCT event_id) AS n_pending,
            min(stored_at) AS oldest_pending_at
     FROM ({_POSITIONS}) positions
-    LEFT JOIN text_events ON text_events.scope_name = positions.scope_name AND (last_event_id IS NULL OR event_id > last_event_id)
+    LEFT JOIN text_events ON text_events.scope_name = positions.scope_name
+        AND (last_event_id IS NULL OR event_id > last_event_id)
     GROUP BY ALL"""
 
 DELIVERY_DELAYS = """
-    SELECT scope_name, (epoch_us(stored_at) - epoch_us(sent_at)) / 1e6 AS value FROM example_events WHERE sent_at IS NOT NULL"""
+    SELECT scope_name, (epoch_us(stored_at) - epoch_us(sent_at)) / 1e6 AS value FROM example_events
+    WHERE sent_at IS NOT NULL"""

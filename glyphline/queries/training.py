@@ -20,7 +20,8 @@ _TRAINING = "train_examples"
 
 def train_l1_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the classifier on the 64-wide embeddings. They are far smaller than pixels, hence the weak penalty."""
-    fitted = fit_model(read_table(spark, data_dir, "embeddings"), "embeddings", c_value=10.0, features="embedding", width=64)
+    vectors = read_table(spark, data_dir, "embeddings")
+    fitted = fit_model(vectors, "embeddings", c_value=10.0, features="embedding", width=64)
     return fitted.select("class_label", "n_rows", "intercept", "weights", "objective")
 
 
@@ -44,7 +45,7 @@ def train_per_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 def warm_start_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the training set again, starting from the deployed version and saving progress on the way."""
     progress = scratch_location(spark, "progress")
-    saved = with_deployed_model(spark, data_dir, _TRAINING, lambda examples, model: refit_from(model, examples, progress))
+    saved = with_deployed_model(spark, data_dir, _TRAINING, lambda rows, model: refit_from(model, rows, progress))
     return saved.select("class_label", "n_rows", "intercept", "weights", "start_objective", "objective")
 
 
@@ -63,4 +64,6 @@ def retrain_from_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     archive_examples(events, archive, scope.stream("rejected"), scope.group("archive")).awaitTermination()
     registry, training = trial_registry(spark, data_dir), read_table(spark, data_dir, _TRAINING)
     saved = retrain_with_archive(registry, training, archive.read(), SHARED_MODEL, RUN_ID)
-    return saved.select("class_label", "model_version", "n_file_rows", "n_stream_rows", "intercept", "weights", "objective")
+    return saved.select(
+        "class_label", "model_version", "n_file_rows", "n_stream_rows", "intercept", "weights", "objective"
+    )

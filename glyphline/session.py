@@ -29,6 +29,11 @@ def build_session(app_name: str = "glyphline", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """Into how many pieces to cut work by hand: as many as a shuffle makes, and at least one per core."""
+    return max(2, int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def scratch_location(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

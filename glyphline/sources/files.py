@@ -104,7 +104,8 @@ def check_headed_lines(lines: DataFrame) -> DataFrame:
         .when(~is_number(label), "bad_label")
         .otherwise("ok")
     )
-    return bound.select(*lines.columns, verdict.alias("verdict"), label.alias("label"), undouble_quotes(img).alias("img"))
+    added = {"verdict": verdict, "label": label, "img": undouble_quotes(img)}
+    return bound.withColumns(added).select(*lines.columns, *added)
 
 
 def _header_layouts(lines: DataFrame) -> DataFrame:

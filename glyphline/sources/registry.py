@@ -113,6 +113,17 @@ class Registry:
         entries = lines.selectExpr("model_name", "bigint(step) AS step", "line_text")
         return _append_in_order(self.reports, run_id, entries, "line_id")
 
+    def copy_to(self, location: str) -> None:
+        """Start a new registry that holds this one's tables in a single append each.
+
+        This makes a read-only data folder writable, and compacts a registry that has had very many runs.
+        """
+        target = Registry(self.spark, location)
+        for table in ("versions", "weights", "reports", "stage_log"):
+            if set(getattr(target, table).folder.names()) - {"copied"}:
+                raise FileExistsError(f"{location} already holds a registry.")
+            getattr(target, table).append("copied", getattr(self, table).read)
+
     def _next_versions(self, fits: DataFrame, run_id: str) -> DataFrame:
         known = self.versions.read().select("model_name", "model_version")
         return (

@@ -7,9 +7,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glyphline.session import collect_bounded
 from glyphline.sources.catalog import read_parquet
 from glyphline.sources.folders import Folder, checked_name
 
+_MAX_DAYS = 100_000
+
 
 class AppendTable:
     """A table that grows by named appends, each of which happens at most once.
@@ -95,7 +98,8 @@ class DailyEventTable:
 
         Copies of an event share their day, so only the ids of the days that the batch touches are read.
         """
-        days = [self.folder / f"stored_day={row.stored_day}" for row in events.select("stored_day").distinct().collect()]
+        touched = collect_bounded(events.select("stored_day").distinct(), _MAX_DAYS, "days in one batch")
+        days = [self.folder / f"stored_day={day}" for (day,) in touched]
         known = read_parquet(self.spark, "event_id bigint", *(day.location for day in days if day.exists()))
         numbered = events.where("event_id IS NOT NULL").dropDuplicates(["event_id"])
         new = numbered.join(known, "event_id", "left_anti").unionByName(events.where("event_id IS NULL"))

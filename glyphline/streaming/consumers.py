@@ -37,7 +37,8 @@ def deliver_from_commits(
     starts = broadcast_if_small(starts)
 
     def deliver(batch: DataFrame, batch_name: str) -> None:
-        marked = batch.join(starts, "scope_name", "left").withColumn("due", F.expr("(event_id <= start_position) IS NOT TRUE"))
+        due = F.expr("(event_id <= start_position) IS NOT TRUE")
+        marked = batch.join(starts, "scope_name", "left").withColumn("due", due)
         output.append(marked.where("due"), batch_name)
         received = marked.groupBy("scope_name", "start_position").agg(
             F.expr("count_if(due) AS n_new"), F.expr("max(event_id) FILTER (WHERE due) AS highest")

@@ -24,7 +24,9 @@ from glyphline.sources.streams import ReaderGroup
 from glyphline.sources.tables import AppendTable
 
 _SOURCE_COUNTS = "n_file_rows bigint, n_stream_rows bigint"
-_UPDATE_SCHEMA = f"update_no bigint, {SCHEMAS['model_weights']}, n_rows bigint, loss_before double, accuracy_before double"
+_UPDATE_SCHEMA = (
+    f"update_no bigint, {SCHEMAS['model_weights']}, n_rows bigint, loss_before double, accuracy_before double"
+)
 _STEP_ROWS = 32
 
 

@@ -97,7 +97,8 @@ def distinct_messages(messages: DataFrame) -> Monitor:
     # The sketch ignores empty text, which is a message here, so it is fed hashes.
     sketch = "hll_sketch_agg(if(message IS NULL, NULL, xxhash64(message)), 15)"
     counts = messages.groupBy("scope_name").agg(
-        F.expr("count(message) AS n_rows"), F.expr(f"least(hll_sketch_estimate({sketch}), count(message)) AS n_distinct")
+        F.expr("count(message) AS n_rows"),
+        F.expr(f"least(hll_sketch_estimate({sketch}), count(message)) AS n_distinct"),
     )
     return Monitor(counts, ["scope_name"])
 
@@ -150,7 +151,8 @@ def prediction_drift(events: DataFrame, model: LinearModel, training: DataFrame)
     Both mixes count one extra row per class, so that an absent class has a finite effect.
     """
     labels = model.labels.tolist()
-    trained = dict(training.where(F.col("label").isin(labels) & is_usable(model.width)).groupBy("label").count().collect())
+    usable = training.where(F.col("label").isin(labels) & is_usable(model.width))
+    trained = dict(usable.groupBy("label").count().collect())
     expected = [(trained.get(label, 0) + 1) / (sum(trained.values()) + len(labels)) for label in labels]
     observed = ", ".join(f"(count_if(prediction = {label}L) + 1) / (count(*) + {len(labels)})" for label in labels)
     terms = F.zip_with("observed", F.lit(expected), lambda p, q: (p - q) * F.ln(p / q))
@@ -166,8 +168,10 @@ def prediction_drift(events: DataFrame, model: LinearModel, training: DataFrame)
 def pixel_drift(events: DataFrame, training: DataFrame, threshold: float = 0.1, width: int = IMAGE_WIDTH) -> Monitor:
     """Each pixel's weekly mean, flagged where it is over ``threshold`` standard deviations from the training mean."""
     labelled = training.where("label IS NOT NULL").withColumn("data_set", F.lit("training"))
-    baseline = pixel_moments(labelled, "data_set", width).selectExpr("pixel_index", "mean AS train_mean", "std AS train_std")
-    weeks = pixel_moments(with_example(events).withColumn("week_start", week_start(F.col("stored_at"))), "week_start", width)
+    moments = pixel_moments(labelled, "data_set", width)
+    baseline = moments.selectExpr("pixel_index", "mean AS train_mean", "std AS train_std")
+    dated = with_example(events).withColumn("week_start", week_start(F.col("stored_at")))
+    weeks = pixel_moments(dated, "week_start", width)
     # The baseline has one row per pixel, whatever the size of the training set.
     compared = weeks.join(F.broadcast(materialize(baseline)), "pixel_index", "left").selectExpr(
         "week_start",

@@ -102,12 +102,12 @@ def serve_per_scope(
 
     def score_batch(batch: DataFrame, batch_name: str) -> None:
         # Rows are numbered as they are read, before any shuffle, so that a retried task numbers them alike.
-        scorable = batch.where("verdict = 'ok'").withColumn("row_id", F.monotonically_increasing_id())
-        rows = with_example(scorable).drop("payload").join(own, "scope_name", "left").withColumns(choice)
-        scored = models.predict(rows).unionByName(batch.where("verdict != 'ok'"), allowMissingColumns=True)
-        sink.append(scored, batch_name)
+        rows = with_example(batch).drop("payload").withColumn("row_id", F.monotonically_increasing_id())
+        scored = models.predict(rows.join(own, "scope_name", "left").withColumns(choice))
+        faulty = batch.withColumn("verdict", scoring_verdict(F.col("payload"), width)).where("verdict != 'ok'")
+        sink.append(scored.withColumn("verdict", F.lit("ok")).unionByName(faulty, allowMissingColumns=True), batch_name)
 
-    return group.consume(events.withColumn("verdict", scoring_verdict(F.col("payload"), width)), score_batch)
+    return group.consume(events, score_batch)
 
 
 def _score(events: DataFrame, model: LinearModel) -> DataFrame:

@@ -48,7 +48,9 @@ def csv_fields(line: str) -> list[str] | None:
 
 def usable(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
     """The pixels and labels of the usable rows, in order of row_id."""
-    kept = [row for row in sorted(rows, key=lambda row: row["row_id"]) if row["label"] is not None and pixels(row["img"])]
+    kept = [
+        row for row in sorted(rows, key=lambda row: row["row_id"]) if row["label"] is not None and pixels(row["img"])
+    ]
     return np.array([pixels(row["img"]) for row in kept]).reshape(-1, 196), np.array([row["label"] for row in kept])
 
 

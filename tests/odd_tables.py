@@ -16,14 +16,15 @@ from pyspark.sql.types import StructType
 from glyphline.sources.catalog import SCHEMAS
 
 # The first scope is listed often enough to hold a third of the rows.
-SCOPES = ["hot"] * 4 + ["Hot", " hot", "main", "", "a/b", "café", "café", "no-model"]
+SCOPES = ["hot"] * 4 + ["Hot", " hot", "main", "", "a/b", "caf\u00e9", "cafe\u0301", "no-model"]
 LABELS = [-1, 0, 3, 7]
 GOOD_TOKENS = ["+5", ".5", "5.", "-1", "2.55e+02", "1E-400", "0007", "-0", "254.5", "0e999", "1" + "0" * 45 + "e-44"]
-BAD_TOKENS = ["", "nan", "NaN", "Infinity", "1d", "1f", "1_0", "0x10", "1e", ".", "+", "3.5e38", "9" * 39, "٣", "1\n"]
-MESSAGES = [
-    *(None, "", " ", "null", "\\N", '"', '""', ",", 'a,"b"', "back\\slash\\", "#hash", "\x00", "﻿mark", "ping", "Ping"),
-    *("two\nlines", "crlf\r\nend", "cr\r", "\n", "tab\t", "  outer  ", " \u0085", "\U0001f58a", '"x,' * 30_000),
-]
+BAD_TOKENS = ["", "nan", "NaN", "Infinity", "1d", "1f", "1_0", "0x10", "1e", ".", "+", "3.5e38", "9" * 39, "1\n"]
+BAD_TOKENS += ["\N{ARABIC-INDIC DIGIT THREE}"]
+MESSAGES = [None, "", " ", "null", "\\N", '"', '""', ",", 'a,"b"', "back\\slash\\", "#hash", "ping", "Ping"]
+MESSAGES += ["two\nlines", "crlf\r\nend", "cr\r", "\n", "tab\t", "  outer  ", '"x,' * 30_000]
+MESSAGES += ["\x00", "\N{BOM}mark", "\N{LINE SEPARATOR}\N{NEXT LINE}", "\N{LOWER LEFT BALLPOINT PEN}"]
+DOCUMENTS = [*MESSAGES, "\N{BOM}", "\N{BOM}\n", "a\n\n", "a\r\n", "\r\r\n\n", "a\n\rb", "same\nsame"]
 # The clocks of the tests' session skip this hour.
 SKIPPED_HOUR = datetime(2025, 3, 9, 2, 30)
 
@@ -60,12 +61,18 @@ def build() -> dict[str, list[tuple]]:
         "array_archives": _archives(),
         "report_lines": _lines(dice, {name: _report(dice) for name in ("hot", "Hot", "main")}),
         "embeddings": _embeddings(dice),
-        "documents": list(enumerate([*MESSAGES, "﻿", "﻿\n", "a\n\n", "a\r\n", "\r\r\n\n", "a\n\rb", "same\nsame"])),
+        "documents": list(enumerate(DOCUMENTS)),
         **_registry(dice),
     }
     ids = [None, *(event[0] for event in tables["text_events"])]
     tables["reader_commits"] = [
-        (commit_id, dice.choice([*SCOPES, "idle"]), dice.choice(["group1", "group2", "Group1"]), dice.choice(ids), _time(dice))
+        (
+            commit_id,
+            dice.choice([*SCOPES, "idle"]),
+            dice.choice(["group1", "group2", "Group1"]),
+            dice.choice(ids),
+            _time(dice),
+        )
         for commit_id in dice.sample(range(-50, 50), 40)
     ] + [(50, "hot", "group1", None, _time(dice))]
     for rows in tables.values():
@@ -80,7 +87,8 @@ def _time(dice: random.Random) -> datetime:
 def _tokens(dice: random.Random, label: int) -> list[str]:
     """Noise in the first pixels, brighter where the pixel's position matches the label."""
     bright = LABELS.index(label)
-    return [str(dice.randrange(256 if pixel % 4 == bright else 150)) if pixel < 16 else "0" for pixel in range(195)] + ["9"]
+    noise = [str(dice.randrange(256 if pixel % 4 == bright else 150)) for pixel in range(16)]
+    return noise + ["0"] * 179 + ["9"]
 
 
 def _imgs(dice: random.Random) -> list[tuple[int, str | None]]:
@@ -88,7 +96,17 @@ def _imgs(dice: random.Random) -> list[tuple[int, str | None]]:
     imgs = [(label, " ".join(_tokens(dice, label))) for label in labels]
     rest, whole = " ".join(_tokens(dice, 3)[:-1]), imgs[0][1]
     imgs += [(3, f"{rest} {token}") for token in GOOD_TOKENS + BAD_TOKENS]
-    broken = [None, "", " ", rest, f"{whole} 1", f" {whole}", f"[{whole}]", whole.replace(" ", "\t", 1), "1 " * 35_000 + "1"]
+    broken = [
+        None,
+        "",
+        " ",
+        rest,
+        f"{whole} 1",
+        f" {whole}",
+        f"[{whole}]",
+        whole.replace(" ", "\t", 1),
+        "1 " * 35_000 + "1",
+    ]
     return imgs + [(7, img) for img in [*broken, whole, " ".join("0" * 196)]]
 
 
@@ -96,7 +114,9 @@ def _examples(dice: random.Random) -> list[tuple]:
     imgs = _imgs(dice)
     imgs += [(None, imgs[1][1]), (None, None), (11, imgs[2][1]), (12, "only ever invalid")]
     ids = [-(2**63), 2**63 - 1, 2**63 - 2, *dice.sample(range(-1000, 1000), len(imgs) - 3)]
-    return [(row_id, dice.choice(SCOPES), _time(dice) if row_id % 9 else None, *pair) for row_id, pair in zip(ids, imgs)]
+    return [
+        (row_id, dice.choice(SCOPES), _time(dice) if row_id % 9 else None, *pair) for row_id, pair in zip(ids, imgs)
+    ]
 
 
 def _payloads(dice: random.Random) -> list[str | None]:
@@ -104,14 +124,44 @@ def _payloads(dice: random.Random) -> list[str | None]:
     forms = ["{},{}", "{}.0,{}", '{},"{}"', '"{}","{}"', "{}e0,{}"]
     payloads = [dice.choice(forms).format(label, img or "") for label, img in imgs]
     img = imgs[0][1]
-    payloads += [f"{label},{img}" for label in ["", '""', "2.5", "-0.0", "11", "seven", " 7", "1e39", "7f", "NaN", '"7"""']]
-    payloads += [f'7,"{img}', f'7,{img}"', f'7,"{img}"x', f"7,{img},", f"7,{img}\n", f'7,""{img}""', f'"7,{img}"', f"7;{img}"]
-    return [*payloads, None, "", ",", "7", '7,"', '7,""', '7,""""', '7,"a,b\n""c"""', "label,img", '"a,b",c', '7,"a","b"']
+    payloads += [
+        f"{label},{img}" for label in ["", '""', "2.5", "-0.0", "11", "seven", " 7", "1e39", "7f", "NaN", '"7"""']
+    ]
+    payloads += [
+        f'7,"{img}',
+        f'7,{img}"',
+        f'7,"{img}"x',
+        f"7,{img},",
+        f"7,{img}\n",
+        f'7,""{img}""',
+        f'"7,{img}"',
+        f"7;{img}",
+    ]
+    return [
+        *payloads,
+        None,
+        "",
+        ",",
+        "7",
+        '7,"',
+        '7,""',
+        '7,""""',
+        '7,"a,b\n""c"""',
+        "label,img",
+        '"a,b",c',
+        '7,"a","b"',
+    ]
 
 
 def _events(dice: random.Random, contents: list[str | None]) -> list[tuple]:
     ids = [-(2**63), 2**63 - 1, *dice.sample(range(10**15, 10**15 + 900), len(contents) - 2)]
-    delays = [timedelta(0), timedelta(hours=1), timedelta(hours=1, microseconds=1), timedelta(days=3), timedelta(seconds=-2.5)]
+    delays = [
+        timedelta(0),
+        timedelta(hours=1),
+        timedelta(hours=1, microseconds=1),
+        timedelta(days=3),
+        timedelta(seconds=-2.5),
+    ]
     events = []
     for event_id, content in zip(ids, contents):
         stored_at = _time(dice)
@@ -131,11 +181,35 @@ def _lines(dice: random.Random, files: dict[str, list[str]]) -> list[tuple]:
 
 def _wide_files(dice: random.Random) -> dict[str, list[str]]:
     rest = ",".join(_tokens(dice, 3)[1:])
-    cells = [*GOOD_TOKENS, *BAD_TOKENS[:-1], "NA", "NULL", "null", '"NA"', '""', '"255"', '"2"5"', '"1,2"', " 1", "NANA"]
+    cells = [
+        *GOOD_TOKENS,
+        *BAD_TOKENS[:-1],
+        "NA",
+        "NULL",
+        "null",
+        '"NA"',
+        '""',
+        '"255"',
+        '"2"5"',
+        '"1,2"',
+        " 1",
+        "NANA",
+    ]
     return {
         "wide/a.csv": [f"{label},{','.join(_tokens(dice, label))}" for label in LABELS * 3],
         "wide/A.csv": [f"3,{cell},{rest}" for cell in cells],
-        "_odd name*.csv": ["", ",", "7", "NaN,1", "7.0,,2", "7.0,,2", "label,p0", f"1,2,3,{rest}", f"-0,2,{rest}", "," * 197],
+        "_odd name*.csv": [
+            "",
+            ",",
+            "7",
+            "NaN,1",
+            "7.0,,2",
+            "7.0,,2",
+            "label,p0",
+            f"1,2,3,{rest}",
+            f"-0,2,{rest}",
+            "," * 197,
+        ],
     }
 
 
@@ -167,7 +241,9 @@ def _archives() -> list[tuple]:
         archive(x_extra=np.asfortranarray(images.astype(">i2")), y_extra=labels.astype(">f8")),
         archive(x_train=holed, y_train=np.array([1.5, 0, np.nan]), x_small=images[:, :2, :3], y_small=labels),
         archive(x_alone=images, X_upper=images, y_upper=labels, x_none=images[:0], y_none=labels[:0]),
-        archive(x_short=images, y_short=labels[:2], x_deep=images, y_deep=labels[:, None], x_flat=labels, y_flat=labels),
+        archive(
+            x_short=images, y_short=labels[:2], x_deep=images, y_deep=labels[:, None], x_flat=labels, y_flat=labels
+        ),
         archive(x_text=images, y_text=np.array(["a", "b", "c"]), x_objects=images.astype(object), y_objects=labels),
     ]
     return [(number - 2, f"uploads/{number}.npz", content) for number, content in enumerate(contents)]
@@ -181,10 +257,21 @@ def _report(dice: random.Random) -> list[str]:
 
 
 def _embeddings(dice: random.Random) -> list[tuple]:
-    rows = [([dice.gauss(0.1 * (place % 3 == label % 3), 0.2) for place in range(64)], label) for label in [-3, 1, 8] * 20]
+    rows = [
+        ([dice.gauss(0.1 * (place % 3 == label % 3), 0.2) for place in range(64)], label) for label in [-3, 1, 8] * 20
+    ]
     whole = rows[0][0]
-    odd = [None, [], [None], whole[1:], *([value, *whole[1:]] for value in (None, np.nan, np.inf)), [1e-45, -0.0, 3.4e38]]
-    return [(number, *row) for number, row in enumerate([*rows, rows[0], (whole, None), *((vector, 1) for vector in odd)])]
+    odd = [
+        None,
+        [],
+        [None],
+        whole[1:],
+        *([value, *whole[1:]] for value in (None, np.nan, np.inf)),
+        [1e-45, -0.0, 3.4e38],
+    ]
+    return [
+        (number, *row) for number, row in enumerate([*rows, rows[0], (whole, None), *((vector, 1) for vector in odd)])
+    ]
 
 
 def _registry(dice: random.Random) -> dict[str, list[tuple]]:
@@ -206,7 +293,10 @@ def _registry(dice: random.Random) -> dict[str, list[tuple]]:
     entries += [("unsaved", 1, "GENERATED")]
     ids = sorted(dice.sample(range(2**62, 2**62 + 100_000), len(entries)))
     return {
-        "model_versions": [(*version, f"models/{index}", dice.choice([0.01, 0.02]), _time(dice)) for index, version in enumerate(versions)],
+        "model_versions": [
+            (*version, f"models/{index}", dice.choice([0.01, 0.02]), _time(dice))
+            for index, version in enumerate(versions)
+        ],
         "model_weights": weights,
         "stage_log": [(log_id, *entry, _time(dice)) for log_id, entry in zip(ids, entries)],
     }

@@ -22,7 +22,8 @@ def test_the_whole_chain(spark, run, tmp_path, capsys):
     features, labels = blobs(90)
     wide = "".join(f"{label},{packed(row).replace(' ', ',')}\n" for label, row in zip(labels, features))
     write_files(tmp_path, {"wide/a.csv": wide + "0,1,NA,3,4\n"})
-    data, names, models = f"{tmp_path}/set/current/packed", f"--root {tmp_path} --scope site", f"--registry {tmp_path}/models"
+    data = f"{tmp_path}/set/current/packed"
+    names, models = f"--root {tmp_path} --scope site", f"--registry {tmp_path}/models"
 
     run(f"pack-wide --source {tmp_path}/wide --output {tmp_path}/set --width 4")
     run(f"ingest {names} --source {data} --stream digits")
@@ -49,6 +50,21 @@ def test_the_whole_chain(spark, run, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/periods").select("model_version", "end_stage").collect() == [(1, None)]
 
 
+def test_a_copied_registry_can_be_repaired_retrained_and_promoted(spark, run, odd_dir, tmp_path):
+    registry, models = Registry(spark, str(tmp_path)), f"--registry {tmp_path}"
+    run(f"copy-registry --source {odd_dir} {models}")
+    assert registry.roles("main") == (4, 2)
+    run(f"repair-registry {models} --run-id repair")
+    run(f"train-warm {models} --table {odd_dir}/train_examples.parquet --run-id warm")
+    assert registry.roles("main") == (4, 5)
+    run(f"validate-all {models} --table {odd_dir}/validation_examples.parquet --run-id nightly")
+    assert registry.deployed("main").version == 5
+    deployed = [row.model_name for row in registry.final_stages().where("final_stage = 'DEPLOYED'").collect()]
+    assert len(deployed) == len(set(deployed)) and "unsaved" in deployed
+    with pytest.raises(FileExistsError):
+        run(f"copy-registry --source {odd_dir} {models}")
+
+
 def test_an_unknown_query_lists_the_known_ones(run, tmp_path):
     with pytest.raises(SystemExit, match="class_auc"):
         run(f"query --name nothing --data-dir {tmp_path}")

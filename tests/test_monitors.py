@@ -39,7 +39,9 @@ def test_no_row_is_lost_or_counted_twice(spark, odd_dir, tmp_path, name):
 
 
 def test_the_distinct_estimate_is_close_on_many_messages(spark, tmp_path):
-    messages = spark.range(200_000).selectExpr("if(id = 0, 'silent', 'busy') AS scope_name", "string(nullif(id, 0) div 2) AS message")
+    messages = spark.range(200_000).selectExpr(
+        "if(id = 0, 'silent', 'busy') AS scope_name", "string(nullif(id, 0) div 2) AS message"
+    )
     messages.write.parquet(f"{tmp_path}/text_events.parquet")
     monitor = monitors.distinct_messages(follow_table(spark, str(tmp_path), "text_events"))
     monitor.start(f"{tmp_path}/result", ReaderGroup("monitor", f"{tmp_path}/position")).awaitTermination()

@@ -2,6 +2,7 @@
 
 import random
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from glyphline.operators.folds import assign_folds, with_fold
 from glyphline.operators.gate import replay_gate
-from glyphline.operators.ordered import Least, Nearest, Total, with_preceding, with_slice
+from glyphline.operators.ordered import Least, Nearest, Total, as_of_join, with_preceding, with_slice
 from glyphline.session import local_table
 from tests import brute_force
 from tests.comparing import assert_same_rows
@@ -51,10 +52,29 @@ def test_no_slice_holds_much_more_than_its_share(spark):
         assert with_slice(table, "position").groupBy("slice").count().agg(F.max("count")).first()[0] <= 1.3 * 369 / 20
 
 
+@pytest.mark.parametrize("max_periods", [1, 1000])
+def test_a_fact_gets_the_latest_change_at_or_before_it(spark, max_periods):
+    dice = random.Random(5)
+    moments = [datetime(2025, 3, 9, 2) + timedelta(microseconds=step**5) for step in range(-20, 90)]
+    changes = [(key, time, dice.randrange(99)) for key in "ab" for time in dice.sample(moments[5:], 30)]
+    facts = [(dice.choice("aabc"), dice.choice(moments)) for _ in range(400)]
+
+    def latest(key: str, time: datetime) -> int | None:
+        return max((change for change in changes if change[0] == key and change[1] <= time), default=[None])[-1]
+
+    fact_table = local_table(spark, facts, "key string, time timestamp_ntz")
+    change_table = local_table(spark, changes, "key string, time timestamp_ntz, value int")
+    joined = as_of_join(fact_table, change_table, "key", "time", "value", max_periods)
+    assert_same_rows(joined.collect(), [(*fact, latest(*fact)) for fact in facts])
+
+
 @pytest.mark.parametrize("count", [1, 3, 30])
 def test_replaying_the_gate_in_slices_equals_one_sequential_replay(spark, count):
     dice, margins = random.Random(2), [0.0, 0.05, 0.2]
-    scores = {name: [round(dice.random() * 0.5 + step / 400, 2) for step in range(size)] for name, size in [("a", 200), ("b", 9)]}
+    scores = {
+        name: [round(dice.random() * 0.5 + step / 400, 2) for step in range(size)]
+        for name, size in [("a", 200), ("b", 9)]
+    }
     expected = []
     for name, history in scores.items():
         for margin in margins:
@@ -62,11 +82,15 @@ def test_replaying_the_gate_in_slices_equals_one_sequential_replay(spark, count)
             for version in range(1, len(history)):
                 if history[version] >= history[deployed[-1]] - margin - 1e-9:
                     deployed.append(version)
-            expected.append((name, margin, len(deployed), len(history) - len(deployed), deployed[-1], history[deployed[-1]]))
+            expected.append(
+                (name, margin, len(deployed), len(history) - len(deployed), deployed[-1], history[deployed[-1]])
+            )
 
     rows = [(name, version, score) for name, history in scores.items() for version, score in enumerate(history)]
     with slices(spark, count):
-        replayed = replay_gate(local_table(spark, rows, "model_name string, model_version bigint, score double"), margins)
+        replayed = replay_gate(
+            local_table(spark, rows, "model_name string, model_version bigint, score double"), margins
+        )
         assert_same_rows(replayed.collect(), expected)
 
 

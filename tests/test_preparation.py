@@ -17,9 +17,11 @@ from tests.odd_tables import archive
 
 
 def test_lines_end_at_lf_crlf_or_cr_and_nowhere_else(spark, tmp_path):
-    source = write_files(tmp_path, {"a.txt": "﻿one\r\n two \r\rthree \x0b\n", "deep/b.txt": "\nlast", "c.txt": ""})
+    source = write_files(
+        tmp_path, {"a.txt": "\ufeffone\r\n two \r\rthree\u2028\x0b\n", "deep/b.txt": "\nlast", "c.txt": ""}
+    )
     lines = [row.line_text for row in sorted(read_lines(spark, source).collect())]
-    assert lines == ["one", " two ", "", "three \x0b", "", "last"]
+    assert lines == ["one", " two ", "", "three\u2028\x0b", "", "last"]
 
 
 def test_columns_are_bound_by_each_files_own_header(spark, tmp_path):
@@ -32,7 +34,13 @@ def test_columns_are_bound_by_each_files_own_header(spark, tmp_path):
     assert_same_rows(rows.select("label", "img").collect(), [(1.0, "a"), (None, None), (4.0, 'd,"e"')])
     assert_same_rows(
         spark.read.parquet(f"{tmp_path}/rejected/*").select("line_text", "reason").collect(),
-        [("seven,b", "bad_label"), ("2", "field_count"), ('3,"c', "bad_quoting"), ("5,f", "bad_header"), ("6,g", "bad_header")],
+        [
+            ("seven,b", "bad_label"),
+            ("2", "field_count"),
+            ('3,"c', "bad_quoting"),
+            ("5,f", "bad_header"),
+            ("6,g", "bad_header"),
+        ],
     )
 
 
@@ -51,7 +59,9 @@ def test_examples_keep_file_order_when_files_are_split_across_tasks(spark, tmp_p
     files = {"b.csv": content(300) + f"1 2,2.5\n1 2,\n1 2,6e2\n1 2,{2**63 - 1}\n", "a.csv": content(0)}
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     try:
-        examples = loading.load_examples(spark, write_files(tmp_path / "in", files), str(tmp_path / "rejected"), width=2)
+        examples = loading.load_examples(
+            spark, write_files(tmp_path / "in", files), str(tmp_path / "rejected"), width=2
+        )
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     rows = sorted(number_in_file_order(examples).select("row_id", "label", "line_id.split").collect())
@@ -63,7 +73,9 @@ def test_examples_keep_file_order_when_files_are_split_across_tasks(spark, tmp_p
 
 def test_a_rerun_replaces_packed_files_and_a_failed_one_does_not(spark, tmp_path, monkeypatch):
     def pack(name: str, content: str) -> str:
-        return preparation.pack_wide_files(spark, write_files(tmp_path / name, {"a.csv": content}), f"{tmp_path}/out", 3)
+        return preparation.pack_wide_files(
+            spark, write_files(tmp_path / name, {"a.csv": content}), f"{tmp_path}/out", 3
+        )
 
     def current() -> list[str]:
         return [row.line_text for row in read_lines(spark, f"{tmp_path}/out/current/packed").collect()]

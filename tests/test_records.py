@@ -39,7 +39,9 @@ def test_every_short_line_is_read_as_a_character_by_character_parser_reads_it(sp
         assert row.scorable == (brute_force.pixels(row.img, width=2) is not None), row
 
 
-@pytest.mark.parametrize("record", [TEXT_RECORD, RecordSchema({"other": "string", "id": "bigint", "message": "string"})])
+@pytest.mark.parametrize(
+    "record", [TEXT_RECORD, RecordSchema({"other": "string", "id": "bigint", "message": "string"})]
+)
 def test_any_text_survives_a_round_trip(spark, record):
     texts = MESSAGES + SHORT_LINES[:800]
     rows = list(zip(reversed(texts), [None, -(2**63), 2**63 - 1, 0] * len(texts), texts))
@@ -50,7 +52,9 @@ def test_any_text_survives_a_round_trip(spark, record):
 
 def test_encoded_events_are_plain_csv_that_tells_rows_apart(spark, odd_dir):
     rows = features.encode_csv_events(spark, odd_dir).collect()
-    events = [(row["event_id"], row["scope_name"], row["message"]) for row in brute_force.read_rows(odd_dir, "text_events")]
+    events = [
+        (row["event_id"], row["scope_name"], row["message"]) for row in brute_force.read_rows(odd_dir, "text_events")
+    ]
     assert_same_rows([row[:3] for row in rows], events)
     assert len({row.payload for row in rows}) == len(set(events))
     for row in rows:

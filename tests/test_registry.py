@@ -31,7 +31,14 @@ def report_of(registry: Registry) -> list[str]:
 
 @pytest.mark.parametrize(
     ("deployed", "candidate", "accepted"),
-    [(0.8, 0.9, True), (0.75, 0.25, True), (0.8, 0.3, True), (0.75, 0.125, False), (0.75, math.nan, False), (None, 1.0, False)],
+    [
+        (0.8, 0.9, True),
+        (0.75, 0.25, True),
+        (0.8, 0.3, True),
+        (0.75, 0.125, False),
+        (0.75, math.nan, False),
+        (None, 1.0, False),
+    ],
 )
 def test_the_gate(spark, deployed, candidate, accepted):
     decision = validation.decide(spark, "main", Roles(1, 2), Measure(9, deployed), Measure(9, candidate))
@@ -65,13 +72,19 @@ def test_the_first_version_is_deployed_unscored_and_a_poor_one_is_only_reported(
     validation.validate_and_promote(registry, data, "main", "second", method="holdout", width=4)
     assert logged(registry) == [*FIRST_DEPLOYED, (2, "GENERATED")]
     [reported] = past_comparisons(spark.read.parquet(f"{tmp_path}/reports/second")).collect()
-    scores = [brute_force.macro_precision(labels, Classifier(list(w), 0, list(w.values())).predict(features)) for w in (GOOD, BAD)]
+    scores = [
+        brute_force.macro_precision(labels, Classifier(list(w), 0, list(w.values())).predict(features))
+        for w in (GOOD, BAD)
+    ]
     assert reported[2:] == pytest.approx((1, scores[0], 2, scores[1], False))
 
 
 def test_validation_refits_and_a_retry_acts_on_the_saved_decision(registry, tmp_path, monkeypatch):
     features, labels = blobs(100)
-    data = write_files(tmp_path / "data", {"b.csv": examples_csv(features[9:], labels[9:]), "a.csv": examples_csv(features[:9], labels[:9])})
+    data = write_files(
+        tmp_path / "data",
+        {"b.csv": examples_csv(features[9:], labels[9:]), "a.csv": examples_csv(features[:9], labels[:9])},
+    )
     save_version(registry, "first", GOOD, deploy=True)
     save_version(registry, "second", BAD)
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
@@ -85,8 +98,12 @@ def test_validation_refits_and_a_retry_acts_on_the_saved_decision(registry, tmp_
 
     test = brute_force.folds(labels) == 0
     exact = Classifier.minimiser(features[~test], labels[~test], 0.01)
-    assert decision.candidate_objective == pytest.approx(exact.objective(features[~test], labels[~test], 0.01), rel=0.01)
-    assert decision.candidate_score == pytest.approx(brute_force.macro_precision(labels[test], exact.predict(features[test])))
+    assert decision.candidate_objective == pytest.approx(
+        exact.objective(features[~test], labels[~test], 0.01), rel=0.01
+    )
+    assert decision.candidate_score == pytest.approx(
+        brute_force.macro_precision(labels[test], exact.predict(features[test]))
+    )
     assert report_of(registry) == [
         f"deployed model version: 1 scores: {decision.deployed_score}",
         f"generated model version: 2 scores: {decision.candidate_score}",
@@ -96,7 +113,9 @@ def test_validation_refits_and_a_retry_acts_on_the_saved_decision(registry, tmp_
 def test_a_candidate_that_cannot_be_scored_is_reported_as_nan_and_rejected(registry, tmp_path):
     save_version(registry, "first", GOOD, deploy=True)
     save_version(registry, "second", GOOD)
-    validation.validate_and_promote(registry, write_files(tmp_path / "data", {"a.csv": "label,img\n"}), "main", "second")
+    validation.validate_and_promote(
+        registry, write_files(tmp_path / "data", {"a.csv": "label,img\n"}), "main", "second"
+    )
     assert registry.roles("main") == (1, 2)
     assert report_of(registry) == ["deployed model version: 1 scores: nan", "generated model version: 2 scores: nan"]
 
@@ -105,8 +124,12 @@ def test_all_models_are_validated_in_one_job(spark, odd_dir, tmp_path):
     registry = Registry(spark, str(tmp_path), history=odd_dir)
     n_entries, n_lines = registry.stage_log.read().count(), registry.reports.read().count()
     for _ in range(2):
-        decisions = validation.validate_all_models(registry, read_table(spark, odd_dir, "validation_examples"), "nightly")
-    rows = assert_matches_sql(decisions.drop("deployed_objective", "candidate_objective"), evaluation_sql.COMPARE_MODELS, odd_dir)
+        decisions = validation.validate_all_models(
+            registry, read_table(spark, odd_dir, "validation_examples"), "nightly"
+        )
+    rows = assert_matches_sql(
+        decisions.drop("deployed_objective", "candidate_objective"), evaluation_sql.COMPARE_MODELS, odd_dir
+    )
     assert registry.stage_log.read().count() == n_entries + 3 * sum(row.accepted for row in rows)
     assert registry.reports.read().count() == n_lines + 2 * len(rows)
 
@@ -140,7 +163,8 @@ def test_weekly_retraining_resumes_with_the_first_unfinished_week(spark, registr
     labels[:10] = 0
     # The last week's labels are wrong on purpose, and outnumber the right ones.
     labels[50:] = np.array([2, 0, 5, 0, 0, 0])[labels[50:]]
-    times = [None] * 5 + [datetime(2025, 3, 2, 23, 59)] * 5 + [datetime(2025, 3, 3)] * 40 + [datetime(2025, 3, 23)] * 150
+    times = [None] * 5 + [datetime(2025, 3, 2, 23, 59)] * 5
+    times += [datetime(2025, 3, 3)] * 40 + [datetime(2025, 3, 23)] * 150
     collected_at = F.lit([time and str(time) for time in times])[F.col("row_id")].cast("timestamp_ntz")
     training = examples_table(spark, features, labels).withColumn("collected_at", collected_at)
 

@@ -1,9 +1,12 @@
 """Scoring with one model and with many, and the measures that have no exact statement in SQL."""
 
+import subprocess
+import sys
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,6 +34,12 @@ def test_ties_go_to_the_smallest_label_and_invalid_imgs_get_no_prediction(spark)
     assert dict(with_prediction(local_table(spark, zip(expected), "img string"), MODEL).collect()) == expected
 
 
+def test_a_model_works_in_a_process_that_cannot_import_the_package(tmp_path):
+    script = "import pickle, sys; print(pickle.load(sys.stdin.buffer).predict([[1, 2]]))"
+    options = {"input": cloudpickle.dumps(MODEL), "cwd": tmp_path, "timeout": 60}
+    assert subprocess.check_output([sys.executable, "-I", "-c", script], **options).strip() == b"[1]"
+
+
 def test_probabilities_stay_finite_for_huge_scores(spark):
     ranked = top_classes(local_table(spark, [("3e38 3e38",)], "img string"), MODEL, count=5)
     assert [row[1:] for row in ranked.collect()] == [(1, 0, 0.5), (2, 1, 0.5), (3, 7, 0.0)]
@@ -44,13 +53,19 @@ def test_scoring_with_one_model_reads_few_columns_once_and_shuffles_nothing(spar
 
 
 def test_classes_never_predicted_or_never_true_count_as_zero(spark):
-    scored = local_table(spark, zip([0] * 6, [0, 0, 1, 1, 2, 2], [0, 1, 1, 1, 0, 3]), "key int, label int, prediction int")
-    assert_same_rows(macro_precision(confusion_counts(scored, ["key"]), ["key"]).collect(), [(0, 6, 4, (1 / 2 + 2 / 3) / 4)])
+    scored = local_table(
+        spark, zip([0] * 6, [0, 0, 1, 1, 2, 2], [0, 1, 1, 1, 0, 3]), "key int, label int, prediction int"
+    )
+    assert_same_rows(
+        macro_precision(confusion_counts(scored, ["key"]), ["key"]).collect(), [(0, 6, 4, (1 / 2 + 2 / 3) / 4)]
+    )
 
 
 def test_shuffled_tiles_give_what_broadcast_weights_give(spark, odd_dir):
     weights = read_table(spark, odd_dir, "model_weights")
-    rows = read_table(spark, odd_dir, "validation_examples").selectExpr("scope_name AS model_name", "row_id", "label", "img")
+    rows = read_table(spark, odd_dir, "validation_examples").selectExpr(
+        "scope_name AS model_name", "row_id", "label", "img"
+    )
     versioned = rows.withColumn("model_version", F.expr("nullif(pmod(row_id, 4), 0)"))
 
     def results(limits: SizeLimits) -> tuple[list, list]:

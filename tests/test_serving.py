@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from glyphline.functions.linear import LinearModel
+from glyphline.operators.model_sets import SizeLimits
 from glyphline.plans import replay
 from glyphline.queries import streams_sql
 from glyphline.queries import training as training_queries
@@ -14,7 +15,7 @@ from glyphline.sources.catalog import follow_table
 from glyphline.sources.registry import Registry
 from glyphline.streaming.dead_letters import DEAD_LETTER
 from glyphline.streaming.learning import train_online, updates_table
-from glyphline.streaming.serving import PredictionSink, SizeLimits, serve_deployed, serve_latest, serve_per_scope
+from glyphline.streaming.serving import PredictionSink, serve_deployed, serve_latest, serve_per_scope
 from tests import brute_force
 from tests.brute_force import Classifier
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
@@ -46,7 +47,8 @@ def test_a_promotion_takes_effect_at_a_restart_or_at_the_next_batch(scope, regis
 
     predictions = sink.read().select("event_id", *sink.fields)
     assert_same_rows(predictions.collect(), [(1, 1, 0.0), (3, *second_result), (4, 2, 1.0)])
-    assert sink.rejected.read(DEAD_LETTER).select("event_id", "reason", "original").collect() == [(2, "wrong_width", "1,9")]
+    rejected = sink.rejected.read(DEAD_LETTER).select("event_id", "reason", "original")
+    assert rejected.collect() == [(2, "wrong_width", "1,9")]
 
 
 def test_scopes_are_served_when_their_weights_are_too_many_to_broadcast(spark, odd_dir, scope):
@@ -81,7 +83,9 @@ def test_retraining_adds_each_event_with_a_known_label_once(spark, odd_dir):
 
     rows = training_queries.retrain_from_stream(spark, odd_dir).collect()
     from_files, from_stream = Counter(labels.tolist()), Counter(more_labels)
-    assert sorted(row[:4] for row in rows) == [(label, 5, from_files[label], from_stream[label]) for label in sorted(from_files)]
+    assert sorted(row[:4] for row in rows) == [
+        (label, 5, from_files[label], from_stream[label]) for label in sorted(from_files)
+    ]
     brute_force.assert_is_minimiser(rows, np.vstack([features, more_features]), np.append(labels, more_labels), 0.01)
 
 
@@ -100,4 +104,5 @@ def test_online_training_follows_a_change_and_learns_from_each_event_once(spark,
     assert first[2] < 0.4 and second[2] > 0.8
     unseen, truth = blobs(1000, seed=9)
     best = np.mean(Classifier.minimiser(*blobs(1500), 0.01, steps=300).predict(unseen) == truth)
-    assert np.mean(Classifier.from_rows(row for row in rows if row.update_no == 2).predict(unseen) == truth) > best - 0.03
+    learned = Classifier.from_rows(row for row in rows if row.update_no == 2)
+    assert np.mean(learned.predict(unseen) == truth) > best - 0.03

@@ -44,7 +44,8 @@ def test_names_cannot_leave_or_hide_their_folder(spark, tmp_path, name):
 
 def test_only_small_tables_are_broadcast_or_fetched(spark):
     def is_marked(max_rows: int) -> bool:
-        return "strategy=broadcast" in broadcast_if_small(spark.range(3), max_rows)._jdf.queryExecution().analyzed().toString()
+        table = broadcast_if_small(spark.range(3), max_rows)
+        return "strategy=broadcast" in table._jdf.queryExecution().analyzed().toString()
 
     assert is_marked(3) and not is_marked(2)
     with pytest.raises(ValueError, match="more than 2 ids"):

@@ -46,7 +46,9 @@ def test_terms_of_blocks_add_up_to_those_of_all_rows():
     features, classes = blobs(200)[0], np.arange(200) % 3
     coefficients = np.random.default_rng(0).normal(0, 0.01, (3, 5))
     whole = newton.measure(coefficients, features, classes, True)
-    merged = newton.combine(*(newton.measure(coefficients, features[r], classes[r], True) for r in (slice(1), slice(1, 200))))
+    merged = newton.combine(
+        *(newton.measure(coefficients, features[r], classes[r], True) for r in (slice(1), slice(1, 200)))
+    )
     for got, wanted in zip([*merged[:2], *merged.curvature], [*whole[:2], *whole.curvature]):
         np.testing.assert_allclose(got, wanted, rtol=1e-4, atol=1e-5)
 
@@ -77,6 +79,13 @@ def test_merging_in_a_tree_changes_nothing(spark, monkeypatch):
     assert nothing is None
 
 
+def test_a_fit_survives_the_loss_of_its_cached_blocks(spark):
+    features, labels = blobs(300)
+    with TrainingSet(examples_table(spark, features, labels).repartition(16), width=4) as data:
+        [fitted] = data.fit([Fit()], on_pass=lambda progress: progress.passes == 5 and spark.catalog.clearCache())
+    assert fitted.objective == pytest.approx(fit_in_memory(features, labels, 0.01).objective)
+
+
 def test_fitting_vectors_skips_those_that_are_not_whole(spark, odd_dir):
     rows = [row for row in brute_force.read_rows(odd_dir, "embeddings") if row["vec_id"] <= 60]
     features, labels = np.array([row["embedding"] for row in rows]), np.array([row["label"] for row in rows])
@@ -118,19 +127,24 @@ def test_cross_validation_matches_refits_by_brute_force(spark, odd_dir):
         exact = Classifier.minimiser(features[~test], labels[~test], 0.01)
         assert (row.n_train, row.n_test) == ((~test).sum(), test.sum())
         assert row.objective == pytest.approx(exact.objective(features[~test], labels[~test], 0.01), rel=0.01)
-        assert row.score == pytest.approx(brute_force.macro_precision(labels[test], exact.predict(features[test])), abs=0.1)
+        assert row.score == pytest.approx(
+            brute_force.macro_precision(labels[test], exact.predict(features[test])), abs=0.1
+        )
 
 
 def test_folds_that_are_empty_or_leave_one_label_have_no_measures(spark):
     examples = examples_table(spark, np.array([[0.0], [1], [250]]), np.array([4, 4, 9]))
     results = cross_validate(examples, [0.01], width=1)
-    assert [(result.n_test, result.score) for result in results] == [(1, 1.0), (1, 1.0), (1, None), (0, None), (0, None)]
+    measures = [(result.n_test, result.score) for result in results]
+    assert measures == [(1, 1.0), (1, 1.0), (1, None), (0, None), (0, None)]
     assert compare_penalties(examples.limit(1), [0.01], width=1).count() == 0
 
 
 def test_the_smallest_of_the_best_penalties_is_chosen(spark):
     labels = np.arange(40) % 2
-    rows = compare_penalties(examples_table(spark, 250.0 * labels[:, None], labels), [0.1, 1e-6, 0.01], folds=2, width=1)
+    rows = compare_penalties(
+        examples_table(spark, 250.0 * labels[:, None], labels), [0.1, 1e-6, 0.01], folds=2, width=1
+    )
     summary = [(row.c_value, row.mean_nonzero > 0, row.mean_score, row.chosen) for row in rows.collect()]
     assert summary == [(1e-6, False, 0.25, False), (0.01, True, 1.0, True), (0.1, True, 1.0, False)]
 
@@ -141,7 +155,9 @@ def test_a_warm_start_uses_only_the_deployed_versions_classes(spark, odd_dir):
     features, labels = brute_force.usable(brute_force.read_rows(odd_dir, "train_examples"))
     known = np.isin(labels, start.labels)
     rows = queries.warm_start_retrain(spark, odd_dir).collect()
-    assert rows[0].objective < rows[0].start_objective == pytest.approx(start.objective(features[known], labels[known], 0.01))
+    assert rows[0].objective < rows[0].start_objective == pytest.approx(
+        start.objective(features[known], labels[known], 0.01)
+    )
     assert_is_minimiser(rows, features[known], labels[known], 0.01)
 
 
@@ -166,6 +182,8 @@ def test_a_stopped_fit_goes_on_from_its_last_save(spark, tmp_path, monkeypatch):
     np.testing.assert_array_equal(trials[4], trials[3])
     assert_is_minimiser(rows, features, labels, 0.01)
     assert rows[-1].n_rows == 0
-    assert rows[0].start_objective == pytest.approx(Classifier([0, 2, 5, 8], 0, start.weights).objective(features, labels, 0.01))
+    assert rows[0].start_objective == pytest.approx(
+        Classifier([0, 2, 5, 8], 0, start.weights).objective(features, labels, 0.01)
+    )
     passes = len(trials)
     assert refit() == rows and len(trials) == passes

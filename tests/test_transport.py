@@ -101,7 +101,8 @@ def test_the_archive_holds_each_event_once_under_its_own_day(spark, scope, tmp_p
     source, table = scope.stream("input"), example_archive(spark, str(tmp_path / "archive"))
 
     def run(group: str) -> None:
-        archive_examples(source.follow(), table, scope.stream(f"{group}-rejected"), scope.group(group)).awaitTermination()
+        rejected = scope.stream(f"{group}-rejected")
+        archive_examples(source.follow(), table, rejected, scope.group(group)).awaitTermination()
 
     assert table.read().count() == 0
     send(source, {1: "7,a", 2: "corrupt"}, datetime(2025, 3, 3, 23, 59))
@@ -114,7 +115,8 @@ def test_the_archive_holds_each_event_once_under_its_own_day(spark, scope, tmp_p
 
     expected = [(1, 7.0, date(2025, 3, 3)), (3, None, date(2025, 3, 9)), (4, 7.0, date(2025, 3, 3))]
     assert_same_rows(table.read().select("event_id", "label", "stored_day").collect(), expected)
-    assert sorted(path.name for path in Path(tmp_path, "archive").iterdir()) == ["stored_day=2025-03-03", "stored_day=2025-03-09"]
+    folders = sorted(path.name for path in Path(tmp_path, "archive").iterdir())
+    assert folders == ["stored_day=2025-03-03", "stored_day=2025-03-09"]
     assert payloads(scope.stream("archive-rejected")) == ["field_count,corrupt"]
 
 
@@ -134,4 +136,5 @@ def test_a_consumer_starts_from_its_commit_and_still_gets_events_that_come_out_o
     run()
     run()
     assert payloads(output) == ["a", "a", "b"]
-    assert [row[:5] for row in positions_table(spark, str(tmp_path), "readers").read().collect()] == [("readers", "site", 10, 3, 50)]
+    positions = positions_table(spark, str(tmp_path), "readers").read().drop("batch_name")
+    assert positions.collect() == [("readers", "site", 10, 3, 50)]
