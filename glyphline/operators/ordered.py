@@ -15,7 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from glyphline.session import broadcast_if_small, shuffle_width
+from glyphline.session import broadcast_if_small, materialize, shuffle_width
 
 
 class Total(NamedTuple):

@@ -63,7 +63,7 @@ def top_classes(rows: DataFrame, model: LinearModel, count: int = 3) -> DataFram
     return (
         with_class_scores(rows, model)
         .withColumn("total", softmax_total())
-        .selectExpr(*rows.columns, "total", f"posexplode(slice({ranking}, 1, {count})) AS (place, ranked)")
+        .selectExpr(*rows.columns, "top_score", "total", f"posexplode(slice({ranking}, 1, {count})) AS (place, ranked)")
         .selectExpr(
             *rows.columns,
             "place + 1 AS class_rank",
