@@ -16,7 +16,8 @@ import numpy as np
 
 from glyphline.functions.linear import softmax_loss
 
-# A fit ends once the last step gained, and the next one promises, less than this share of the objective.
+# A fit ends once the next step promises less than this share of the objective, and the last quarter of its
+# passes gained less than five times as much. Judging by one step alone would cut a slow descent short.
 TOLERANCE = 4e-4
 MAX_PASSES = 500
 
@@ -73,17 +74,21 @@ class Descent:
         log_shares = np.log(np.maximum(class_sizes, 1e-9) / class_sizes.sum())
         self._blank = np.column_stack([np.zeros((len(class_sizes), width)), log_shares])
         self._blank_objective = -c_value * float(class_sizes @ log_shares)
-        self._radius, self._streak = _FIRST_RADIUS, 0
+        self._radius, self._streak, self._history = _FIRST_RADIUS, 0, []
         self._curvature, self._curvature_objective, self._curvature_pass = None, np.inf, 0
         self.c_value = c_value
         self.best = self.trial = self._target = self._blank if start is None else start
         self.objective = self.start_objective = np.inf
-        self.passes, self.wants_curvature, self.done = 0, True, False
+        self.wants_curvature, self.done = True, False
+
+    @property
+    def passes(self) -> int:
+        return len(self._history)
 
     def advance(self, terms: LossTerms) -> None:
         """Take in the terms of all rows at ``trial`` and choose the next trial."""
         objective = self.c_value * terms.loss + _penalty(self.trial)
-        self.passes += 1
+        self._history.append(self.objective)
         if self.passes == 1:
             self.objective = self.start_objective = objective
         if self.passes > MAX_PASSES:
@@ -98,12 +103,13 @@ class Descent:
             self._streak, self._radius, self.wants_curvature = 0, self._radius / 3, True
 
     def _step_from_trial(self, objective: float, terms: LossTerms) -> None:
-        gain, self.objective, self.best = self.objective - objective, objective, self.trial
+        self.objective, self.best = objective, self.trial
         if terms.curvature:
             self._curvature, self._curvature_objective, self._curvature_pass = terms.curvature, objective, self.passes
         target = _newton_target(self.best, terms.gradient, self._curvature, self.c_value, self._radius)
         promised = self.c_value * np.sum(terms.gradient * (self.best - target)) + _penalty(self.best) - _penalty(target)
-        settled = self._streak >= 2 and max(promised, gain / 2) < TOLERANCE * objective
+        gain = self._history[-max(2, self.passes // 4) :][0] - objective
+        settled = self._streak >= 2 and max(promised, gain / 5) < TOLERANCE * objective
         self.done = bool(settled or promised < TOLERANCE**2 * objective)
         self.wants_curvature = bool(
             objective - promised < (1 - _CURVATURE_DRIFT) * self._curvature_objective

@@ -117,7 +117,7 @@ class ReaderGroup:
 
         trigger = {"processingTime": self.poll_interval} if self.keep_running else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", self.checkpoint)
-        with _unless_configured(rows.sparkSession, _STATE_SETTINGS):
+        with _state_defaults(rows.sparkSession):
             return writer.trigger(**trigger).foreachBatch(handle_batch).start()
 
 
@@ -126,8 +126,12 @@ def _decoded(events: DataFrame, record: RecordSchema | None) -> DataFrame:
 
 
 @contextmanager
-def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Lend the session the settings it has no value for. A query copies them when it starts."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Lend the session those settings for state that it has no value for. A query copies them when it starts."""
+    settings = dict(_STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Adaptive execution cannot merge state partitions, and one machine has no use for the default 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     lent = [key for key in settings if spark.conf.get(key, None) is None]
     for key in lent:
         spark.conf.set(key, settings[key])

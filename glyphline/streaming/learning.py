@@ -71,7 +71,7 @@ def train_online(
     start: LinearModel,
     updates: AppendTable,
     group: ReaderGroup,
-    learning_rate: float = 0.3,
+    learning_rate: float = 0.5,
     penalty_per_row: float = 0.01,
 ) -> StreamingQuery:
     """Update a model from each batch of labelled events, reading every event once, and save it after each.
