@@ -22,7 +22,7 @@ from glyphline.queries import monitors as monitor_queries
 from glyphline.queries import registry as registry_queries
 from glyphline.queries import streams as stream_queries
 from glyphline.queries import training as training_queries
-from glyphline.sources.registry import Registry
+from glyphline.sources.registry import Registry, model_run
 from glyphline.sources.streams import Scope
 from glyphline.streaming import archive, dead_letters, learning, monitors, serving, transport
 
@@ -146,6 +146,7 @@ def train_warm(
     spark: SparkSession, registry: str, table: str, run_id: str, model: str = SHARED_MODEL, c_value: float = C_VALUE
 ) -> DataFrame:
     """Fit on a Parquet table, starting from the deployed weights and saving progress, and register the result."""
+    run_id = model_run(run_id, model)
 
     def refit() -> DataFrame:
         start, progress = _deployed(spark, registry, model), f"{registry}/progress/{run_id}"
@@ -179,7 +180,7 @@ def train_weekly(
 ) -> DataFrame:
     """Train and validate a version for each week of a Parquet table of examples that does not have one yet."""
     tables = spark.read.parquet(table), spark.read.parquet(validation_table)
-    return retraining.retrain_weekly(Registry(spark, registry), *tables, model, f"weekly-{model}", width=width)
+    return retraining.retrain_weekly(Registry(spark, registry), *tables, model, width=width)
 
 
 def validate(

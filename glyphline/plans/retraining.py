@@ -15,7 +15,7 @@ from glyphline.operators.history import VERSION
 from glyphline.operators.training import Fit, TrainingSet
 from glyphline.plans.validation import carry_out, decide, holdout_measures
 from glyphline.session import local_table
-from glyphline.sources.registry import FIT_SCHEMA, Registry, Roles
+from glyphline.sources.registry import FIT_SCHEMA, Registry, Roles, model_run
 
 _WEEK_SCHEMA = (
     "week_start date, model_name string, model_version bigint, n_train bigint, objective double, score double"
@@ -40,7 +40,7 @@ def retrain_weekly(
     from the week before. Finished weeks are skipped, so the job can be restarted, or run again as weeks are
     added, under the same ``run_id``. Returns one row per week with the stage that its version ended in.
     """
-    spark = registry.spark
+    spark, run_id = registry.spark, model_run(run_id, model_name)
     week = F.coalesce(F.unix_date(week_start(F.col("collected_at"))), F.lit(_UNDATED))
 
     def train(fit: Fit) -> DataFrame:

@@ -11,7 +11,7 @@ from glyphline.operators.group_training import fit_per_model
 from glyphline.operators.training import Fit, Fitted, TrainingSet
 from glyphline.plans.loading import load_examples
 from glyphline.session import local_table
-from glyphline.sources.registry import FIT_SCHEMA, Registry
+from glyphline.sources.registry import FIT_SCHEMA, Registry, model_run
 from glyphline.sources.tables import AppendTable
 
 PROGRESS_SCHEMA = f"{FIT_SCHEMA}, model_version bigint, start_objective double, finished boolean"
@@ -35,6 +35,7 @@ def train_and_register(
     width: int = IMAGE_WIDTH,
 ) -> DataFrame:
     """Fit a model on CSV files with a header and register it. Returns the saved version, one row per class."""
+    run_id = model_run(run_id, model_name)
 
     def train() -> DataFrame:
         examples = load_examples(registry.spark, data_location, registry.set_aside_location(run_id, "training"), width)

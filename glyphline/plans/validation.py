@@ -18,7 +18,7 @@ from glyphline.operators.metrics import confusion_counts, macro_precision
 from glyphline.operators.reports import report_lines
 from glyphline.plans.loading import load_examples
 from glyphline.session import local_table
-from glyphline.sources.registry import DECISION_SCHEMA, Registry, Roles
+from glyphline.sources.registry import DECISION_SCHEMA, Registry, Roles, model_run
 
 
 class Measure(NamedTuple):
@@ -45,7 +45,7 @@ def validate_and_promote(
     settings: each is trained again with its own C on all folds but the first, taken in file order, and
     scored on that one. ``holdout`` judges their stored weights on all rows.
     """
-    spark = registry.spark
+    spark, run_id = registry.spark, model_run(run_id, model_name)
 
     def measure(roles: Roles) -> Sequence[Measure]:
         if None in roles:
@@ -83,7 +83,7 @@ def promote_unscored(registry: Registry, model_name: str, run_id: str) -> None:
     [candidate] = registry.load(model_name, [registry.roles(model_name).candidate])
     if candidate:
         steps = takeover_steps(registry.stage_log.read(), model_name, candidate.version)
-        registry.log_stages(f"{run_id}-promoted", steps)
+        registry.log_stages(f"{model_run(run_id, model_name)}-takeover", steps)
 
 
 def refit_measures(examples: DataFrame, c_values: Sequence[float], width: int = IMAGE_WIDTH) -> list[Measure]:

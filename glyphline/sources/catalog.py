@@ -7,6 +7,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from glyphline.session import local_table
+
 ENVELOPE = "event_id bigint, scope_name string, sent_at timestamp_ntz, stored_at timestamp_ntz"
 _EXAMPLES = "row_id bigint, scope_name string, collected_at timestamp_ntz, label bigint, img string"
 _LINES = "line_id bigint, file_path string, line_text string"
@@ -47,6 +49,8 @@ def follow_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_parquet(spark: SparkSession, schema: str, *locations: str) -> DataFrame:
     """All visible Parquet files at or below the locations. Without a location there are no rows."""
+    if not locations:
+        return local_table(spark, [], schema)
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*locations)
 
 

@@ -7,6 +7,7 @@ may read it.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -30,6 +31,11 @@ DECISION_SCHEMA = (
 )
 
 
+def model_run(run_id: str, model_name: str) -> str:
+    """The id under which a job on one model appends, so that jobs on different models can share a ``run_id``."""
+    return f"{run_id}-{hashlib.sha256(model_name.encode()).hexdigest()[:12]}"
+
+
 class Roles(NamedTuple):
     """The versions of one model that are deployed and that wait for validation, where there are any."""
 

@@ -19,7 +19,7 @@ from glyphline.operators.scoring import with_example
 from glyphline.operators.training import Fit, TrainingSet
 from glyphline.session import broadcast_if_small, local_table
 from glyphline.sources.catalog import SCHEMAS
-from glyphline.sources.registry import FIT_SCHEMA, Registry
+from glyphline.sources.registry import FIT_SCHEMA, Registry, model_run
 from glyphline.sources.streams import ReaderGroup
 from glyphline.sources.tables import AppendTable
 
@@ -55,7 +55,7 @@ def retrain_with_archive(
         rows = [(*row, from_files[row[1]], from_stream[row[1]]) for row in (fitted.rows(model_name) if fitted else [])]
         return local_table(registry.spark, rows, f"{FIT_SCHEMA}, {_SOURCE_COUNTS}")
 
-    return registry.register(run_id, train, also=_SOURCE_COUNTS)
+    return registry.register(model_run(run_id, model_name), train, also=_SOURCE_COUNTS)
 
 
 def updates_table(spark: SparkSession, location: str) -> AppendTable:

@@ -14,7 +14,7 @@ from glyphline.plans.validation import Measure
 from glyphline.queries import evaluation_sql, registry_sql
 from glyphline.queries import registry as queries
 from glyphline.sources.catalog import read_table
-from glyphline.sources.registry import Registry, Roles
+from glyphline.sources.registry import Registry, Roles, model_run
 from tests import brute_force
 from tests.brute_force import Classifier
 from tests.comparing import assert_matches_sql
@@ -71,7 +71,7 @@ def test_the_first_version_is_deployed_unscored_and_a_poor_one_is_only_reported(
     data = write_files(tmp_path / "data", {"a.csv": examples_csv(features, labels)})
     validation.validate_and_promote(registry, data, "main", "second", method="holdout", width=4)
     assert logged(registry) == [*FIRST_DEPLOYED, (2, "GENERATED")]
-    [reported] = past_comparisons(spark.read.parquet(f"{tmp_path}/reports/second")).collect()
+    [reported] = past_comparisons(spark.read.parquet(f"{tmp_path}/reports/*")).collect()
     scores = [
         brute_force.macro_precision(labels, Classifier(list(w), 0, list(w.values())).predict(features))
         for w in (GOOD, BAD)
@@ -110,6 +110,13 @@ def test_validation_refits_and_a_retry_acts_on_the_saved_decision(registry, tmp_
     ]
 
 
+def test_different_models_can_share_a_run_id(registry, tmp_path):
+    for name in ("a/b", "A/b"):
+        save_version(registry, model_run("monday", name), GOOD, name)
+        validation.validate_and_promote(registry, f"{tmp_path}/never-read", name, "monday")
+        assert registry.roles(name) == (1, None)
+
+
 def test_a_candidate_that_cannot_be_scored_is_reported_as_nan_and_rejected(registry, tmp_path):
     save_version(registry, "first", GOOD, deploy=True)
     save_version(registry, "second", GOOD)
