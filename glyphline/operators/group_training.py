@@ -3,21 +3,28 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from glyphline.defaults import C_VALUE, IMAGE_WIDTH
+from glyphline.functions.blocks import BLOCK_SCHEMA, pack_blocks, unpack_blocks
 from glyphline.functions.matrices import feature_matrix
-from glyphline.operators.training import Fit, TrainingSet, fit_in_memory
-from glyphline.session import broadcast_if_small, local_table, scratch_location, shuffle_width
+from glyphline.functions.newton import LossTerms, combine
+from glyphline.operators.training import MERGE_FAN_IN, Fit, Fitted, Run, fit_in_memory
+from glyphline.session import broadcast_if_small, materialize, shuffle_width
 from glyphline.sources.registry import FIT_SCHEMA
-from glyphline.sources.tables import AppendTable
 
-_GROUPS_PER_WAVE = 32
+_SHARD = ["model_name", "shard"]
+_TERMS = pa.schema({"model_name": pa.string(), "shard": pa.int32(), "terms": pa.binary()})
+# A running fit has its ``Run`` as state and a ``Trial``; a finished one has its ``Fitted`` and no trial.
+_STATES = pa.schema({"model_name": pa.string(), "n_shards": pa.int32(), "trial": pa.binary(), "state": pa.binary()})
 
 
 def fit_per_model(
@@ -25,48 +32,121 @@ def fit_per_model(
 ) -> DataFrame:
     """Rows of ``FIT_SCHEMA`` for each ``model_name``, fitted on its own examples if they have two labels.
 
-    Groups are counted first. One of at most ``max_task_rows`` rows is solved inside a task, with no
-    further pass. The larger ones are spread over the cluster and share their passes, a wave at a time.
+    Groups are counted first. One of at most ``max_task_rows`` rows is solved inside a task, with no further
+    pass. A larger one is cut into shards of about that size, by ``row_id``.
     """
-    spark = examples.sparkSession
-    rows = examples.where("label IS NOT NULL").select("model_name", "label", "img")
-    large = broadcast_if_small(rows.groupBy("model_name").count().where(f"count > {max_task_rows}").drop("count"))
+    rows = examples.where("label IS NOT NULL").select("model_name", "row_id", "label", "img")
+    shard_counts = rows.groupBy("model_name").agg(F.expr(f"int(ceil(count(*) / {max_task_rows})) AS n_shards"))
+    large = broadcast_if_small(shard_counts.where("n_shards > 1"))
     output = to_arrow_schema(StructType.fromDDL(FIT_SCHEMA))
 
-    def fit_group(group: pa.Table) -> pa.Table:
-        features, valid = feature_matrix(group["img"], width)
-        fitted = fit_in_memory(features, group["label"].to_numpy()[valid], c_value)
-        classes = fitted.rows(group["model_name"][0].as_py()) if fitted else []
+    def as_table(name: str, fitted: Fitted | None) -> pa.Table:
+        classes = fitted.rows(name) if fitted else []
         return pa.Table.from_pylist([dict(zip(output.names, row)) for row in classes], output)
 
+    def fit_small(group: pa.Table) -> pa.Table:
+        features, valid = feature_matrix(group["img"], width)
+        return as_table(_first(group, "model_name"), fit_in_memory(features, group["label"].to_numpy()[valid], c_value))
+
+    def read_finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            yield from as_table(row["model_name"], cloudpickle.loads(row["state"])).to_batches()
+
     # The partition count is fixed because these tasks are heavy for their size, which adaptive execution cannot see.
-    small_fits = (
+    fits = (
         rows.join(large, "model_name", "left_anti")
-        .repartition(shuffle_width(spark), "model_name")
+        .repartition(shuffle_width(examples.sparkSession), "model_name")
         .groupBy("model_name")
-        .applyInArrow(fit_group, FIT_SCHEMA)
+        .applyInArrow(fit_small, FIT_SCHEMA)
+    )
+    if large.isEmpty():
+        return fits
+    finished = _fit_sharded(rows.join(large, "model_name"), c_value, width)
+    return fits.unionByName(finished.mapInArrow(read_finished, FIT_SCHEMA))
+
+
+def _fit_sharded(rows: DataFrame, c_value: float, width: int) -> DataFrame:
+    """Advance all fits together until each is finished, and return their states.
+
+    The states are a table, written anew after every pass. Shards stay where they are cached; trials travel to them.
+    """
+
+    def pack(shard: pa.Table) -> pa.Table:
+        blocks = pack_blocks(shard, width)
+        return blocks.append_column("model_name", pa.repeat(shard["model_name"][0], len(blocks)))
+
+    def begin(classes: pa.Table) -> pa.Table:
+        run = Run.begin(Fit(c_value), dict(zip(classes["label"].to_pylist(), classes["n_rows"].to_pylist())), width)
+        n_shards = max(classes["last_shard"].to_pylist()) + 1
+        return _state_row(_first(classes, "model_name"), n_shards, run) if run else _STATES.empty_table()
+
+    blocks = (
+        rows.withColumn("shard", F.expr("int(pmod(xxhash64(row_id), n_shards))"))
+        .selectExpr(*_SHARD, "0L AS part", "label", "img AS features")
+        .groupBy(*_SHARD)
+        .applyInArrow(pack, f"{BLOCK_SCHEMA}, model_name string")
+        .repartition(shuffle_width(rows.sparkSession), *_SHARD)
+        .sortWithinPartitions(*_SHARD)
+        .persist()
     )
-    waves = math.ceil(large.count() / _GROUPS_PER_WAVE)
-    return small_fits.unionByName(_fit_large(rows, large, waves, c_value, width)) if waves else small_fits
-
-
-def _fit_large(rows: DataFrame, large: DataFrame, waves: int, c_value: float, width: int) -> DataFrame:
-    spark = rows.sparkSession
-    folder = scratch_location(spark, "large-groups")
-    wave_of = F.pmod(F.xxhash64("model_name"), F.lit(waves))
-    rows = rows.withColumn("wave", wave_of)
-    if waves > 1:
-        # Laid out by wave, the examples are read once in all and not once for each wave.
-        rows.join(large, "model_name", "left_semi").write.partitionBy("wave").parquet(f"{folder}/rows")
-        rows = spark.read.parquet(f"{folder}/rows")
-
-    fits = AppendTable(spark, f"{folder}/fits", FIT_SCHEMA)
-    for wave in range(waves):
-        names = [name for (name,) in large.where(wave_of == wave).collect()]
-        members = rows.where((F.col("wave") == wave) & F.col("model_name").isin(names))
-        part = F.array_position(F.lit(names).cast("array<string>"), F.col("model_name")) - 1
-        with TrainingSet(members, part, width=width) as data:
-            results = data.fit([Fit(c_value, {index}) for index in range(len(names))])
-        classes = [row for name, fitted in zip(names, results) if fitted for row in fitted.rows(name)]
-        fits.append(f"wave-{wave}", lambda classes=classes: local_table(spark, classes, FIT_SCHEMA))
-    return fits.read()
+    try:
+        states = materialize(
+            blocks.select(*_SHARD, F.explode("labels").alias("label"))
+            .groupBy("model_name", "label")
+            .agg(F.count("*").alias("n_rows"), F.max("shard").alias("last_shard"))
+            .groupBy("model_name")
+            .applyInArrow(begin, from_arrow_schema(_STATES))
+        )
+        while most_shards := states.where("trial IS NOT NULL").agg(F.max("n_shards")).first()[0]:
+            terms = _measure(blocks, states, most_shards, width)
+            both = states.groupBy("model_name").cogroup(terms.groupBy("model_name"))
+            states = materialize(both.applyInArrow(_advance, from_arrow_schema(_STATES)))
+    finally:
+        blocks.unpersist()
+    return states
+
+
+def _measure(blocks: DataFrame, states: DataFrame, most_shards: int, width: int) -> DataFrame:
+    """The terms of every running fit's shards, merged until no fit has more than ``MERGE_FAN_IN`` rows."""
+
+    def measure_shard(shard: pa.Table) -> pa.Table:
+        trial = cloudpickle.loads(_first(shard, "trial"))
+        return _terms_row(shard, reduce(combine, map(trial.measure, unpack_blocks(shard.to_batches(), width))))
+
+    def merge(shards: pa.Table) -> pa.Table:
+        return _terms_row(shards, _total(shards))
+
+    running = states.where("trial IS NOT NULL")
+    trials = running.selectExpr("model_name", "trial", "explode(sequence(0, n_shards - 1)) AS shard")
+    measured = blocks.join(trials.hint("merge"), _SHARD).groupBy(*_SHARD)
+    terms = measured.applyInArrow(measure_shard, from_arrow_schema(_TERMS))
+    while most_shards > MERGE_FAN_IN:
+        most_shards = math.ceil(most_shards / MERGE_FAN_IN)
+        merging = terms.withColumn("shard", F.col("shard") % most_shards).groupBy(*_SHARD)
+        terms = merging.applyInArrow(merge, from_arrow_schema(_TERMS))
+    return terms
+
+
+def _advance(state: pa.Table, terms: pa.Table) -> pa.Table:
+    if _first(state, "trial") is None:
+        return state
+    run = cloudpickle.loads(_first(state, "state"))
+    run.descent.advance(_total(terms))
+    return _state_row(_first(state, "model_name"), _first(state, "n_shards"), run)
+
+
+def _state_row(name: str, n_shards: int, run: Run) -> pa.Table:
+    trial, state = (None, run.result()) if run.descent.done else (cloudpickle.dumps(run.trial()), run)
+    return pa.table([[name], [n_shards], [trial], [cloudpickle.dumps(state)]], schema=_STATES)
+
+
+def _terms_row(shard: pa.Table, terms: LossTerms) -> pa.Table:
+    return pa.table([*([_first(shard, key)] for key in _SHARD), [cloudpickle.dumps(terms)]], schema=_TERMS)
+
+
+def _total(terms: pa.Table) -> LossTerms:
+    return reduce(combine, (cloudpickle.loads(packed.as_buffer()) for packed in terms["terms"]))
+
+
+def _first(group: pa.Table, column: str):
+    return group[column][0].as_py()

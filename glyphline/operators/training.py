@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -23,17 +23,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glyphline.defaults import C_VALUE, IMAGE_WIDTH, MAX_CLASSES
+from glyphline.functions.blocks import BLOCK_ROWS, BLOCK_SCHEMA, Block, pack_blocks, unpack_blocks
 from glyphline.functions.linear import LinearModel, confusion_cells
-from glyphline.functions.matrices import feature_matrix
 from glyphline.functions.newton import Curvature, Descent, LossTerms, combine, measure
 from glyphline.operators.metrics import macro_precision
-from glyphline.session import collect_bounded
+from glyphline.session import collect_bounded, shuffle_width
+
+MERGE_FAN_IN = 64
 
-_BLOCK_SCHEMA = "parts array<bigint>, labels array<bigint>, dtype string, features binary"
 _TERMS_SCHEMA = "fit bigint, task bigint, terms binary"
-_BLOCK_ROWS = 2_000
-_TASKS_PER_CORE = 3
-_MERGE_FAN_IN = 64
+_LANES = 8
+_LONG_TASK_ROWS = 500_000
 _COLLECTED_BYTES = 48 << 20
 
 
@@ -64,13 +64,48 @@ class Fitted:
         return [(model_name, *values, self.objective, self.c_value) for values in classes]
 
 
-class _Run(NamedTuple):
+class Trial(NamedTuple):
+    """All that a task needs to know of a fit for one pass."""
+
+    coefficients: np.ndarray
+    with_curvature: bool
+    labels: np.ndarray
+    parts: list[int] | None
+
+    @property
+    def result_bytes(self) -> int:
+        return self.coefficients.nbytes * (self.coefficients.shape[1] // 2 if self.with_curvature else 1)
+
+    def measure(self, block: Block) -> LossTerms | None:
+        """The terms of the block's rows that belong to the fit, if there are any."""
+        rows = slice(None) if self.parts is None else np.isin(block.parts, self.parts)
+        classes = np.searchsorted(self.labels, block.labels[rows])
+        return measure(self.coefficients, block.features[rows], classes, self.with_curvature) if len(classes) else None
+
+
+class Run(NamedTuple):
     """A fit in progress."""
 
     descent: Descent
     labels: np.ndarray
     class_sizes: np.ndarray
-    parts: list[int] | None = None
+    parts: list[int] | None
+
+    @classmethod
+    def begin(cls, fit: Fit, class_sizes: Mapping[int, int], width: int) -> Run | None:
+        """Set out on a fit, given its rows of each label. With fewer than two labels there is nothing to fit."""
+        if len(class_sizes) < 2:
+            return None
+        labels = sorted({*class_sizes, *(fit.start.labels.tolist() if fit.start else ())})
+        sizes, start = np.array([class_sizes.get(label, 0) for label in labels]), None
+        if known := fit.start:
+            start = np.zeros((len(labels), width + 1))
+            start[np.searchsorted(labels, known.labels)] = np.column_stack([known.weights, known.intercepts])
+        parts = None if fit.parts is None else list(fit.parts)
+        return cls(Descent(fit.c_value, sizes, width, start), np.array(labels), sizes, parts)
+
+    def trial(self) -> Trial:
+        return Trial(self.descent.trial, self.descent.wants_curvature, self.labels, self.parts)
 
     def result(self) -> Fitted:
         state = self.descent
@@ -89,37 +124,38 @@ class TrainingSet:
         self, examples: DataFrame, part: Column | None = None, features: str = "img", width: int = IMAGE_WIDTH
     ):
         self.width = width
+        shards = shuffle_width(examples.sparkSession)
+        # Each input partition is dealt over a few shards, by content, so that a retried task deals alike.
+        lane = f"pmod(xxhash64(features), {_LANES}) * {shards} div {_LANES}"
         rows = examples.select(
             (F.lit(0) if part is None else part).cast("bigint").alias("part"),
             F.col("label").cast("bigint"),
             F.col(features).alias("features"),
         ).where("part IS NOT NULL AND label IS NOT NULL")
-        blocks = rows.mapInArrow(lambda batches: _pack_blocks(batches, width), _BLOCK_SCHEMA).persist()
-        self._caches = [blocks]
-        sizes = (
-            blocks.selectExpr("spark_partition_id() AS partition", "inline(arrays_zip(parts, labels)) AS (part, label)")
-            .groupBy("part", "label")
-            .agg(F.count("*").alias("n_rows"), F.max("partition").alias("last_partition"))
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from pack_blocks(pa.table(batch), width).to_batches()
+
+        self._cache = (
+            rows.withColumn("shard", F.expr(f"int((spark_partition_id() + {lane}) % {shards})"))
+            .mapInArrow(pack, BLOCK_SCHEMA)
+            .repartitionById(shards, "shard")
+            .persist()
         )
-        self._sizes = collect_bounded(sizes, MAX_CLASSES, "combinations of part and label")
-
-        # Every task of a pass sends back a curvature matrix, so their number follows the cores, not the files.
-        cores = examples.sparkSession.sparkContext.defaultParallelism
-        partitions = 1 + max((size.last_partition for size in self._sizes), default=0)
-        full_blocks = math.ceil(self.class_sizes().total() / _BLOCK_ROWS)
-        self._tasks = max(2, min(full_blocks, max(cores, partitions), cores * _TASKS_PER_CORE))
-        if partitions < 2 * cores:
-            self._blocks = blocks.repartition(self._tasks).persist()
-            self._caches.insert(0, self._blocks)
-        else:
-            self._blocks = blocks.coalesce(self._tasks)
+        sizes = self._cache.selectExpr("inline(arrays_zip(parts, labels)) AS (part, label)").groupBy("part", "label")
+        self._sizes = collect_bounded(sizes.count(), MAX_CLASSES, "combinations of part and label")
+
+        # Every task of a pass sends back a curvature matrix, so there is one per core unless they would be long.
+        n_rows, cores = self.class_sizes().total(), examples.sparkSession.sparkContext.defaultParallelism
+        self._tasks = max(2, min(math.ceil(n_rows / BLOCK_ROWS), max(cores, n_rows // _LONG_TASK_ROWS), shards))
+        self._blocks = self._cache.coalesce(self._tasks)
 
     def __enter__(self) -> TrainingSet:
         return self
 
     def __exit__(self, *exception) -> None:
-        for cache in self._caches:
-            cache.unpersist()
+        self._cache.unpersist()
 
     @property
     def parts(self) -> list[int]:
@@ -129,7 +165,7 @@ class TrainingSet:
     def class_sizes(self, parts: Collection[int] | None = None) -> Counter[int]:
         """The usable rows of each label in some parts, or in all."""
         sizes: Counter[int] = Counter()
-        for part, label, count, _ in self._sizes:
+        for part, label, count in self._sizes:
             if parts is None or part in parts:
                 sizes[label] += count
         return sizes
@@ -139,7 +175,7 @@ class TrainingSet:
 
         ``on_pass`` is shown the progress of every running fit after each pass.
         """
-        runs = [self._begin(fit) for fit in fits]
+        runs = [Run.begin(fit, self.class_sizes(fit.parts), self.width) for fit in fits]
         while running := [run for run in runs if run and not run.descent.done]:
             for run, terms in zip(running, self._measure(running)):
                 run.descent.advance(terms)
@@ -152,7 +188,7 @@ class TrainingSet:
         width, names = self.width, ["test", "label", "prediction", "n_rows"]
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for parts, labels, features in _unpack_blocks(batches, width):
+            for parts, labels, features in unpack_blocks(batches, width):
                 for index, (model, part) in enumerate(tests):
                     cells = confusion_cells(model, features[parts == part], labels[parts == part])
                     yield pa.record_batch([np.full(len(cells[0]), index), *cells], names)
@@ -161,36 +197,21 @@ class TrainingSet:
         scores = dict(macro_precision(confusion, ["test"]).select("test", "score").collect()) if tests else {}
         return [scores.get(index) for index in range(len(tests))]
 
-    def _begin(self, fit: Fit) -> _Run | None:
-        found = self.class_sizes(fit.parts)
-        if len(found) < 2:
-            return None
-        labels = sorted({*found, *(fit.start.labels.tolist() if fit.start else ())})
-        sizes, start = np.array([found[label] for label in labels]), None
-        if known := fit.start:
-            start = np.zeros((len(labels), self.width + 1))
-            start[np.searchsorted(labels, known.labels)] = np.column_stack([known.weights, known.intercepts])
-        parts = None if fit.parts is None else list(fit.parts)
-        return _Run(Descent(fit.c_value, sizes, self.width, start), np.array(labels), sizes, parts)
-
-    def _measure(self, runs: Sequence[_Run]) -> list[LossTerms]:
+    def _measure(self, runs: Sequence[Run]) -> list[LossTerms]:
         """One pass: the terms of each run's rows at its trial coefficients."""
-        width = self.width
-        trials = [(run.descent.trial, run.descent.wants_curvature, run.labels, run.parts) for run in runs]
+        width, trials = self.width, [run.trial() for run in runs]
 
         def measure_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, LossTerms]]:
             task = TaskContext.get().partitionId()
-            for parts, labels, features in _unpack_blocks(batches, width):
-                for index, (coefficients, with_curvature, classes, wanted) in enumerate(trials):
-                    rows = slice(None) if wanted is None else np.isin(parts, wanted)
-                    if len(truth := np.searchsorted(classes, labels[rows])):
-                        yield (index, task), measure(coefficients, features[rows], truth, with_curvature)
+            for block in unpack_blocks(batches, width):
+                for index, trial in enumerate(trials):
+                    if terms := trial.measure(block):
+                        yield (index, task), terms
 
         partial = self._blocks.mapInArrow(lambda batches: _write_terms(measure_blocks(batches)), _TERMS_SCHEMA)
-        tasks = self._tasks
-        task_bytes = sum(trial.nbytes * (width // 2 if with_curvature else 1) for trial, with_curvature, *_ in trials)
+        tasks, task_bytes = self._tasks, sum(trial.result_bytes for trial in trials)
         while tasks > 2 and tasks * task_bytes > _COLLECTED_BYTES:
-            tasks = math.ceil(tasks / _MERGE_FAN_IN)
+            tasks = math.ceil(tasks / MERGE_FAN_IN)
             merge_id = F.expr(f"int(fit * {tasks} + task)")
             partial = (
                 partial.withColumn("task", F.col("task") % tasks)
@@ -203,46 +224,10 @@ class TrainingSet:
 
 def fit_in_memory(features: np.ndarray, labels: np.ndarray, c_value: float) -> Fitted | None:
     """The same fit for rows that one task already holds."""
-    classes, truth, sizes = np.unique(labels, return_inverse=True, return_counts=True)
-    if len(classes) < 2:
-        return None
-    descent = Descent(c_value, sizes, features.shape[1])
-    while not descent.done:
-        descent.advance(measure(descent.trial, features, truth, descent.wants_curvature))
-    return _Run(descent, classes, sizes).result()
-
-
-def _pack_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Parse rows into blocks. Those whose values are all bytes, as pixels usually are, are stored as such."""
-    for batch in batches:
-        matrix, valid = feature_matrix(batch["features"], width)
-        parts, labels = batch["part"].to_numpy()[valid], batch["label"].to_numpy()[valid]
-        as_bytes = np.clip(matrix, 0, 255).astype(np.uint8)
-        lossless = (as_bytes == matrix).all(axis=1)
-        for values, kept in ((as_bytes, np.flatnonzero(lossless)), (matrix, np.flatnonzero(~lossless))):
-            for start in range(0, len(kept), _BLOCK_ROWS):
-                rows = kept[start : start + _BLOCK_ROWS]
-                block = (parts[rows], labels[rows], values.dtype.str, values[rows].tobytes())
-                yield pa.record_batch([[value] for value in block], ["parts", "labels", "dtype", "features"])
-
-
-def _unpack_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """The parts, labels and features of the blocks, with small blocks joined to their neighbours."""
-
-    def joined(blocks: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-        parts, labels, features = zip(*blocks)
-        return np.concatenate(parts), np.concatenate(labels), np.concatenate(features, dtype=np.float64)
-
-    waiting = []
-    for batch in batches:
-        for parts, labels, dtype, features in zip(*batch.columns):
-            matrix = np.frombuffer(features.as_buffer(), dtype.as_py()).reshape(-1, width)
-            waiting.append((parts.values.to_numpy(), labels.values.to_numpy(), matrix))
-            if sum(len(block[0]) for block in waiting) >= _BLOCK_ROWS:
-                yield joined(waiting)
-                waiting = []
-    if waiting:
-        yield joined(waiting)
+    run = Run.begin(Fit(c_value), Counter(labels.tolist()), features.shape[1])
+    while run and not run.descent.done:
+        run.descent.advance(run.trial().measure(Block(np.zeros_like(labels), labels, features)))
+    return run.result() if run else None
 
 
 def _add_by_key[K](keyed_terms: Iterable[tuple[K, LossTerms]]) -> dict[K, LossTerms]:

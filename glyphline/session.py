@@ -30,8 +30,12 @@ def build_session(app_name: str = "glyphline", settings: Mapping[str, str] | Non
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """Into how many pieces to cut work by hand: as many as a shuffle makes, and at least one per core."""
-    return max(2, int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """Into how many pieces to cut work that adaptive execution cannot size: at least one per core.
+
+    Beyond that it follows ``spark.sql.shuffle.partitions``, though not its default of 200 on a single machine.
+    """
+    default = "2" if spark.sparkContext.master.startswith("local") else "200"
+    return max(2, int(spark.conf.get("spark.sql.shuffle.partitions", default)), spark.sparkContext.defaultParallelism)
 
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:

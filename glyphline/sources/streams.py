@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from glyphline.defaults import POLL_INTERVAL
 from glyphline.functions.records import RecordSchema
 from glyphline.functions.times import utc_now
+from glyphline.session import shuffle_width
 from glyphline.sources.catalog import ENVELOPE, follow_files, read_parquet
 from glyphline.sources.folders import Folder, checked_name
 
@@ -128,10 +129,7 @@ def _decoded(events: DataFrame, record: RecordSchema | None) -> DataFrame:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Lend the session those settings for state that it has no value for. A query copies them when it starts."""
-    settings = dict(_STATE_SETTINGS)
-    if spark.sparkContext.master.startswith("local"):
-        # Adaptive execution cannot merge state partitions, and one machine has no use for the default 200.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_width(spark))}
     lent = [key for key in settings if spark.conf.get(key, None) is None]
     for key in lent:
         spark.conf.set(key, settings[key])

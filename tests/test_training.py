@@ -71,7 +71,7 @@ def test_the_fit_on_real_digits_is_as_good_as_mllibs(spark, sample_dir):
 def test_merging_in_a_tree_changes_nothing(spark, monkeypatch):
     features, labels = blobs(9000)
     monkeypatch.setattr(training, "_COLLECTED_BYTES", 0)
-    monkeypatch.setattr(training, "_MERGE_FAN_IN", 2)
+    monkeypatch.setattr(training, "MERGE_FAN_IN", 2)
     with TrainingSet(examples_table(spark, features, labels), F.col("row_id") % 2, width=4) as data:
         everything, odd_rows, nothing = data.fit([Fit(), Fit(parts={1}), Fit(parts={2})])
     assert everything.objective == pytest.approx(fit_in_memory(features, labels, 0.01).objective)
@@ -96,10 +96,11 @@ def test_fitting_vectors_skips_those_that_are_not_whole(spark, odd_dir):
 
 def test_small_and_large_groups_are_each_fitted_on_their_own_rows(spark, monkeypatch):
     features, labels = blobs(400)
-    names = np.array(["large"] * 180 + ["Large"] * 120 + ["small"] * 60 + ["tiny"] * 39 + ["one row"])
+    names = np.array(["large"] * 170 + ["Large"] * 65 + ["small"] * 60 + ["tiny"] * 39 + ["alone"] + ["same"] * 65)
+    labels[names == "same"] = 2
     examples = examples_table(spark, features, labels).withColumn("model_name", F.lit(names.tolist())[F.col("row_id")])
-    monkeypatch.setattr(group_training, "_GROUPS_PER_WAVE", 1)
-    rows = group_training.fit_per_model(examples, width=4, max_task_rows=100).collect()
+    monkeypatch.setattr(group_training, "MERGE_FAN_IN", 2)
+    rows = group_training.fit_per_model(examples, width=4, max_task_rows=60).collect()
     assert Counter(row.model_name for row in rows) == {"large": 3, "Large": 3, "small": 3, "tiny": 3}
     for name in {row.model_name for row in rows}:
         own = names == name
