@@ -21,7 +21,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
     elif isinstance(result, str):
         print(result)
-    else:
+    elif result:
         _await_all(result)
 
 

@@ -213,6 +213,13 @@ def validate_all(
     return decisions
 
 
+def show_report(spark: SparkSession, registry: str, model: str = SHARED_MODEL, report: str | None = None) -> None:
+    """Print a model's validation report, oldest line first."""
+    lines = Registry(spark, registry, report_location=report).reports.read()
+    for line in lines.where(lines.model_name == model).orderBy("line_id").toLocalIterator():
+        print(line.line_text)
+
+
 def repair_registry(spark: SparkSession, registry: str, run_id: str) -> DataFrame:
     """Log saved versions that were never logged, finish interrupted promotions, and show each model's state."""
     models = Registry(spark, registry)
@@ -400,6 +407,7 @@ COMMANDS = (
     train_weekly,
     validate,
     validate_all,
+    show_report,
     repair_registry,
     copy_registry,
     predict,

@@ -9,7 +9,7 @@ from glyphline.defaults import IMAGE_WIDTH
 from glyphline.functions.images import img_verdict
 from glyphline.operators.features import wide_to_positional
 from glyphline.session import materialize
-from glyphline.sources.files import check_headed_lines, check_wide_lines, read_lines, rejected_lines
+from glyphline.sources.files import check_wide_lines, read_headed_csv, read_lines, rejected_lines
 from glyphline.sources.folders import Folder
 
 
@@ -22,7 +22,7 @@ def load_wide_csv(spark: SparkSession, location: str, rejected: str, width: int
 
 def load_headed_csv(spark: SparkSession, location: str, rejected: str) -> DataFrame:
     """``(file_path, label, img)`` from files whose headers name those two columns, in any order."""
-    checked = check_headed_lines(read_lines(spark, location))
+    checked = read_headed_csv(spark, location)
     _set_aside(checked, rejected)
     return checked.where("verdict = 'ok'").selectExpr("file_path", "try_cast(label AS double) AS label", "img")
 
@@ -36,7 +36,7 @@ def load_examples(spark: SparkSession, location: str, rejected: str, width: int
         .when(~label.cast("double").eqNullSafe(F.col("label").try_cast("double")), "bad_label")
         .otherwise(img_verdict(F.col("img"), width, missing="missing_img"))
     )
-    checked = check_headed_lines(read_lines(spark, location)).withColumns({"verdict": verdict, "label": label})
+    checked = read_headed_csv(spark, location).withColumns({"verdict": verdict, "label": label})
     stored = materialize(checked.withColumn("line_text", F.expr("if(verdict = 'ok', NULL, line_text)")))
     _set_aside(stored, rejected)
     return stored.where("verdict = 'ok'").select("file_path", "line_id", "label", "img")

@@ -16,7 +16,7 @@ from glyphline.functions.images import parse_pixels
 from glyphline.operators.features import select_label_and_img, wide_to_packed
 from glyphline.sources.archives import read_archives
 from glyphline.sources.catalog import read_parquet
-from glyphline.sources.files import check_headed_lines, check_wide_lines, read_lines, rejected_lines, write_csv
+from glyphline.sources.files import check_wide_lines, read_headed_csv, read_lines, rejected_lines, write_csv
 from glyphline.sources.folders import Folder, resolve
 
 EXAMPLES_SCHEMA = "row_id bigint, source_kind string, file_path string, label double, pixels array<double>"
@@ -69,7 +69,7 @@ def build_examples(
     )
     sources = {
         "wide": wide_rows,
-        "packed": check_headed_lines(read_lines(spark, packed)).withColumn("pixels", parse_pixels(F.col("img"))),
+        "packed": read_headed_csv(spark, packed).withColumn("pixels", parse_pixels(F.col("img"))),
         "archive": read_archives(spark, archives).selectExpr("*", "archive_path AS file_path", "NULL AS line_text"),
     }
     columns = ["file_path", "line_text", "verdict", "try_cast(label AS double) AS label", "pixels"]

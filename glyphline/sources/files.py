@@ -48,6 +48,12 @@ def read_typed_csv(
     return record.decode(read_lines(spark, location), "line_text", strict)
 
 
+def read_headed_csv(spark: SparkSession, location: str) -> DataFrame:
+    """Read files that each start with a header of their own; see ``check_headed_lines``."""
+    lines = read_lines(spark, location)
+    return check_headed_lines(lines, openings=lines.where("line_id.split = 0"))
+
+
 def write_csv(rows: DataFrame, location: str, header: bool, partition_by: str | None = None) -> None:
     """Write new CSV files in the dialect that the readers here expect, with nothing trimmed."""
     writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
@@ -82,16 +88,16 @@ def check_wide_lines(lines: DataFrame, width: int = IMAGE_WIDTH) -> DataFrame:
     return lines.where(line != "").withColumns({"verdict": verdict, "cells": cells})
 
 
-def check_headed_lines(lines: DataFrame) -> DataFrame:
+def check_headed_lines(lines: DataFrame, openings: DataFrame | None = None) -> DataFrame:
     """Bind ``label`` and ``img``, both as text, by the header in the first line of each file.
 
     Every line of a file whose header lacks or repeats one of the two names is a ``bad_header``. In
     other files the header and its repeats are skipped, and a line is ``ok``, ``bad_quoting``,
-    ``field_count`` or ``bad_label``.
+    ``field_count`` or ``bad_label``. ``openings`` may narrow the search for headers to some of the lines.
     """
     line, fields = F.col("line_text"), F.col("fields")
     bound = (
-        lines.join(broadcast_if_small(_header_layouts(lines)), "file_path")
+        lines.join(broadcast_if_small(_header_layouts(lines if openings is None else openings)), "file_path")
         .where("NOT header_ok OR md5(line_text) != header_digest")
         # A generator splits each line once; a projection would be copied into every filter on a field.
         .withColumn("fields", F.explode(F.array(split_fields(line))))

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glyphline.session import collect_bounded
+from glyphline.session import BROADCAST_ROWS, collect_bounded
 from glyphline.sources.catalog import read_parquet
 from glyphline.sources.folders import Folder, checked_name
 
@@ -52,11 +52,13 @@ class UpsertTable:
     def __init__(self, spark: SparkSession, location: str, schema: str, keys: Sequence[str], compact_every: int = 16):
         self.spark, self.schema, self.keys, self.compact_every = spark, schema, list(keys), compact_every
         self.folder = Folder(spark, location)
+        self._layers: list[str] = []
 
     def read(self) -> DataFrame:
-        layers = self._layers()
-        rows = read_parquet(self.spark, self.schema, *(f"{self.folder.location}/{name}" for name in layers))
-        if len(layers) < 2:
+        """The current rows. Later upserts do not show in the returned DataFrame."""
+        self._refresh()
+        rows = read_parquet(self.spark, self.schema, *(f"{self.folder.location}/{name}" for name in self._layers))
+        if len(self._layers) < 2:
             return rows
         layer = F.regexp_extract("_metadata.file_path", r"/([0-9]+)-[a-z]+/[^/]+\z", 1).cast("bigint")
         values = F.struct(*(name for name in rows.columns if name not in self.keys))
@@ -65,17 +67,24 @@ class UpsertTable:
 
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Insert or replace rows, given at most one per key. Returns them as read back."""
-        layers = self._layers()
-        number = int(layers[-1].partition("-")[0]) + 1 if layers else 1
-        written = self.folder.commit(f"{number:012d}-changes", changes.write.parquet)
-        if len(layers) >= self.compact_every:
-            self.folder.commit(f"{number:012d}-whole", self.read().write.parquet)
+        self._refresh()
+        number = self._next_number()
+        written = self.folder.commit(f"{number}-changes", changes.write.parquet)
+        self._layers.append(f"{number}-changes")
+        if len(self._layers) > self.compact_every:
+            self.folder.commit(f"{number}-whole", self.read().write.parquet)
+            self._layers = [f"{number}-whole"]
         return read_parquet(self.spark, self.schema, written.location)
 
-    def _layers(self) -> list[str]:
-        names = self.folder.names()
-        wholes = [position for position, name in enumerate(names) if name.endswith("-whole")]
-        return names[max(wholes, default=0) :]
+    def _next_number(self) -> str:
+        return f"{int(self._layers[-1].partition('-')[0]) + 1 if self._layers else 1:012d}"
+
+    def _refresh(self) -> None:
+        """Find the layers from the last whole one on. The folder is listed only if it has a layer not yet known."""
+        if not self._layers or (self.folder / f"{self._next_number()}-changes").exists():
+            names = self.folder.names()
+            wholes = [position for position, name in enumerate(names) if name.endswith("-whole")]
+            self._layers = names[max(wholes, default=0) :]
 
 
 class DailyEventTable:
@@ -94,13 +103,18 @@ class DailyEventTable:
         return self.spark.read.schema(schema).parquet(self.folder.location).drop("batch")
 
     def merge(self, events: DataFrame, batch_name: str) -> None:
-        """Add the events that the table lacks. Those without an id cannot be told apart and are all added.
-
-        Copies of an event share their day, so only the ids of the days that the batch touches are read.
-        """
-        touched = collect_bounded(events.select("stored_day").distinct(), _MAX_DAYS, "days in one batch")
-        days = [self.folder / f"stored_day={day}" for (day,) in touched]
-        known = read_parquet(self.spark, "event_id bigint", *(day.location for day in days if day.exists()))
-        numbered = events.where("event_id IS NOT NULL").dropDuplicates(["event_id"])
-        new = numbered.join(known, "event_id", "left_anti").unionByName(events.where("event_id IS NULL"))
+        """Add the events that the table lacks. Those without an id cannot be told apart and are all added."""
+        numbered = events.where("event_id IS NOT NULL")
+        unseen = numbered.dropDuplicates(["event_id"]).join(self._stored_ids(numbered), "event_id", "left_anti")
+        new = unseen.unionByName(events.where("event_id IS NULL"))
         self.folder.commit_by(new, "stored_day", lambda day: self.folder / f"stored_day={day}/batch={batch_name}")
+
+    def _stored_ids(self, events: DataFrame) -> DataFrame:
+        """The stored ids that the events could repeat. Copies share their day, so other days are not read."""
+        touched = collect_bounded(events.groupBy("stored_day").count(), _MAX_DAYS, "days in one batch")
+        days = (self.folder / f"stored_day={day}" for day, _ in touched)
+        stored = read_parquet(self.spark, "event_id bigint", *(day.location for day in days if day.exists()))
+        if sum(n_events for _, n_events in touched) > BROADCAST_ROWS:
+            return stored
+        # A small batch is taken to the stored ids, so that whole days of them are not shuffled for its sake.
+        return stored.join(F.broadcast(events.select("event_id")), "event_id", "left_semi")

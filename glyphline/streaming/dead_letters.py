@@ -11,26 +11,19 @@ from glyphline.functions.records import RecordSchema
 from glyphline.operators.scoring import scoring_verdict
 from glyphline.sources.streams import ReaderGroup, Stream, append_routed
 
-# Why an event was set aside, and its payload as it came.
-DEAD_LETTER = RecordSchema({"reason": "string", "original": "string"})
+# Why an event was set aside, the file it was read from if there was one, and its payload as it came.
+DEAD_LETTER = RecordSchema({"reason": "string", "file_path": "string", "original": "string"})
 
 
 def append_or_divert(events: DataFrame, target: Stream, dead_letters: Stream, batch_name: str) -> None:
     """Publish the events whose ``verdict`` is ``ok`` to the target, and the others as dead letters."""
-    is_ok = F.col("verdict") == "ok"
-    routed = events.selectExpr("*", "verdict AS reason", "payload AS original").withColumns(
-        {
-            "route": F.when(is_ok, "target").otherwise("dead"),
-            "payload": F.when(is_ok, F.col("payload")).otherwise(DEAD_LETTER.encode()),
-        }
-    )
+    routed = _wrap_faulty(events).withColumn("route", F.expr("if(verdict = 'ok', 'target', 'dead')"))
     append_routed(routed, {"target": target, "dead": dead_letters}, batch_name)
 
 
 def as_dead_letters(events: DataFrame) -> DataFrame:
     """The events whose ``verdict`` is not ``ok``, ready to be appended to a dead-letter stream."""
-    faulty = events.where("verdict != 'ok'").selectExpr("*", "verdict AS reason", "payload AS original")
-    return faulty.withColumn("payload", DEAD_LETTER.encode())
+    return _wrap_faulty(events.where("verdict != 'ok'"))
 
 
 def divert_unscorable(
@@ -39,3 +32,10 @@ def divert_unscorable(
     """Send every event to exactly one of two streams, by whether it can be scored."""
     checked = events.withColumn("verdict", scoring_verdict(F.col("payload"), width))
     return group.consume(checked, lambda batch, name: append_or_divert(batch, clean, dead_letters, name))
+
+
+def _wrap_faulty(events: DataFrame) -> DataFrame:
+    file_path = F.col("file_path") if "file_path" in events.columns else F.lit(None)
+    letters = events.withColumns({"reason": F.col("verdict"), "file_path": file_path, "original": F.col("payload")})
+    payload = F.when(F.col("verdict") == "ok", F.col("payload")).otherwise(DEAD_LETTER.encode())
+    return letters.withColumn("payload", payload)

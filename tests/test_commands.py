@@ -50,7 +50,7 @@ def test_the_whole_chain(spark, run, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/periods").select("model_version", "end_stage").collect() == [(1, None)]
 
 
-def test_a_copied_registry_can_be_repaired_retrained_and_promoted(spark, run, odd_dir, tmp_path):
+def test_a_copied_registry_can_be_repaired_retrained_and_promoted(spark, run, odd_dir, tmp_path, capsys):
     registry, models = Registry(spark, str(tmp_path)), f"--registry {tmp_path}"
     run(f"copy-registry --source {odd_dir} {models}")
     assert registry.roles("main") == (4, 2)
@@ -59,6 +59,8 @@ def test_a_copied_registry_can_be_repaired_retrained_and_promoted(spark, run, od
     assert registry.roles("main") == (4, 5)
     run(f"validate-all {models} --table {odd_dir}/validation_examples.parquet --run-id nightly")
     assert registry.deployed("main").version == 5
+    run(f"show-report {models}")
+    assert capsys.readouterr().out.splitlines()[-1].startswith("generated model version: 5 scores: 0.")
     deployed = [row.model_name for row in registry.final_stages().where("final_stage = 'DEPLOYED'").collect()]
     assert len(deployed) == len(set(deployed)) and "unsaved" in deployed
     with pytest.raises(FileExistsError):

@@ -12,11 +12,12 @@ from tests.helpers import Interrupted
 
 def test_the_latest_upsert_wins_before_and_after_compaction(spark, tmp_path):
     table, expected = UpsertTable(spark, str(tmp_path), "value string, key int", ["key"], compact_every=2), {}
+    reader = UpsertTable(spark, str(tmp_path), "value string, key int", ["key"])
     for changes in ({1: "a", 2: "b"}, {2: None, 3: "c"}, {}, {1: "d"}, {1: "d"}, {3: "e", 4: "f"}):
         earlier, earlier_content = table.read(), dict(expected)
         table.upsert(local_table(spark, changes.items(), "key int, value string"))
         expected |= changes
-        assert sorted((row.key, row.value) for row in table.read().collect()) == sorted(expected.items())
+        assert sorted((row.key, row.value) for row in reader.read().collect()) == sorted(expected.items())
     assert {row.key: row.value for row in earlier.collect()} == earlier_content
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
 

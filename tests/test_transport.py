@@ -5,6 +5,8 @@ import os
 from datetime import date, datetime
 from pathlib import Path
 
+import pytest
+
 from glyphline.functions.records import EXAMPLE_RECORD, TEXT_RECORD
 from glyphline.session import local_table
 from glyphline.sources.catalog import SCHEMAS
@@ -33,8 +35,11 @@ def test_ingest_publishes_each_record_once_across_replays_and_restarts(scope, tm
 
     records = scope.stream("input").read(EXAMPLE_RECORD).select("label", "img")
     assert_same_rows(records.collect(), [(7.0, "1 2"), (7.0, "1 2"), (None, 'x,"y"'), (1.5, None)])
-    rejected = scope.stream("input-rejected").read(DEAD_LETTER).select("reason", "original")
-    assert_same_rows(rejected.collect(), [("bad_label", "label,img"), ("empty", ""), ("field_count", "1,2,3")])
+    rejected = scope.stream("input-rejected").read(DEAD_LETTER).collect()
+    assert_same_rows(
+        [(Path(row.file_path).name, row.reason, row.original) for row in rejected],
+        [("a.csv", "bad_label", "label,img"), ("a.csv", "empty", ""), ("b.csv", "field_count", "1,2,3")],
+    )
 
 
 def test_consumers_started_first_see_writers_that_come_later(spark, scope, tmp_path):
@@ -97,7 +102,9 @@ def test_every_event_is_either_clean_or_a_dead_letter_after_a_replay(scope):
     assert_same_rows(letters.collect(), [(2, "wrong_width", "7,1"), (3, "empty", None), (5, "missing_img", "7,")])
 
 
-def test_the_archive_holds_each_event_once_under_its_own_day(spark, scope, tmp_path):
+@pytest.mark.parametrize("small_batch", [0, 100])
+def test_the_archive_holds_each_event_once_under_its_own_day(spark, scope, tmp_path, monkeypatch, small_batch):
+    monkeypatch.setattr("glyphline.sources.tables.BROADCAST_ROWS", small_batch)
     source, table = scope.stream("input"), example_archive(spark, str(tmp_path / "archive"))
 
     def run(group: str) -> None:
@@ -117,7 +124,7 @@ def test_the_archive_holds_each_event_once_under_its_own_day(spark, scope, tmp_p
     assert_same_rows(table.read().select("event_id", "label", "stored_day").collect(), expected)
     folders = sorted(path.name for path in Path(tmp_path, "archive").iterdir())
     assert folders == ["stored_day=2025-03-03", "stored_day=2025-03-09"]
-    assert payloads(scope.stream("archive-rejected")) == ["field_count,corrupt"]
+    assert payloads(scope.stream("archive-rejected")) == ["field_count,,corrupt"]
 
 
 def test_a_consumer_starts_from_its_commit_and_still_gets_events_that_come_out_of_order(spark, scope, tmp_path):
