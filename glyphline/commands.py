@@ -328,8 +328,9 @@ def monitor(
     training_table: str | None = None,
     model: str = SHARED_MODEL,
     keep_running: bool = False,
-) -> Jobs:
-    """Keep a report on a stream current in a table.
+    show: bool = False,
+) -> Jobs | DataFrame:
+    """Keep a report on a stream current in a table or, with --show, only show that table.
 
     Text streams have traffic and distinct-messages. Example streams have live-precision, hourly-accuracy and
     shadow-comparison (with --registry), pixel-drift (with --training-table) and prediction-drift (with both).
@@ -344,18 +345,22 @@ def monitor(
         models = Registry(spark, registry)
         return _required(models.load(model, [models.roles(model).candidate])[0], model, "generated")
 
+    def examples() -> DataFrame:
+        if training_table is None:
+            raise SystemExit("This needs --training-table.")
+        return spark.read.parquet(training_table)
+
     builders = {
         "traffic": lambda: monitors.traffic(stream.follow(TEXT_RECORD)),
         "distinct-messages": lambda: monitors.distinct_messages(stream.follow(TEXT_RECORD)),
         "live-precision": lambda: monitors.live_precision(stream.follow(), deployed()),
         "hourly-accuracy": lambda: monitors.hourly_accuracy(stream.follow(), deployed()),
         "shadow-comparison": lambda: monitors.shadow_comparison(stream.follow(), deployed(), candidate()),
-        "pixel-drift": lambda: monitors.pixel_drift(stream.follow(), spark.read.parquet(training_table)),
-        "prediction-drift": lambda: monitors.prediction_drift(
-            stream.follow(), deployed(), spark.read.parquet(training_table)
-        ),
+        "pixel-drift": lambda: monitors.pixel_drift(stream.follow(), examples()),
+        "prediction-drift": lambda: monitors.prediction_drift(stream.follow(), deployed(), examples()),
     }
-    return [_pick(builders, name)().start(table, names.group(f"{source}-{name}", keep_running))]
+    chosen = _pick(builders, name)()
+    return chosen.table(table).read() if show else [chosen.start(table, names.group(f"{source}-{name}", keep_running))]
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame | str:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -23,6 +24,8 @@ SESSION_SETTINGS = {
 
 BROADCAST_ROWS = 500_000
 
+_scratch_lifetime: ContextVar[ExitStack | None] = ContextVar("scratch_lifetime", default=None)
+
 
 def build_session(app_name: str = "glyphline", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the cluster's size come from spark-submit."""
@@ -39,14 +42,22 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """Make a new folder under ``spark.checkpoint.dir``, for the application's life or a ``brief_scratch``."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="glyphline-"))
         root = spark.sparkContext.getCheckpointDir()
-    return Folder(spark, root).temporary_child(f"{purpose}-{uuid.uuid4().hex}").location
+    return Folder(spark, root).temporary_child(purpose, _scratch_lifetime.get()).location
+
+
+@contextmanager
+def brief_scratch() -> Iterator[None]:
+    """Remove the working folders that this thread makes inside the block as soon as the block ends."""
+    with ExitStack() as lifetime:
+        lifetime.callback(_scratch_lifetime.reset, _scratch_lifetime.set(lifetime))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

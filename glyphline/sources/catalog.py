@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from glyphline.session import local_table
+from glyphline.sources.folders import Folder
 
 ENVELOPE = "event_id bigint, scope_name string, sent_at timestamp_ntz, stored_at timestamp_ntz"
 _EXAMPLES = "row_id bigint, scope_name string, collected_at timestamp_ntz, label bigint, img string"
@@ -44,7 +43,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def follow_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream: the rows it has, and then those of any file added to it."""
-    return follow_files(spark).schema(SCHEMAS[name]).parquet(file_or_folder(f"{data_dir}/{name}.parquet"))
+    return follow_files(spark).schema(SCHEMAS[name]).parquet(streamable(spark, f"{data_dir}/{name}.parquet"))
 
 
 def read_parquet(spark: SparkSession, schema: str, *locations: str) -> DataFrame:
@@ -61,9 +60,7 @@ def follow_files(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 
-def file_or_folder(location: str) -> str:
-    """Spell a location as a pattern, the only form in which a file stream accepts a single file."""
-    if re.search(r"[*?\[{]", location):
-        return location
-    parent, slash, name = location.rstrip("/").rpartition("/")
-    return f"{parent}{slash}{{{name}}}"
+def streamable(spark: SparkSession, location: str) -> str:
+    """The location as a file stream takes it: a folder as it is, and a single file spelled as a pattern."""
+    parent, slash, name = location.rpartition("/")
+    return f"{parent}{slash}{{{name}}}" if Folder(spark, location).is_file() else location

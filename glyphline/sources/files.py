@@ -14,7 +14,7 @@ from glyphline.defaults import IMAGE_WIDTH
 from glyphline.functions.numbers import NUMBER, SMALL_NUMBER, is_number, none_overflows
 from glyphline.functions.records import EXAMPLE_RECORD, RecordSchema, has_sound_quoting, split_fields, undouble_quotes
 from glyphline.session import broadcast_if_small
-from glyphline.sources.catalog import file_or_folder, follow_files
+from glyphline.sources.catalog import follow_files, streamable
 from glyphline.sources.folders import resolve
 
 # The spellings of a missing cell in a wide file, apart from the empty one.
@@ -37,7 +37,7 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
 
 def follow_lines(spark: SparkSession, location: str) -> DataFrame:
     """The lines of the files at or below a location as a stream, without ``line_id``."""
-    files = follow_files(spark).text(file_or_folder(resolve(spark, location)))
+    files = follow_files(spark).text(streamable(spark, resolve(spark, location)))
     return files.selectExpr("_metadata.file_path", "value AS line_text")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +40,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self.exists() and self._files.getFileStatus(self._path).isFile()
+
     def create(self) -> Folder:
         self._files.mkdirs(self._path)
         return self
@@ -50,12 +53,13 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def temporary_child(self, name: str) -> Folder:
-        """Make a subfolder that did not exist, and have it removed when the application ends."""
-        child = self / name
-        if child.exists():
-            raise FileExistsError(child.location)
-        self._files.deleteOnExit(child.create()._path)
+    def temporary_child(self, prefix: str, lifetime: ExitStack | None = None) -> Folder:
+        """Make a subfolder with a new name, which is removed when ``lifetime`` closes or the application ends."""
+        child = (self / f"{prefix}-{uuid.uuid4().hex}").create()
+        self._files.deleteOnExit(child._path)
+        if lifetime:
+            lifetime.callback(self._files.cancelDeleteOnExit, child._path)
+            lifetime.callback(self._files.delete, child._path, True)
         return child
 
     def commit(self, name: str, write: Callable[[str], None]) -> Folder:

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from glyphline.defaults import POLL_INTERVAL
 from glyphline.functions.records import RecordSchema
 from glyphline.functions.times import utc_now
-from glyphline.session import shuffle_width
+from glyphline.session import brief_scratch, shuffle_width
 from glyphline.sources.catalog import ENVELOPE, follow_files, read_parquet
 from glyphline.sources.folders import Folder, checked_name
 
@@ -109,12 +109,16 @@ class ReaderGroup:
     def consume(
         self, rows: DataFrame, handle: Callable[[DataFrame, str], None], output_mode: str = "append"
     ) -> StreamingQuery:
-        """Call ``handle`` with each micro-batch and a name for it, which a replay of the batch gets again."""
+        """Call ``handle`` with each micro-batch and a name for it, which a replay of the batch gets again.
+
+        Working tables that a call makes last only as long as the call, so a job that never ends does not pile them up.
+        """
 
         def handle_batch(batch: DataFrame, number: int) -> None:
             # The query id lives in the checkpoint, so a group that starts afresh never reuses a name.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(batch, f"{self.name}-{query_id}-{number:012d}")
+            with brief_scratch():
+                handle(batch, f"{self.name}-{query_id}-{number:012d}")
 
         trigger = {"processingTime": self.poll_interval} if self.keep_running else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", self.checkpoint)

@@ -6,9 +6,12 @@ import pytest
 
 from glyphline import cli
 from glyphline.plans.workflow import Workflow
+from glyphline.queries.shared_sql import SCORABLE_EVENTS
+from glyphline.sources.catalog import read_table
 from glyphline.sources.registry import Registry
 from glyphline.sources.streams import Scope
 from tests.brute_force import assert_is_minimiser
+from tests.comparing import run_sql
 from tests.helpers import blobs, examples_csv, logged, lose_last_commit, packed, write_files
 
 
@@ -46,6 +49,8 @@ def test_the_whole_chain(spark, run, tmp_path, capsys):
 
     run(f"monitor --name hourly-accuracy {models} {names} --source digits --table {tmp_path}/accuracy")
     assert spark.read.parquet(f"{tmp_path}/accuracy/*").first().accuracy > 0.8
+    run(f"monitor --name hourly-accuracy {models} {names} --source digits --table {tmp_path}/accuracy --show")
+    assert "hour_start" in capsys.readouterr().out
     run(f"query --name deployment_history --data-dir {tmp_path}/models --output {tmp_path}/periods")
     assert spark.read.parquet(f"{tmp_path}/periods").select("model_version", "end_stage").collect() == [(1, None)]
 
@@ -67,6 +72,20 @@ def test_a_copied_registry_can_be_repaired_retrained_and_promoted(spark, run, od
         run(f"copy-registry --source {odd_dir} {models}")
 
 
+def test_the_stream_commands_chain_up(spark, run, odd_dir, tmp_path):
+    scope, names = Scope(spark, str(tmp_path), "site"), f"--root {tmp_path} --scope site"
+    scope.stream("raw").append(read_table(spark, odd_dir, "example_events"), "all")
+    [(n_scorable,)] = run_sql(f"SELECT count(DISTINCT event_id) FROM ({SCORABLE_EVENTS})", odd_dir).fetchall()
+
+    run(f"relay {names} --source raw --target once --drop-repeats")
+    run(f"divert {names} --source once --clean clean --dead dead")
+    run(f"archive-stream {names} --source clean --table {tmp_path}/archive")
+    run(f"predict --registry {odd_dir} {names} --source clean --target guesses --per-scope")
+    run(f"backfill --registry {odd_dir} {names} --source raw --table {tmp_path}/predictions")
+    for output in ("archive", "predictions", "site/streams/guesses"):
+        assert spark.read.parquet(f"{tmp_path}/{output}", recursiveFileLookup=True).count() == n_scorable
+
+
 def test_an_unknown_query_lists_the_known_ones(run, tmp_path):
     with pytest.raises(SystemExit, match="class_auc"):
         run(f"query --name nothing --data-dir {tmp_path}")

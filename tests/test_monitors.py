@@ -30,6 +30,7 @@ def test_no_row_is_lost_or_counted_twice(spark, odd_dir, tmp_path, name):
         "training": lambda: read_table(spark, odd_dir, "train_examples"),
     }
     rows, group = odd_tables.build()[table], ReaderGroup("monitor", f"{tmp_path}/position")
+    (tmp_path / f"{table}.parquet").mkdir()
     monitor = getattr(monitors, name)(follow_table(spark, str(tmp_path), table), *(inputs[need]() for need in needs))
     for part in range(2):
         odd_tables.write_rows(tmp_path / f"{table}.parquet/{part}.parquet", table, rows[part::2])

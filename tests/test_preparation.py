@@ -9,7 +9,9 @@ import pytest
 from glyphline.operators.features import number_in_file_order
 from glyphline.plans import loading, preparation
 from glyphline.queries import features
-from glyphline.sources.files import read_lines, read_typed_csv
+from glyphline.session import local_table
+from glyphline.sources.catalog import SCHEMAS
+from glyphline.sources.files import check_headed_lines, read_lines, read_typed_csv
 from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.helpers import Interrupted, interrupt, write_files
@@ -44,6 +46,12 @@ def test_columns_are_bound_by_each_files_own_header(spark, tmp_path):
     )
 
 
+def test_the_header_of_stored_lines_is_the_one_with_the_smallest_id(spark):
+    lines = [(9, "a", "x,1"), (-4, "a", "img,label"), (1, "b", "2,y"), (2, "b", "label,img")]
+    checked = check_headed_lines(local_table(spark, lines, SCHEMAS["packed_lines"]))
+    assert checked.where("verdict = 'ok'").select("line_id", "label", "img").collect() == [(9, "1", "x")]
+
+
 def test_wide_cells_keep_their_positions(spark, tmp_path):
     source = write_files(tmp_path / "in", {"a.csv": '7,1,NA,"3"\n,5\n\n1,2,3,4,5\n1,x\n'})
     rows = loading.load_wide_csv(spark, source, str(tmp_path / "rejected"), width=3).drop("file_path")

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from glyphline.session import broadcast_if_small, collect_bounded, local_table, scratch_location
+from glyphline.session import brief_scratch, broadcast_if_small, collect_bounded, local_table, scratch_location
 from glyphline.sources.folders import Folder
 from glyphline.sources.streams import Scope
 from glyphline.sources.tables import UpsertTable
@@ -53,6 +53,14 @@ def test_only_small_tables_are_broadcast_or_fetched(spark):
         collect_bounded(spark.range(3), 2, "ids")
 
 
+def test_brief_scratch_removes_only_the_folders_made_inside_it(spark):
+    earlier = Folder(spark, scratch_location(spark, "earlier"))
+    with brief_scratch():
+        inside = Folder(spark, scratch_location(spark, "inside"))
+        assert inside.exists()
+    assert earlier.exists() and not inside.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

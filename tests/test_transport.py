@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from glyphline.functions.records import EXAMPLE_RECORD, TEXT_RECORD
 from glyphline.session import local_table
@@ -42,6 +43,11 @@ def test_ingest_publishes_each_record_once_across_replays_and_restarts(scope, tm
     )
 
 
+def test_ingest_refuses_a_source_that_does_not_exist(scope, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        transport.ingest_csv(scope, f"{tmp_path}/mistyped", "input")
+
+
 def test_consumers_started_first_see_writers_that_come_later(spark, scope, tmp_path):
     logs = str(tmp_path / "logs")
     printer = transport.print_stream(scope, "output", log_location=logs, keep_running=True)
