@@ -116,9 +116,7 @@ def _measure(blocks: DataFrame, states: DataFrame, most_shards: int, width: int)
     def merge(shards: pa.Table) -> pa.Table:
         return _terms_row(shards, _total(shards))
 
-    running = states.where("trial IS NOT NULL")
-    trials = running.selectExpr("model_name", "trial", "explode(sequence(0, n_shards - 1)) AS shard")
-    measured = blocks.join(trials.hint("merge"), _SHARD).groupBy(*_SHARD)
+    measured = blocks.join(_trials_by_shard(states, most_shards).hint("merge"), _SHARD).groupBy(*_SHARD)
     terms = measured.applyInArrow(measure_shard, from_arrow_schema(_TERMS))
     while most_shards > MERGE_FAN_IN:
         most_shards = math.ceil(most_shards / MERGE_FAN_IN)
@@ -127,6 +125,19 @@ def _measure(blocks: DataFrame, states: DataFrame, most_shards: int, width: int)
     return terms
 
 
+def _trials_by_shard(states: DataFrame, most_shards: int) -> DataFrame:
+    """A copy of each running fit's trial for every shard. Many copies are made in two steps, not by one task."""
+    step = math.isqrt(most_shards)
+    runs = states.where("trial IS NOT NULL").selectExpr(
+        "model_name", "trial", "n_shards", f"explode(sequence(0, n_shards - 1, {step})) AS start"
+    )
+    if most_shards > MERGE_FAN_IN:
+        runs = runs.repartition(shuffle_width(states.sparkSession), "model_name", "start")
+    return runs.selectExpr(
+        "model_name", "trial", f"explode(sequence(start, least(start + {step}, n_shards) - 1)) AS shard"
+    )
+
+
 def _advance(state: pa.Table, terms: pa.Table) -> pa.Table:
     if _first(state, "trial") is None:
         return state

@@ -1,18 +1,21 @@
 """Applying many models at once, each to the rows that carry its key.
 
-The weights table grows with the number of scopes, so it is broadcast only after it has been counted.
-Beyond the limit, rows and weights meet in a shuffle. There a key's rows and its versions are each cut
-into shards, and a task sees one tile of that grid at a time, however large the key is on either side.
+The weights table grows with the number of scopes, so it is broadcast whole only if a count shows it to
+be small. Otherwise the busiest keys' weights are broadcast, within the same limit, and the other rows
+meet their weights in a shuffle. There a key's rows and its versions are each cut into shards, and a task
+sees one tile of that grid at a time, however large the key is on either side.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -43,11 +46,8 @@ class ModelSet:
         self, weights: DataFrame, keys: Sequence[str], width: int = IMAGE_WIDTH, limits: SizeLimits = SizeLimits()
     ):
         self.weights, self.keys, self.width, self.limits = weights, list(keys), width, limits
-        self._shared = None
-        if weights.count() * width * 8 <= limits.broadcast_bytes:
-            by_key = models_by_key(weights.toArrow(), keys)
-            plain = {key: [vars(model) for model in models] for key, models in by_key.items()}
-            self._shared = weights.sparkSession.sparkContext.broadcast(plain)
+        self._max_shared_rows = limits.broadcast_bytes // (width * 8)
+        self._shared = self._broadcast(weights) if weights.count() <= self._max_shared_rows else None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Keep the rows with a valid img and replace it by ``prediction``, null where the key has no weights.
@@ -75,7 +75,7 @@ class ModelSet:
     def apply(self, rows: DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:
         """Run a kernel over rows that have the keys, an ``img`` and a ``row_id`` that tells them apart."""
         schema = schema.toNullable()
-        keys, width, shared, output = self.keys, self.width, self._shared, to_arrow_schema(schema)
+        keys, width, output = self.keys, self.width, to_arrow_schema(schema)
         passed = rows.drop("img").columns
 
         def run(batch: pa.Table, lookup: Sequence[str], models_of: Callable) -> pa.Table:
@@ -88,48 +88,73 @@ class ModelSet:
             ]
             return pa.concat_tables([output.empty_table(), *pieces]).combine_chunks()
 
-        def run_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def in_place(part: DataFrame, shared: Broadcast) -> DataFrame:
             def models_of(key: tuple) -> list[LinearModel]:
                 return [LinearModel(**fields) for fields in shared.value.get(key, [])]
 
-            for batch in batches:
-                yield from run(pa.table(batch), keys, models_of).to_batches()
+            def run_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    yield from run(pa.table(batch), keys, models_of).to_batches()
+
+            return part.mapInArrow(run_batches, schema)
 
         def run_tiles(tile_rows: pa.Table, tile_weights: pa.Table) -> pa.Table:
             models = models_by_key(tile_weights, keys + _SHARDS)
             return run(tile_rows, keys + _SHARDS, lambda key: models.get(key, []))
 
-        if shared is not None:
-            return rows.mapInArrow(run_batches, schema)
-        tiled_rows, tiled_weights = self._tile(rows)
-        return tiled_rows.groupBy("bucket").cogroup(tiled_weights.groupBy("bucket")).applyInArrow(run_tiles, schema)
-
-    def _tile(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Put each row and each version in one shard of its own side, and in every shard of the other.
+        if self._shared is not None:
+            return in_place(rows, self._shared)
 
-        Most keys are far smaller than a tile, so tiles are hashed into buckets of about one full tile each.
-        """
-        keys, versions = self.keys, self.weights.select("model_name", "model_version").distinct()
-        loads = materialize(
-            rows.selectExpr(*keys, "1 AS is_row")
-            .unionByName(versions.selectExpr(*keys, "0 AS is_row"))
-            .groupBy(F.struct(*keys).alias("key"))
+        busy, large, n_buckets = self._size_up(rows)
+        busy_rows, busy_weights = (side.join(busy, self._is_key(), "left_semi") for side in (rows, self.weights))
+        other_rows, other_weights = (side.join(busy, self._is_key(), "left_anti") for side in (rows, self.weights))
+        row_tiles = self._tiles(other_rows, large, n_buckets, identity="row_id", own="row", other="version")
+        weight_tiles = self._tiles(
+            other_weights, large, n_buckets, identity="model_version", own="version", other="row"
+        )
+        shuffled = row_tiles.cogroup(weight_tiles).applyInArrow(run_tiles, schema)
+        return in_place(busy_rows, self._broadcast(busy_weights)).union(shuffled)
+
+    def _broadcast(self, weights: DataFrame) -> Broadcast:
+        by_key = models_by_key(weights.toArrow(), self.keys)
+        plain = {key: [vars(model) for model in models] for key, models in by_key.items()}
+        return weights.sparkSession.sparkContext.broadcast(plain)
+
+    def _is_key(self) -> Column:
+        """Matches a row to the ``key`` of a table of sizes. Structs are equal even where both hold nulls."""
+        return F.struct(*self.keys) == F.col("key")
+
+    def _size_up(self, rows: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+        """The keys to broadcast, the keys that need more than one tile, and how many full tiles it all comes to."""
+        versions = self.weights.groupBy("model_name", "model_version").count()
+        sizes = materialize(
+            rows.selectExpr(*self.keys, "0L AS n_classes")
+            .union(versions.select(*self.keys, "count"))
+            .groupBy(F.struct(*self.keys).alias("key"))
             .agg(
-                F.expr(f"sum(is_row) / {self.limits.tile_rows} AS row_load"),
-                F.expr(f"sum(1 - is_row) / {self.limits.tile_versions} AS version_load"),
+                F.expr(f"count_if(n_classes = 0) / {self.limits.tile_rows} AS row_load"),
+                F.expr(f"count_if(n_classes > 0) / {self.limits.tile_versions} AS version_load"),
+                F.expr("greatest(sum(n_classes), 1) AS weight_rows"),
             )
         )
-        n_buckets = loads.selectExpr("ceil(coalesce(sum(row_load + version_load), 1))").first()[0]
-        # A key that needs shards fills a bucket or more, so there are at most that many of them.
-        large = loads.where("row_load > 1 OR version_load > 1")
-        large = F.broadcast(large) if n_buckets <= BROADCAST_ROWS else large
-
-        def sharded(side: DataFrame, identity: str, own: str, other: str) -> DataFrame:
-            tiles = side.join(large, F.struct(*keys) == F.col("key"), "left").selectExpr(
-                *side.columns,
-                f"pmod(xxhash64({identity}), greatest(ceil({own}_load), 1)) AS {own}_shard",
-                f"explode(sequence(0L, greatest(ceil({other}_load), 1) - 1)) AS {other}_shard",
-            )
-            return tiles.withColumn("bucket", F.pmod(F.xxhash64(*keys, *_SHARDS), F.lit(n_buckets)))
+        row_load, version_load = sizes.agg(F.sum("row_load"), F.sum("version_load")).first()
+        n_buckets = math.ceil(row_load + version_load)
+        # A busy key takes a smaller share of the broadcast limit than it has of the rows, so together they fit.
+        busy = sizes.where(F.col("weight_rows") * row_load < F.col("row_load") * self._max_shared_rows)
+        # A large key fills a tile or more, so there are at most as many of them as buckets.
+        large = sizes.where("row_load > 1 OR version_load > 1")
+        return F.broadcast(busy), F.broadcast(large) if n_buckets <= BROADCAST_ROWS else large, n_buckets
+
+    def _tiles(
+        self, side: DataFrame, large: DataFrame, n_buckets: int, identity: str, own: str, other: str
+    ) -> GroupedData:
+        """Put each row of one side in one shard of its own kind, and in every shard of the other.
 
-        return sharded(rows, "row_id", "row", "version"), sharded(self.weights, "model_version", "version", "row")
+        Most keys are far smaller than a tile, so tiles are hashed into buckets of about one full tile each.
+        """
+        tiles = side.join(large, self._is_key(), "left").selectExpr(
+            *side.columns,
+            f"pmod(xxhash64({identity}), greatest(ceil({own}_load), 1)) AS {own}_shard",
+            f"explode(sequence(0L, greatest(ceil({other}_load), 1) - 1)) AS {other}_shard",
+        )
+        return tiles.withColumn("bucket", F.pmod(F.xxhash64(*self.keys, *_SHARDS), F.lit(n_buckets))).groupBy("bucket")

@@ -26,7 +26,6 @@ from tests.comparing import assert_same_rows, run_sql
 from tests.helpers import blobs, examples_table
 
 MODEL = LinearModel(np.array([0, 1, 7]), np.array([0, 0, 0.5]), np.array([[1.0, 0], [0, 1], [-1, -1]]))
-SMALL_TILES = SizeLimits(broadcast_bytes=0, tile_rows=7, tile_versions=3)
 
 
 def test_ties_go_to_the_smallest_label_and_invalid_imgs_get_no_prediction(spark):
@@ -61,7 +60,8 @@ def test_classes_never_predicted_or_never_true_count_as_zero(spark):
     )
 
 
-def test_shuffled_tiles_give_what_broadcast_weights_give(spark, odd_dir):
+@pytest.mark.parametrize("share_to_broadcast", [0, 0.9])
+def test_shuffled_tiles_give_what_broadcast_weights_give(spark, odd_dir, share_to_broadcast):
     weights = read_table(spark, odd_dir, "model_weights")
     rows = read_table(spark, odd_dir, "validation_examples").selectExpr(
         "scope_name AS model_name", "row_id", "label", "img"
@@ -73,11 +73,23 @@ def test_shuffled_tiles_give_what_broadcast_weights_give(spark, odd_dir):
         totals = confusion.groupBy(*VERSION, "label", "prediction").sum("n_rows")
         return totals.collect(), ModelSet(weights, VERSION, limits=limits).predict(versioned).collect()
 
-    for tiled, broadcast in zip(results(SMALL_TILES), results(SizeLimits())):
+    small = SizeLimits(int(share_to_broadcast * weights.count() * 196 * 8), tile_rows=7, tile_versions=3)
+    for tiled, broadcast in zip(results(small), results(SizeLimits())):
         assert broadcast
         assert_same_rows(tiled, broadcast)
 
 
+def test_only_the_busiest_keys_are_broadcast_when_not_all_fit(spark, odd_dir, monkeypatch):
+    rows = spark.range(100).selectExpr(
+        "if(id < 95, 'main', 'hot') AS model_name", "id AS row_id", "0L AS label", "'' AS img"
+    )
+    limits = SizeLimits(broadcast_bytes=15 * 196 * 8)
+    models, sent = ModelSet(read_table(spark, odd_dir, "model_weights"), ["model_name"], limits=limits), []
+    monkeypatch.setattr(models, "_broadcast", lambda weights: sent.extend(row.model_name for row in weights.collect()))
+    models.confusion(rows)
+    assert sent == ["main"] * 12
+
+
 def test_a_hot_key_is_cut_on_both_sides(spark, odd_dir):
     rows = spark.range(700).selectExpr("'hot' AS model_name", "id AS row_id", "repeat('0 ', 195) || '0' AS img")
 

@@ -95,8 +95,8 @@ def test_fitting_vectors_skips_those_that_are_not_whole(spark, odd_dir):
 
 
 def test_small_and_large_groups_are_each_fitted_on_their_own_rows(spark, monkeypatch):
-    features, labels = blobs(400)
-    names = np.array(["large"] * 170 + ["Large"] * 65 + ["small"] * 60 + ["tiny"] * 39 + ["alone"] + ["same"] * 65)
+    features, labels = blobs(500)
+    names = np.array(["large"] * 270 + ["Large"] * 65 + ["small"] * 60 + ["tiny"] * 39 + ["alone"] + ["same"] * 65)
     labels[names == "same"] = 2
     examples = examples_table(spark, features, labels).withColumn("model_name", F.lit(names.tolist())[F.col("row_id")])
     monkeypatch.setattr(group_training, "MERGE_FAN_IN", 2)
