@@ -183,7 +183,7 @@ def _wide_files(dice: random.Random) -> dict[str, list[str]]:
     rest = ",".join(_tokens(dice, 3)[1:])
     cells = [
         *GOOD_TOKENS,
-        *BAD_TOKENS[:-1],
+        *(token for token in BAD_TOKENS if "\n" not in token),
         "NA",
         "NULL",
         "null",
