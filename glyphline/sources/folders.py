@@ -37,6 +37,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.location}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The location with its scheme and authority, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
