@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -70,3 +71,16 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A fingerprint of the ``width`` values from each position on, with zeros beyond the end."""
     padded = np.concatenate([hashes, np.zeros(width, np.uint64)])
     return combine(*(padded[shift : shift + len(hashes)] for shift in range(width)))
+
+
+def factorize(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A dense number for each key, and for each number a position that has it. Hashing spares a sort."""
+    encoded = pa.array(keys).dictionary_encode()
+    codes, examples = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int32)
+    examples[codes] = np.arange(len(keys), dtype=np.int32)
+    return codes, examples
+
+
+def sums_by(codes: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    """The total count of each of ``size`` codes."""
+    return np.bincount(codes, counts, size).astype(np.int64)

@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphline.llm.decontamination import benchmark_matches, contamination_report
+from glyphline.llm.embedding_dedup import near_duplicate_vectors
 from glyphline.llm.minhash import Resemblance, near_duplicate_groups
 from glyphline.llm.mixing import mix_sources, source_rates
+from glyphline.llm.pitman_yor import score_documents
 from glyphline.llm.quality import classify_quality
 from glyphline.llm.substrings import remove_repeats
 from glyphline.llm.tables import read_corpus_table
@@ -24,11 +26,23 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a Pitman-Yor model that has not seen a seventh of them."""
+    held_out = _id_remainder(7) == 2
+    scores = score_documents(read_corpus_table(spark, data_dir, "documents"), training=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of 4-word shingles are at least 80% alike."""
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), Resemblance(shingle_words=4))
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of each label that are linked by cosines of at least 0.93."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), min_cosine=0.93)
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages as WARC archives, and report each record as it reads back."""
     location = f"{scratch_location(spark, 'crawl')}/archives"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import wraps
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,15 @@ def broadcast_if_short(rows: DataFrame, list_column: str, max_elements: int = BR
     return F.broadcast(stored) if elements <= max_elements else stored
 
 
+def per_group(function: Callable[..., pa.Table], *settings) -> Callable[[pa.Table], pa.Table]:
+    """Bind a function's first arguments for ``applyInArrow``, which fails on a ``functools.partial``."""
+
+    def apply(group: pa.Table) -> pa.Table:
+        return function(*settings, group)
+
+    return apply
+
+
 def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make an operator write its result to shared storage, and then free the working tables that it made."""
 
