@@ -5,6 +5,11 @@ is by far the dearest part, so passes gather curvature as well as slope, and pro
 (Lee, Sun and Saunders, 2014) get there in about a dozen of them. Curvature is kept per class, which
 makes it linear in the number of classes; doubled, it bounds the full Hessian from above.
 
+A quadratic model says little about a row that is thousands of times larger than the rest, and its curvature
+would freeze every step. So a fit first sees such rows *shrunk* to a size limit, and raises the limit stage by
+stage. It has converged only when its true objective, of all rows at full size, meets a lower bound that the
+shrunk problem gives. Data without such rows takes a single stage.
+
 Coefficients are a matrix with one row per class. Its last column holds the intercepts.
 """
 
@@ -16,10 +21,12 @@ import numpy as np
 
 from glyphline.functions.linear import softmax_loss
 
-# A fit ends once the next step promises less than this share of the objective, and the last quarter of its
+# A stage ends once the next step promises less than this share of the objective, and the last quarter of its
 # passes gained less than five times as much. Judging by one step alone would cut a slow descent short.
 TOLERANCE = 4e-4
-MAX_PASSES = 500
+# The share by which the true objective may exceed the lower bound from a stage with shrunk rows.
+MAX_GAP = 4e-3
+MAX_PASSES = 1000
 
 # How far one coefficient may move a class score in the first step. Each good step widens it.
 _FIRST_RADIUS = 3.0
@@ -28,6 +35,10 @@ _CURVATURE_DRIFT = 0.15
 _CURVATURE_PASSES = 6
 _INNER_ITERATIONS = 60
 
+# A row's size is its Euclidean length. Rows are counted by the power of two above it.
+_OCTAVES = 2.0 ** np.arange(-60, 160)
+_LIMIT_GROWTH = 8.0
+
 
 class Curvature(NamedTuple):
     """For each class, the moments of the features when rows weigh ``p * (1 - p)``.
@@ -44,75 +55,112 @@ class Curvature(NamedTuple):
 
 
 class LossTerms(NamedTuple):
-    """What some rows add up to. Its size does not depend on their number."""
+    """What some rows add up to, as shrunk to a limit. Its size does not depend on their number.
+
+    ``full_loss`` is their loss at full size. ``slack`` bounds how much shrinking has raised the least loss that
+    any coefficients reach, and ``octaves`` counts the rows by size.
+    """
 
     loss: float
     gradient: np.ndarray
+    full_loss: float
+    slack: float
+    octaves: np.ndarray
     curvature: Curvature | None
 
 
-def measure(coefficients: np.ndarray, features: np.ndarray, classes: np.ndarray, with_curvature: bool) -> LossTerms:
+def measure(
+    coefficients: np.ndarray, features: np.ndarray, classes: np.ndarray, with_curvature: bool, limit: float = np.inf
+) -> LossTerms:
     """The terms of one block of rows, given the index of each row's true class."""
-    loss, residuals = softmax_loss(features @ coefficients[:, :-1].T + coefficients[:, -1], classes)
+    sizes = np.sqrt(np.einsum("rp,rp->r", features, features))
+    octaves = np.bincount(np.searchsorted(_OCTAVES, sizes[sizes > 0]), minlength=len(_OCTAVES))
+    products, intercepts = features @ coefficients[:, :-1].T, coefficients[:, -1]
+    loss, residuals = softmax_loss(products + intercepts, classes)
+    full_loss, slack = loss, 0.0
+    if (is_large := sizes > limit).any():
+        factors = limit / np.maximum(sizes, limit)[:, None]
+        features, products = features * factors, products * factors
+        loss, residuals = softmax_loss(products + intercepts, classes)
+        # A row's true loss lies above a plane with the slope of its shrunk loss that starts this much lower.
+        slack = softmax_loss(products[is_large] + intercepts, classes[is_large])[0]
+        slack += np.abs(np.sum(residuals[is_large] * products[is_large], axis=1)).sum()
     gradient = np.column_stack([residuals.T @ features, residuals.sum(axis=0)])
-    return LossTerms(loss, gradient, _curvature(features, np.abs(residuals.T)) if with_curvature else None)
+    curvature = _curvature(features, np.abs(residuals.T)) if with_curvature else None
+    return LossTerms(loss, gradient, full_loss, slack, octaves, curvature)
 
 
 def combine(left: LossTerms, right: LossTerms) -> LossTerms:
     """The terms of two sets of rows together."""
     curvature = _merge_curvatures(left.curvature, right.curvature) if left.curvature else None
-    return LossTerms(left.loss + right.loss, left.gradient + right.gradient, curvature)
+    return LossTerms(*(one + other for one, other in zip(left[:-1], right[:-1])), curvature)
 
 
 class Descent:
     """The state of one fit between passes.
 
-    Measure ``trial``, with curvature if it ``wants_curvature``, call ``advance``, and repeat until ``done``.
+    Measure ``trial`` under ``limit``, with curvature if it ``wants_curvature``, call ``advance``, and repeat until
+    ``done``. Then ``best`` is a minimiser if the fit has ``converged``. ``objective`` is always the true one of it.
     """
 
     def __init__(self, c_value: float, class_sizes: np.ndarray, width: int, start: np.ndarray | None = None):
         log_shares = np.log(np.maximum(class_sizes, 1e-9) / class_sizes.sum())
         self._blank = np.column_stack([np.zeros((len(class_sizes), width)), log_shares])
         self._blank_objective = -c_value * float(class_sizes @ log_shares)
-        self._radius, self._streak, self._history = _FIRST_RADIUS, 0, []
-        self._curvature, self._curvature_objective, self._curvature_pass = None, np.inf, 0
-        self.c_value = c_value
-        self.best = self.trial = self._target = self._blank if start is None else start
+        self._curvature, self._curvature_level, self._curvature_pass = None, np.inf, 0
+        self._may_discard_start = start is not None
+        self.c_value, self.passes, self.converged = c_value, 0, False
+        self.best = self._blank if start is None else start
         self.objective = self.start_objective = np.inf
-        self.wants_curvature, self.done = True, False
+        self._begin_stage(np.inf)
 
     @property
-    def passes(self) -> int:
-        return len(self._history)
+    def done(self) -> bool:
+        return self.converged or self.passes >= MAX_PASSES
 
     def advance(self, terms: LossTerms) -> None:
         """Take in the terms of all rows at ``trial`` and choose the next trial."""
-        objective = self.c_value * terms.loss + _penalty(self.trial)
-        self._history.append(self.objective)
+        level, objective = (self.c_value * loss + _penalty(self.trial) for loss in (terms.loss, terms.full_loss))
+        self.passes += 1
         if self.passes == 1:
             self.objective = self.start_objective = objective
-        if self.passes > MAX_PASSES:
-            raise RuntimeError(f"The fit did not converge in {MAX_PASSES} passes.")
-
-        if self.passes == 1 and self.trial is not self._blank and objective > self._blank_objective:
-            self.trial = self._blank
-        elif objective <= self.objective:
-            self._step_from_trial(objective, terms)
+            limit = _first_limit(terms.octaves, self.c_value)
+            if terms.octaves[_OCTAVES > limit].any():
+                self._begin_stage(limit)
+                return
+
+        self._levels.append(self._level)
+        if self._may_discard_start and level > self._blank_objective:
+            self.trial = self._target = self._blank
+        elif level <= self._level:
+            self.best, self.objective, self._level = self.trial, objective, level
+            if self._step_from_best(terms):
+                self._end_stage(lower_bound=level - self.c_value * terms.slack)
         else:
             self.trial = self._target = (self.best + self._target) / 2
             self._streak, self._radius, self.wants_curvature = 0, self._radius / 3, True
+        self._may_discard_start = False
 
-    def _step_from_trial(self, objective: float, terms: LossTerms) -> None:
-        self.objective, self.best = objective, self.trial
+    def _begin_stage(self, limit: float) -> None:
+        """A stage's *level* is the objective with the rows shrunk to its limit."""
+        self.limit, self.trial, self._target, self.wants_curvature = limit, self.best, self.best, True
+        self._radius, self._streak, self._level, self._levels = _FIRST_RADIUS, 0, np.inf, []
+
+    def _end_stage(self, lower_bound: float) -> None:
+        self.converged = bool(self.objective <= (1 + MAX_GAP) * lower_bound)
+        if not self.converged:
+            self._begin_stage(self.limit * _LIMIT_GROWTH)
+
+    def _step_from_best(self, terms: LossTerms) -> bool:
+        """Choose the next trial, and say whether the stage has nothing left to gain."""
         if terms.curvature:
-            self._curvature, self._curvature_objective, self._curvature_pass = terms.curvature, objective, self.passes
+            self._curvature, self._curvature_level, self._curvature_pass = terms.curvature, self._level, self.passes
         target = _newton_target(self.best, terms.gradient, self._curvature, self.c_value, self._radius)
         promised = self.c_value * np.sum(terms.gradient * (self.best - target)) + _penalty(self.best) - _penalty(target)
-        gain = self._history[-max(2, self.passes // 4) :][0] - objective
-        settled = self._streak >= 2 and max(promised, gain / 5) < TOLERANCE * objective
-        self.done = bool(settled or promised < TOLERANCE**2 * objective)
+        gain = self._levels[-max(2, len(self._levels) // 4) :][0] - self._level
+        is_settled = self._streak >= 2 and max(promised, gain / 5) < TOLERANCE * self._level
         self.wants_curvature = bool(
-            objective - promised < (1 - _CURVATURE_DRIFT) * self._curvature_objective
+            self._level - promised < (1 - _CURVATURE_DRIFT) * self._curvature_level
             or self.passes - self._curvature_pass >= _CURVATURE_PASSES
         )
 
@@ -121,6 +169,14 @@ class Descent:
         overshoot = np.where(ahead * target > 0, 0.0, ahead)[:, :-1]
         self.trial = ahead + np.column_stack([-overshoot, np.sum(overshoot * self._curvature.means, axis=1)])
         self._target, self._streak, self._radius = target, self._streak + 1, self._radius * 1.5
+        return is_settled or promised < TOLERANCE**2 * self._level
+
+
+def _first_limit(octaves: np.ndarray, c_value: float) -> float:
+    """A few times the median size, but not vastly above the smallest rows that could outweigh the penalty."""
+    median = _OCTAVES[np.argmax(2 * np.cumsum(octaves) >= octaves.sum())]
+    matters = c_value * np.cumsum(octaves * _OCTAVES) >= 1
+    return min(4 * median, 256 * _OCTAVES[matters].min(initial=np.inf))
 
 
 def _span(low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -164,7 +220,8 @@ def _newton_target(
     span = _span(curvature.low, curvature.high)
     weights, penalties = coefficients[:, :-1] * span, 1 / (c_value * span)
     tilt = gradient[:, -1]
-    slope = (gradient[:, :-1] - curvature.means * tilt[:, None]) / span
+    # A constant feature has no slope once it is centred. Rounding would give a large one some.
+    slope = (gradient[:, :-1] - curvature.means * tilt[:, None]) / span * (curvature.high > curvature.low)
 
     # Damping in proportion to the distance from optimality tames rare features and fades at the end.
     violation = np.where(weights != 0, np.abs(slope + penalties * np.sign(weights)), np.abs(slope) - penalties)

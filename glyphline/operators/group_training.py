@@ -8,7 +8,7 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,32 +21,38 @@ from glyphline.operators.training import MERGE_FAN_IN, Fit, Fitted, Run, fit_in_
 from glyphline.session import broadcast_if_small, materialize, shuffle_width
 from glyphline.sources.registry import FIT_SCHEMA
 
-_SHARD = ["model_name", "shard"]
-_TERMS = pa.schema({"model_name": pa.string(), "shard": pa.int32(), "terms": pa.binary()})
+_FIT_FIELDS = {"model_name": pa.string(), "c_value": pa.float64()}
+_FIT = list(_FIT_FIELDS)
+_SHARD = [*_FIT, "shard"]
+_TERMS = pa.schema(_FIT_FIELDS | {"shard": pa.int32(), "terms": pa.binary()})
 # A running fit has its ``Run`` as state and a ``Trial``; a finished one has its ``Fitted`` and no trial.
-_STATES = pa.schema({"model_name": pa.string(), "n_shards": pa.int32(), "trial": pa.binary(), "state": pa.binary()})
+_STATES = pa.schema(_FIT_FIELDS | {"n_shards": pa.int32(), "trial": pa.binary(), "state": pa.binary()})
 
 
 def fit_per_model(
-    examples: DataFrame, c_value: float = C_VALUE, width: int = IMAGE_WIDTH, max_task_rows: int = 20_000
+    examples: DataFrame, c_value: float | Column = C_VALUE, width: int = IMAGE_WIDTH, max_task_rows: int = 20_000
 ) -> DataFrame:
-    """Rows of ``FIT_SCHEMA`` for each ``model_name``, fitted on its own examples if they have two labels.
+    """Rows of ``FIT_SCHEMA`` for each ``model_name`` and C, fitted on its own examples if they have two labels.
 
     Groups are counted first. One of at most ``max_task_rows`` rows is solved inside a task, with no further
-    pass. A larger one is cut into shards of about that size, by ``row_id``.
+    pass. A larger one is cut into shards of about that size, by ``row_id``. A fit that does not converge stops no
+    other: it leaves a single row without a class or weights.
     """
-    rows = examples.where("label IS NOT NULL").select("model_name", "row_id", "label", "img")
-    shard_counts = rows.groupBy("model_name").agg(F.expr(f"int(ceil(count(*) / {max_task_rows})) AS n_shards"))
+    rows = examples.where("label IS NOT NULL").withColumn("c_value", F.lit(c_value).cast("double"))
+    rows = rows.select(*_FIT, "row_id", "label", "img")
+    shard_counts = rows.groupBy(*_FIT).agg(F.expr(f"int(ceil(count(*) / {max_task_rows})) AS n_shards"))
     large = broadcast_if_small(shard_counts.where("n_shards > 1"))
     output = to_arrow_schema(StructType.fromDDL(FIT_SCHEMA))
 
     def as_table(name: str, fitted: Fitted | None) -> pa.Table:
+        if fitted and not fitted.converged:
+            return pa.Table.from_pylist([{"model_name": name, "c_value": fitted.c_value}], output)
         classes = fitted.rows(name) if fitted else []
         return pa.Table.from_pylist([dict(zip(output.names, row)) for row in classes], output)
 
     def fit_small(group: pa.Table) -> pa.Table:
-        features, valid = feature_matrix(group["img"], width)
-        return as_table(_first(group, "model_name"), fit_in_memory(features, group["label"].to_numpy()[valid], c_value))
+        (name, own_c_value), (features, valid) = _fit_key(group), feature_matrix(group["img"], width)
+        return as_table(name, fit_in_memory(features, group["label"].to_numpy()[valid], own_c_value))
 
     def read_finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
@@ -54,18 +60,18 @@ def fit_per_model(
 
     # The partition count is fixed because these tasks are heavy for their size, which adaptive execution cannot see.
     fits = (
-        rows.join(large, "model_name", "left_anti")
-        .repartition(shuffle_width(examples.sparkSession), "model_name")
-        .groupBy("model_name")
+        rows.join(large, _FIT, "left_anti")
+        .repartition(shuffle_width(examples.sparkSession), *_FIT)
+        .groupBy(*_FIT)
         .applyInArrow(fit_small, FIT_SCHEMA)
     )
     if large.isEmpty():
         return fits
-    finished = _fit_sharded(rows.join(large, "model_name"), c_value, width)
+    finished = _fit_sharded(rows.join(large, _FIT), width)
     return fits.unionByName(finished.mapInArrow(read_finished, FIT_SCHEMA))
 
 
-def _fit_sharded(rows: DataFrame, c_value: float, width: int) -> DataFrame:
+def _fit_sharded(rows: DataFrame, width: int) -> DataFrame:
     """Advance all fits together until each is finished, and return their states.
 
     The states are a table, written anew after every pass. Shards stay where they are cached; trials travel to them.
@@ -73,18 +79,21 @@ def _fit_sharded(rows: DataFrame, c_value: float, width: int) -> DataFrame:
 
     def pack(shard: pa.Table) -> pa.Table:
         blocks = pack_blocks(shard, width)
-        return blocks.append_column("model_name", pa.repeat(shard["model_name"][0], len(blocks)))
+        for name in _FIT:
+            blocks = blocks.append_column(name, pa.repeat(shard[name][0], len(blocks)))
+        return blocks
 
     def begin(classes: pa.Table) -> pa.Table:
-        run = Run.begin(Fit(c_value), dict(zip(classes["label"].to_pylist(), classes["n_rows"].to_pylist())), width)
+        sizes = dict(zip(classes["label"].to_pylist(), classes["n_rows"].to_pylist()))
+        run = Run.begin(Fit(_first(classes, "c_value")), sizes, width)
         n_shards = max(classes["last_shard"].to_pylist()) + 1
-        return _state_row(_first(classes, "model_name"), n_shards, run) if run else _STATES.empty_table()
+        return _state_row(_fit_key(classes), n_shards, run) if run else _STATES.empty_table()
 
     blocks = (
         rows.withColumn("shard", F.expr("int(pmod(xxhash64(row_id), n_shards))"))
         .selectExpr(*_SHARD, "0L AS part", "label", "img AS features")
         .groupBy(*_SHARD)
-        .applyInArrow(pack, f"{BLOCK_SCHEMA}, model_name string")
+        .applyInArrow(pack, f"{BLOCK_SCHEMA}, model_name string, c_value double")
         .repartition(shuffle_width(rows.sparkSession), *_SHARD)
         .sortWithinPartitions(*_SHARD)
         .persist()
@@ -92,14 +101,14 @@ def _fit_sharded(rows: DataFrame, c_value: float, width: int) -> DataFrame:
     try:
         states = materialize(
             blocks.select(*_SHARD, F.explode("labels").alias("label"))
-            .groupBy("model_name", "label")
+            .groupBy(*_FIT, "label")
             .agg(F.count("*").alias("n_rows"), F.max("shard").alias("last_shard"))
-            .groupBy("model_name")
+            .groupBy(*_FIT)
             .applyInArrow(begin, from_arrow_schema(_STATES))
         )
         while most_shards := states.where("trial IS NOT NULL").agg(F.max("n_shards")).first()[0]:
             terms = _measure(blocks, states, most_shards, width)
-            both = states.groupBy("model_name").cogroup(terms.groupBy("model_name"))
+            both = states.groupBy(*_FIT).cogroup(terms.groupBy(*_FIT))
             states = materialize(both.applyInArrow(_advance, from_arrow_schema(_STATES)))
     finally:
         blocks.unpersist()
@@ -129,13 +138,11 @@ def _trials_by_shard(states: DataFrame, most_shards: int) -> DataFrame:
     """A copy of each running fit's trial for every shard. Many copies are made in two steps, not by one task."""
     step = math.isqrt(most_shards)
     runs = states.where("trial IS NOT NULL").selectExpr(
-        "model_name", "trial", "n_shards", f"explode(sequence(0, n_shards - 1, {step})) AS start"
+        *_FIT, "trial", "n_shards", f"explode(sequence(0, n_shards - 1, {step})) AS start"
     )
     if most_shards > MERGE_FAN_IN:
-        runs = runs.repartition(shuffle_width(states.sparkSession), "model_name", "start")
-    return runs.selectExpr(
-        "model_name", "trial", f"explode(sequence(start, least(start + {step}, n_shards) - 1)) AS shard"
-    )
+        runs = runs.repartition(shuffle_width(states.sparkSession), *_FIT, "start")
+    return runs.selectExpr(*_FIT, "trial", f"explode(sequence(start, least(start + {step}, n_shards) - 1)) AS shard")
 
 
 def _advance(state: pa.Table, terms: pa.Table) -> pa.Table:
@@ -143,12 +150,12 @@ def _advance(state: pa.Table, terms: pa.Table) -> pa.Table:
         return state
     run = cloudpickle.loads(_first(state, "state"))
     run.descent.advance(_total(terms))
-    return _state_row(_first(state, "model_name"), _first(state, "n_shards"), run)
+    return _state_row(_fit_key(state), _first(state, "n_shards"), run)
 
 
-def _state_row(name: str, n_shards: int, run: Run) -> pa.Table:
+def _state_row(key: tuple, n_shards: int, run: Run) -> pa.Table:
     trial, state = (None, run.result()) if run.descent.done else (cloudpickle.dumps(run.trial()), run)
-    return pa.table([[name], [n_shards], [trial], [cloudpickle.dumps(state)]], schema=_STATES)
+    return pa.table([[value] for value in (*key, n_shards, trial, cloudpickle.dumps(state))], schema=_STATES)
 
 
 def _terms_row(shard: pa.Table, terms: LossTerms) -> pa.Table:
@@ -159,5 +166,9 @@ def _total(terms: pa.Table) -> LossTerms:
     return reduce(combine, (cloudpickle.loads(packed.as_buffer()) for packed in terms["terms"]))
 
 
+def _fit_key(group: pa.Table) -> tuple:
+    return tuple(_first(group, name) for name in _FIT)
+
+
 def _first(group: pa.Table, column: str):
     return group[column][0].as_py()

@@ -35,6 +35,12 @@ _TERMS_SCHEMA = "fit bigint, task bigint, terms binary"
 _LANES = 8
 _LONG_TASK_ROWS = 500_000
 _COLLECTED_BYTES = 48 << 20
+# The curvature of all fits that share a pass, which is about 1,700 classes of 196 pixels.
+_MAX_PASS_BYTES = 256 << 20
+
+
+class NotConverged(RuntimeError):
+    """A fit has used up its passes without reaching a minimum."""
 
 
 @dataclass(frozen=True)
@@ -56,6 +62,7 @@ class Fitted:
     objective: float
     start_objective: float
     passes: int
+    converged: bool
 
     def rows(self, model_name: str) -> list[tuple]:
         """One row of the registry's ``FIT_SCHEMA`` per class."""
@@ -69,6 +76,7 @@ class Trial(NamedTuple):
 
     coefficients: np.ndarray
     with_curvature: bool
+    limit: float
     labels: np.ndarray
     parts: list[int] | None
 
@@ -80,7 +88,9 @@ class Trial(NamedTuple):
         """The terms of the block's rows that belong to the fit, if there are any."""
         rows = slice(None) if self.parts is None else np.isin(block.parts, self.parts)
         classes = np.searchsorted(self.labels, block.labels[rows])
-        return measure(self.coefficients, block.features[rows], classes, self.with_curvature) if len(classes) else None
+        if not len(classes):
+            return None
+        return measure(self.coefficients, block.features[rows], classes, self.with_curvature, self.limit)
 
 
 class Run(NamedTuple):
@@ -105,12 +115,13 @@ class Run(NamedTuple):
         return cls(Descent(fit.c_value, sizes, width, start), np.array(labels), sizes, parts)
 
     def trial(self) -> Trial:
-        return Trial(self.descent.trial, self.descent.wants_curvature, self.labels, self.parts)
+        return Trial(self.descent.trial, self.descent.wants_curvature, self.descent.limit, self.labels, self.parts)
 
     def result(self) -> Fitted:
         state = self.descent
         model = LinearModel(self.labels, state.best[:, -1], state.best[:, :-1].copy())
-        return Fitted(model, self.class_sizes, state.c_value, state.objective, state.start_objective, state.passes)
+        progress = state.objective, state.start_objective, state.passes, state.converged
+        return Fitted(model, self.class_sizes, state.c_value, *progress)
 
 
 class TrainingSet:
@@ -173,12 +184,14 @@ class TrainingSet:
     def fit(self, fits: Sequence[Fit], on_pass: Callable[[Fitted], None] | None = None) -> list[Fitted | None]:
         """Train the models side by side. A fit whose rows have fewer than two labels gives None.
 
-        ``on_pass`` is shown the progress of every running fit after each pass.
+        ``on_pass`` is shown the progress of every running fit after each pass. One that fails raises ``NotConverged``.
         """
         runs = [Run.begin(fit, self.class_sizes(fit.parts), self.width) for fit in fits]
-        while running := [run for run in runs if run and not run.descent.done]:
+        while running := _sharing_a_pass([run for run in runs if run and not run.descent.done]):
             for run, terms in zip(running, self._measure(running)):
                 run.descent.advance(terms)
+                if run.descent.done and not run.descent.converged:
+                    raise NotConverged(f"No minimum after {run.descent.passes} passes with C = {run.descent.c_value}.")
                 if on_pass:
                     on_pass(run.result())
         return [run.result() if run else None for run in runs]
@@ -223,13 +236,21 @@ class TrainingSet:
 
 
 def fit_in_memory(features: np.ndarray, labels: np.ndarray, c_value: float) -> Fitted | None:
-    """The same fit for rows that one task already holds."""
+    """The same fit for rows that one task already holds. The result says whether it has ``converged``."""
     run = Run.begin(Fit(c_value), Counter(labels.tolist()), features.shape[1])
     while run and not run.descent.done:
         run.descent.advance(run.trial().measure(Block(np.zeros_like(labels), labels, features)))
     return run.result() if run else None
 
 
+def _sharing_a_pass(runs: Sequence[Run]) -> Sequence[Run]:
+    """As many of the runs as can have their sums in memory at once. The others wait for their turn."""
+    count = np.searchsorted(np.cumsum([run.trial().result_bytes for run in runs]), _MAX_PASS_BYTES, side="right")
+    if runs and not count:
+        raise ValueError(f"A fit of {len(runs[0].labels)} classes is too large. Are there stray labels?")
+    return runs[:count]
+
+
 def _add_by_key[K](keyed_terms: Iterable[tuple[K, LossTerms]]) -> dict[K, LossTerms]:
     totals = {}
     for key, terms in keyed_terms:
@@ -239,13 +260,13 @@ def _add_by_key[K](keyed_terms: Iterable[tuple[K, LossTerms]]) -> dict[K, LossTe
 
 def _write_terms(keyed_terms: Iterable[tuple[tuple, LossTerms]]) -> Iterator[pa.RecordBatch]:
     """Add up the terms of each fit and task, and give each total one row."""
-    for (fit, task), (loss, gradient, curvature) in _add_by_key(keyed_terms).items():
-        packed = pickle.dumps((loss, gradient, *(curvature or ())), protocol=5)
+    for (fit, task), (*sums, curvature) in _add_by_key(keyed_terms).items():
+        packed = pickle.dumps((sums, tuple(curvature or ())), protocol=5)
         yield pa.record_batch({"fit": [fit], "task": [task], "terms": [packed]})
 
 
 def _read_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, LossTerms]]:
     for batch in batches:
         for fit, task, packed in zip(*batch.columns):
-            loss, gradient, *curvature = pickle.loads(packed.as_buffer())
-            yield (fit.as_py(), task.as_py()), LossTerms(loss, gradient, Curvature(*curvature) if curvature else None)
+            sums, curvature = pickle.loads(packed.as_buffer())
+            yield (fit.as_py(), task.as_py()), LossTerms(*sums, Curvature(*curvature) if curvature else None)

@@ -97,9 +97,10 @@ class Registry:
         """Save the models that ``train`` returns as each one's next version, and then log them as generated.
 
         ``train`` gives rows of ``FIT_SCHEMA``, plus any columns that ``also`` declares, and is not called again
-        once they are saved. The result is those rows as read back, with their ``model_version``.
+        once they are saved. The result is those rows as read back, with their ``model_version``. A row without
+        weights stands for a fit that failed: it stays in ``fits``, and nothing is registered for it.
         """
-        fits = self.fits.append(run_id, train, also)
+        fits = self.fits.append(run_id, train, also).where("weights IS NOT NULL")
         versions = self.versions.append(run_id, lambda: self._next_versions(fits, run_id))
         saved = fits.join(versions.select(*VERSION), "model_name")
         self.weights.append(run_id, lambda: saved.select(*VERSION, "class_label", "intercept", "weights"))

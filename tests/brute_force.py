@@ -122,6 +122,20 @@ class Classifier:
         return float(c_value * losses.sum() + np.abs(self.weights).sum())
 
 
+def least_objective_bound(features: np.ndarray, labels: np.ndarray, c_value: float, size_limit: float) -> float:
+    """A lower bound on the objective of rows some of which are too large for ``Classifier.minimiser``.
+
+    With those scaled down, the minimiser gives every row a tangent plane of its loss. The true loss of a large row
+    stays above the plane of the same slope through zero.
+    """
+    sizes = np.linalg.norm(features, axis=1)
+    scaled, is_large = features * (size_limit / np.maximum(sizes, size_limit))[:, None], sizes > size_limit
+    best = Classifier.minimiser(scaled, labels, c_value, steps=20_000)
+    products, is_true = scaled[is_large] @ best.weights.T, labels[is_large, None] == best.labels
+    planes = np.sum((np.exp(log_shares(products + best.intercepts)) - is_true) * products)
+    return best.objective(features[~is_large], labels[~is_large], c_value) + c_value * planes
+
+
 def assert_is_minimiser(rows, features: np.ndarray, labels: np.ndarray, c_value: float) -> None:
     """The rows state their coefficients' own objective, and it is within 1% of the least."""
     objective = Classifier.from_rows(rows).objective(features, labels, c_value)

@@ -12,14 +12,15 @@ from glyphline.functions import newton
 from glyphline.functions.linear import LinearModel
 from glyphline.operators import group_training, training
 from glyphline.operators.cross_validation import compare_penalties, cross_validate
-from glyphline.operators.training import Fit, TrainingSet, fit_in_memory
-from glyphline.plans.training import fit_model, refit_from
+from glyphline.operators.training import Fit, NotConverged, TrainingSet, fit_in_memory
+from glyphline.plans.training import fit_model, refit_from, train_scope_models
 from glyphline.queries import training as queries
 from glyphline.sources.catalog import read_table
 from tests import brute_force
 from tests.brute_force import Classifier, assert_is_minimiser
 from tests.helpers import Interrupted, blobs, examples_table
 
+FIT_NAMES = ("model_name", "class_label", "n_rows", "intercept", "weights", "objective")
 DISTORTIONS = {
     "as they are": lambda features: features,
     "far from zero": lambda features: features + 1e5,
@@ -36,12 +37,88 @@ def test_the_solver_reaches_the_minimum(distortion, n_rows, c_value):
     features, labels = blobs(n_rows, width=12)
     features = DISTORTIONS[distortion](features)
     fitted = fit_in_memory(features, labels, c_value)
-    names = ("model_name", "class_label", "n_rows", "intercept", "weights", "objective")
-    assert_is_minimiser([dict(zip(names, row)) for row in fitted.rows("main")], features, labels, c_value)
+    assert_is_minimiser([dict(zip(FIT_NAMES, row)) for row in fitted.rows("main")], features, labels, c_value)
     assert not fitted.model.weights[:, -1].any()
     assert fitted.passes < 40
 
 
+def with_huge_rows(size: float, count: int, mislabelled: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Ordinary rows, and some that are bright in one class's pixel at an enormous scale."""
+    features, labels = blobs(400, width=6)
+    classes = np.arange(count) % 3
+    huge = (np.random.default_rng(count).random((count, 6)) + np.eye(3, 6)[classes]) * size
+    return np.vstack([features, huge]), np.append(labels, np.array([0, 2, 5])[(classes + mislabelled) % 3])
+
+
+def assert_is_near_the_bound(rows, features: np.ndarray, labels: np.ndarray) -> None:
+    objective = Classifier.from_rows(rows).objective(features, labels, 0.01)
+    assert rows[0]["objective"] == pytest.approx(objective)
+    assert objective <= 1.02 * brute_force.least_objective_bound(features, labels, 0.01, size_limit=20_000)
+
+
+@pytest.mark.parametrize("size", [1e6, 1e12, 1e30])
+@pytest.mark.parametrize(("count", "mislabelled"), [(1, False), (1, True), (4, False), (4, True)])
+def test_huge_rows_do_not_stall_the_solver(size, count, mislabelled):
+    features, labels = with_huge_rows(size, count, mislabelled)
+    fitted = fit_in_memory(features, labels, 0.01)
+    assert fitted.converged
+    assert_is_near_the_bound([dict(zip(FIT_NAMES, row)) for row in fitted.rows("main")], features, labels)
+
+
+@pytest.mark.parametrize("size", [1e6, 1e12])
+def test_equal_huge_rows_with_different_labels_end_in_a_tie(size):
+    features, labels = blobs(400, width=6)
+    features, labels = np.vstack([features, np.full((2, 6), size)]), np.append(labels, [0, 5])
+    rows = [dict(zip(FIT_NAMES, row)) for row in fit_in_memory(features, labels, 0.01).rows("main")]
+    assert_is_near_the_bound(rows, features, labels)
+
+
+def test_a_huge_constant_pixel_changes_nothing():
+    features, labels = blobs(400)
+    stuck = fit_in_memory(features + [0, 0, 0, 1e30], labels, 0.01)
+    assert stuck.objective == pytest.approx(fit_in_memory(features, labels, 0.01).objective, rel=1e-3)
+
+
+def test_one_huge_digit_leaves_the_model_as_it_was(sample_dir):
+    features, labels = brute_force.usable(brute_force.read_rows(sample_dir, "train_examples"))
+    clean, huge = fit_in_memory(features, labels, 0.01), np.full((1, 196), 1e6)
+    fitted = fit_in_memory(np.vstack([features, huge]), np.append(labels, clean.model.predict(huge)), 0.01)
+    assert clean.passes < 25 and fitted.objective == pytest.approx(clean.objective, rel=0.01)
+    unseen = brute_force.usable(brute_force.read_rows(sample_dir, "validation_examples"))[0]
+    assert np.mean(fitted.model.predict(unseen) == clean.model.predict(unseen)) >= 0.9
+
+
+@pytest.mark.parametrize("sharded", [False, True])
+def test_huge_rows_do_not_stall_distributed_fits(spark, sharded):
+    examples = examples_table(spark, *with_huge_rows(1e30, 1, mislabelled=True))
+    features = np.array([brute_force.pixels(row.img, 6) for row in examples.collect()])
+    labels = np.array([row.label for row in examples.collect()])
+    if sharded:
+        fits = group_training.fit_per_model(examples.withColumn("model_name", F.lit("a")), width=6, max_task_rows=150)
+    else:
+        fits = fit_model(examples, "a", width=6)
+    assert_is_near_the_bound(fits.collect(), features, labels)
+
+
+def test_a_fit_that_runs_out_of_passes_is_never_registered_and_stops_no_other(spark, registry, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_PASSES", 3)
+    features, labels = blobs(120)
+    features[60:] = 7
+    examples = examples_table(spark, features, labels).selectExpr("*", "if(row_id < 60, 'slow', 'blank') AS scope_name")
+    with pytest.raises(NotConverged):
+        fit_model(examples, "main", width=4)
+    assert {row.model_name for row in train_scope_models(registry, examples, "run", width=4).collect()} == {"blank"}
+    assert registry.fits.read().where("weights IS NULL").first().model_name == "slow"
+
+
+def test_fits_take_turns_when_their_sums_are_too_large_together(spark, monkeypatch):
+    features, labels = blobs(100)
+    monkeypatch.setattr(training, "_MAX_PASS_BYTES", 300)
+    with TrainingSet(examples_table(spark, features, labels), width=4) as data:
+        for fitted in data.fit([Fit(0.01), Fit(0.001)]):
+            assert fitted.objective == pytest.approx(fit_in_memory(features, labels, fitted.c_value).objective)
+
+
 def test_terms_of_blocks_add_up_to_those_of_all_rows():
     features, classes = blobs(200)[0], np.arange(200) % 3
     coefficients = np.random.default_rng(0).normal(0, 0.01, (3, 5))
@@ -49,7 +126,7 @@ def test_terms_of_blocks_add_up_to_those_of_all_rows():
     merged = newton.combine(
         *(newton.measure(coefficients, features[r], classes[r], True) for r in (slice(1), slice(1, 200)))
     )
-    for got, wanted in zip([*merged[:2], *merged.curvature], [*whole[:2], *whole.curvature]):
+    for got, wanted in zip([*merged[:-1], *merged.curvature], [*whole[:-1], *whole.curvature]):
         np.testing.assert_allclose(got, wanted, rtol=1e-4, atol=1e-5)
 
 
