@@ -32,6 +32,19 @@ def build_session(app_name: str = "glyphline", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def lend_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of the block, give the session those of the settings that it has no value for."""
+    lent = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in lent:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in lent:
+            spark.conf.unset(key)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Into how many pieces to cut work that adaptive execution cannot size: at least one per core.
 

@@ -8,8 +8,7 @@ append at once, in any start order, and a replayed batch is not appended twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from glyphline.defaults import POLL_INTERVAL
 from glyphline.functions.records import RecordSchema
 from glyphline.functions.times import utc_now
-from glyphline.session import brief_scratch, shuffle_width
+from glyphline.session import brief_scratch, lend_settings, shuffle_width
 from glyphline.sources.catalog import ENVELOPE, follow_files, read_parquet
 from glyphline.sources.folders import Folder, checked_name
 
@@ -122,23 +121,11 @@ class ReaderGroup:
 
         trigger = {"processingTime": self.poll_interval} if self.keep_running else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", self.checkpoint)
-        with _state_defaults(rows.sparkSession):
+        spark = rows.sparkSession
+        # A query copies the session's settings when it starts.
+        with lend_settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_width(spark))}):
             return writer.trigger(**trigger).foreachBatch(handle_batch).start()
 
 
 def _decoded(events: DataFrame, record: RecordSchema | None) -> DataFrame:
     return record.decode(events, strict=True).drop("verdict") if record else events
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Lend the session those settings for state that it has no value for. A query copies them when it starts."""
-    settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_width(spark))}
-    lent = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in lent:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in lent:
-            spark.conf.unset(key)
