@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,6 +11,17 @@ import pyarrow as pa
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# For glibc's mallopt: M_TRIM_THRESHOLD and M_MMAP_THRESHOLD, with the values to give them.
+_ALLOCATOR_OPTIONS = {-1: 256 << 20, -3: 32 << 20}
+
+
+def reuse_freed_memory() -> None:
+    """Have this worker keep what it frees for its next arrays, which would otherwise be paged in afresh each time."""
+    if platform.libc_ver()[0] == "glibc":
+        for option in _ALLOCATOR_OPTIONS.items():
+            ctypes.CDLL(None).mallopt(*option)
+        pa.set_memory_pool(pa.system_memory_pool())
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of a row of adjacent pieces starts, and where the last one ends."""
@@ -73,14 +86,36 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return combine(*(padded[shift : shift + len(hashes)] for shift in range(width)))
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of keys taken as unsigned. Sorting them with their positions in the low bits beats argsort."""
+    keys, place_bits = keys.astype(np.uint64, copy=False), len(keys).bit_length()
+    lost_bits = max(int(keys.max(initial=0)).bit_length() + place_bits - 64, 0)
+    packed = keys >> lost_bits
+    packed <<= place_bits
+    packed |= np.arange(len(keys), dtype=np.uint32)
+    packed.sort()
+    packed &= (1 << place_bits) - 1
+    order = packed.view(np.int64)
+    if lost_bits and ((ordered := keys[order])[1:] < ordered[:-1]).any():
+        return order[np.argsort(ordered, kind="stable")]
+    return order
+
+
 def factorize(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A dense number for each key, and for each number a position that has it. Hashing spares a sort."""
-    encoded = pa.array(keys).dictionary_encode()
-    codes, examples = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int32)
-    examples[codes] = np.arange(len(keys), dtype=np.int32)
-    return codes, examples
+    """The rank of each key among the distinct ones, and for each rank the first position that has it."""
+    order = sort_order(keys)
+    bounds, codes = run_bounds(keys[order]), np.empty(len(keys), np.int32)
+    codes[order] = owners_of(np.diff(bounds))
+    return codes, order[bounds[:-1]]
+
+
+def paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One key for each pair of two codes, which sorts by the first."""
+    return first.astype(np.int64) * (second.max(initial=0) + 1) + second
 
 
 def sums_by(codes: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
     """The total count of each of ``size`` codes."""
-    return np.bincount(codes, counts, size).astype(np.int64)
+    sums = np.zeros(size, np.int64)
+    np.add.at(sums, codes, counts)
+    return sums

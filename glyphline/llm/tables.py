@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glyphline.session import BROADCAST_ROWS, brief_scratch, broadcast_if_small, materialize, scratch_location
+from glyphline.llm.arrays import reuse_freed_memory
+from glyphline.session import BROADCAST_ROWS, brief_scratch, lend_settings, materialize, scratch_location
+
+_OPERATOR_SETTINGS = {
+    # A step that has stored its table needs its shuffles no more. They would wait for a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a few megabytes of text at a time, so larger batches only take memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,11 +49,19 @@ def per_group(function: Callable[..., pa.Table], *settings) -> Callable[[pa.Tabl
     """Bind a function's first arguments for ``applyInArrow``, which fails on a ``functools.partial``."""
 
     def apply(group: pa.Table) -> pa.Table:
+        reuse_freed_memory()
         return function(*settings, group)
 
     return apply
 
 
+@contextmanager
+def working_space(spark: SparkSession) -> Iterator[None]:
+    """Free each step's shuffles as it ends, and the working tables when the block does."""
+    with brief_scratch(), lend_settings(spark, _OPERATOR_SETTINGS):
+        yield
+
+
 def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make an operator write its result to shared storage, and then free the working tables that it made."""
 
@@ -52,7 +69,7 @@ def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
         spark = rows.sparkSession
         location = f"{scratch_location(spark, 'result')}/table"
-        with brief_scratch():
+        with working_space(spark):
             result = operator(rows, *arguments, **options)
             result.write.parquet(location)
         return spark.read.schema(result.schema).parquet(location)

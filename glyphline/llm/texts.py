@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from glyphline.llm.arrays import offsets_of, ranges
+from glyphline.llm.arrays import offsets_of, ranges, reuse_freed_memory
 
 PIECE_BYTES = 2 << 20
 _ROW_BYTES = 256
@@ -69,6 +69,7 @@ def pieces(batches: Iterable[pa.RecordBatch], *columns: str, max_bytes: int = PI
 
     The cuts depend on the rows alone, not on the batches in which they came.
     """
+    reuse_freed_memory()
     held, room = [], max_bytes
     for batch in batches:
         sizes = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy().astype(np.int64) for name in columns)

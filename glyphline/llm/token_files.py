@@ -20,15 +20,17 @@ from pyspark.sql import functions as F
 from glyphline.llm.addressable_codes import CodeFile, encode_file
 from glyphline.llm.arrays import groups_of
 from glyphline.llm.storage import create_file, open_file, publish_folder
+from glyphline.llm.tables import working_space
 from glyphline.llm.texts import pieces
 from glyphline.llm.tokenizing import TextEncoder
-from glyphline.session import brief_scratch, broadcast_if_small, materialize, shuffle_width
+from glyphline.session import broadcast_if_small, materialize, shuffle_width
 from glyphline.sources.folders import Folder
 
 FILE_TOKENS = 1 << 22
 # Long tasks meet fewer new words per byte.
 TASK_TEXT_BYTES = 256 << 20
 
+_ENCODED_BYTES = 8 << 20
 _FILE_SCHEMA = "file string, part int, number int, n_documents bigint, n_tokens bigint"
 
 
@@ -59,7 +61,7 @@ def write_token_files(
         files = materialize(ordered.select("doc_id", "text").mapInArrow(writer, _FILE_SCHEMA))
         _with_start(files).write.parquet(f"{folder}/manifest")
 
-    with brief_scratch():
+    with working_space(spark):
         publish_folder(spark, location, write)
 
 
@@ -124,7 +126,7 @@ def _file_contents(
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """The document ids, lengths and tokens of each file."""
     held, room = [], limit
-    for batch in pieces(batches, "text", max_bytes=4 << 20):
+    for batch in pieces(batches, "text", max_bytes=_ENCODED_BYTES):
         tokens, lengths = encoder.encode(batch["text"])
         tokens, lengths = np.insert(tokens, np.cumsum(lengths), end_id), lengths + 1
         doc_ids = batch["doc_id"].to_numpy().copy()

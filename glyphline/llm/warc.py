@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from glyphline.llm.storage import create_file, open_file, publish_folder
-from glyphline.llm.tables import one_per_id
-from glyphline.session import brief_scratch, broadcast_if_small, materialize
+from glyphline.llm.tables import one_per_id, working_space
+from glyphline.session import broadcast_if_small, materialize
 
 CHUNK_BYTES = 64 << 10
 ARCHIVE_BYTES = 1 << 30
@@ -87,7 +87,7 @@ def write_archives(
         writer = partial(_write_partition, folder=folder, date=date, archive_bytes=archive_bytes)
         records.sortWithinPartitions("page_id").mapInArrow(writer, "archive string").count()
 
-    with brief_scratch():
+    with working_space(pages.sparkSession):
         publish_folder(pages.sparkSession, location, write)
 
 
