@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import itertools
 import os
+import string
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -13,18 +15,23 @@ from tokenizers import Tokenizer
 from glyphline.llm.arrays import offsets_of, ranges
 from glyphline.llm.texts import split_words
 
-MAX_REMEMBERED_WORDS = 1 << 20
+MAX_REMEMBERED_WORDS = 1 << 21
 
-_WORDS_PER_CALL = 256
-_SEPARATOR = "~"
-_PROBE = " It's 12  o'clock,\tÉté\n\ńx ΟΔΟΣ \x0b(a)\x0c-b\r\nend "
+_WORDS_PER_CALL = 4096
+# A *plain* word is made of these letters, those of ASCII and Latin-1, and may end in one of these marks.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,;:!?"
+# Texts on which a tokenizer has to show that it treats words, and plain words, as the shortcuts do.
+_PROBE = " It's 12  o'clock,\tÉté\n\u0301x ΟΔΟΣ \x0b(a)\x0c-b\r\nend "
+_PLAIN_PROBE = [f"{letter}ur{letter}{mark}" for letter in _LETTERS for mark in ("", *_MARKS)]
 
 
 class TextEncoder:
     """Encodes whole texts, without special tokens.
 
     A tokenizer that drops white space gives a word the same ids wherever it stands. Most words of a corpus are
-    repeats, so with such a tokenizer only new words are encoded. The ids are the same either way.
+    repeats, so with such a tokenizer only new words are encoded. If it normalises plain words letter by letter, those
+    go straight to its model, past its regular expressions. The ids are the same either way.
     """
 
     def __init__(self, definition: str):
@@ -33,8 +40,11 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._separator = self._encode_each([_SEPARATOR])[0]
         self.by_word = np.array_equal(self._encode_each([_PROBE])[0], self._encode_each(_PROBE.split())[0])
+        self._spellings = {ord(letter): self._as_the_model_sees(letter) for letter in _LETTERS} | {ord(" "): " "}
+        self._spellings |= dict.fromkeys(map(ord, _MARKS))
+        self._mark_ids = {mark: self._encode_each([mark])[0].tolist() for mark in _MARKS}
+        self.by_letter = all(map(np.array_equal, self._encode_plain(_PLAIN_PROBE), self._encode_each(_PLAIN_PROBE)))
         self._words = pa.array([], pa.string())
         self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
@@ -61,26 +71,37 @@ class TextEncoder:
         entries = np.full(len(vocabulary), -1)
         entries[places[known]] = known
         new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._words) + np.arange(len(new))
-
-        new_words = vocabulary.take(new)
-        calls = (new_words[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
-        encoded = [self._encode_words(call.to_numpy(zero_copy_only=False).tolist()) for call in calls]
+        is_plain = pc.match_substring_regex(vocabulary.take(new), f"^[{_LETTERS}]+[{_MARKS}]?$")
+        is_plain = is_plain.to_numpy(zero_copy_only=False) & self.by_letter
+        lots = {self._encode_plain: new[is_plain], self._encode_each: new[~is_plain]}
+        encoded = [
+            encode(vocabulary.take(lot[start : start + _WORDS_PER_CALL]).to_numpy(zero_copy_only=False).tolist())
+            for encode, lot in lots.items()
+            for start in range(0, len(lot), _WORDS_PER_CALL)
+        ]
         if encoded:
-            ids, sizes = map(np.concatenate, zip(*encoded))
-            self._words = pa.concat_arrays([self._words, new_words])
+            new, (ids, sizes) = np.concatenate(list(lots.values())), map(np.concatenate, zip(*encoded))
+            entries[new] = len(self._words) + np.arange(len(new))
+            self._words = pa.concat_arrays([self._words, vocabulary.take(new)])
             self._offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(sizes)])
             self._ids = np.concatenate([self._ids, ids])
         return entries
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Encode words as one text with a separator after each, unless that cannot be told from the words."""
-        ids, _ = self._encode_each([f" {_SEPARATOR} ".join([*words, ""])])
-        ends = np.flatnonzero(ids == self._separator[0]) if len(self._separator) == 1 else []
-        if len(ends) != len(words):
-            return self._encode_each(words)
-        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+    def _as_the_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
+
+    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        tokenize, stems = self._tokenizer.model.tokenize, " ".join(words).translate(self._spellings).split(" ")
+        return _in_a_row(
+            [token.id for token in tokenize(stem)] + self._mark_ids.get(word[-1], []) for word, stem in zip(words, stems)
+        )
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
-        return np.fromiter(itertools.chain.from_iterable(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64)
+        return _in_a_row(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
+
+
+def _in_a_row(id_lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    lists = list(id_lists)
+    return np.fromiter(itertools.chain.from_iterable(lists), np.uint32), np.fromiter(map(len, lists), np.int64)
