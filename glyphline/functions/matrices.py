@@ -15,7 +15,7 @@ _FLOAT_OVERFLOW = 2.0**128 - 2.0**103
 
 
 def feature_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Parse packed images or numeric arrays into a matrix of the valid ones, and say which those are."""
+    """Turn packed images, ``parsed_images`` or numeric arrays into a matrix of the valid ones, and say which."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     valid, blocks = np.zeros(len(column), dtype=bool), []
@@ -32,6 +32,16 @@ def feature_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.n
     return matrix, valid
 
 
+def parsed_images(matrix: np.ndarray) -> pa.Array:
+    """Each row as binary that needs no parsing: 0 and a byte per pixel if that is exact, or else 1 and doubles."""
+    as_bytes = np.clip(matrix, 0, 255).astype(np.uint8)
+    is_exact = (as_bytes == matrix).all(axis=1)
+    lots = [np.insert(lot, 0, tag, axis=1) for tag, lot in enumerate([as_bytes[is_exact], matrix[~is_exact].view(np.uint8)])]
+    rows = [pa.Array.from_buffers(pa.binary(lot.shape[1]), len(lot), [None, pa.py_buffer(lot.ravel())]) for lot in lots]
+    places = np.where(is_exact, np.cumsum(is_exact), is_exact.sum() + np.cumsum(~is_exact)) - 1
+    return pa.concat_arrays([lot.cast(pa.binary()) for lot in rows]).take(places)
+
+
 def list_column(matrix: np.ndarray) -> pa.Array:
     """One Arrow list per row of the matrix."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
@@ -53,6 +63,13 @@ def row_groups(rows: pa.Table, keys: Sequence[str]) -> Iterator[tuple[tuple, np.
 
 def _number_lists(column: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
     """The rows that hold only numbers, in one or two lots: their positions and their values."""
+    if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type):
+        for tag, dtype in enumerate([np.uint8, np.float64]):
+            if len(rows := np.flatnonzero(_as_mask(pc.starts_with(column, bytes([tag]))))):
+                lot = column.take(rows)
+                tagged = np.frombuffer(lot.buffers()[2], np.uint8, len(lot) * len(lot[0].as_py())).reshape(len(lot), -1)
+                yield rows, list_column(tagged[:, 1:].copy().view(dtype))
+        return
     if not (pa.types.is_string(column.type) or pa.types.is_large_string(column.type)):
         yield np.arange(len(column)), column
         return

@@ -35,18 +35,25 @@ class FoldScore(NamedTuple):
 
 
 def cross_validate(
+    examples: DataFrame, c_values: Sequence[float], folds: int = FOLDS, width: int = IMAGE_WIDTH
+) -> list[FoldScore]:
+    """Refit and score each C once for every fold, with folds taken in the order of ``row_id``."""
+    return score_folds(with_fold(examples, folds, width), c_values, range(folds), folds, width)
+
+
+def score_folds(
     examples: DataFrame,
     c_values: Sequence[float],
-    held_out: Sequence[int] | None = None,
+    held_out: Sequence[int],
     folds: int = FOLDS,
     width: int = IMAGE_WIDTH,
 ) -> list[FoldScore]:
-    """Refit and score each C once for every fold, or only for the folds in ``held_out``."""
-    with TrainingSet(with_fold(examples, folds, width), F.col("fold"), width=width) as data:
+    """Refit and score each C without each fold of ``held_out``, for examples that have their ``fold``."""
+    with TrainingSet(examples, F.col("fold"), width=width) as data:
         sizes = [data.class_sizes({fold}).total() for fold in range(folds)]
         results = {
             (c_value, fold): FoldScore(c_value, fold, sum(sizes) - sizes[fold], sizes[fold])
-            for c_value, fold in product(c_values, range(folds) if held_out is None else held_out)
+            for c_value, fold in product(c_values, held_out)
         }
         wanted = [(c_value, fold) for c_value, fold in results if sizes[fold]]
         fits = data.fit([Fit(c_value, set(range(folds)) - {fold}) for c_value, fold in wanted])

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from glyphline.defaults import FOLDS, IMAGE_WIDTH
 from glyphline.functions.images import img_verdict, is_valid_img, parse_pixels, token_count
 from glyphline.functions.records import EXAMPLE_RECORD, RecordSchema
-from glyphline.session import broadcast_if_small
 
 
 def select_label_and_img(rows: DataFrame, label: str | int = "label", img: str | int = "img") -> DataFrame:
@@ -97,16 +96,3 @@ def readiness(examples: DataFrame, keys: list[str], folds: int = FOLDS, width: i
         )
         .withColumn("ready", F.expr(f"n_classes >= 2 AND smallest_class >= {folds}"))
     )
-
-
-def number_in_file_order(lines: DataFrame) -> DataFrame:
-    """Add a ``row_id``, a decimal with wide gaps, that rises with the file's path and the line's place in it.
-
-    ``lines`` must be stored rows of ``read_lines``. Only a table of splits is sorted, not the lines.
-    """
-    lines = lines.withColumn("split", F.col("line_id.split"))
-    splits = lines.select("file_path", "split").distinct().orderBy("file_path", "split")
-    ranks = broadcast_if_small(splits.withColumn("split_rank", F.monotonically_increasing_id()))
-    # A split is read by one task, and the low 33 bits of a place count that task's rows.
-    row_id = F.expr(f"CAST(split_rank AS decimal(19, 0)) * {2**33} + line_id.place % {2**33}")
-    return lines.join(ranks, ["file_path", "split"]).withColumn("row_id", row_id).drop("split", "split_rank")

@@ -1,57 +1,72 @@
-"""Unshuffled folds that keep the class proportions."""
+"""Unshuffled folds that keep the class proportions.
+
+A label's rows fill the folds in runs, in their order. Fold sizes differ by at most one, overall and within a label:
+taking labels in order of first appearance, each one's surplus rows go to the folds after those that the label before
+it used.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from glyphline.defaults import FOLDS, IMAGE_WIDTH, MAX_CLASSES
+from glyphline.defaults import FOLDS, IMAGE_WIDTH
 from glyphline.operators.features import is_usable
 from glyphline.operators.ordered import Total, with_preceding
-from glyphline.session import collect_bounded, local_table, materialize
-
+from glyphline.session import broadcast_if_small, materialize
 
-def assign_folds(examples: DataFrame, folds: int = FOLDS, width: int = IMAGE_WIDTH) -> DataFrame:
-    """``(row_id, label, fold)`` for the usable examples. A label's rows fill the folds in runs, by ``row_id``.
 
-    Fold sizes differ by at most one, overall and within a label: taking labels in order of first
-    appearance, each one's surplus rows go to the folds after those that the label before it used.
-    """
-    ids = materialize(examples.where(is_usable(width)).select("row_id", "label"))
-    classes = collect_bounded(ids.groupBy("label").agg(F.count("*"), F.min("row_id")), MAX_CLASSES, "classes")
-    sizes = [(label, n_rows) for label, n_rows, _ in sorted(classes, key=lambda row: row[-1])]
-    runs = local_table(examples.sparkSession, _run_ends(sizes, folds), "label bigint, ends array<bigint>")
+def assign_folds(
+    examples: DataFrame, folds: int = FOLDS, width: int = IMAGE_WIDTH, keys: Sequence[str] = ()
+) -> DataFrame:
+    """The keys, ``row_id``, ``label`` and ``fold`` of the usable examples, taken by ``row_id`` within each key."""
+    ids = materialize(examples.where(is_usable(width)).select(*keys, "row_id", "label"))
+    classes = _classes(ids.selectExpr("*", "1 AS n_rows", "row_id AS first"), keys)
     return (
-        with_preceding(ids, ["label"], ["row_id"], place=Total(F.lit(1)))
-        .join(F.broadcast(runs), "label")
-        .selectExpr("row_id", "label", "size(filter(ends, run_end -> run_end <= place)) AS fold")
+        with_preceding(ids, [*keys, "label"], ["row_id"], place=Total(F.lit(1)))
+        .join(classes, [*keys, "label"])
+        .select(*keys, "row_id", "label", _fold_at("place", folds))
     )
 
 
-def with_fold(examples: DataFrame, folds: int = FOLDS, width: int = IMAGE_WIDTH) -> DataFrame:
+def with_fold(examples: DataFrame, folds: int = FOLDS, width: int = IMAGE_WIDTH, keys: Sequence[str] = ()) -> DataFrame:
     """Add each usable example's ``fold``. Unusable rows may remain, with a fold that means nothing.
 
-    The images are not shuffled: they are joined to the ids at which runs start, one row for each of the
-    classes that ``assign_folds`` has counted.
+    The images are joined only to the ids at which runs start, one row for each class.
     """
     starts = (
-        assign_folds(examples, folds, width)
-        .groupBy("label", "fold")
-        .agg(F.min("row_id").alias("first_id"))
-        .groupBy("label")
-        .agg(F.collect_list(F.struct("fold", "first_id")).alias("runs"))
+        assign_folds(examples, folds, width, keys)
+        .groupBy(*keys, "label")
+        .agg(F.array(*(F.expr(f"min(row_id) FILTER (WHERE fold >= {fold})") for fold in range(1, folds))).alias("starts"))
     )
-    fold = F.expr("array_max(filter(runs, run -> run.first_id <= row_id)).fold")
-    return examples.join(F.broadcast(materialize(starts)), "label").select(*examples.columns, fold.alias("fold"))
+    fold = F.expr("size(filter(starts, start -> start <= row_id)) AS fold")
+    return examples.join(broadcast_if_small(starts), [*keys, "label"]).select(*examples.columns, fold)
+
+
+def with_fold_in_file_order(examples: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Add ``fold`` to the rows of ``load_examples``, taking files by path. Only counts per split are sorted."""
+    split = ["label", "file_path", "split"]
+    counts = examples.groupBy(*split).agg(F.count("*").alias("n_rows"), F.min("place").alias("place"))
+    counts = counts.withColumn("first", F.struct("file_path", "split", "place"))
+    starts = counts.withColumn("n_before", _earlier_rows(["label"])).join(_classes(counts, []), "label")
+    starts = broadcast_if_small(starts.drop("n_rows", "place", "first"))
+    return examples.join(starts, split).select(*examples.columns, _fold_at("n_before + place_in_label", folds))
+
+
+def _earlier_rows(keys: Sequence[str]) -> Column:
+    return F.sum("n_rows").over(Window.partitionBy(*keys).orderBy("first")) - F.col("n_rows")
+
+
+def _classes(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each label's ``class_size``, and in ``n_earlier`` the rows of the labels that appear before it."""
+    classes = counts.groupBy(*keys, "label").agg(F.sum("n_rows").alias("n_rows"), F.min("first").alias("first"))
+    return classes.select(*keys, "label", F.col("n_rows").alias("class_size"), _earlier_rows(keys).alias("n_earlier"))
 
 
-def _run_ends(class_sizes: Iterable[tuple[int, int]], folds: int) -> Iterator[tuple[int, list[int]]]:
-    """For each label, how many of its rows the first fold holds, the first two together, and so on."""
-    n_earlier = 0
-    for label, n_rows in class_sizes:
-        share, surplus = divmod(n_rows, folds)
-        yield label, list(accumulate(share + ((fold - n_earlier) % folds < surplus) for fold in range(folds)))
-        n_earlier += n_rows
+def _fold_at(place: str, folds: int) -> Column:
+    """The fold of the row that has ``place`` rows of its label before it."""
+    sizes = (f"+ class_size div {folds} + int(pmod({n} - n_earlier, {folds}) < class_size % {folds})" for n in range(folds))
+    return F.expr(" + ".join(f"int(0 {run_end} <= {place})" for run_end in accumulate(sizes))).alias("fold")

@@ -1,12 +1,18 @@
-"""Loading CSV data sets. What cannot be used is listed, with the reason, at ``<rejected>/current``."""
+"""Loading CSV data sets in one pass. What cannot be used is listed, with the reason, at ``<rejected>/current``."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphline.defaults import IMAGE_WIDTH
 from glyphline.functions.images import img_verdict
+from glyphline.functions.matrices import feature_matrix, parsed_images, row_groups, spread
 from glyphline.operators.features import wide_to_positional
 from glyphline.session import materialize
 from glyphline.sources.files import check_wide_lines, read_headed_csv, read_lines, rejected_lines
@@ -15,32 +21,59 @@ from glyphline.sources.folders import Folder
 
 def load_wide_csv(spark: SparkSession, location: str, rejected: str, width: int = IMAGE_WIDTH) -> DataFrame:
     """``(file_path, label, cells, n_missing)`` from headerless files with one cell per pixel."""
-    checked = check_wide_lines(read_lines(spark, location), width)
-    _set_aside(checked, rejected)
-    return wide_to_positional(checked, width)
+    return wide_to_positional(_accepted(check_wide_lines(read_lines(spark, location), width), rejected), width)
 
 
 def load_headed_csv(spark: SparkSession, location: str, rejected: str) -> DataFrame:
     """``(file_path, label, img)`` from files whose headers name those two columns, in any order."""
-    checked = read_headed_csv(spark, location)
-    _set_aside(checked, rejected)
-    return checked.where("verdict = 'ok'").selectExpr("file_path", "try_cast(label AS double) AS label", "img")
+    accepted = _accepted(read_headed_csv(spark, location), rejected)
+    return accepted.selectExpr("file_path", "try_cast(label AS double) AS label", "img")
 
 
 def load_examples(spark: SparkSession, location: str, rejected: str, width: int = IMAGE_WIDTH) -> DataFrame:
-    """The rows of headed files that have a whole number as ``label`` and a valid ``img``, with their lines' places."""
+    """The rows of headed files that have a whole number as ``label`` and a valid ``img``, which is stored parsed.
+
+    ``file_path``, ``split`` and ``place`` give their order. ``place_in_label`` counts the earlier rows of the
+    same split and label.
+    """
     label = F.expr("try_cast(try_cast(label AS decimal(38, 18)) AS bigint)")
-    verdict = (
+    label_verdict = (
         F.when(F.col("verdict") != "ok", F.col("verdict"))
         .when(F.col("label").isNull(), "missing_label")
         .when(~label.cast("double").eqNullSafe(F.col("label").try_cast("double")), "bad_label")
-        .otherwise(img_verdict(F.col("img"), width, missing="missing_img"))
     )
-    checked = read_headed_csv(spark, location).withColumns({"verdict": verdict, "label": label})
-    stored = materialize(checked.withColumn("line_text", F.expr("if(verdict = 'ok', NULL, line_text)")))
-    _set_aside(stored, rejected)
-    return stored.where("verdict = 'ok'").select("file_path", "line_id", "label", "img")
+    # Only the few images that do not parse are examined for the reason.
+    img_fault = F.when(F.col("parsed.img").isNull(), img_verdict(F.col("img"), width, missing="missing_img"))
+    checked = (
+        read_headed_csv(spark, location)
+        .withColumns({"verdict": label_verdict, "label": label})
+        .withColumn("parsed", _parse_in_order(width))
+        .withColumn("verdict", F.coalesce("verdict", img_fault, F.lit("ok")))
+        .select("file_path", "line_id.*", "label", "parsed.*", "verdict", "line_text")
+    )
+    return _accepted(checked, rejected).drop("verdict")
+
 
+def _parse_in_order(width: int) -> Column:
+    """The parsed ``img`` and the ``place_in_label`` of rows without a verdict. A task reads its splits in order."""
 
-def _set_aside(checked: DataFrame, rejected: str) -> None:
-    Folder(checked.sparkSession, rejected).replace(rejected_lines(checked).write.parquet)
+    def parse(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        counts = Counter()
+        for splits, labels, imgs in batches:
+            features, valid = feature_matrix(imgs, width)
+            keys, places = pa.table({"split": splits, "label": labels}).filter(valid), np.empty(len(features), np.int64)
+            for key, rows in row_groups(keys, keys.column_names):
+                places[rows] = counts[key] + np.arange(len(rows))
+                counts[key] += len(rows)
+            fields = [spread(values, valid) for values in (parsed_images(features), pa.array(places))]
+            yield pa.StructArray.from_arrays(fields, ["img", "place_in_label"])
+
+    parser = F.arrow_udf(parse, "img binary, place_in_label bigint").asNondeterministic()
+    return parser(F.xxhash64("file_path", "line_id.split"), "label", F.expr("if(verdict IS NULL, img, NULL)"))
+
+
+def _accepted(checked: DataFrame, rejected: str) -> DataFrame:
+    """Store checked lines, list those that failed, and return the others."""
+    stored = materialize(checked.withColumn("line_text", F.expr("if(verdict = 'ok', NULL, line_text)")))
+    Folder(checked.sparkSession, rejected).replace(rejected_lines(stored).write.parquet)
+    return stored.where("verdict = 'ok'").drop("line_text")

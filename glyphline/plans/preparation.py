@@ -1,56 +1,64 @@
 """Turning uploads into data sets.
 
-Each job writes a complete new edition of its output and returns that edition's location. From then on
-``<output>/current`` stands for it, so a rerun replaces the output and a failed run leaves it as it was.
+Each job reads its input once, and returns the location ``<output>/current``. A rerun replaces that folder whole, and
+a failed run leaves it as it was.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphline.defaults import IMAGE_WIDTH
-from glyphline.functions.images import parse_pixels
-from glyphline.operators.features import select_label_and_img, wide_to_packed
+from glyphline.functions.images import parse_pixels, unpack_values
+from glyphline.operators.features import wide_to_packed
 from glyphline.sources.archives import read_archives
 from glyphline.sources.catalog import read_parquet
-from glyphline.sources.files import check_wide_lines, read_headed_csv, read_lines, rejected_lines, write_csv
-from glyphline.sources.folders import Folder, resolve
+from glyphline.sources.files import check_wide_lines, read_headed_csv, read_lines, write_csv
+from glyphline.sources.folders import Folder
 
 EXAMPLES_SCHEMA = "row_id bigint, source_kind string, file_path string, label double, pixels array<double>"
 
+_ORIGINS = "archive_path string, split_name string, item_index int, shape array<int>, digest string"
+_REJECTED_LINES = "file_path string, reason string, line_text string"
+_REJECTED_SPLITS = "archive_path string, split_name string, reason string"
+
 
 def pack_wide_files(spark: SparkSession, source: str, output: str, width: int = IMAGE_WIDTH) -> str:
     """Turn headerless wide CSV files into ``packed/``, CSV with the header ``label,img``, and ``rejected/``."""
-    checked = check_wide_lines(read_lines(spark, source), width)
-
-    def write(edition: str) -> None:
-        packed = select_label_and_img(wide_to_packed(checked.where("verdict = 'ok'")))
-        write_csv(packed, f"{edition}/packed", header=True)
-        rejected_lines(checked).write.parquet(f"{edition}/rejected")
-
-    return Folder(spark, output).replace(write).location
+    rejection = _note("rejected", "file_path", "verdict AS reason", "line_text")
+    rows = wide_to_packed(check_wide_lines(read_lines(spark, source), width)).select(
+        F.inline(F.array(F.when(F.col("verdict") == "ok", _record("packed")).otherwise(rejection)))
+    )
+    return _publish(rows, output, "packed", {"rejected": _REJECTED_LINES}, header=True)
 
 
 def convert_archives(spark: SparkSession, source: str, output: str) -> str:
     """Expand a folder of archives into headerless ``label,img`` CSV, under ``csv/split_name=<split>``.
 
-    Beside it, ``images/`` holds the same examples with their origin and shape, and ``rejected/`` lists
-    the archives and splits that gave none.
+    Beside it, ``origins/`` says where each record came from and what shape its image had, and ``rejected/`` lists
+    the files and splits that gave none.
     """
-    expanded = read_archives(spark, source)
+    origin = _note("origins", "archive_path", "split_name", "item_index", "shape", "md5(label || img) AS digest")
+    rejection = _note("rejected", "archive_path", "split_name", "verdict AS reason")
+    written = F.when(F.col("verdict") == "ok", F.array(_record("csv"), origin)).otherwise(F.array(rejection))
+    rows = (
+        read_archives(spark, source)
+        .withColumns({"label": _spelled(F.array("label")), "img": _spelled(F.col("pixels"))})
+        .select(F.inline(written), "split_name")
+    )
+    return _publish(rows, output, "csv", {"origins": _ORIGINS, "rejected": _REJECTED_SPLITS}, header=False)
 
-    def write(edition: str) -> None:
-        expanded.write.parquet(f"{edition}/images")
-        images = spark.read.schema(expanded.schema).parquet(f"{edition}/images")
-        packed = images.where("verdict = 'ok'").selectExpr("split_name", "label", "array_join(pixels, ' ') AS img")
-        write_csv(packed, f"{edition}/csv", header=False, partition_by="split_name")
-        faults = images.where("verdict != 'ok'").selectExpr("archive_path", "split_name", "verdict AS reason")
-        faults.write.parquet(f"{edition}/rejected")
 
-    return Folder(spark, output).replace(write).location
+def read_converted(spark: SparkSession, output: str) -> DataFrame:
+    """The images in the CSV files of ``convert_archives``, each with its origin and shape."""
+    lines = spark.read.csv(f"{output}/current/csv", "label string, img string", recursiveFileLookup=True)
+    records = lines.fillna({"img": ""}).distinct().withColumn("digest", F.expr("md5(label || img)"))
+    images = records.select("digest", F.col("label").cast("double"), unpack_values(F.col("img")).alias("pixels"))
+    return read_parquet(spark, _ORIGINS, f"{output}/current/origins").join(images, "digest").drop("digest")
 
 
 def build_examples(
@@ -88,7 +96,7 @@ def build_examples(
 
 def read_examples(spark: SparkSession, output: str) -> DataFrame:
     """The usable examples in the current edition of what ``build_examples`` wrote."""
-    usable = Folder(spark, resolve(spark, f"{output}/current/verdict=ok"))
+    usable = Folder(spark, f"{output}/current/verdict=ok")
     return read_parquet(spark, EXAMPLES_SCHEMA, *([usable.location] if usable.exists() else []))
 
 
@@ -97,3 +105,35 @@ def reconcile(examples: DataFrame) -> DataFrame:
     return examples.groupBy("source_kind", "label").agg(
         F.expr("count(*) AS n_rows"), F.expr("sum(aggregate(pixels, 0d, (total, pixel) -> total + pixel)) AS pixel_sum")
     )
+
+
+def _spelled(numbers: Column) -> Column:
+    """Doubles joined by spaces, without a fraction if all are whole."""
+    whole = numbers.try_cast("array<bigint>")
+    return F.when(whole.cast("array<double>") == numbers, F.array_join(whole, " ")).otherwise(F.array_join(numbers, " "))
+
+
+def _record(folder: str) -> Column:
+    return F.expr(f"struct('{folder}' AS folder, label, img)")
+
+
+def _note(folder: str, *fields: str) -> Column:
+    """A row for a side table, which travels as JSON in the place of an img."""
+    return F.expr(f"struct('{folder}' AS folder, 'note' AS label, to_json(struct({', '.join(fields)})) AS img)")
+
+
+def _publish(rows: DataFrame, output: str, data_set: str, side_tables: dict[str, str], header: bool) -> str:
+    """Write records and notes in one pass. The records' folder is moved into place, and the notes become Parquet."""
+    spark = rows.sparkSession
+
+    def write(location: str) -> None:
+        with ExitStack() as lifetime:
+            both = Folder(spark, location).temporary_child("pass", lifetime) / "rows"
+            write_csv(rows, both.location, header, partition_by=rows.drop("label", "img").columns)
+            (both / f"folder={data_set}").create().move_to(Folder(spark, f"{location}/{data_set}"))
+            for name, schema in side_tables.items():
+                notes = (both / f"folder={name}").create().location
+                texts = spark.read.csv(notes, "label string, img string", header=header, escape='"')
+                texts.select(F.inline(F.array(F.from_json("img", schema)))).write.parquet(f"{location}/{name}")
+
+    return Folder(spark, output).replace(write).location

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from glyphline.defaults import GATE_MARGIN, IMAGE_WIDTH
 from glyphline.functions.linear import LinearModel, joint_predictor
-from glyphline.operators.cross_validation import cross_validate
-from glyphline.operators.features import number_in_file_order
+from glyphline.operators.cross_validation import score_folds
+from glyphline.operators.folds import with_fold_in_file_order
 from glyphline.operators.gate import compare_roles, passes_gate
 from glyphline.operators.history import VERSION, promotion_steps, registration_steps, repair_steps, takeover_steps
 from glyphline.operators.metrics import confusion_counts, macro_precision
@@ -53,7 +53,7 @@ def validate_and_promote(
         examples = load_examples(spark, data_location, registry.set_aside_location(run_id, "validation"), width)
         if method == "holdout":
             return holdout_measures(examples, registry.load(model_name, roles))
-        return refit_measures(number_in_file_order(examples), registry.c_values(model_name, roles), width)
+        return refit_measures(with_fold_in_file_order(examples), registry.c_values(model_name, roles), width)
 
     def decision() -> DataFrame:
         roles = registry.roles(model_name)
@@ -88,7 +88,7 @@ def promote_unscored(registry: Registry, model_name: str, run_id: str) -> None:
 
 def refit_measures(examples: DataFrame, c_values: Sequence[float], width: int = IMAGE_WIDTH) -> list[Measure]:
     """For each C, a refit without the first fold, scored on it. Equal values share one refit."""
-    refits = {refit.c_value: refit for refit in cross_validate(examples, c_values, held_out=[0], width=width)}
+    refits = {refit.c_value: refit for refit in score_folds(examples, c_values, held_out=[0], width=width)}
     return [Measure(refits[c_value].n_test, refits[c_value].score, refits[c_value].objective) for c_value in c_values]
 
 

@@ -9,13 +9,16 @@ import tokenize
 import zipfile
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from glyphline.functions.matrices import list_column
+from glyphline.session import local_table
 
 _IMAGE_ROWS = pa.schema(
     {
@@ -36,9 +39,13 @@ _ARRAY_ERRORS = (ValueError, TypeError, SyntaxError, OverflowError, tokenize.Tok
 
 
 def read_archives(spark: SparkSession, location: str) -> DataFrame:
-    """Expand every ``.npz`` file at or below a location; see ``expand_archives``."""
-    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.npz")
-    return expand_archives(files.selectExpr("path AS archive_path", "content AS archive_bytes"))
+    """Expand every visible file at or below a location, whatever its name; see ``expand_archives``."""
+    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    # Spark lists empty files but gives them no row.
+    listed = local_table(spark, zip(files.inputFiles()), "file_path string").select(_archive_path("file_path"))
+    empty = listed.join(files.select(_archive_path("_metadata.file_path")), "archive_path", "left_anti")
+    expanded = expand_archives(files.select(_archive_path("_metadata.file_path"), F.expr("content AS archive_bytes")))
+    return expanded.unionByName(empty.withColumn("verdict", F.lit("unreadable_archive")), allowMissingColumns=True)
 
 
 def expand_archives(archives: DataFrame) -> DataFrame:
@@ -56,52 +63,83 @@ def expand_archives(archives: DataFrame) -> DataFrame:
     return archives.select("archive_path", "archive_bytes").mapInArrow(expand, from_arrow_schema(_IMAGE_ROWS))
 
 
+class _Member(NamedTuple):
+    """A numeric ``.npy`` member of an archive, whose values start at ``offset``."""
+
+    archive: zipfile.ZipFile
+    name: str
+    shape: tuple[int, ...]
+    column_major: bool
+    dtype: np.dtype
+    offset: int
+
+    def pieces(self, step: int) -> Iterator[np.ndarray]:
+        """The items along the first axis, ``step`` at a time. No more than that is ever inflated at once."""
+        n_items, size, width = self.shape[0], math.prod(self.shape[1:]), self.dtype.itemsize
+        with self.archive.open(self.name) as stream:
+            for start in range(0, n_items, step):
+                count = min(step, n_items - start)
+                is_scattered = self.column_major and count < n_items
+                values = bytearray()
+                for first in range(start, n_items * size, n_items) if is_scattered else [start * size]:
+                    stream.seek(self.offset + first * width)
+                    values += stream.read(count * width * (1 if is_scattered else size))
+                order = "F" if self.column_major else "C"
+                yield np.frombuffer(values, self.dtype).reshape((count, *self.shape[1:]), order=order).astype(np.float64)
+
+
+def _archive_path(uri: str) -> Column:
+    """One spelling of a local file's location, for which Spark has two."""
+    return F.regexp_replace(uri, "^file:/+", "file:/").alias("archive_path")
+
+
 def _archive_rows(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            wanted = (name for name in archive.namelist() if name.startswith(("x_", "y_")))
-            members = {name.removesuffix(".npy"): archive.read(name) for name in wanted}
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        wanted = (name for name in archive.namelist() if name.startswith(("x_", "y_")))
+        members = {name.removesuffix(".npy"): _inspect(archive, name) for name in wanted}
     except _ZIP_ERRORS:
         yield _rejection(path, None, "unreadable_archive")
         return
 
     for split in (name.removeprefix("x_") for name in members if name.startswith("x_")):
+        images, labels = members[f"x_{split}"], members.get(f"y_{split}")
         if f"y_{split}" not in members:
             yield _rejection(path, split, "missing_labels")
-            continue
-        images, labels = _numeric_array(members[f"x_{split}"]), _numeric_array(members[f"y_{split}"])
-        if images is None or labels is None:
+        elif images is None or labels is None:
             yield _rejection(path, split, "not_numeric")
-        elif images.ndim == 0 or labels.ndim != 1 or len(labels) < len(images):
+        elif not images.shape or len(labels.shape) != 1 or labels.shape[0] < images.shape[0]:
             yield _rejection(path, split, "bad_shape")
         else:
             yield from _split_rows(path, split, images, labels)
 
 
-def _numeric_array(member: bytes) -> np.ndarray | None:
-    """A view of an ``.npy`` member, so that a header that lies about the size allocates nothing."""
-    stream, npy = io.BytesIO(member), np.lib.format
+def _inspect(archive: zipfile.ZipFile, name: str) -> _Member | None:
+    """A member, if it is a whole numeric array. It is read through, so that damage shows before any image leaves."""
+    npy = np.lib.format
+    with archive.open(name) as stream:
+        head = io.BytesIO(stream.read(1 << 16))
+        while stream.read(1 << 20):
+            pass
+        length = stream.tell()
     try:
-        read_header = npy.read_array_header_1_0 if npy.read_magic(stream) == (1, 0) else npy.read_array_header_2_0
-        shape, column_major, dtype = read_header(stream)
-        if dtype.kind not in "iuf":
-            return None
-        values = np.frombuffer(member, dtype, math.prod(shape), stream.tell())
-        return values.reshape(shape, order="F" if column_major else "C")
+        read_header = npy.read_array_header_1_0 if npy.read_magic(head) == (1, 0) else npy.read_array_header_2_0
+        shape, column_major, dtype = read_header(head)
     except _ARRAY_ERRORS:
         return None
+    is_whole = min(shape, default=0) >= 0 and head.tell() + math.prod(shape) * dtype.itemsize <= length
+    return _Member(archive, name, shape, column_major, dtype, head.tell()) if dtype.kind in "iuf" and is_whole else None
 
 
-def _split_rows(path: str, split: str, images: np.ndarray, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
-    shape = np.array(images.shape[1:], dtype=np.int32)
-    size = math.prod(images.shape[1:])
+def _split_rows(path: str, split: str, images: _Member, labels: _Member) -> Iterator[pa.RecordBatch]:
+    shape, size = np.array(images.shape[1:], dtype=np.int32), math.prod(images.shape[1:])
     step = max(1, _VALUES_PER_BATCH // max(1, size))
-    for start in range(0, len(images), step):
-        items = np.arange(start, min(start + step, len(images)), dtype=np.int32)
-        constants = [pa.repeat(text, len(items)) for text in (path, split, "ok")]
-        pixels = images[items].astype(np.float64).reshape(len(items), size)
-        columns = [items, labels[items].astype(np.float64), list_column(np.tile(shape, (len(items), 1)))]
-        yield pa.record_batch([*constants, *columns, list_column(pixels)], schema=_IMAGE_ROWS)
+    for number, (pixels, own_labels) in enumerate(zip(images.pieces(step), labels.pieces(step))):
+        count = len(pixels)
+        constants = [pa.repeat(text, count) for text in (path, split, "ok")]
+        items = np.arange(count, dtype=np.int32) + number * step
+        lists = [list_column(np.tile(shape, (count, 1))), list_column(pixels.reshape(count, size))]
+        yield pa.record_batch([*constants, items, own_labels[:count], *lists], schema=_IMAGE_ROWS)
 
 
 def _rejection(path: str, split: str | None, verdict: str) -> pa.RecordBatch:

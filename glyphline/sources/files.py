@@ -7,7 +7,12 @@ ones aside; they work as well on lines that are already stored in a table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import codecs
+import re
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glyphline.defaults import IMAGE_WIDTH
@@ -15,11 +20,15 @@ from glyphline.functions.numbers import NUMBER, SMALL_NUMBER, is_number, none_ov
 from glyphline.functions.records import EXAMPLE_RECORD, RecordSchema, has_sound_quoting, split_fields, undouble_quotes
 from glyphline.session import broadcast_if_small
 from glyphline.sources.catalog import follow_files, streamable
-from glyphline.sources.folders import resolve
+from glyphline.sources.folders import Folder
+from glyphline.sources.task_files import open_file, tasks_can_open
 
 # The spellings of a missing cell in a wide file, apart from the empty one.
 MISSING_CELLS = ("NaN", "nan", "NA", "NULL")
 
+# The names of the files that Spark's text reader decompresses.
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|lzo|snappy|zst|zstd)\z"
+
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """Every line of the files at or below a location. Lines end at LF, CRLF or CR.
@@ -27,18 +36,46 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     ``line_id`` sorts the lines of one file: it is the offset of the line's split and its place there.
     Splits depend on the cluster, so it can be compared only within one pass over the files.
     """
-    files = spark.read.text(resolve(spark, location), recursiveFileLookup=True)
+    return _as_lines(spark.read.text(location, recursiveFileLookup=True))
+
+
+def follow_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The lines of the files at or below a location as a stream, with their ``split`` and the file's ``modified_at``."""
+    files = follow_files(spark).text(streamable(spark, location))
     return files.selectExpr(
         "_metadata.file_path",
-        "struct(_metadata.file_block_start AS split, monotonically_increasing_id() AS place) AS line_id",
+        "_metadata.file_modification_time AS modified_at",
+        "_metadata.file_block_start AS split",
         "value AS line_text",
     )
 
 
-def follow_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The lines of the files at or below a location as a stream, without ``line_id``."""
-    files = follow_files(spark).text(streamable(spark, resolve(spark, location)))
-    return files.selectExpr("_metadata.file_path", "value AS line_text")
+def with_line_numbers(batch: DataFrame) -> DataFrame:
+    """Add ``line_no``, from 1 in each file, to a batch of ``follow_lines``.
+
+    A first pass counts the lines of every split. The lines themselves are neither sorted nor shuffled.
+    """
+    lines = batch.withColumn("place", F.monotonically_increasing_id())
+    splits = lines.groupBy("file_path", "split").agg(F.count("*").alias("n_lines"), F.max("place").alias("last_place"))
+    last_line = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split"))
+    shifts = broadcast_if_small(splits.select("file_path", "split", (last_line - F.col("last_place")).alias("shift")))
+    return lines.join(shifts, ["file_path", "split"]).selectExpr(*batch.columns, "place + shift AS line_no")
+
+
+def first_lines(spark: SparkSession, location: str) -> DataFrame:
+    """``(file_path, header)`` for the files at or below a location, from the first bytes of each.
+
+    Only files that a task cannot open by itself are scanned whole: compressed ones, and those in unusual stores.
+    """
+
+    def read_heads(paths: pa.Array) -> pa.Array:
+        return pa.array(map(_first_line, paths.to_pylist()), pa.binary())
+
+    is_direct = ~F.col("_metadata.file_name").rlike(_COMPRESSED) & tasks_can_open(Folder(spark, location).uri)
+    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True).where(is_direct)
+    heads = files.select("_metadata.file_path", F.arrow_udf(read_heads, "binary")("path").cast("string").alias("header"))
+    others = spark.read.text(location, recursiveFileLookup=True).where(~is_direct)
+    return heads.union(_earliest_lines(_as_lines(others)))
 
 
 def read_typed_csv(
@@ -50,13 +87,12 @@ def read_typed_csv(
 
 def read_headed_csv(spark: SparkSession, location: str) -> DataFrame:
     """Read files that each start with a header of their own; see ``check_headed_lines``."""
-    lines = read_lines(spark, location)
-    return check_headed_lines(lines, openings=lines.where("line_id.split = 0"))
+    return check_headed_lines(read_lines(spark, location), first_lines(spark, location))
 
 
-def write_csv(rows: DataFrame, location: str, header: bool, partition_by: str | None = None) -> None:
+def write_csv(rows: DataFrame, location: str, header: bool, partition_by: Sequence[str] = ()) -> None:
     """Write new CSV files in the dialect that the readers here expect, with nothing trimmed."""
-    writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
+    writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
     writer.csv(location, header=header, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
@@ -88,16 +124,17 @@ def check_wide_lines(lines: DataFrame, width: int = IMAGE_WIDTH) -> DataFrame:
     return lines.where(line != "").withColumns({"verdict": verdict, "cells": cells})
 
 
-def check_headed_lines(lines: DataFrame, openings: DataFrame | None = None) -> DataFrame:
+def check_headed_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Bind ``label`` and ``img``, both as text, by the header in the first line of each file.
 
     Every line of a file whose header lacks or repeats one of the two names is a ``bad_header``. In
     other files the header and its repeats are skipped, and a line is ``ok``, ``bad_quoting``,
-    ``field_count`` or ``bad_label``. ``openings`` may narrow the search for headers to some of the lines.
+    ``field_count`` or ``bad_label``. ``headers``, as from ``first_lines``, spares the search for them.
     """
     line, fields = F.col("line_text"), F.col("fields")
+    headers = _earliest_lines(lines) if headers is None else headers
     bound = (
-        lines.join(broadcast_if_small(_header_layouts(lines if openings is None else openings)), "file_path")
+        lines.join(broadcast_if_small(_header_layouts(headers)), "file_path")
         .where("NOT header_ok OR md5(line_text) != header_digest")
         # A generator splits each line once; a projection would be copied into every filter on a field.
         .withColumn("fields", F.explode(F.array(split_fields(line))))
@@ -114,9 +151,28 @@ def check_headed_lines(lines: DataFrame, openings: DataFrame | None = None) -> D
     return bound.withColumns(added).select(*lines.columns, *added)
 
 
-def _header_layouts(lines: DataFrame) -> DataFrame:
+def _as_lines(files: DataFrame) -> DataFrame:
+    return files.selectExpr(
+        "_metadata.file_path",
+        "struct(_metadata.file_block_start AS split, monotonically_increasing_id() AS place) AS line_id",
+        "value AS line_text",
+    )
+
+
+def _earliest_lines(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("file_path").agg(F.min_by("line_text", "line_id").alias("header"))
+
+
+def _first_line(path: str) -> bytes:
+    head = bytearray()
+    with open_file(path) as file:
+        while (chunk := file.read(4096)) and not (end := re.search(rb"[\r\n]", chunk)):
+            head += chunk
+    return bytes(head + chunk[: end.start()] if chunk else head).removeprefix(codecs.BOM_UTF8)
+
+
+def _header_layouts(headers: DataFrame) -> DataFrame:
     """One row of fixed size per file, saying where its header puts the two columns."""
-    headers = lines.groupBy("file_path").agg(F.min_by("line_text", "line_id").alias("header"))
     header = F.col("header")
     return headers.withColumns({"names": split_fields(header), "sound": has_sound_quoting(header)}).selectExpr(
         "file_path",

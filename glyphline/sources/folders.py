@@ -14,9 +14,6 @@ from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-_EDITION = "edition-"
-_CURRENT = "current"
-
 
 def checked_name(name: str) -> str:
     """Return a scope, stream, group or run name after making sure that it can name a folder."""
@@ -73,7 +70,7 @@ class Folder:
         if not target.exists():
             with self._staging() as staging:
                 write(staging.location)
-                staging._move_to(target)
+                staging.move_to(target)
         return target
 
     def commit_by(self, rows: DataFrame, column: str, target_of: Callable[[str], Folder]) -> None:
@@ -86,16 +83,23 @@ class Folder:
             for name in staging.names():
                 target = target_of(name.removeprefix(f"{column}="))
                 if not target.exists():
-                    (staging / name)._move_to(target)
+                    (staging / name).move_to(target)
 
     def replace(self, write: Callable[[str], None]) -> Folder:
-        """Commit a new edition of this output, which ``<location>/current`` stands for from then on."""
-        editions = self._editions()
-        number = int(editions[-1].removeprefix(_EDITION)) + 1 if editions else 1
-        return self.commit(f"{_EDITION}{number:06d}", write)
-
-    def _editions(self) -> list[str]:
-        return [name for name in self.names() if name.startswith(_EDITION)]
+        """Fill the subfolder ``current`` anew. What it held is kept under ``_earlier``, which readers do not see."""
+        current, earlier = self / "current", self / "_earlier"
+        with self._staging() as staging:
+            write(staging.location)
+            if current.exists():
+                current.move_to(earlier / f"{max(map(int, earlier.names()), default=0) + 1:06d}")
+            staging.move_to(current)
+        return current
+
+    def move_to(self, target: Folder) -> None:
+        """Rename this folder to a location where nothing is yet."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"Could not commit {target.location}; is another job writing it?")
 
     @contextmanager
     def _staging(self) -> Iterator[Folder]:
@@ -104,15 +108,3 @@ class Folder:
             yield staging
         finally:
             self._files.delete(staging._path, True)
-
-    def _move_to(self, target: Folder) -> None:
-        self._files.mkdirs(target._path.getParent())
-        if target.exists() or not self._files.rename(self._path, target._path):
-            raise OSError(f"Could not commit {target.location}; is another job writing it?")
-
-
-def resolve(spark: SparkSession, location: str) -> str:
-    """Replace a path segment ``current`` with the latest edition, where the folder above it has editions."""
-    parent, found, rest = f"{location}/".partition(f"/{_CURRENT}/")
-    editions = Folder(spark, parent)._editions() if found and parent else []
-    return f"{parent}/{editions[-1]}/{rest}".rstrip("/") if editions else str(location)

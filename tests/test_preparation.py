@@ -1,17 +1,20 @@
 """Reading real files and writing data sets. The faulty lines and archives are made up for the tests."""
 
+import gzip
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from glyphline.operators.features import number_in_file_order
+from glyphline.functions.matrices import feature_matrix
+from glyphline.operators.folds import with_fold_in_file_order
 from glyphline.plans import loading, preparation
 from glyphline.queries import features
-from glyphline.session import local_table
+from glyphline.session import lend_settings, local_table
+from glyphline.sources import archives
 from glyphline.sources.catalog import SCHEMAS
-from glyphline.sources.files import check_headed_lines, read_lines, read_typed_csv
+from glyphline.sources.files import check_headed_lines, first_lines, read_lines, read_typed_csv
 from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.helpers import Interrupted, interrupt, write_files
@@ -61,24 +64,38 @@ def test_wide_cells_keep_their_positions(spark, tmp_path):
 
 
 def test_examples_keep_file_order_when_files_are_split_across_tasks(spark, tmp_path):
-    def content(first: int) -> str:
-        return "img,label\n" + "".join(f"1 2,{label}\n1,{label}\n" for label in range(first, first + 300))
+    labels = np.random.default_rng(0).choice([9, 4, 0, 7], 600, p=[0.6, 0.3, 0.095, 0.005]).tolist()
 
-    files = {"b.csv": content(300) + f"1 2,2.5\n1 2,\n1 2,6e2\n1 2,{2**63 - 1}\n", "a.csv": content(0)}
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    try:
-        examples = loading.load_examples(
-            spark, write_files(tmp_path / "in", files), str(tmp_path / "rejected"), width=2
-        )
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    rows = sorted(number_in_file_order(examples).select("row_id", "label", "line_id.split").collect())
-    assert [row.label for row in rows] == [*range(601), 2**63 - 1]
-    assert len({row.row_id for row in rows}) == len(rows) and len({row.split for row in rows}) > 3
-    reasons = Counter(row.reason for row in spark.read.parquet(f"{tmp_path}/rejected/*").collect())
+    def content(first: int) -> str:
+        return "img,label\n" + "".join(f"{n} 2,{labels[n]}\n1,{labels[n]}\n" for n in range(first, first + 300))
+
+    files = {"b.csv": content(300) + f"1 2,2.5\n1 2,\n600 2,6e2\n601 2,{2**63 - 1}\n", "a.csv": content(0)}
+    with lend_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        examples = loading.load_examples(spark, write_files(tmp_path / "in", files), f"{tmp_path}/rejected", width=2)
+    rows = with_fold_in_file_order(examples).orderBy("file_path", "split", "place").toArrow()
+    assert rows["label"].to_pylist() == [*labels, 600, 2**63 - 1] and len(rows["split"].unique()) > 3
+    assert feature_matrix(rows["img"], 2)[0].tolist() == [[n, 2] for n in range(602)]
+    assert rows["fold"].to_pylist() == brute_force.folds(rows["label"].to_numpy()).tolist()
+    reasons = Counter(row.reason for row in spark.read.parquet(f"{tmp_path}/rejected/current").collect())
     assert reasons == {"wrong_width": 600, "bad_label": 1, "missing_label": 1}
 
 
+def test_the_search_for_headers_skips_the_later_splits_of_a_file(spark, tmp_path):
+    files = {
+        "long one.csv": "\ufefflabel,img\r" + "1,2\n" * 50_000,
+        "wide.csv": "x" * 9000,
+        "zipped.csv.gz": gzip.compress(b"img,label\n2,1\n"),
+    }
+    source, tracker = write_files(tmp_path, files), spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    with lend_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        headers = dict(first_lines(spark, source).collect())
+    stages = (stage for job in set(tracker.getJobIdsForGroup()) - earlier for stage in tracker.getJobInfo(job).stageIds)
+    assert sum(tracker.getStageInfo(stage).numTasks for stage in stages) < 10
+    paths = sorted(row.file_path for row in read_lines(spark, source).select("file_path").distinct().collect())
+    assert [headers[path] for path in paths] == ["label,img", "x" * 9000, "img,label"]
+
+
 def test_a_rerun_replaces_packed_files_and_a_failed_one_does_not(spark, tmp_path, monkeypatch):
     def pack(name: str, content: str) -> str:
         return preparation.pack_wide_files(
@@ -86,16 +103,17 @@ def test_a_rerun_replaces_packed_files_and_a_failed_one_does_not(spark, tmp_path
         )
 
     def current() -> list[str]:
-        return [row.line_text for row in read_lines(spark, f"{tmp_path}/out/current/packed").collect()]
+        return [row.value for row in spark.read.text(f"{tmp_path}/out/current/packed").collect()]
 
     edition = pack("first", '7,0,255,3\n,5,NaN,"9.0"\n1\nlabel,a,b,c\n')
     assert current() == ["label,img", "7,0 255 3", ",5 9.0", '1,""']
     assert spark.read.parquet(f"{edition}/rejected").first().line_text == "label,a,b,c"
     pack("second", "2,1,1,1\n")
-    monkeypatch.setattr(preparation, "rejected_lines", interrupt)
+    monkeypatch.setattr(preparation, "write_csv", interrupt)
     with pytest.raises(Interrupted):
         pack("third", "3,1,1,1\n")
     assert current() == ["label,img", "2,1 1 1"]
+    assert spark.read.csv(f"{tmp_path}/out", header=True, recursiveFileLookup=True, pathGlobFilter="*.csv").count() == 1
 
 
 def test_archives_give_the_images_that_numpy_reads(spark, odd_dir):
@@ -111,25 +129,35 @@ def test_converting_archives_writes_each_split_and_lists_the_rest(spark, tmp_pat
     images, labels = np.asfortranarray(np.arange(8).reshape(2, 2, 2)), np.array([7, 1, 9])
     good = archive(x_train=images, y_train=labels, x_extra=images[:1], y_extra=labels)
     faulty = archive(x_a=images, x_b=images, y_b=labels[:1], x_c=images.astype(str), y_c=labels)
-    source = write_files(tmp_path / "in", {"good.npz": good, "deep/cut.npz": good[:50], "faulty.npz": faulty})
+    files = {"Good 1%.NPZ": good, "deep/cut.npz": good[:50], "faulty.npz": faulty, "empty.npz": b"", "notes.txt": "hi"}
+    source = write_files(tmp_path / "in", files)
     edition = preparation.convert_archives(spark, source, f"{tmp_path}/out")
 
     assert sorted(path.name for path in Path(edition, "csv").glob("split*")) == ["split_name=extra", "split_name=train"]
     written = read_typed_csv(spark, f"{tmp_path}/out/current/csv/split_name=train").select("label", "img")
-    assert_same_rows(written.collect(), [(7.0, "0.0 1.0 2.0 3.0"), (1.0, "4.0 5.0 6.0 7.0")])
+    assert_same_rows(written.collect(), [(7.0, "0 1 2 3"), (1.0, "4 5 6 7")])
     assert_same_rows(
         spark.read.parquet(f"{edition}/rejected").select("split_name", "reason").collect(),
-        [(None, "unreadable_archive"), ("a", "missing_labels"), ("b", "bad_shape"), ("c", "not_numeric")],
+        [*[(None, "unreadable_archive")] * 3, ("a", "missing_labels"), ("b", "bad_shape"), ("c", "not_numeric")],
     )
 
 
+@pytest.mark.parametrize("order", "CF")
+def test_large_members_are_inflated_in_pieces(monkeypatch, order):
+    monkeypatch.setattr(archives, "_VALUES_PER_BATCH", 20)
+    images = np.arange(60).reshape(10, 2, 3).astype(">i2", order=order)
+    batches = list(archives._archive_rows("a.npz", archive(x_a=images, y_a=np.arange(12))))
+    rows = [(row["item_index"], row["label"], row["pixels"]) for batch in batches for row in batch.to_pylist()]
+    assert len(batches) == 4 and rows == [(n, n, list(range(6 * n, 6 * n + 6))) for n in range(10)]
+
+
 def test_three_kinds_of_upload_become_one_table_however_often_it_is_built(spark, tmp_path):
     wide = write_files(tmp_path / "wide", {"a.csv": "7,1,2\n7.0,1,2\n7,1,NA\n,1,2\n7,x,2\n"})
     packed = write_files(tmp_path / "packed", {"a.csv": "img,label\n3 4,7\n3 4 5,7\n3  4,7\n", "b.csv": "7,3 4\n"})
     content = archive(x_a=np.array([[5, 6], [5, np.inf], [np.nan, 6], [5, 6]]), y_a=np.array([1, 1, 1, np.nan]))
-    archives = write_files(tmp_path / "archives", {"a.npz": content})
+    zipped = write_files(tmp_path / "archives", {"a.npz": content})
     for _ in range(2):
-        edition = preparation.build_examples(spark, wide, packed, archives, f"{tmp_path}/out", width=2)
+        edition = preparation.build_examples(spark, wide, packed, zipped, f"{tmp_path}/out", width=2)
 
     examples = preparation.read_examples(spark, f"{tmp_path}/out")
     expected = [("wide", 7.0, 2, 6.0), ("packed", 7.0, 1, 7.0), ("archive", 1.0, 1, 11.0)]
