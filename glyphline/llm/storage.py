@@ -1,15 +1,9 @@
-"""Binary files that tasks write and read themselves, on a file system that all of them share."""
+"""Folders of binary files that tasks write themselves."""
 
 from __future__ import annotations
 
-import re
-import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from urllib.parse import quote
+from collections.abc import Callable
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from glyphline.sources.folders import Folder
@@ -22,27 +16,3 @@ def publish_folder(spark: SparkSession, location: str, write: Callable[[str], No
         raise FileExistsError(f"{location} exists already.")
     parent, _, name = target.uri.rpartition("/")
     Folder(spark, parent).commit(name, lambda staging: write(Folder(spark, staging).create().uri))
-
-
-@contextmanager
-def create_file(uri: str) -> Iterator[pa.NativeFile]:
-    """Write under a hidden name and rename at the end, so that a repeated task replaces its own file whole."""
-    files, path = _locate(uri)
-    folder, _, name = path.rpartition("/")
-    hidden = f"{folder}/.{name}.{uuid.uuid4().hex}"
-    with files.open_output_stream(hidden, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
-    files.move(hidden, path)
-
-
-def open_file(uri: str) -> pa.NativeFile:
-    """Open a file for reading at any position."""
-    files, path = _locate(uri)
-    return files.open_input_file(path)
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a location as Hadoop spells it."""
-    if uri.startswith(("file:", "/")):
-        return fs.LocalFileSystem(use_mmap=True), re.sub("^file:/*", "/", uri)
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@"))

@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from glyphline.llm.addressable_codes import CodeFile, encode_file
 from glyphline.llm.arrays import groups_of
-from glyphline.llm.storage import create_file, open_file, publish_folder
+from glyphline.llm.storage import publish_folder
 from glyphline.llm.tables import working_space
 from glyphline.llm.texts import pieces
 from glyphline.llm.tokenizing import TextEncoder
 from glyphline.session import broadcast_if_small, materialize, shuffle_width
 from glyphline.sources.folders import Folder
+from glyphline.sources.task_files import create_file, open_file
 
 FILE_TOKENS = 1 << 22
 # Long tasks meet fewer new words per byte.

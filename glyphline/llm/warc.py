@@ -26,9 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from glyphline.llm.storage import create_file, open_file, publish_folder
+from glyphline.llm.storage import publish_folder
 from glyphline.llm.tables import one_per_id, working_space
 from glyphline.session import broadcast_if_small, materialize
+from glyphline.sources.task_files import create_file, open_file
 
 CHUNK_BYTES = 64 << 10
 ARCHIVE_BYTES = 1 << 30
