@@ -1,8 +1,11 @@
-"""Rows that carry whole arrays through a shuffle, at a few bytes an element where a row each would take forty."""
+"""Rows that carry whole arrays through a shuffle, at a few bytes an element where a row each would take forty.
+
+Columns of whole numbers are compressed byte plane by byte plane, so small and sorted values cost little.
+"""
 
 from __future__ import annotations
 
-import struct
+import itertools
 from collections.abc import Iterable, Sequence
 
 import numpy as np
@@ -10,63 +13,61 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
+from glyphline.llm.arrays import run_bounds
+from glyphline.sources.task_files import create_file, open_file
+
 PARCEL_SCHEMA = "address bigint, sender bigint, kind string, body binary"
 
 _ARROW_SCHEMA = pa.schema({"address": pa.int64(), "sender": pa.int64(), "kind": pa.string(), "body": pa.binary()})
-# Before each array: its length, the bytes of each element, and its compressed size.
-_HEADER = "<IBI"
-
-Parcel = tuple[int, int, str, bytes]
-
-
-def pack(arrays: Iterable[np.ndarray]) -> bytes:
-    """Compress arrays of whole numbers. Small numbers are stored byte plane by byte plane, fingerprints whole."""
-    compressor, parts = zstandard.ZstdCompressor(level=1), []
-    for array in arrays:
-        values = array.astype("<u8")
-        width = (int(values.max(initial=0)).bit_length() + 7) // 8
-        planes = [values] if width == 8 else values.view(np.uint8).reshape(-1, 8).T[:width]
-        stream = compressor.compressobj(size=width * len(values))
-        data = b"".join(stream.compress(p.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for p in planes)
-        data += stream.flush()
-        parts += [struct.pack(_HEADER, len(values), width, len(data)), data]
-    return b"".join(parts)
-
-
-def unpack(body: bytes) -> list[np.ndarray]:
-    """The arrays of ``pack``, all as signed 64-bit integers."""
-    decompressor, arrays, start = zstandard.ZstdDecompressor(), [], 0
-    while start < len(body):
-        length, width, size = struct.unpack_from(_HEADER, body, start)
-        start += struct.calcsize(_HEADER) + size
-        data = np.frombuffer(decompressor.decompress(body[start - size : start]), np.uint8)
-        values = np.zeros((length, 8), np.uint8)
-        if width == 8:
-            values.ravel()[:] = data
-        else:
-            for place, plane in enumerate(data.reshape(width, length)):
-                values[:, place] = plane
-        arrays.append(values.view("<i8").ravel())
-    return arrays
 
 
-def as_table(parcels: Sequence[Parcel]) -> pa.Table:
-    return pa.table(list(zip(*parcels)), schema=_ARROW_SCHEMA) if parcels else _ARROW_SCHEMA.empty_table()
+def post(kind: str, sender: int, addresses: np.ndarray, columns: Sequence[np.ndarray]) -> pa.Table:
+    """One parcel for each run of rows that have the same address."""
+    planes, bounds, compressor = _to_planes(columns), run_bounds(addresses), zstandard.ZstdCompressor(level=1)
+    bodies = [compressor.compress(planes[:, start:end].tobytes()) for start, end in itertools.pairwise(bounds.tolist())]
+    labels = [addresses[bounds[:-1]].astype(np.int64), [sender] * len(bodies), [kind] * len(bodies)]
+    return pa.table([*labels, bodies], schema=_ARROW_SCHEMA)
+
+
+def receive(parcels: pa.Table, kind: str, n_columns: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's sender and the columns of the parcels of one kind, by ascending sender whatever their order."""
+    own, decompressor = parcels.filter(pc.equal(parcels["kind"], kind)), zstandard.ZstdDecompressor()
+    senders, bodies = own["sender"].to_numpy(), own["body"]
+    contents = [decompressor.decompress(bodies[index].as_buffer()) for index in np.argsort(senders)]
+    planes = [np.frombuffer(content, np.uint8).reshape(8 * n_columns, -1) for content in [b"", *contents]]
+    return np.repeat(np.sort(senders), [part.shape[1] for part in planes[1:]]), _from_planes(np.hstack(planes))
+
+
+def save_arrays(uri: str, arrays: Iterable[np.ndarray]) -> None:
+    """Keep arrays of whole numbers in a shared file, for a task of a later stage."""
+    compressor = zstandard.ZstdCompressor(level=1)
+    with create_file(uri) as file:
+        for array in arrays:
+            body = compressor.compress(_to_planes([array]).tobytes())
+            file.writelines([len(body).to_bytes(8, "little"), body])
+
+
+def load_arrays(uri: str) -> list[np.ndarray]:
+    """The arrays of ``save_arrays``, as signed 64-bit integers."""
+    decompressor, arrays = zstandard.ZstdDecompressor(), []
+    with open_file(uri) as file:
+        while size := file.read(8):
+            content = decompressor.decompress(file.read_buffer(int.from_bytes(size, "little")))
+            arrays.extend(_from_planes(np.frombuffer(content, np.uint8).reshape(8, -1)))
+    return arrays
 
 
-def received(parcels: pa.Table, kind: str) -> dict[int, list[np.ndarray]]:
-    """The contents of the parcels of one kind by ascending sender, whatever order the shuffle gave them."""
-    own = parcels.filter(pc.equal(parcels["kind"], kind))
-    bodies = dict(zip(own["sender"].to_pylist(), own["body"]))
-    return {sender: unpack(bodies[sender].as_py()) for sender in sorted(bodies)}
+def _to_planes(columns: Sequence[np.ndarray]) -> np.ndarray:
+    planes = np.zeros((8 * len(columns), len(columns[0])), np.uint8)
+    for index, column in enumerate(columns):
+        values = column.astype("<u8")
+        for place in range((int(values.max(initial=0)).bit_length() + 7) // 8):
+            planes[8 * index + place] = values.view(np.uint8)[place::8]
+    return planes
 
 
-def joined(parcels: pa.Table, kind: str, n_columns: int) -> tuple[np.ndarray, dict[int, slice]]:
-    """Parcels of equally long columns as one matrix with a row per column, and each sender's part of it."""
-    contents = received(parcels, kind)
-    matrix, parts, start = np.empty((n_columns, sum(len(own[0]) for own in contents.values())), np.int64), {}, 0
-    for sender in list(contents):
-        columns = contents.pop(sender)
-        parts[sender] = slice(start, start := start + len(columns[0]))
-        matrix[:, parts[sender]] = columns
-    return matrix, parts
+def _from_planes(planes: np.ndarray) -> np.ndarray:
+    columns = np.zeros((len(planes) // 8, planes.shape[1]), "<i8")
+    for index in np.flatnonzero(planes.max(axis=1, initial=0)):
+        columns[index // 8].view(np.uint8)[index % 8 :: 8] = planes[index]
+    return columns

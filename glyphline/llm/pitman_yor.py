@@ -9,13 +9,16 @@ Neither the vocabulary nor the n-grams are ever whole in one place. Three kinds
 - A *ledger* adds up what shards share: the root's customers of some words, and the totals of some dealt-out
   restaurants. It also seats the root.
 
+What a block or shard needs again in a later stage waits in a file of the shared working folder, so the n-grams are
+shuffled once and a lost executor takes nothing with it.
+
 Between two exchanges a shard samples against the others' last counts, as distributed Gibbs samplers do. The samples
 that predict are added up once more, so each is one consistent seating whose probabilities sum to 1.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -24,25 +27,37 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glyphline.llm.arrays import combine, factorize, groups_of, offsets_of, owners_of, ranges, scramble, sums_by
-from glyphline.llm.parcels import PARCEL_SCHEMA, Parcel, as_table, joined, pack, received
+from glyphline.llm.arrays import (
+    combine,
+    factorize,
+    offsets_of,
+    owners_of,
+    paired,
+    ranges,
+    scramble,
+    sort_order,
+    sums_by,
+)
+from glyphline.llm.parcels import PARCEL_SCHEMA, load_arrays, post, receive, save_arrays
 from glyphline.llm.seating import Franchise, Level, draw_root_tables
 from glyphline.llm.tables import one_per_id, per_group, stores_result
 from glyphline.llm.texts import hash_strings, pieces, split_words
-from glyphline.session import local_table, materialize, shuffle_width
+from glyphline.session import materialize, scratch_location, shuffle_width
+from glyphline.sources.folders import Folder
 
 SHARD_TOKENS = 2_000_000
 BLOCK_BYTES = 8 << 20
 
-# A word is frequent if it makes up one in this many tokens, so there are at most this many such words.
-_MAX_FREQUENT = 1 << 14
+# The census counts a word where it makes up one in this many tokens of a piece of text.
+_CENSUS_RARITY = 1 << 17
+# A word's key is its fingerprint. The most frequent words have a number in its top bits instead, which compresses.
+_NUMBER_BITS = 16
 # Log probabilities travel as whole multiples of one over this, far finer than the sampling noise.
 _LOG_STEPS = 4096
-# The fingerprint of both the start of a text, as a context, and its end, as a token.
+# The key of both the start of a text, as a context, and its end, as a token.
 _BOUNDARY = 0
 _SCORE_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -75,7 +90,7 @@ class PitmanYor:
 
 
 class _Routing(NamedTuple):
-    """Over how many shards the contexts that end in each word are dealt."""
+    """The frequent words, from the boundary on, and over how many shards the contexts that end in each are dealt."""
 
     n_shards: int
     frequent: np.ndarray
@@ -86,15 +101,25 @@ class _Routing(NamedTuple):
     def n_ledgers(self) -> int:
         return -(-self.n_shards // 2)
 
-    def fanout(self, words: np.ndarray) -> np.ndarray:
-        places = pc.index_in(words.view(np.int64), pa.array(self.frequent)).fill_null(-1).to_numpy()
-        return np.append(self.fanouts, self.other_fanout).astype(np.uint64)[places]
+    def keys(self, vocabulary: pa.Array) -> np.ndarray:
+        hashes = hash_strings(vocabulary)
+        numbers = pc.index_in(hashes, pa.array(self.frequent)).fill_null(0).to_numpy().astype(np.uint64)
+        return np.where(numbers > 0, numbers << 64 - _NUMBER_BITS, hashes)
+
+    def fanout(self, keys: np.ndarray) -> np.ndarray:
+        numbers = (keys >> 64 - _NUMBER_BITS).view(np.int64)
+        return np.where(_is_rare(keys), np.uint32(self.other_fanout), self.fanouts.take(numbers, mode="clip"))
 
-    def shard(self, dishes: np.ndarray, last_words: np.ndarray) -> np.ndarray:
-        return ((scramble(last_words) >> 1) + (dishes >> 32) % self.fanout(last_words)) % np.uint64(self.n_shards)
+    def shard(self, keys: np.ndarray, dishes: np.ndarray, last_words: np.ndarray) -> np.ndarray:
+        """The shard of each n-gram whose two newest words are the given ones of ``keys``."""
+        spread = (scramble(keys) >> 33).astype(np.uint32)
+        return (spread[last_words] + spread[dishes] % self.fanout(keys)[last_words]) % self.n_shards
 
-    def ledgers(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        return groups_of((keys % self.n_ledgers).astype(np.min_scalar_type(self.n_ledgers)))
+    def ledgers(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The keys' ledgers in ascending order, and the positions of the keys in that order."""
+        ledgers = scramble(keys) % self.n_ledgers
+        order = sort_order(ledgers)
+        return ledgers[order], order
 
 
 class _Root(NamedTuple):
@@ -128,40 +153,29 @@ def score_documents(
     spark = documents.sparkSession
     learns = F.lit(True) if training is None else training.eqNullSafe(True)
     texts = one_per_id(documents.select("doc_id", "text", learns.alias("learns")), "doc_id", "text", "learns")
-    routing = _plan_shards(texts, shard_tokens)
-    # Sorting makes a repeated task cut the same blocks. What the cache has no room for is read from the shuffle.
-    parcels = (
-        texts.sortWithinPartitions("doc_id")
-        .mapInArrow(partial(_count_blocks, order=model.order, routing=routing, max_bytes=block_bytes), PARCEL_SCHEMA)
-        .repartition(max(shuffle_width(spark), routing.n_shards), "address")
-        .persist(StorageLevel.MEMORY_ONLY)
-    )
-    try:
-        parcels.count()
-        shards, blocks = (parcels.where(F.col("kind") == kind).groupBy("address") for kind in ("grams", "index"))
-        state, root = local_table(spark, [], PARCEL_SCHEMA), None
-        for exchange in range(1, model.exchanges + 1):
-            step = _Step(model, routing, root, exchange)
-            reports = shards.cogroup(state.groupBy("address")).applyInArrow(partial(_sample, step), PARCEL_SCHEMA)
-            state, root = _exchange(reports, step)
-        predict = partial(_predict, step._replace(root=root))
-        answers = shards.cogroup(state.groupBy("address")).applyInArrow(predict, PARCEL_SCHEMA)
-        scores = blocks.cogroup(answers.groupBy("address")).applyInArrow(partial(_add_up, root), _SCORE_SCHEMA)
-        scores = materialize(scores)
-    finally:
-        parcels.unpersist()
-    train_tokens = F.lit(root.n_tokens).cast("bigint").alias("train_tokens")
+    folder = Folder(spark, scratch_location(spark, "restaurants")).uri
+    step = _Step(model, _plan_shards(texts, shard_tokens), folder)
+    # Sorting makes a repeated task cut the same blocks.
+    parcels = texts.sortWithinPartitions("doc_id").mapInArrow(partial(_count_blocks, step, block_bytes), PARCEL_SCHEMA)
+    for exchange in range(1, model.exchanges + 1):
+        step = step._replace(exchange=exchange)
+        parcels, root = _exchange(_deliver(parcels, _sample, step), step)
+        step = step._replace(root=root)
+
+    scores = _deliver(_deliver(parcels, _predict, step), _add_up, step, _SCORE_SCHEMA)
+    train_tokens = F.lit(step.root.n_tokens).cast("bigint").alias("train_tokens")
     perplexity = F.expr("pow(10, -score / n_tokens) AS perplexity")
     return scores.select("doc_id", "n_tokens", "n_known", train_tokens, "base_score", "score", perplexity)
 
 
 class _Step(NamedTuple):
-    """What the tasks of one exchange know. ``root`` is from the one before."""
+    """What the tasks of one exchange know. ``root`` is from the last one that has ended."""
 
     model: PitmanYor
     routing: _Routing
-    root: _Root | None
-    exchange: int
+    folder: str
+    exchange: int = 0
+    root: _Root | None = None
 
     @property
     def n_samples(self) -> int:
@@ -170,88 +184,121 @@ class _Step(NamedTuple):
     def dice(self, *task: int) -> np.random.Generator:
         return np.random.default_rng([self.model.seed, self.exchange, *task])
 
+    def file(self, *name: str | int) -> str:
+        return f"{self.folder}/{'-'.join(map(str, name))}"
+
+
+def _is_rare(keys: np.ndarray) -> np.ndarray:
+    return keys << _NUMBER_BITS > 0
+
+
+def _deliver(
+    parcels: DataFrame, handle: Callable[[_Step, pa.Table], pa.Table], step: _Step, schema: str = PARCEL_SCHEMA
+) -> DataFrame:
+    """Hand every address its parcels. The tasks are heavy for their bytes, which adaptive execution cannot see."""
+    n_tasks = max(shuffle_width(parcels.sparkSession), step.routing.n_shards)
+    return parcels.repartition(n_tasks, "address").groupBy("address").applyInArrow(per_group(handle, step), schema)
+
 
 def _plan_shards(texts: DataFrame, shard_tokens: int) -> _Routing:
     """Count the tokens and the frequent words, so that no context fills more than a quarter of a shard."""
 
     def census(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            words = split_words(batch["text"])
+            words = split_words(batch["text"], lower=True)
             counts = np.bincount(words.codes)
-            frequent = np.flatnonzero(counts * _MAX_FREQUENT >= len(words.codes))
-            hashes = hash_strings(words.vocabulary.take(frequent)).view(np.int64).tolist()
+            frequent = np.flatnonzero(counts * _CENSUS_RARITY >= len(words.codes))
+            hashes = hash_strings(words.vocabulary.take(frequent)).view(np.int64)
+            yield pa.record_batch({"word": hashes, "n": counts[frequent]})
             rest = len(words.codes) - counts[frequent].sum()
-            yield pa.record_batch({"word": [*hashes, _BOUNDARY, None], "n": [*counts[frequent], len(batch), rest]})
+            yield pa.record_batch({"word": [_BOUNDARY, None], "n": [len(batch), rest]})
 
     counted = texts.select("text").mapInArrow(census, "word bigint, n bigint")
     counts = materialize(counted.groupBy("word").agg(F.sum("n").alias("n")))
-    n_tokens = counts.agg(F.sum("n")).first()[0] or 1
-    uncounted = n_tokens // _MAX_FREQUENT
-    frequent = counts.where(f"word IS NOT NULL AND n > {uncounted}").toArrow()
+    n_tokens, n_texts = counts.selectExpr("nvl(sum(n), 1)", f"nvl(sum(n) FILTER (WHERE word = {_BOUNDARY}), 0)").first()
+    frequent = counts.where(f"word != {_BOUNDARY}").orderBy(F.desc("n"), "word").limit(2**_NUMBER_BITS - 1).toArrow()
 
     def fanout(count):
-        return 4 * (count + uncounted) // shard_tokens + 1
+        return 4 * (count + n_tokens // _CENSUS_RARITY) // shard_tokens + 1
 
-    words, fanouts = frequent["word"].to_numpy(), fanout(frequent["n"].to_numpy())
-    wider = fanouts > fanout(uncounted)
-    return _Routing(-(-n_tokens // shard_tokens), words[wider], fanouts[wider], fanout(uncounted))
+    words = np.append(_BOUNDARY, frequent["word"].to_numpy()).view(np.uint64)
+    fanouts = fanout(np.append(n_texts, frequent["n"].to_numpy())).astype(np.uint32)
+    return _Routing(-(-n_tokens // shard_tokens), words, fanouts, fanout(n_tokens >> _NUMBER_BITS))
 
 
-def _count_blocks(
-    batches: Iterable[pa.RecordBatch], order: int, routing: _Routing, max_bytes: int
-) -> Iterator[pa.RecordBatch]:
+def _count_blocks(step: _Step, max_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, "text", max_bytes=max_bytes):
-        yield from as_table(list(_block_parcels(batch, order, routing))).to_batches()
-
-
-def _block_parcels(batch: pa.RecordBatch, order: int, routing: _Routing) -> Iterator[Parcel]:
-    """A block's n-grams for each shard, newest word first; and for itself, the documents in which each occurs."""
-    words, doc_ids = split_words(batch["text"], lower=True), batch["doc_id"].to_numpy()
-    block = -1 - (xxhash.xxh3_64_intdigest(doc_ids) >> 1)
-    n_tokens = words.lengths + 1
-    padded = np.insert(words.hashes(), np.repeat(words.offsets, order), _BOUNDARY)
-    places = ranges(words.offsets[:-1] + order * np.arange(1, len(batch) + 1), n_tokens).astype(np.int32)
-    grams, examples = factorize(combine(*(padded[places - back] for back in range(order))))
-    columns = [padded[places[examples] - back] for back in range(order)]
-
-    # Within a shard's parcel, equal contexts stand together and compress.
-    keys = routing.shard(*columns[:2]) << 32 | columns[1] >> 32
-    by_shard = np.argsort(keys)
-    ranks = np.empty_like(by_shard)
-    ranks[by_shard] = np.arange(len(by_shard))
-    grams, owners = ranks[grams], owners_of(n_tokens)
-    counts = np.bincount(grams[batch["learns"].to_numpy(zero_copy_only=False)[owners]], minlength=len(ranks))
-    for shard, own in groups_of(keys[by_shard] >> 32):
-        yield shard, block, "grams", pack([counts[own], *(column[by_shard[own]] for column in columns)])
-    yield block, block, "index", pack([doc_ids, np.bincount(grams), np.sort(grams << 32 | owners) & 0xFFFFFFFF])
+        yield from _count_block(step, batch).to_batches()
+
+
+def _count_block(step: _Step, batch: pa.RecordBatch) -> pa.Table:
+    """Post a block's n-grams to their shards, newest word first, and save in which documents each occurs."""
+    doc_ids, learns = (batch[name].to_numpy(zero_copy_only=False) for name in ("doc_id", "learns"))
+    keys, columns, grams, owners = _distinct_grams(batch["text"], step)
+    # Within a parcel, frequent words stand together and compress.
+    shards, is_rare = step.routing.shard(keys, *columns[:2]), _is_rare(keys).astype(np.uint8)
+    by_shard = sort_order(paired(shards, 2 * is_rare[columns[1]] + is_rare[columns[0]]))
+    ranks = np.empty(len(by_shard), np.int32)
+    ranks[by_shard] = np.arange(len(by_shard), dtype=np.int32)
+    grams, block = ranks[grams], xxhash.xxh3_64_intdigest(doc_ids) >> 1
+    save_arrays(step.file("block", block), [doc_ids, np.bincount(grams), owners[sort_order(grams)]])
+    counts = np.bincount(grams[learns[owners]], minlength=len(ranks))
+    return post("grams", block, shards[by_shard], [counts, *(keys[column[by_shard]] for column in columns)])
+
+
+def _distinct_grams(texts: pa.Array, step: _Step) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
+    """The words' keys, the distinct n-grams as columns of places among those, and each token's n-gram and text."""
+    words, order = split_words(texts, lower=True), step.model.order
+    keys, n_tokens = np.append(step.routing.keys(words.vocabulary), np.uint64(_BOUNDARY)), words.lengths + 1
+    ranks, examples = factorize(keys)
+    padded = ranks[np.insert(words.codes, np.repeat(words.offsets, order), len(keys) - 1)]
+    places = ranges(words.offsets[:-1] + order * np.arange(1, len(texts) + 1), n_tokens)
+    grams = padded[places]
+    for back in range(1, order):
+        grams, firsts = factorize(paired(padded[places - back], grams))
+    return keys[examples], [padded[places[firsts] - back] for back in range(order)], grams, owners_of(n_tokens)
+
+
+def _lay_out_shard(step: _Step, parcels: pa.Table) -> list[np.ndarray]:
+    """Number a shard's words, restaurants and dishes. ``_Shard`` names the resulting arrays."""
+    blocks, table = receive(parcels, "grams", 1 + step.model.order)
+    counts, columns = table[0], table[1:].view(np.uint64)
+    dish_of, examples = factorize(columns[0])
+    word_keys, levels, restaurant_keys = columns[0, examples], [], []
+    for depth in range(1, step.model.order):
+        contexts = combine(*columns[1 : depth + 1], np.uint64(depth))
+        restaurant_of, firsts = factorize(contexts)
+        parent_of, (dish_of, examples) = dish_of, factorize(paired(restaurant_of, dish_of))
+        dealt = np.flatnonzero(step.routing.fanout(columns[1, firsts]) > 1)
+        levels += [np.bincount(restaurant_of[examples]), parent_of[examples], dealt]
+        restaurant_keys.append(contexts[firsts[dealt]])
+    customers = sums_by(dish_of, counts, len(examples))
+    return [blocks, dish_of, customers, word_keys, np.concatenate(restaurant_keys), *levels]
 
 
 class _Shard:
-    """A shard's n-grams as a franchise, with the keys under which the ledgers know its words and restaurants."""
+    """A shard's n-grams as a franchise, with the keys under which the ledgers know its words and restaurants.
 
-    def __init__(self, parcels: pa.Table, step: _Step):
+    ``blocks`` and ``dish_of`` say of every n-gram that came in who sent it and which dish it is.
+    """
+
+    def __init__(self, step: _Step, parcels: pa.Table):
         self.number, self._step = parcels["address"][0].as_py(), step
-        table, self.blocks = joined(parcels, "grams", 1 + step.model.order)
-        counts, columns = table[0], table[1:].view(np.uint64)
-
-        self.word_of, examples = factorize(columns[0])
-        self.word_keys = table[1, examples]
-        self.word_counts = sums_by(self.word_of, counts, len(examples))
-        shapes = [(np.zeros(len(examples), np.int32),) * 2]
-        self.dish_of, self._dealt, keys = self.word_of, [], []
-        for depth in range(1, step.model.order):
-            parents, (self.dish_of, examples) = self.dish_of, factorize(combine(*columns[: depth + 1]))
-            contexts = combine(np.full(len(examples), depth), *columns[1 : depth + 1, examples])
-            restaurant, firsts = factorize(contexts)
-            shapes.append((restaurant, parents[examples]))
-            self._dealt.append(np.flatnonzero(step.routing.fanout(columns[1, examples[firsts]]) > 1))
-            keys.append(contexts[firsts[self._dealt[-1]]])
-        self.restaurant_keys = np.concatenate(keys).view(np.int64)
-
-        priors = zip(step.model.discounts, step.model.strengths)
-        levels = [Level(*prior, *shape) for prior, shape in zip(priors, shapes)]
-        base = 1 / (np.count_nonzero(self.word_counts) + 1)
-        self.franchise = Franchise(levels, sums_by(self.dish_of, counts, len(examples)), base)
+        if step.root:
+            layout = load_arrays(step.file("shard", self.number))
+        else:
+            save_arrays(step.file("shard", self.number), layout := _lay_out_shard(step, parcels))
+        self.blocks, self.dish_of, customers, self.word_keys, self.restaurant_keys, *shapes = layout
+        priors, self._dealt = zip(step.model.discounts, step.model.strengths), shapes[2::3]
+        levels = [Level(*next(priors), *np.zeros((2, len(self.word_keys)), np.int64))]
+        for prior, menu_sizes, parents in zip(priors, shapes[::3], shapes[1::3]):
+            levels.append(Level(*prior, owners_of(menu_sizes), parents))
+
+        self.word_of = np.arange(len(customers))
+        for level in levels[:0:-1]:
+            self.word_of = level.parent[self.word_of]
+        self.word_counts = sums_by(self.word_of, customers, len(self.word_keys))
+        self.franchise = Franchise(levels, customers, base=1 / (np.count_nonzero(self.word_counts) + 1))
 
     def own_counts(self) -> tuple[np.ndarray, np.ndarray]:
         """What the present seating adds to the root's dishes, and to the two totals of dealt-out restaurants."""
@@ -259,16 +306,15 @@ class _Shard:
         totals = [np.array(level.own_totals())[:, dealt] for level, dealt in zip(levels, self._dealt)]
         return root.customers - root.guests, np.hstack(totals)
 
-    def restore(self, state: pa.Table) -> Iterator[None]:
-        """Take up each sample of the last exchange in turn, with what all the other shards added to it."""
+    def restore(self, replies: pa.Table, exchange: int) -> Iterator[None]:
+        """Take up each sample of an exchange in turn, with what all the other shards added to it."""
         totals, (root, *levels) = self._step.root, self.franchise.levels
         n_samples = len(totals.customers)
-        self.corpus_counts, *by_word = self._replies(state, "words", self.word_keys, 1 + 2 * n_samples)
-        by_restaurant = self._replies(state, "restaurants", self.restaurant_keys, 2 * n_samples)
-        tables = received(state, "seating")[self.number]
+        self.corpus_counts, *by_word = self._answers(replies, "words", self.word_keys, 1 + 2 * n_samples)
+        by_restaurant = self._answers(replies, "restaurants", self.restaurant_keys, 2 * n_samples)
         self.franchise.base = 1 / (totals.n_words + 1)
         for sample in range(n_samples):
-            self.franchise.seat([tables.pop(0) for _ in levels])
+            self.franchise.seat(load_arrays(self._step.file("seating", self.number, exchange, sample)))
             own_customers, own_totals = self.own_counts()
             root.customers, root.tables = by_word[sample], by_word[n_samples + sample]
             root.guests = root.customers - own_customers
@@ -280,91 +326,82 @@ class _Shard:
                 level.outside_customers[dealt], level.outside_tables[dealt] = counts
             yield
 
-    def _replies(self, state: pa.Table, kind: str, keys: np.ndarray, n_columns: int) -> np.ndarray:
+    def _answers(self, replies: pa.Table, kind: str, keys: np.ndarray, n_columns: int) -> np.ndarray:
         """The ledgers' answers, which come in the order of the reports, in the order of the keys."""
-        answers, parts = joined(state, kind, n_columns)
-        ordered = np.empty((n_columns, len(keys)), np.int64)
-        for ledger, own in self._step.routing.ledgers(keys):
-            ordered[:, own] = answers[:, parts[ledger]]
-        return ordered
+        answers = np.empty((n_columns, len(keys)), np.int64)
+        answers[:, self._step.routing.ledgers(keys)[1]] = receive(replies, kind, n_columns)[1]
+        return answers
 
 
-def _sample(step: _Step, grams: pa.Table, state: pa.Table) -> pa.Table:
-    """Run a shard's sweeps, and report the counts of those that are kept."""
-    shard = _Shard(grams, step)
+def _sample(step: _Step, parcels: pa.Table) -> pa.Table:
+    """Run a shard's sweeps, from its n-grams or the ledgers' last replies. Save and report those that are kept."""
+    shard = _Shard(step, parcels)
     if step.root:
-        next(shard.restore(state))
-    dice, by_word, by_restaurant, seating = step.dice(0, shard.number), [shard.word_counts], [], b""
-    for sweep in range(step.model.sweeps):
-        is_kept = sweep >= step.model.sweeps - step.n_samples
-        shard.franchise.sweep(dice, recentre=not is_kept)
-        if is_kept:
+        next(shard.restore(parcels, step.exchange - 1))
+    dice, by_word, by_restaurant = step.dice(0, shard.number), [shard.word_counts], []
+    for sample in range(step.n_samples - step.model.sweeps, step.n_samples):
+        shard.franchise.sweep(dice, recentre=sample < 0)
+        if sample >= 0:
             customers, totals = shard.own_counts()
             by_word.append(customers)
             by_restaurant.extend(totals)
-            seating += pack(level.tables for level in shard.franchise.levels[1:])
+            tables = (level.tables for level in shard.franchise.levels[1:])
+            save_arrays(step.file("seating", shard.number, step.exchange, sample), tables)
+
+    def report(kind: str, keys: np.ndarray, columns: list[np.ndarray]) -> pa.Table:
+        ledgers, order = step.routing.ledgers(keys)
+        return post(kind, shard.number, ledgers, [column[order] for column in (keys, *columns)])
 
-    parcels = [(shard.number % step.routing.n_ledgers, shard.number, "seating", seating)]
-    reports = {"words": (shard.word_keys, by_word), "restaurants": (shard.restaurant_keys, by_restaurant)}
-    for kind, (keys, columns) in reports.items():
-        for ledger, own in step.routing.ledgers(keys):
-            parcels.append((ledger, shard.number, kind, pack(column[own] for column in (keys, *columns))))
-    return as_table(parcels)
+    reports = report("words", shard.word_keys, by_word), report("restaurants", shard.restaurant_keys, by_restaurant)
+    return pa.concat_tables(reports)
 
 
 def _exchange(reports: DataFrame, step: _Step) -> tuple[DataFrame, _Root]:
-    """Store the ledgers' replies with the shards' seatings, and add up the root's totals."""
-    schema = f"{PARCEL_SCHEMA}, totals array<bigint>"
-    state = materialize(reports.groupBy("address").applyInArrow(per_group(_balance, step), schema))
+    """Store the ledgers' replies, and add up the root's totals."""
+    replies = materialize(_deliver(reports, _balance, step, f"{PARCEL_SCHEMA}, totals array<bigint>"))
     sums = (F.zeroifnull(F.sum(F.col("totals")[index])) for index in range(2 + 2 * step.n_samples))
-    n_tokens, n_words, *seated = state.agg(*sums).first()
-    root = _Root(n_tokens, n_words, seated[: step.n_samples], seated[step.n_samples :])
-    return state.drop("totals"), root
+    n_tokens, n_words, *seated = replies.agg(*sums).first()
+    return replies.drop("totals"), _Root(n_tokens, n_words, seated[: step.n_samples], seated[step.n_samples :])
 
 
 def _balance(step: _Step, reports: pa.Table) -> pa.Table:
-    """A ledger's replies. Seatings return to their shards as they are, and the first row has the ledger's totals."""
-    ledger, model = reports["address"][0].as_py(), step.model
-    seatings = reports.filter(pc.equal(reports["kind"], "seating")).to_pylist()
-    replies = [(row["sender"], row["sender"], "seating", row["body"]) for row in seatings]
+    """A ledger's replies, the first of which has its totals."""
+    ledger, model, replies = reports["address"][0].as_py(), step.model, []
     for kind, n_columns in (("restaurants", 2 * step.n_samples), ("words", 1 + step.n_samples)):
-        (keys, *columns), shards = joined(reports, kind, 1 + n_columns)
+        shards, (keys, *columns) = receive(reports, kind, 1 + n_columns)
         codes, distinct = factorize(keys)
         sums = np.array([sums_by(codes, column, len(distinct)) for column in columns])
         if kind == "words":
             prior = model.discounts[0], model.strengths[0]
             tables = draw_root_tables(sums[1:], *prior, step.routing.n_ledgers, model.sweeps, step.dice(1, ledger))
             sums = np.vstack([sums, tables])
-        replies += [(shard, ledger, kind, pack(sums[:, codes[own]])) for shard, own in shards.items()]
-    totals = [sums[0].sum(), np.count_nonzero(sums[0]), *sums[1:].sum(axis=1)]
-    return as_table(replies).append_column("totals", pa.array([totals] + [None] * (len(replies) - 1)))
+        replies.append(post(kind, ledger, shards, [column[codes] for column in sums]))
+    totals, replies = [sums[0].sum(), np.count_nonzero(sums[0]), *sums[1:].sum(axis=1)], pa.concat_tables(replies)
+    return replies.append_column("totals", pa.array([totals] + [None] * (len(replies) - 1)))
 
 
-def _predict(step: _Step, grams: pa.Table, state: pa.Table) -> pa.Table:
+def _predict(step: _Step, replies: pa.Table) -> pa.Table:
     """Answer each block's n-grams with their averaged probability, and with the count of their newest word."""
-    shard = _Shard(grams, step)
-    summed = sum(shard.franchise.probabilities(step.model.order - 1) for _ in shard.restore(state))
-    costs = np.rint(-np.log10(summed / step.n_samples) * _LOG_STEPS)
-    answers = {
-        block: [costs[shard.dish_of[own]], shard.corpus_counts[shard.word_of[own]]]
-        for block, own in shard.blocks.items()
-    }
-    return as_table([(block, shard.number, "answers", pack(columns)) for block, columns in answers.items()])
+    shard = _Shard(step, replies)
+    summed = sum(shard.franchise.probabilities(step.model.order - 1) for _ in shard.restore(replies, step.exchange))
+    costs = np.rint(-np.log10(summed / step.n_samples) * _LOG_STEPS).astype(np.uint32)
+    answers = [by_dish[shard.dish_of] for by_dish in (costs, shard.corpus_counts[shard.word_of])]
+    return post("answers", shard.number, shard.blocks, answers)
 
 
-def _add_up(root: _Root, index: pa.Table, answers: pa.Table) -> pa.Table:
-    ((doc_ids, occurrences, owners),) = received(index, "index").values()
-    (costs, counts), _ = joined(answers, "answers", 2)
+def _add_up(step: _Step, answers: pa.Table) -> pa.Table:
+    doc_ids, occurrences, owners = load_arrays(step.file("block", answers["address"][0].as_py()))
+    (costs, counts), grams = receive(answers, "answers", 2)[1], owners_of(occurrences)
 
     def per_document(values: np.ndarray) -> np.ndarray:
-        return np.bincount(owners, np.repeat(values, occurrences))
+        return np.bincount(owners, values[grams])
 
     return pa.table(
         {
             "doc_id": doc_ids,
             "n_tokens": np.bincount(owners),
             "n_known": per_document(counts > 0).astype(np.int64),
-            "base_score": per_document(np.log10((counts + 1) / (root.n_tokens + root.n_words + 1))),
+            "base_score": per_document(np.log10((counts + 1) / (step.root.n_tokens + step.root.n_words + 1))),
             "score": -per_document(costs) / _LOG_STEPS,
         }
     )

@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-from glyphline.llm.arrays import offsets_of, owners_of, ranges, sums_by
+from glyphline.llm.arrays import offsets_of, owners_of, ranges, run_bounds, sums_by
 
 # A dish is redrawn within a random window of this many table counts, so a step costs the same for any count.
 _WINDOW = 24
@@ -48,20 +48,20 @@ class StirlingRatios:
 class Level:
     """The dishes of those restaurants of one context length that a task holds.
 
-    ``restaurant`` numbers each dish's restaurant, and ``parent`` its dish on the level above. The ``outside``
-    counts are what other tasks add to a restaurant's totals, and ``guests`` what they add to a dish.
+    ``restaurant`` numbers each dish's restaurant, in ascending order, and ``parent`` its dish on the level above. The
+    ``outside`` counts are what other tasks add to a restaurant's totals, and ``guests`` what they add to a dish.
     """
 
     def __init__(self, discount: float, strength: float, restaurant: np.ndarray, parent: np.ndarray):
         self.discount, self.strength, self.restaurant, self.parent = discount, strength, restaurant, parent
-        self.n_restaurants = restaurant.max() + 1
+        self._first_dishes = run_bounds(restaurant)[:-1]
         self.customers, self.tables = np.zeros((2, len(parent)), np.int64)
-        self.outside_customers, self.outside_tables = np.zeros((2, self.n_restaurants), np.int64)
+        self.outside_customers, self.outside_tables = np.zeros((2, len(self._first_dishes)), np.int64)
         self.guests = 0
 
     def own_totals(self) -> tuple[np.ndarray, np.ndarray]:
         """The customers and tables of each restaurant, as far as this task holds it."""
-        return tuple(sums_by(self.restaurant, counts, self.n_restaurants) for counts in (self.customers, self.tables))
+        return tuple(np.add.reduceat(counts, self._first_dishes) for counts in (self.customers, self.tables))
 
     def weights(self) -> tuple[np.ndarray, np.ndarray]:
         """For each restaurant, the weight of a new table and that of all choices."""
