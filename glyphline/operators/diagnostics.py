@@ -1,4 +1,4 @@
-"""Closer looks at how a model scores labelled examples: ranking, worst errors, fit and uncertainty."""
+"""Closer looks at how a model scores labelled examples: ranking, worst errors and fit."""
 
 from __future__ import annotations
 
@@ -11,18 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from glyphline.defaults import IMAGE_WIDTH
-from glyphline.functions.linear import LinearModel, joint_predictor, softmax_loss
+from glyphline.functions.linear import LinearModel, softmax_loss
 from glyphline.functions.matrices import list_column
 from glyphline.operators.history import VERSION
 from glyphline.operators.model_sets import ModelSet
 from glyphline.operators.ordered import Total, with_preceding
 from glyphline.operators.scoring import runner_up_score, with_class_scores
-from glyphline.session import collect_bounded, local_table, materialize
-
-BOOTSTRAP_SCHEMA = "n_rows bigint, deployed_score double, candidate_score double, gain_low double, gain_high double"
-
-_MAX_JOINT_CELLS = 100_000
-_RESAMPLES_PER_SEED = 250
+from glyphline.session import local_table, materialize
 
 
 def one_against_rest_auc(examples: DataFrame, model: LinearModel) -> DataFrame:
@@ -109,51 +104,3 @@ def optimality(examples: DataFrame, versions: DataFrame, weights: DataFrame, wid
             F.expr(f"max({violation}) AS max_violation"),
         )
     )
-
-
-def bootstrap_gain(
-    examples: DataFrame, deployed: LinearModel, candidate: LinearModel, resamples: int = 20_000
-) -> DataFrame:
-    """Both versions' macro precision, and a 95% bootstrap interval for the candidate's gain.
-
-    Drawing rows with replacement gives multinomial counts of (label, one prediction, the other), so the
-    examples are read once and a resample costs the same for any number of them. Seeds are fixed.
-    """
-    spark = examples.sparkSession
-    joint = (
-        examples.where("label IS NOT NULL")
-        .select("label", joint_predictor([deployed, candidate])("img").alias("predictions"))
-        .where("predictions IS NOT NULL")
-        .groupBy("label", F.expr("predictions[0]"), F.expr("predictions[1]"))
-        .count()
-    )
-    cells = np.array(sorted(collect_bounded(joint, _MAX_JOINT_CELLS, "combinations of label and predictions")))
-    if not len(cells):
-        return local_table(spark, [], BOOTSTRAP_SCHEMA)
-    labels, by_deployed, by_candidate = np.unique(cells[:, :3], return_inverse=True)[1].reshape(-1, 3).T
-    counts = cells[:, 3]
-
-    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for seed in (seed for batch in batches for seed in batch["id"].to_pylist()):
-            draws = np.random.default_rng(seed).multinomial(counts.sum(), counts / counts.sum(), _RESAMPLES_PER_SEED)
-            gains = _macro_precisions(draws, labels, by_candidate) - _macro_precisions(draws, labels, by_deployed)
-            yield pa.record_batch({"gain": gains})
-
-    gains = spark.range(-(-resamples // _RESAMPLES_PER_SEED)).mapInArrow(resample, "gain double")
-    return gains.select(
-        F.lit(int(counts.sum())).cast("bigint").alias("n_rows"),
-        F.lit(_macro_precisions(counts[None], labels, by_deployed).item()).alias("deployed_score"),
-        F.lit(_macro_precisions(counts[None], labels, by_candidate).item()).alias("candidate_score"),
-        F.percentile("gain", 0.025).alias("gain_low"),
-        F.percentile("gain", 0.975).alias("gain_high"),
-    )
-
-
-def _macro_precisions(counts: np.ndarray, labels: np.ndarray, predictions: np.ndarray) -> np.ndarray:
-    """The macro precision of each row of cell counts, given the class codes of the cells."""
-    totals = np.zeros((3, max(labels.max(), predictions.max()) + 1, len(counts)))
-    true, predicted, correct = totals
-    np.add.at(true, labels, counts.T)
-    np.add.at(predicted, predictions, counts.T)
-    np.add.at(correct, labels, counts.T * (labels == predictions)[:, None])
-    return np.sum(correct / np.maximum(predicted, 1), axis=0) / np.sum(true + predicted > 0, axis=0)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from glyphline.defaults import GATE_MARGIN, SHARED_MODEL
 from glyphline.operators import calibration, diagnostics, gate, metrics
+from glyphline.operators.bootstrap import bootstrap_gain
 from glyphline.operators.pixels import blanking_effects
 from glyphline.operators.scoring import with_prediction
-from glyphline.queries.shared import deployed_and_candidate, with_deployed_model
-from glyphline.session import local_table
+from glyphline.queries.shared import NO_MODEL, deployed_and_candidate, with_deployed_model
 from glyphline.sources.catalog import read_table
 
 _VALIDATION = "validation_examples"
@@ -61,10 +61,8 @@ def pixel_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_score_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% interval for what the shared model's candidate gains over its deployed version."""
-    models = deployed_and_candidate(spark, data_dir)
-    if not models:
-        return local_table(spark, [], diagnostics.BOOTSTRAP_SCHEMA)
-    return diagnostics.bootstrap_gain(read_table(spark, data_dir, _VALIDATION), *models)
+    examples, models = read_table(spark, data_dir, _VALIDATION), deployed_and_candidate(spark, data_dir)
+    return bootstrap_gain(examples, *models) if models else bootstrap_gain(examples.limit(0), NO_MODEL, NO_MODEL)
 
 
 def training_objective(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from glyphline.functions.linear import LinearModel
+from glyphline.operators.bootstrap import bootstrap_gain
 from glyphline.operators.calibration import best_temperature
 from glyphline.operators.diagnostics import one_against_rest_auc
 from glyphline.operators.history import VERSION
@@ -19,6 +20,7 @@ from glyphline.operators.model_sets import ModelSet, SizeLimits
 from glyphline.operators.pixels import blanking_effects
 from glyphline.operators.scoring import top_classes, with_prediction
 from glyphline.queries import evaluation, evaluation_sql, scoring, scoring_sql, streams, streams_sql
+from glyphline.queries.shared import deployed_and_candidate
 from glyphline.session import local_table
 from glyphline.sources.catalog import read_table
 from tests import brute_force
@@ -151,6 +153,9 @@ def test_the_bootstrap_agrees_with_resampling_the_rows_themselves(spark, odd_dir
     assert result[:3] == pytest.approx((len(rows), *scores(rows)))
     assert result[3:] == pytest.approx((low, high), abs=(high - low) / 10)
     assert evaluation.bootstrap_score_difference(spark, odd_dir).collect() == [result]
+    examples, models = read_table(spark, odd_dir, "validation_examples"), deployed_and_candidate(spark, odd_dir)
+    [in_lots] = bootstrap_gain(examples, *models, resamples=3000, lot_cells=4).collect()
+    assert in_lots[:3] == result[:3] and in_lots[3:] == pytest.approx((low, high), abs=(high - low) / 10)
 
 
 @pytest.mark.parametrize(
