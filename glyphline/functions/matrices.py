@@ -36,7 +36,8 @@ def parsed_images(matrix: np.ndarray) -> pa.Array:
     """Each row as binary that needs no parsing: 0 and a byte per pixel if that is exact, or else 1 and doubles."""
     as_bytes = np.clip(matrix, 0, 255).astype(np.uint8)
     is_exact = (as_bytes == matrix).all(axis=1)
-    lots = [np.insert(lot, 0, tag, axis=1) for tag, lot in enumerate([as_bytes[is_exact], matrix[~is_exact].view(np.uint8)])]
+    untagged = as_bytes[is_exact], matrix[~is_exact].view(np.uint8)
+    lots = [np.insert(lot, 0, tag, axis=1) for tag, lot in enumerate(untagged)]
     rows = [pa.Array.from_buffers(pa.binary(lot.shape[1]), len(lot), [None, pa.py_buffer(lot.ravel())]) for lot in lots]
     places = np.where(is_exact, np.cumsum(is_exact), is_exact.sum() + np.cumsum(~is_exact)) - 1
     return pa.concat_arrays([lot.cast(pa.binary()) for lot in rows]).take(places)

@@ -6,9 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def in_utc(instant: Column) -> Column:
+    """What clocks in UTC show at a ``timestamp``."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+
+
 def utc_now() -> Column:
     """The time at which the query started, in UTC."""
-    return F.expr("TIMESTAMP_NTZ '1970-01-01' + unix_micros(current_timestamp()) * INTERVAL '0.000001' SECOND")
+    return in_utc(F.current_timestamp())
 
 
 def week_start(time: Column) -> Column:

@@ -37,11 +37,8 @@ def with_fold(examples: DataFrame, folds: int = FOLDS, width: int = IMAGE_WIDTH,
 
     The images are joined only to the ids at which runs start, one row for each class.
     """
-    starts = (
-        assign_folds(examples, folds, width, keys)
-        .groupBy(*keys, "label")
-        .agg(F.array(*(F.expr(f"min(row_id) FILTER (WHERE fold >= {fold})") for fold in range(1, folds))).alias("starts"))
-    )
+    first_ids = (F.expr(f"min(row_id) FILTER (WHERE fold >= {fold})") for fold in range(1, folds))
+    starts = assign_folds(examples, folds, width, keys).groupBy(*keys, "label").agg(F.array(*first_ids).alias("starts"))
     fold = F.expr("size(filter(starts, start -> start <= row_id)) AS fold")
     return examples.join(broadcast_if_small(starts), [*keys, "label"]).select(*examples.columns, fold)
 
@@ -68,5 +65,6 @@ def _classes(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _fold_at(place: str, folds: int) -> Column:
     """The fold of the row that has ``place`` rows of its label before it."""
-    sizes = (f"+ class_size div {folds} + int(pmod({n} - n_earlier, {folds}) < class_size % {folds})" for n in range(folds))
-    return F.expr(" + ".join(f"int(0 {run_end} <= {place})" for run_end in accumulate(sizes))).alias("fold")
+    surplus = (f"int(pmod({fold} - n_earlier, {folds}) < class_size % {folds})" for fold in range(folds))
+    run_ends = accumulate(F.expr(f"class_size div {folds} + {extra}") for extra in surplus)
+    return sum((run_end <= F.expr(place)).cast("int") for run_end in run_ends).alias("fold")

@@ -30,18 +30,22 @@ def pixel_moments(rows: DataFrame, key: str, width: int = IMAGE_WIDTH) -> DataFr
                         "n": np.full(width, len(block)),
                         "total": block.sum(axis=0),
                         "squares": np.einsum("rp,rp->p", block, block),
+                        "low": block.min(axis=0),
+                        "high": block.max(axis=0),
                     }
                 )
 
-    schema = f"{key} {dict(rows.dtypes)[key]}, pixel_index int, n bigint, total double, squares double"
+    sums = ", ".join(f"{name} double" for name in ("total", "squares", "low", "high"))
+    variance = "greatest(sum(squares) / sum(n) - pow(sum(total) / sum(n), 2), 0)"
+    # The range bounds what rounding can do, so a pixel that never varies has exactly its value and no deviation.
     return (
         rows.select(key, "img")
-        .mapInArrow(add_up, schema)
+        .mapInArrow(add_up, f"{key} {dict(rows.dtypes)[key]}, pixel_index int, n bigint, {sums}")
         .groupBy(key, "pixel_index")
         .agg(
             F.expr("sum(n) AS n_rows"),
-            F.expr("sum(total) / sum(n) AS mean"),
-            F.expr("sqrt(greatest(sum(squares) / sum(n) - pow(sum(total) / sum(n), 2), 0)) AS std"),
+            F.expr("least(greatest(sum(total) / sum(n), min(low)), max(high)) AS mean"),
+            F.expr(f"least(sqrt({variance}), (max(high) - min(low)) / 2) AS std"),
         )
     )
 

@@ -110,7 +110,8 @@ def reconcile(examples: DataFrame) -> DataFrame:
 def _spelled(numbers: Column) -> Column:
     """Doubles joined by spaces, without a fraction if all are whole."""
     whole = numbers.try_cast("array<bigint>")
-    return F.when(whole.cast("array<double>") == numbers, F.array_join(whole, " ")).otherwise(F.array_join(numbers, " "))
+    is_whole = whole.cast("array<double>") == numbers
+    return F.when(is_whole, F.array_join(whole, " ")).otherwise(F.array_join(numbers, " "))
 
 
 def _record(folder: str) -> Column:

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -84,8 +84,8 @@ class _Member(NamedTuple):
                 for first in range(start, n_items * size, n_items) if is_scattered else [start * size]:
                     stream.seek(self.offset + first * width)
                     values += stream.read(count * width * (1 if is_scattered else size))
-                order = "F" if self.column_major else "C"
-                yield np.frombuffer(values, self.dtype).reshape((count, *self.shape[1:]), order=order).astype(np.float64)
+                items = np.frombuffer(values, self.dtype).astype(np.float64)
+                yield items.reshape((count, *self.shape[1:]), order="F" if self.column_major else "C")
 
 
 def _archive_path(uri: str) -> Column:

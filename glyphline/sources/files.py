@@ -40,7 +40,7 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
 
 
 def follow_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The lines of the files at or below a location as a stream, with their ``split`` and the file's ``modified_at``."""
+    """The lines of the files at or below a location as a stream, with their ``split`` and ``modified_at``."""
     files = follow_files(spark).text(streamable(spark, location))
     return files.selectExpr(
         "_metadata.file_path",
@@ -73,9 +73,9 @@ def first_lines(spark: SparkSession, location: str) -> DataFrame:
 
     is_direct = ~F.col("_metadata.file_name").rlike(_COMPRESSED) & tasks_can_open(Folder(spark, location).uri)
     files = spark.read.load(location, "binaryFile", recursiveFileLookup=True).where(is_direct)
-    heads = files.select("_metadata.file_path", F.arrow_udf(read_heads, "binary")("path").cast("string").alias("header"))
+    header = F.arrow_udf(read_heads, "binary")("path").cast("string").alias("header")
     others = spark.read.text(location, recursiveFileLookup=True).where(~is_direct)
-    return heads.union(_earliest_lines(_as_lines(others)))
+    return files.select("_metadata.file_path", header).union(_earliest_lines(_as_lines(others)))
 
 
 def read_typed_csv(

@@ -1,13 +1,16 @@
 """Named streams of CSV events, and the reader groups that consume them.
 
 A stream is a folder of Parquet files. Every event has a CSV ``payload`` inside an envelope of
-``event_id``, ``scope_name``, ``sent_at`` and ``stored_at``. Spark's file sink admits one writer per
-folder, so each batch is committed as a subfolder named after its writer: any number of jobs may
-append at once, in any start order, and a replayed batch is not appended twice.
+``event_id``, ``scope_name``, ``sent_at``, ``stored_at`` and, if it was read from a file, ``file_path`` and
+``line_no``. An event gets its id when it is first published, and keeps its envelope from job to job.
+
+Spark's file sink admits one writer per folder, so each batch is committed as a subfolder named after its writer:
+any number of jobs may append at once, in any start order, and a replayed batch is not appended twice.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -22,7 +25,7 @@ from glyphline.session import brief_scratch, lend_settings, shuffle_width
 from glyphline.sources.catalog import ENVELOPE, follow_files, read_parquet
 from glyphline.sources.folders import Folder, checked_name
 
-EVENT_SCHEMA = f"{ENVELOPE}, payload string"
+EVENT_SCHEMA = f"{ENVELOPE}, file_path string, line_no bigint, payload string"
 
 # State that grows with the number of events belongs on disk, not on the executors' heaps.
 _STATE_SETTINGS = {
@@ -44,9 +47,14 @@ class Scope:
         """The stream of that name, created empty if it is new."""
         return Stream((self.folder / f"streams/{checked_name(name)}").create(), self.name)
 
-    def group(self, name: str, keep_running: bool = False) -> ReaderGroup:
-        """The reader group of that name, with whatever position it has saved."""
-        return ReaderGroup(name, f"{self.folder.location}/groups/{checked_name(name)}", keep_running)
+    def group(self, name: str, keep_running: bool = False, **job: object) -> ReaderGroup:
+        """The reader group of that name, with whatever position it has saved for this job.
+
+        ``job`` names what makes the work its own, such as its source, target and model. Jobs that differ in any of
+        these never share a position, even under one name.
+        """
+        job_id = hashlib.sha256(repr(sorted(job.items())).encode()).hexdigest()[:16]
+        return ReaderGroup(name, f"{self.folder.location}/groups/{checked_name(name)}/{job_id}", keep_running)
 
 
 @dataclass(frozen=True)
@@ -71,24 +79,37 @@ class Stream:
             # A stateful query saves a batch's state while its rows are computed, so a replay must compute them too.
             events.write.format("noop").mode("append").save()
         else:
-            self.folder.commit(batch_name, events.select(*self._event_columns(events)).write.parquet)
+            self.folder.commit(batch_name, events.select(*self._event_columns(events, batch_name)).write.parquet)
 
-    def _event_columns(self, events: DataFrame) -> list[Column | str]:
-        """Envelope columns pass through where the rows have them."""
+    def _event_columns(self, events: DataFrame, batch_name: str) -> list[Column | str]:
+        """Envelope columns pass through where the rows have them, and no event stays without an id."""
+        given = events.columns
+        new_id = numbered_id(F.lit(f"{self.folder.uri}/{batch_name}"), F.monotonically_increasing_id())
         fallbacks = {
-            "event_id": F.expr("CAST(NULL AS bigint)"),
             "scope_name": F.lit(self.scope_name),
             "sent_at": F.expr("CAST(NULL AS timestamp_ntz)"),
             "stored_at": utc_now(),
+            "file_path": F.expr("string(NULL)"),
+            "line_no": F.expr("bigint(NULL)"),
         }
-        given = events.columns
-        return [name if name in given else value.alias(name) for name, value in fallbacks.items()] + ["payload"]
+        envelope = (name if name in given else value.alias(name) for name, value in fallbacks.items())
+        event_id = F.coalesce("event_id", new_id) if "event_id" in given else new_id
+        return [event_id.alias("event_id"), *envelope, "payload"]
+
+
+def numbered_id(origin: Column, number: Column) -> Column:
+    """An id for an origin's event of that number, on which writers agree without talking to each other.
+
+    Each origin has a run of ids from its 63-bit hash on. Runs are far fewer than events, and so meet far more
+    rarely than single hashes would: a billion lines in a thousand files share an id once in nine million cases.
+    """
+    return F.shiftright(F.xxhash64(origin), 1) + number
 
 
 def append_routed(events: DataFrame, streams: Mapping[str, Stream], batch_name: str) -> None:
     """Publish each event to the stream that its ``route`` column names, computing the rows only once."""
     first = next(iter(streams.values()))
-    routed = events.select(*first._event_columns(events), "route")
+    routed = events.select(*first._event_columns(events, batch_name), "route")
     first.folder.commit_by(routed, "route", lambda route: streams[route].folder / batch_name)
 
 

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glyphline.session import BROADCAST_ROWS, collect_bounded
+from glyphline.session import BROADCAST_ROWS
 from glyphline.sources.catalog import read_parquet
 from glyphline.sources.folders import Folder, checked_name
 
-_MAX_DAYS = 100_000
+_LAYER = "%012d-%012d"
+_MAX_ID_RANGES = 32
 
 
 class AppendTable:
@@ -45,46 +47,60 @@ class AppendTable:
 class UpsertTable:
     """A keyed table whose upserts write only the changed rows; the latest row of a key wins on read.
 
-    After ``compact_every`` upserts the table is written whole, which bounds what a read has to merge.
-    One job writes at a time. Repeating the last upsert leaves the content as it is.
+    Each upsert is a layer. Every ``fan_in`` layers of one size are merged into one of the next size, like the
+    digits of a counter. So a row is rewritten, and a read has layers to merge, only as often as the number of upserts
+    has digits. One job writes at a time. Repeating the last upsert leaves the content as it is.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, keys: Sequence[str], compact_every: int = 16):
-        self.spark, self.schema, self.keys, self.compact_every = spark, schema, list(keys), compact_every
+    def __init__(self, spark: SparkSession, location: str, schema: str, keys: Sequence[str], fan_in: int = 16):
+        self.spark, self.schema, self.keys, self.fan_in = spark, schema, list(keys), fan_in
         self.folder = Folder(spark, location)
-        self._layers: list[str] = []
+        # The first and last upsert that each layer holds, oldest first.
+        self._layers: list[tuple[int, int]] = []
 
     def read(self) -> DataFrame:
         """The current rows. Later upserts do not show in the returned DataFrame."""
         self._refresh()
-        rows = read_parquet(self.spark, self.schema, *(f"{self.folder.location}/{name}" for name in self._layers))
-        if len(self._layers) < 2:
-            return rows
-        layer = F.regexp_extract("_metadata.file_path", r"/([0-9]+)-[a-z]+/[^/]+\z", 1).cast("bigint")
-        values = F.struct(*(name for name in rows.columns if name not in self.keys))
-        latest = rows.groupBy(*self.keys).agg(F.max_by(values, layer).alias("latest"))
-        return latest.select(*self.keys, "latest.*").select(*rows.columns)
+        return self._merged(self._layers)
 
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Insert or replace rows, given at most one per key. Returns them as read back."""
         self._refresh()
         number = self._next_number()
-        written = self.folder.commit(f"{number}-changes", changes.write.parquet)
-        self._layers.append(f"{number}-changes")
-        if len(self._layers) > self.compact_every:
-            self.folder.commit(f"{number}-whole", self.read().write.parquet)
-            self._layers = [f"{number}-whole"]
-        return read_parquet(self.spark, self.schema, written.location)
+        self._add_layer(number, number, changes)
+        span = 1
+        while number % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        if span > 1:
+            merging = [layer for layer in self._layers if layer[1] > number - span]
+            self._add_layer(merging[0][0], number, self._merged(merging))
+        return self._merged([(number, number)])
+
+    def _merged(self, layers: Sequence[tuple[int, int]]) -> DataFrame:
+        rows = read_parquet(self.spark, self.schema, *(f"{self.folder.location}/{_LAYER % layer}" for layer in layers))
+        if len(layers) < 2:
+            return rows
+        layer = F.regexp_extract("_metadata.file_path", r"-([0-9]+)/[^/]+\z", 1).cast("bigint")
+        values = F.struct(*(name for name in rows.columns if name not in self.keys))
+        latest = rows.groupBy(*self.keys).agg(F.max_by(values, layer).alias("latest"))
+        return latest.select(*self.keys, "latest.*").select(*rows.columns)
+
+    def _add_layer(self, first: int, last: int, rows: DataFrame) -> None:
+        self.folder.commit(_LAYER % (first, last), rows.write.parquet)
+        self._note_layer(first, last)
 
-    def _next_number(self) -> str:
-        return f"{int(self._layers[-1].partition('-')[0]) + 1 if self._layers else 1:012d}"
+    def _note_layer(self, first: int, last: int) -> None:
+        self._layers = [*(layer for layer in self._layers if layer[1] < first), (first, last)]
+
+    def _next_number(self) -> int:
+        return self._layers[-1][1] + 1 if self._layers else 1
 
     def _refresh(self) -> None:
-        """Find the layers from the last whole one on. The folder is listed only if it has a layer not yet known."""
-        if not self._layers or (self.folder / f"{self._next_number()}-changes").exists():
-            names = self.folder.names()
-            wholes = [position for position, name in enumerate(names) if name.endswith("-whole")]
-            self._layers = names[max(wholes, default=0) :]
+        """Find the layers that no other covers. The folder is listed only if it has a layer not yet known."""
+        if (self.folder / (_LAYER % (self._next_number(), self._next_number()))).exists():
+            layers = (tuple(map(int, name.split("-"))) for name in self.folder.names())
+            for first, last in sorted(layers, key=lambda layer: (layer[1], -layer[0])):
+                self._note_layer(first, last)
 
 
 class DailyEventTable:
@@ -103,18 +119,28 @@ class DailyEventTable:
         return self.spark.read.schema(schema).parquet(self.folder.location).drop("batch")
 
     def merge(self, events: DataFrame, batch_name: str) -> None:
-        """Add the events that the table lacks. Those without an id cannot be told apart and are all added."""
-        numbered = events.where("event_id IS NOT NULL")
-        unseen = numbered.dropDuplicates(["event_id"]).join(self._stored_ids(numbered), "event_id", "left_anti")
-        new = unseen.unionByName(events.where("event_id IS NULL"))
+        """Add the events that the table lacks, in few files a day that are sorted by id."""
+        unseen = events.dropDuplicates(["event_id"]).join(self._stored_ids(events), "event_id", "left_anti")
+        new = unseen.repartitionByRange("stored_day", "event_id").sortWithinPartitions("stored_day", "event_id")
         self.folder.commit_by(new, "stored_day", lambda day: self.folder / f"stored_day={day}/batch={batch_name}")
 
     def _stored_ids(self, events: DataFrame) -> DataFrame:
-        """The stored ids that the events could repeat. Copies share their day, so other days are not read."""
-        touched = collect_bounded(events.groupBy("stored_day").count(), _MAX_DAYS, "days in one batch")
-        days = (self.folder / f"stored_day={day}" for day, _ in touched)
-        stored = read_parquet(self.spark, "event_id bigint", *(day.location for day in days if day.exists()))
-        if sum(n_events for _, n_events in touched) > BROADCAST_ROWS:
+        """The stored ids that the events could repeat.
+
+        Copies share their day, so other days are not listed. Nor are row groups read whose ids lie outside the batch's.
+        """
+        touched = events.groupBy("stored_day").agg(F.count("*"), F.min("event_id"), F.max("event_id")).collect()
+        days = {day: ids for day, _, *ids in touched if (self.folder / f"stored_day={day}").exists()}
+        stored = read_parquet(self.spark, "event_id bigint", *(f"{self.folder.location}/stored_day={d}" for d in days))
+        ranges = (f"event_id >= {low}L AND event_id <= {high}L" for low, high in _few_ranges(list(days.values())))
+        stored = stored.where(" OR ".join(["false", *ranges]))
+        if sum(n_events for _, n_events, *_ in touched) > BROADCAST_ROWS:
             return stored
-        # A small batch is taken to the stored ids, so that whole days of them are not shuffled for its sake.
+        # A small batch is taken to the stored ids, so that those are not shuffled for its sake.
         return stored.join(F.broadcast(events.select("event_id")), "event_id", "left_semi")
+
+
+def _few_ranges(ranges: Sequence[Sequence[int]]) -> list[tuple[int, int]]:
+    """At most ``_MAX_ID_RANGES`` ranges that cover the given ones."""
+    groups = batched(sorted(ranges), len(ranges) // _MAX_ID_RANGES + 1)
+    return [(group[0][0], max(high for _, high in group)) for group in groups]

@@ -2,12 +2,13 @@
 
 A monitor is a streaming aggregation without a watermark: no event is too late to count. Its state holds one
 row per result row, and each batch upserts only the rows that it changed. A monitor that uses a model keeps
-the one it was given, so give it a new group and location to watch a new version.
+the one it was given. A table belongs to the job that began it, so watching a new version takes a new table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,7 @@ from glyphline.operators.metrics import confusion_counts, macro_precision
 from glyphline.operators.pixels import pixel_moments
 from glyphline.operators.scoring import with_example, with_prediction
 from glyphline.session import materialize
+from glyphline.sources.folders import Folder
 from glyphline.sources.streams import ReaderGroup
 from glyphline.sources.tables import UpsertTable
 from glyphline.streaming.repeats import first_deliveries
@@ -40,8 +42,18 @@ class Monitor:
         return UpsertTable(self.rows.sparkSession, location, self.rows.schema.toNullable().toDDL(), self.keys)
 
     def start(self, location: str, group: ReaderGroup) -> StreamingQuery:
-        table = self.table(location)
-        return group.consume(self.rows, lambda changed, _: table.upsert(changed), "update")
+        """Keep the table current. One that another job fills is refused, as their counts would mix."""
+        spark = self.rows.sparkSession
+        owners = Folder(spark, f"{location}/_owner")
+        owner = hashlib.sha256(Folder(spark, group.checkpoint).uri.encode()).hexdigest()
+        if set(owners.names()) - {owner}:
+            raise ValueError(f"{location} is kept by a monitor of another stream, model, version or group.")
+        (owners / owner).create()
+        update = self._updater(location)
+        return group.consume(self.rows, lambda changed, _: update(changed), "update")
+
+    def _updater(self, location: str) -> Callable[[DataFrame], object]:
+        return self.table(location).upsert
 
 
 class PrecisionMonitor(Monitor):
@@ -51,14 +63,14 @@ class PrecisionMonitor(Monitor):
         schema = self._scores(self._counts(location).read()).schema.toNullable().toDDL()
         return UpsertTable(self.rows.sparkSession, f"{location}/scores", schema, self.keys)
 
-    def start(self, location: str, group: ReaderGroup) -> StreamingQuery:
+    def _updater(self, location: str) -> Callable[[DataFrame], object]:
         counts, scores = self._counts(location), self.table(location)
 
-        def update(changed: DataFrame, _: str) -> None:
+        def update(changed: DataFrame) -> None:
             touched = counts.upsert(changed).select(*self.keys).distinct()
             scores.upsert(self._scores(counts.read().join(touched, list(self.keys), "left_semi")))
 
-        return group.consume(self.rows, update, "update")
+        return update
 
     def _counts(self, location: str) -> UpsertTable:
         return Monitor(self.rows, [*self.keys, "label", "prediction"]).table(f"{location}/counts")

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from glyphline.plans.validation import promote_unscored
 from glyphline.session import local_table
+from glyphline.sources.catalog import ENVELOPE
 from glyphline.sources.registry import FIT_SCHEMA, Registry
-from glyphline.sources.streams import EVENT_SCHEMA, ReaderGroup, Stream
+from glyphline.sources.streams import ReaderGroup, Stream
 
 
 class Interrupted(Exception):
@@ -54,7 +55,8 @@ def examples_csv(features: np.ndarray, labels: np.ndarray) -> str:
 def send(stream: Stream, payloads: dict[int | None, str | None], stored_at: datetime = datetime(2025, 3, 3)) -> None:
     """Append events, given by id, as one batch."""
     rows = [(event_id, stream.scope_name, None, stored_at, payload) for event_id, payload in payloads.items()]
-    stream.append(local_table(stream.folder.spark, rows, EVENT_SCHEMA), f"sent-{len(stream.folder.names())}")
+    schema = f"{ENVELOPE}, payload string"
+    stream.append(local_table(stream.folder.spark, rows, schema), f"sent-{len(stream.folder.names())}")
 
 
 def save_version(registry: Registry, run_id: str, weights: dict[int, list[float]], name="main", deploy=False) -> None:
@@ -70,8 +72,8 @@ def logged(registry: Registry) -> list[tuple[int, str]]:
 
 
 def lose_last_commit(group: ReaderGroup) -> None:
-    """Leave a test's checkpoint as if the job had died after writing its last batch, so that it is replayed."""
-    commits = Path(group.checkpoint, "commits")
+    """Leave a test group's checkpoint as if its one job had died after writing its last batch, which is replayed."""
+    [commits] = Path(group.checkpoint).parent.glob("*/commits")
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     for name in (str(last), f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)

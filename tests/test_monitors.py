@@ -9,7 +9,7 @@ from glyphline.sources.streams import ReaderGroup
 from glyphline.streaming import monitors
 from tests import odd_tables
 from tests.comparing import assert_matches_sql
-from tests.helpers import lose_last_commit
+from tests.helpers import lose_last_commit, send
 
 CASES = {
     "traffic": ("text_events", monitors_sql.STREAM_TRAFFIC, []),
@@ -49,3 +49,12 @@ def test_the_distinct_estimate_is_close_on_many_messages(spark, tmp_path):
     busy, silent = sorted(monitor.table(f"{tmp_path}/result").read().collect())
     assert (busy.n_rows, busy.n_distinct) == (199_999, pytest.approx(100_000, rel=0.02))
     assert silent == ("silent", 0, 0)
+
+
+def test_equal_fractional_images_do_not_drift(spark, scope, tmp_path):
+    training = spark.range(77).selectExpr("1L AS label", "'254.3 0.1' AS img")
+    send(scope.stream("input"), dict.fromkeys(range(13), "1,254.3 0.1"))
+    monitor = monitors.pixel_drift(scope.stream("input").follow(), training, width=2)
+    monitor.start(f"{tmp_path}/result", scope.group("monitor")).awaitTermination()
+    rows = monitor.table(f"{tmp_path}/result").read().drop("week_start").collect()
+    assert sorted(rows) == [(0, 13, 254.3, 254.3, 0.0, False), (1, 13, 0.1, 0.1, 0.0, False)]

@@ -11,7 +11,7 @@ from tests.helpers import Interrupted
 
 
 def test_the_latest_upsert_wins_before_and_after_compaction(spark, tmp_path):
-    table, expected = UpsertTable(spark, str(tmp_path), "value string, key int", ["key"], compact_every=2), {}
+    table, expected = UpsertTable(spark, str(tmp_path), "value string, key int", ["key"], fan_in=2), {}
     reader = UpsertTable(spark, str(tmp_path), "value string, key int", ["key"])
     for changes in ({1: "a", 2: "b"}, {2: None, 3: "c"}, {}, {1: "d"}, {1: "d"}, {3: "e", 4: "f"}):
         earlier, earlier_content = table.read(), dict(expected)
@@ -22,6 +22,13 @@ def test_the_latest_upsert_wins_before_and_after_compaction(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
 
 
+def test_a_row_is_rewritten_only_as_often_as_the_number_of_upserts_has_digits(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "key int, value string", ["key"], fan_in=3)
+    for key in range(18):
+        table.upsert(local_table(spark, [(key, "a")], "key int, value string"))
+    assert table.read().count() == 18 and spark.read.parquet(f"{tmp_path}/*").count() <= 3 * 18
+
+
 def test_a_write_to_several_folders_is_completed_by_repeating_it(spark, tmp_path):
     folder, rows = Folder(spark, str(tmp_path)), local_table(spark, [(1, "a"), (2, "b")], "id int, route string")
 

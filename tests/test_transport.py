@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from glyphline.functions.records import EXAMPLE_RECORD, TEXT_RECORD
-from glyphline.session import local_table
+from glyphline.plans import tracing
+from glyphline.session import lend_settings, local_table
 from glyphline.sources.catalog import SCHEMAS
 from glyphline.streaming import transport
 from glyphline.streaming.archive import archive_examples, example_archive
@@ -43,6 +44,35 @@ def test_ingest_publishes_each_record_once_across_replays_and_restarts(scope, tm
     )
 
 
+def test_lines_keep_their_numbers_and_ids_however_files_are_split_and_come_back_as_files(spark, scope, tmp_path):
+    texts = {"a.txt": "".join(f'"line", {n % 7}\n\n' for n in range(300))}
+    texts |= {"b c.txt": "same\n", "deep/b c.txt": "same\n"}
+    source = write_files(tmp_path / "in", texts)
+    transport.ingest_text(scope, source, "input").awaitTermination()
+    with lend_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        transport.ingest_text(scope, source, "input", group="again").awaitTermination()
+    events = scope.stream("input").read().collect()
+    assert len(events) == 2 * 602 and len(set(events)) == len({event.event_id for event in events}) == 602
+
+    transport.relay(scope, "input", "output").awaitTermination()
+    tracing.restore_files(scope.stream("output"), f"{tmp_path}/out", piece_lines=70)
+    restored = tracing.read_restored(spark, f"{tmp_path}/out").orderBy("file_path").select("n_lines", "text")
+    assert restored.collect() == [(text.count("\n"), text) for text in texts.values()]
+
+
+def test_two_relays_under_one_group_name_both_keep_running(scope):
+    relays = {name: transport.relay(scope, name, f"{name}-copy", keep_running=True) for name in "ab"}
+    try:
+        for name, job in relays.items():
+            send(scope.stream(name), {1: name})
+            job.processAllAvailable()
+            job.processAllAvailable()
+            assert job.isActive and payloads(scope.stream(f"{name}-copy")) == [name]
+    finally:
+        for job in relays.values():
+            job.stop()
+
+
 def test_ingest_refuses_a_source_that_does_not_exist(scope, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         transport.ingest_csv(scope, f"{tmp_path}/mistyped", "input")
@@ -82,6 +112,7 @@ def test_redeliveries_are_recognised_after_a_restart(scope):
         transport.relay(scope, "input", "output", drop_repeats=True).awaitTermination()
         lose_last_commit(scope.group("group1"))
     assert payloads(scope.stream("output")) == ["a", "a", "b", "no id", "no id"]
+    assert scope.stream("output").read().dropna(subset="event_id").count() == 5
 
 
 def test_the_console_gets_every_new_event_in_full(spark, scope, capsys):
