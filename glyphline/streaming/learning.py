@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +18,33 @@ from glyphline.operators.features import is_usable
 from glyphline.operators.scoring import with_example
 from glyphline.operators.training import Fit, TrainingSet
 from glyphline.session import broadcast_if_small, local_table
-from glyphline.sources.catalog import SCHEMAS
 from glyphline.sources.registry import FIT_SCHEMA, Registry, model_run
 from glyphline.sources.streams import ReaderGroup
 from glyphline.sources.tables import AppendTable
 
 _SOURCE_COUNTS = "n_file_rows bigint, n_stream_rows bigint"
 _UPDATE_SCHEMA = (
-    f"update_no bigint, {SCHEMAS['model_weights']}, n_rows bigint, loss_before double, accuracy_before double"
+    "update_no bigint, model_name string, base_version bigint, class_label bigint, intercept double, "
+    "weights array<double>, n_rows bigint, loss_before double, accuracy_before double"
 )
 _STEP_ROWS = 32
+# Later steps correct the noise of earlier ones. This share of its variance is taken to outlast a step.
+_NOISE_MEMORY = 0.995
+
+
+@dataclass(frozen=True)
+class OnlineRule:
+    """How a batch changes the weights.
+
+    ``penalty_per_row`` is the L1 penalty; the default is what C = 0.01 amounts to on ten thousand rows. That is far
+    below the noise of a batch's gradient, so a weight also has to exceed ``min_evidence`` standard deviations of that
+    noise, or it is set to 0. No row counts as fainter than one pixel at ``full_scale``, which bounds the steps.
+    """
+
+    learning_rate: float = 0.5
+    penalty_per_row: float = 0.01
+    min_evidence: float = 3.0
+    full_scale: float = 255.0
 
 
 def retrain_with_archive(
@@ -67,39 +84,55 @@ def updates_table(spark: SparkSession, location: str) -> AppendTable:
 
 
 def train_online(
-    events: DataFrame,
-    start: LinearModel,
-    updates: AppendTable,
-    group: ReaderGroup,
-    learning_rate: float = 0.5,
-    penalty_per_row: float = 0.01,
+    events: DataFrame, start: LinearModel, updates: AppendTable, group: ReaderGroup, rule: OnlineRule = OnlineRule()
 ) -> StreamingQuery:
     """Update a model from each batch of labelled events, reading every event once, and save it after each.
 
-    After a stop, training goes on from the last saved update and ``start`` is ignored. The default penalty
-    is what C = 0.01 amounts to on ten thousand rows.
+    After a stop, training goes on from the last saved update and ``start`` is ignored.
     """
-    last = updates.read().select("update_no").orderBy(F.desc("update_no")).first()
-    update_no = last.update_no if last else 0
-    model = models_from_rows(updates.read().where(f"update_no = {update_no}").toArrow())[0] if last else start
+    model, update_no = start, 0
 
-    def learn(batch: DataFrame, batch_name: str) -> None:
+    def adopt(saved: DataFrame) -> None:
         nonlocal model, update_no
-        saved = updates.append(
-            batch_name, lambda: _update(batch, model, update_no + 1, learning_rate, penalty_per_row)
-        ).toArrow()
-        if len(saved):
-            model, update_no = models_from_rows(saved)[0], saved["update_no"][0].as_py()
+        if len(rows := saved.withColumnRenamed("base_version", "model_version").toArrow()):
+            model, update_no = models_from_rows(rows)[0], rows["update_no"][0].as_py()
+
+    def learn(batch: DataFrame, batch_name: str) -> None:
+        adopt(updates.append(batch_name, lambda: _update(batch, model, update_no + 1, rule)))
 
-    labelled = with_example(events).where(F.col("label").cast("double").isin(start.labels.tolist()))
+    adopt(_last_update(updates, start.name))
+    labelled = with_example(events).where(F.col("label").cast("double").isin(model.labels.tolist()))
     return group.consume(labelled.select("label", "img"), learn)
 
 
-def _update(examples: DataFrame, model: LinearModel, update_no: int, rate: float, penalty: float) -> DataFrame:
-    """Every task descends through its own rows, and the results are averaged by row count (Zinkevich et al., 2010)."""
+def register_last_update(registry: Registry, updates: AppendTable, model_name: str, run_id: str) -> DataFrame:
+    """Register a model's latest online update as a generated version, which can then pass the gate like any other.
+
+    It is recorded with the C of the version that it grew from. Without an update nothing is registered.
+    """
+
+    def as_fit() -> DataFrame:
+        bases = registry.versions.read().selectExpr("model_name", "model_version AS base_version", "c_value")
+        last = _last_update(updates, model_name).join(bases, ["model_name", "base_version"], "left")
+        fit = last.select("model_name", "class_label", "intercept", "weights", "c_value", "update_no")
+        return fit.fillna({"c_value": C_VALUE})
+
+    return registry.register(model_run(run_id, model_name), as_fit, also="update_no bigint")
+
+
+def _last_update(updates: AppendTable, model_name: str) -> DataFrame:
+    own = updates.read().where(F.col("model_name") == model_name)
+    return own.where(F.col("update_no") == own.agg(F.max("update_no")).first()[0])
+
+
+def _update(examples: DataFrame, model: LinearModel, update_no: int, rule: OnlineRule) -> DataFrame:
+    """Every task descends through its own rows, and the results are averaged by row count (Zinkevich et al., 2010).
+
+    An average of sparse weights is not sparse, so the penalty that the steps have run up is applied to the average.
+    """
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local, tally = model, np.zeros(3)
+        local, tally, shrinkage, variance = model, np.zeros(3), 0.0, np.zeros_like(model.weights)
         for batch in batches:
             features, valid = feature_matrix(batch["img"], model.width)
             classes = np.searchsorted(model.labels, batch["label"].to_numpy()[valid])
@@ -107,26 +140,33 @@ def _update(examples: DataFrame, model: LinearModel, update_no: int, rate: float
             tally += len(classes), softmax_loss(scores, classes)[0], np.sum(scores.argmax(axis=1) == classes)
             for first in range(0, len(classes), _STEP_ROWS):
                 rows = slice(first, first + _STEP_ROWS)
-                local = _step(local, features[rows], classes[rows], rate, penalty)
-        values = np.concatenate([tally, tally[0] * np.column_stack([local.weights, local.intercepts]).ravel()])
+                local, size, noise = _step(local, features[rows], classes[rows], rule)
+                shrinkage += size * rule.penalty_per_row * len(classes[rows])
+                variance = _NOISE_MEMORY * variance + noise
+        moved = np.concatenate([[shrinkage], local.intercepts, local.weights.ravel(), tally[0] * variance.ravel()])
+        values = np.concatenate([tally, tally[0] * moved])
         yield pa.record_batch({"position": np.arange(len(values)), "value": values})
 
     sums = examples.mapInArrow(descend, "position bigint, value double").groupBy("position").agg(F.sum("value"))
     (n_rows, loss, n_correct), weighted = np.split(sums.toArrow().sort_by("position")[1].to_numpy(), [3])
     rows = []
     if n_rows:
+        (shrinkage,), intercepts, matrices = np.split(weighted / n_rows, [1, 1 + len(model.labels)])
+        weights, variance = matrices.reshape(2, *model.weights.shape)
+        weights = weights - np.clip(weights, -shrinkage, shrinkage)
+        weights[np.abs(weights) < rule.min_evidence * np.sqrt(variance / n_rows)] = 0
         measures = (int(n_rows), loss / n_rows, n_correct / n_rows)
-        for label, row in zip(model.labels.tolist(), weighted.reshape(len(model.labels), -1) / n_rows):
-            rows.append((update_no, model.name, model.version, label, row[-1], row[:-1].tolist(), *measures))
+        classes = zip(model.labels.tolist(), intercepts.tolist(), weights.tolist())
+        rows = [(update_no, model.name, model.version, *coefficients, *measures) for coefficients in classes]
     return local_table(examples.sparkSession, rows, _UPDATE_SCHEMA)
 
 
-def _step(model: LinearModel, features: np.ndarray, classes: np.ndarray, rate: float, penalty: float) -> LinearModel:
-    """One proximal gradient step, sized by the rows' own magnitude so that pixels need no scaling."""
-    residuals = softmax_loss(model.scores(features), classes)[1]
-    size = rate / (np.sum(features**2) / len(features) + 1)
-    moved = model.weights - size * residuals.T @ features
-    # Nearly blank rows make the step huge; the cap keeps the penalty from wiping out the model then.
-    shrinkage = min(size * penalty, 1e-5 * np.abs(model.weights).max()) * len(features)
-    intercepts = model.intercepts - rate / model.width * residuals.sum(axis=0)
-    return replace(model, intercepts=intercepts, weights=moved - np.clip(moved, -shrinkage, shrinkage))
+def _step(
+    model: LinearModel, features: np.ndarray, classes: np.ndarray, rule: OnlineRule
+) -> tuple[LinearModel, float, np.ndarray]:
+    """One gradient step, its size and each weight's variance from it. The rows' own magnitude sets the size."""
+    residuals, squares = softmax_loss(model.scores(features), classes)[1], features**2
+    size = rule.learning_rate / (squares.sum() / len(features) + rule.full_scale**2)
+    intercepts = model.intercepts - rule.learning_rate / model.width * residuals.sum(axis=0)
+    moved = replace(model, intercepts=intercepts, weights=model.weights - size * residuals.T @ features)
+    return moved, size, size**2 * (residuals**2).T @ squares

@@ -14,7 +14,7 @@ from glyphline.queries.shared_sql import SCORABLE_EVENTS
 from glyphline.sources.catalog import follow_table
 from glyphline.sources.registry import Registry
 from glyphline.streaming.dead_letters import DEAD_LETTER
-from glyphline.streaming.learning import train_online, updates_table
+from glyphline.streaming.learning import OnlineRule, register_last_update, train_online, updates_table
 from glyphline.streaming.serving import PredictionSink, serve_deployed, serve_latest, serve_per_scope
 from tests import brute_force
 from tests.brute_force import Classifier
@@ -89,7 +89,7 @@ def test_retraining_adds_each_event_with_a_known_label_once(spark, odd_dir):
     brute_force.assert_is_minimiser(rows, np.vstack([features, more_features]), np.append(labels, more_labels), 0.01)
 
 
-def test_online_training_follows_a_change_and_learns_from_each_event_once(spark, scope, tmp_path):
+def test_online_training_follows_a_change_and_learns_from_each_event_once(spark, scope, registry, tmp_path):
     outdated = LinearModel(np.array([0, 2, 5]), np.zeros(3), np.eye(3, 4)[[1, 0, 2]] / 50, "main", 1)
     source, updates = scope.stream("input"), updates_table(spark, str(tmp_path / "updates"))
     for seed, n_rows in enumerate([1500, 0, 1500]):
@@ -106,3 +106,18 @@ def test_online_training_follows_a_change_and_learns_from_each_event_once(spark,
     best = np.mean(Classifier.minimiser(*blobs(1500), 0.01, steps=300).predict(unseen) == truth)
     learned = Classifier.from_rows(row for row in rows if row.update_no == 2)
     assert np.mean(learned.predict(unseen) == truth) > best - 0.03
+
+    register_last_update(registry, updates, "main", "run")
+    assert registry.roles("main") == (None, 1)
+    np.testing.assert_array_equal(registry.load("main", [1])[0].weights, learned.weights)
+
+
+@pytest.mark.parametrize(("penalty_per_row", "share_left"), [(0.01, 1), (10_000, 0)])
+def test_a_blank_image_costs_only_the_penalty_that_was_asked_for(spark, scope, tmp_path, penalty_per_row, share_left):
+    start = LinearModel(np.array([0, 1]), np.zeros(2), np.eye(2) / 50, "main", 1)
+    source, updates = scope.stream("input"), updates_table(spark, str(tmp_path / "updates"))
+    send(source, {1: "1,0 0"})
+    rule = OnlineRule(penalty_per_row=penalty_per_row)
+    train_online(source.follow(), start, updates, scope.group("learn"), rule).awaitTermination()
+    learned = Classifier.from_rows(updates.read().collect())
+    np.testing.assert_allclose(learned.weights, share_left * start.weights, rtol=1e-4)
