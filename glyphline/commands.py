@@ -2,6 +2,7 @@
 
 Streams live under ``<root>/<scope>``. A streaming command ends once it has caught up, unless it is told to
 ``keep_running``. A command with a ``run_id`` can be repeated under the same id without doing anything twice.
+A reader group has a position of its own for each source, target and model that it is used with.
 """
 
 from __future__ import annotations
@@ -15,13 +16,14 @@ from glyphline.defaults import C_VALUE, GATE_MARGIN, IMAGE_WIDTH, RETRAIN_INTERV
 from glyphline.functions.linear import LinearModel
 from glyphline.functions.records import TEXT_RECORD
 from glyphline.operators import history
-from glyphline.plans import preparation, replay, retraining, training, validation
+from glyphline.plans import bulk_validation, preparation, replay, retraining, tracing, training, validation
 from glyphline.plans.workflow import Workflow
 from glyphline.queries import evaluation, features, scoring
 from glyphline.queries import monitors as monitor_queries
 from glyphline.queries import registry as registry_queries
 from glyphline.queries import streams as stream_queries
 from glyphline.queries import training as training_queries
+from glyphline.sources.folders import Folder
 from glyphline.sources.registry import Registry, model_run
 from glyphline.sources.streams import Scope
 from glyphline.streaming import archive, dead_letters, learning, monitors, serving, transport
@@ -89,6 +91,21 @@ def print_stream(
     return [transport.print_stream(Scope(spark, root, scope), stream, group, logs, keep_running)]
 
 
+def restore_files(spark: SparkSession, root: str, scope: str, stream: str, output: str) -> str:
+    """Rebuild the text files whose lines a stream holds, as a table of pieces at OUTPUT/current."""
+    return tracing.restore_files(Scope(spark, root, scope).stream(stream), output)
+
+
+def trace_lines(
+    spark: SparkSession, root: str, scope: str, source: str, target: str, output: str, fields: str = "prediction"
+) -> str:
+    """List at OUTPUT/current what became of every line that was ingested into SOURCE and scored into TARGET."""
+    names = Scope(spark, root, scope)
+    predictions = serving.PredictionSink(names, target, tuple(fields.split(",")))
+    trace = tracing.trace_lines(names.stream(f"{source}-rejected"), predictions)
+    return Folder(spark, output).replace(trace.write.parquet).location
+
+
 def divert(
     spark: SparkSession,
     root: str,
@@ -102,7 +119,7 @@ def divert(
 ) -> Jobs:
     """Part a stream into the events that can be scored and dead letters."""
     names = Scope(spark, root, scope)
-    events, reader = names.stream(source).follow(), names.group(group, keep_running)
+    events, reader = names.stream(source).follow(), names.group(group, keep_running, source=source, target=clean)
     return [dead_letters.divert_unscorable(events, names.stream(clean), names.stream(dead), reader, width)]
 
 
@@ -117,8 +134,8 @@ def archive_stream(
 ) -> Jobs:
     """Merge a stream's examples into a table laid out by day."""
     names = Scope(spark, root, scope)
-    events, reader = names.stream(source).follow(), names.group(group, keep_running)
-    rejected = names.stream(f"{group}-rejected")
+    reader = names.group(group, keep_running, source=source, target=Folder(spark, table).uri)
+    events, rejected = names.stream(source).follow(), names.stream(f"{group}-rejected")
     return [archive.archive_examples(events, archive.example_archive(spark, table), rejected, reader)]
 
 
@@ -204,19 +221,28 @@ def validate(
 
 
 def validate_all(
-    spark: SparkSession, registry: str, table: str, run_id: str, margin: float = GATE_MARGIN, width: int = IMAGE_WIDTH
+    spark: SparkSession,
+    registry: str,
+    table: str,
+    run_id: str,
+    report: str | None = None,
+    holdout: bool = False,
+    margin: float = GATE_MARGIN,
+    width: int = IMAGE_WIDTH,
 ) -> DataFrame:
-    """Pass every model's candidate through the gate on a Parquet table; one without a rival is deployed unscored."""
-    models = Registry(spark, registry)
-    decisions = validation.validate_all_models(models, spark.read.parquet(table), run_id, margin, width)
+    """Do what validate does for every model at once, on a Parquet table of examples."""
+    models, examples = Registry(spark, registry, report_location=report), spark.read.parquet(table)
+    if not holdout:
+        return bulk_validation.validate_by_refits(models, examples, run_id, margin, width).drop("coefficients")
+    decisions = validation.validate_by_stored_weights(models, examples, run_id, margin, width)
     models.log_stages(f"{run_id}-first", history.first_promotion_steps(models.stage_log.read()))
     return decisions
 
 
-def show_report(spark: SparkSession, registry: str, model: str = SHARED_MODEL, report: str | None = None) -> None:
-    """Print a model's validation report, oldest line first."""
-    lines = Registry(spark, registry, report_location=report).reports.read()
-    for line in lines.where(lines.model_name == model).orderBy("line_id").toLocalIterator():
+def show_report(spark: SparkSession, registry: str, model: str = SHARED_MODEL, last: int = 100) -> None:
+    """Print the last lines of a model's validation report. The text files of --report hold them all."""
+    lines = Registry(spark, registry).reports.read()
+    for line in reversed(lines.where(lines.model_name == model).orderBy(lines.line_id.desc()).take(last)):
         print(line.line_text)
 
 
@@ -252,8 +278,8 @@ def predict(
     the model of its own scope where there is one.
     """
     names, models = Scope(spark, root, scope), Registry(spark, registry)
-    events, reader = names.stream(source).follow(), names.group(group, keep_running)
-    sink = serving.PredictionSink(names, target, tuple(fields.split(",")))
+    reader = names.group(group, keep_running, source=source, target=target, model=model)
+    events, sink = names.stream(source).follow(), serving.PredictionSink(names, target, tuple(fields.split(",")))
     if per_scope:
         return [serving.serve_per_scope(events, models, sink, reader)]
     return [_required(serving.serve_deployed(events, models, model, sink, reader), model)]
@@ -283,20 +309,29 @@ def workflow(
     names, models = Scope(spark, root, scope), Registry(spark, registry, report_location=report)
     events, sink = names.stream(source).follow(), serving.PredictionSink(names, target)
     steps = Workflow(models, model, training_data, validation_data, width=width)
+    reader = names.group("predict", keep_running or keep_retraining, source=source, target=target, model=model)
     if not keep_retraining:
-        return [_required(steps.run(run_id, events, sink, names.group("predict", keep_running)), model)]
+        return [_required(steps.run(run_id, events, sink, reader), model)]
     if not models.deployed(model):
         steps.retrain(run_id)
-    scorer = _required(serving.serve_latest(events, models, model, sink, names.group("predict", True)), model)
-    return [scorer, steps.keep_retraining(names.group("retrain", True), interval)]
+    scorer = _required(serving.serve_latest(events, models, model, sink, reader), model)
+    timer = names.group("retrain", True, target=Folder(spark, registry).uri, model=model)
+    return [scorer, steps.keep_retraining(timer, interval)]
 
 
 def backfill(
-    spark: SparkSession, registry: str, root: str, scope: str, source: str, table: str, model: str = SHARED_MODEL
+    spark: SparkSession,
+    registry: str,
+    root: str,
+    scope: str,
+    source: str,
+    table: str,
+    model: str = SHARED_MODEL,
+    group: str = "backfill",
 ) -> Jobs:
     """Score a stream's past events with the deployed version and upsert them into a predictions table."""
     names, deployed = Scope(spark, root, scope), _deployed(spark, registry, model)
-    reader = names.group(f"backfill-{source}-{deployed.version}")
+    reader = names.group(group, source=source, target=Folder(spark, table).uri, model=(model, deployed.version))
     return [replay.backfill(names.stream(source).follow(), deployed, replay.predictions_table(spark, table), reader)]
 
 
@@ -313,8 +348,15 @@ def train_online(
 ) -> Jobs:
     """Update a copy of the deployed weights from a stream's labelled events, saving each update to a table."""
     names, start = Scope(spark, root, scope), _deployed(spark, registry, model)
-    events, reader = names.stream(source).follow(), names.group(group, keep_running)
-    return [learning.train_online(events, start, learning.updates_table(spark, table), reader)]
+    reader = names.group(group, keep_running, source=source, target=Folder(spark, table).uri, model=model)
+    return [learning.train_online(names.stream(source).follow(), start, learning.updates_table(spark, table), reader)]
+
+
+def register_online(
+    spark: SparkSession, registry: str, table: str, run_id: str, model: str = SHARED_MODEL
+) -> DataFrame:
+    """Register the latest update of train-online as a generated version, ready to be validated."""
+    return learning.register_last_update(Registry(spark, registry), learning.updates_table(spark, table), model, run_id)
 
 
 def monitor(
@@ -334,16 +376,19 @@ def monitor(
 
     Text streams have traffic and distinct-messages. Example streams have live-precision, hourly-accuracy and
     shadow-comparison (with --registry), pixel-drift (with --training-table) and prediction-drift (with both).
+    A monitor keeps the versions that it began with: give one of a newer version a new table.
     """
     names = Scope(spark, root, scope)
-    stream = names.stream(source)
+    stream, watched = names.stream(source), []
 
     def deployed() -> LinearModel:
-        return _deployed(spark, registry, model)
+        watched.append(_deployed(spark, registry, model))
+        return watched[-1]
 
     def candidate() -> LinearModel:
         models = Registry(spark, registry)
-        return _required(models.load(model, [models.roles(model).candidate])[0], model, "generated")
+        watched.append(_required(models.load(model, [models.roles(model).candidate])[0], model, "generated"))
+        return watched[-1]
 
     def examples() -> DataFrame:
         if training_table is None:
@@ -360,7 +405,11 @@ def monitor(
         "prediction-drift": lambda: monitors.prediction_drift(stream.follow(), deployed(), examples()),
     }
     chosen = _pick(builders, name)()
-    return chosen.table(table).read() if show else [chosen.start(table, names.group(f"{source}-{name}", keep_running))]
+    if show:
+        return chosen.table(table).read()
+    versions = [(version.name, version.version) for version in watched]
+    reader = names.group(name, keep_running, source=source, target=Folder(spark, table).uri, model=versions)
+    return [chosen.start(table, reader)]
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame | str:
@@ -403,6 +452,8 @@ COMMANDS = (
     ingest,
     relay,
     print_stream,
+    restore_files,
+    trace_lines,
     divert,
     archive_stream,
     train,
@@ -419,6 +470,7 @@ COMMANDS = (
     workflow,
     backfill,
     train_online,
+    register_online,
     monitor,
     query,
 )

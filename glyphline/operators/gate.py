@@ -24,10 +24,15 @@ def passes_gate(margin: float = GATE_MARGIN) -> Column:
     return (~F.isnan(lead) & (lead >= -margin - _SLACK)).eqNullSafe(True)
 
 
+def with_model_name(examples: DataFrame) -> DataFrame:
+    """Each example once for every model that is judged on it: the shared one, and that of its scope."""
+    model_name = F.explode(F.array_distinct(F.array("scope_name", F.lit(SHARED_MODEL))))
+    return examples.select(model_name.alias("model_name"), "row_id", "label", "img")
+
+
 def score_versions(examples: DataFrame, weights: DataFrame, width: int = IMAGE_WIDTH) -> DataFrame:
     """The macro precision of every version: the shared model's on all examples, another's on those of its scope."""
-    model_name = F.explode(F.array_distinct(F.array("scope_name", F.lit(SHARED_MODEL))))
-    rows = examples.select(model_name.alias("model_name"), "row_id", "label", "img")
+    rows = with_model_name(examples)
     return macro_precision(ModelSet(weights, ["model_name"], width).confusion(rows), VERSION).drop("n_classes")
 
 
@@ -58,15 +63,13 @@ def compare_roles(
 
 def leaderboard(scores: DataFrame, log: DataFrame) -> DataFrame:
     """Rank each model's scored versions, the newer first among equals, and show their last stages."""
-    ranked = with_preceding(
-        materialize(scores.withColumn("grade", F.round("score", 9))),
-        ["model_name"],
-        ["grade", "model_version"],
-        descending=True,
-        n_better=Total(F.lit(1)),
-    )
+    graded, tie = materialize(scores.withColumn("grade", F.round("score", 9))), ["model_name", "grade"]
+    # Tied versions are ranked among themselves in slices of their own, as there may be any number of them.
+    grades = graded.groupBy(*tie).count()
+    grades = with_preceding(grades, ["model_name"], ["grade"], descending=True, n_better=Total(F.col("count")))
+    ranked = with_preceding(graded, tie, ["model_version"], descending=True, n_newer=Total(F.lit(1))).join(grades, tie)
     return ranked.join(last_stages(log), VERSION, "left").selectExpr(
-        *VERSION, "stage AS last_stage", "n_rows", "score", "int(n_better + 1) AS place"
+        *VERSION, "stage AS last_stage", "n_rows", "score", "int(n_better + n_newer + 1) AS place"
     )
 
 

@@ -79,31 +79,29 @@ def audit(log: DataFrame) -> DataFrame:
     )
 
 
-def promotion_steps(decisions: DataFrame) -> DataFrame:
-    """The stage changes that put each accepted ``candidate_version`` in the place of ``deployed_version``."""
-    steps = f"""array(
-        struct(deployed_version AS model_version, '{DEPRECATED}' AS stage),
-        struct(candidate_version AS model_version, '{VALIDATED}' AS stage),
-        struct(candidate_version AS model_version, '{DEPLOYED}' AS stage))"""
-    return (
-        decisions.where("accepted")
-        .selectExpr("model_name", f"posexplode(filter({steps}, change -> change.model_version IS NOT NULL))")
-        .selectExpr("model_name", "pos + 1 AS step", "col.*")
-    )
+def promotion_steps(decisions: DataFrame, log: DataFrame) -> DataFrame:
+    """The stage changes that make each accepted ``candidate_version`` its model's only deployed version.
+
+    The deployed versions are deprecated, highest first, and then the candidate is validated and deployed.
+    """
+    last = 2**63 - 1
+    stages = f"""CASE WHEN model_version = candidate_version THEN map({last - 1}, '{VALIDATED}', {last}, '{DEPLOYED}')
+                      WHEN stage = '{DEPLOYED}' THEN map(~model_version, '{DEPRECATED}') END"""
+    accepted = decisions.where("accepted").select("model_name", "candidate_version")
+    return last_stages(log).join(accepted, "model_name").selectExpr(*VERSION, f"explode({stages}) AS (step, stage)")
 
 
 def first_promotion_steps(log: DataFrame) -> DataFrame:
     """The stage changes that deploy the candidate of every model with nothing deployed."""
-    waiting = F.expr("deployed_version IS NULL AND candidate_version IS NOT NULL")
-    return promotion_steps(version_roles(log).withColumn("accepted", waiting))
+    waiting = version_roles(log).where("deployed_version IS NULL AND candidate_version IS NOT NULL")
+    steps = f"stack(2, 1, '{VALIDATED}', 2, '{DEPLOYED}') AS (step, stage)"
+    return waiting.selectExpr("model_name", "candidate_version AS model_version", steps)
 
 
-def takeover_steps(log: DataFrame, model_name: str, version: int) -> DataFrame:
-    """The stage changes that deploy one logged version and deprecate every other deployed one of its model."""
-    stages = f"""CASE WHEN model_version = {version} THEN map(2, '{VALIDATED}', 3, '{DEPLOYED}')
-                      WHEN stage = '{DEPLOYED}' THEN map(1, '{DEPRECATED}') END"""
-    versions = last_stages(log.where(F.col("model_name") == model_name))
-    return versions.selectExpr(*VERSION, f"explode({stages}) AS (step, stage)")
+def numbered_entries(entries: DataFrame) -> DataFrame:
+    """Some stored entries of the log, with ``step`` counting each model's from 1."""
+    counted = with_preceding(entries, ["model_name"], ["log_id"], n_earlier=Total(F.lit(1)))
+    return counted.withColumn("step", F.col("n_earlier") + 1).drop("n_earlier")
 
 
 def repair_steps(log: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from glyphline.functions.linear import LinearModel, joint_predictor
 from glyphline.operators.cross_validation import score_folds
 from glyphline.operators.folds import with_fold_in_file_order
 from glyphline.operators.gate import compare_roles, passes_gate
-from glyphline.operators.history import VERSION, promotion_steps, registration_steps, repair_steps, takeover_steps
+from glyphline.operators.history import VERSION, promotion_steps, registration_steps, repair_steps
 from glyphline.operators.metrics import confusion_counts, macro_precision
 from glyphline.operators.reports import report_lines
 from glyphline.plans.loading import load_examples
@@ -63,7 +63,7 @@ def validate_and_promote(
     return carry_out(registry, run_id, decision)
 
 
-def validate_all_models(
+def validate_by_stored_weights(
     registry: Registry, examples: DataFrame, run_id: str, margin: float = GATE_MARGIN, width: int = IMAGE_WIDTH
 ) -> DataFrame:
     """Report on and promote every model's candidate in one job, by the stored weights. Returns the decisions."""
@@ -82,7 +82,8 @@ def promote_unscored(registry: Registry, model_name: str, run_id: str) -> None:
     """Make a model's candidate its only deployed version without asking the gate, provided that it has weights."""
     [candidate] = registry.load(model_name, [registry.roles(model_name).candidate])
     if candidate:
-        steps = takeover_steps(registry.stage_log.read(), model_name, candidate.version)
+        decision = decide(registry.spark, model_name, Roles(None, candidate.version), Measure(), Measure())
+        steps = promotion_steps(decision, registry.stage_log.read())
         registry.log_stages(f"{model_run(run_id, model_name)}-takeover", steps)
 
 
@@ -122,7 +123,7 @@ def carry_out(registry: Registry, run_id: str, make_decisions: Callable[[], Data
     """Save a run's decisions, then append their report lines, then all their stage changes at once."""
     decisions = registry.decisions.append(run_id, make_decisions)
     registry.add_report_lines(run_id, report_lines(decisions))
-    registry.log_stages(f"{run_id}-promoted", promotion_steps(decisions))
+    registry.log_stages(f"{run_id}-promoted", promotion_steps(decisions, registry.stage_log.read()))
     return decisions
 
 

@@ -8,6 +8,7 @@ from glyphline.operators import history
 from glyphline.operators.gate import compare_roles
 from glyphline.operators.reports import past_comparisons, report_lines, with_report_fields
 from glyphline.operators.sparsity import sparsity
+from glyphline.plans.bulk_validation import validate_by_refits
 from glyphline.queries.shared import RUN_ID, trial_registry
 from glyphline.sources.catalog import read_table
 from glyphline.sources.registry import Registry
@@ -65,14 +66,23 @@ def promote_first_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def promote_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the deployed version of every model whose candidate passes the gate."""
     registry = trial_registry(spark, data_dir)
-    return registry.log_stages(RUN_ID, history.promotion_steps(_decisions(registry, data_dir))).selectExpr(*_STEPS)
+    steps = history.promotion_steps(_decisions(registry, data_dir), registry.stage_log.read())
+    return history.numbered_entries(registry.log_stages(RUN_ID, steps)).selectExpr(*_STEPS)
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every model's comparison to its report, whether or not the candidate passes."""
-    registry = trial_registry(spark, data_dir)
-    lines = with_report_fields(registry.add_report_lines(RUN_ID, report_lines(_decisions(registry, data_dir))))
-    return lines.selectExpr("model_name", "int(step) AS line_no", "role", "model_version", "score", "line_text")
+    registry = trial_registry(spark, data_dir, text_reports=True)
+    registry.add_report_lines(RUN_ID, report_lines(_decisions(registry, data_dir)))
+    lines, line_no = with_report_fields(registry.reported_by(RUN_ID)), "if(role = 'deployed', 1, 2) AS line_no"
+    return lines.selectExpr("model_name", line_no, "role", "model_version", "score", "line_text")
+
+
+def validate_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit, score and report every model's candidate and deployed version, and promote the candidates that pass."""
+    registry = trial_registry(spark, data_dir, text_reports=True)
+    versions = validate_by_refits(registry, read_table(spark, data_dir, "validation_examples"), RUN_ID)
+    return versions.select("model_name", "role", *versions.drop("model_name", "role").columns)
 
 
 def finish_interrupted_promotions(spark: SparkSession, data_dir: str) -> DataFrame:

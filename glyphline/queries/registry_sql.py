@@ -85,11 +85,16 @@ PROMOTE_FIRST_VERSION = f"""WITH {REGISTRY}
            unnest(['VALIDATED', 'DEPLOYED']) AS stage
     FROM roles WHERE deployed_version IS NULL AND candidate_version IS NOT NULL"""
 
-PROMOTE_REPLACEMENT = f"""{VERSION_SCORES}
-    SELECT model_name, unnest([1, 2, 3]) AS step,
-           unnest([deployed_version, candidate_version, candidate_version]) AS model_version,
-           unnest(['DEPRECATED', 'VALIDATED', 'DEPLOYED']) AS stage
-    FROM comparisons WHERE accepted"""
+PROMOTE_REPLACEMENT = f"""{VERSION_SCORES},
+    changes AS (
+        SELECT model_name, 0 AS phase, model_version, 'DEPRECATED' AS stage
+        FROM last_stages JOIN comparisons USING (model_name) WHERE accepted AND last_stages.stage = 'DEPLOYED'
+        UNION ALL
+        SELECT model_name, unnest([1, 2]), candidate_version, unnest(['VALIDATED', 'DEPLOYED'])
+        FROM comparisons WHERE accepted)
+    SELECT model_name, (row_number() OVER (PARTITION BY model_name ORDER BY phase, model_version DESC))::int AS step,
+           model_version, stage
+    FROM changes"""
 
 REPORTED_SCORES = f"""{VERSION_SCORES}
     SELECT model_name, unnest([1, 2]) AS line_no, unnest(['deployed', 'generated']) AS role,

@@ -35,9 +35,10 @@ def deployed_and_candidate(spark: SparkSession, data_dir: str) -> list[LinearMod
     return models if all(models) else None
 
 
-def trial_registry(spark: SparkSession, data_dir: str) -> Registry:
+def trial_registry(spark: SparkSession, data_dir: str, text_reports: bool = False) -> Registry:
     """A registry that starts from the folder's history and keeps its own changes in working space."""
-    return Registry(spark, scratch_location(spark, "registry"), history=data_dir)
+    location = scratch_location(spark, "registry")
+    return Registry(spark, location, data_dir, f"{location}/reports" if text_reports else None)
 
 
 def trial_scope(spark: SparkSession) -> Scope:

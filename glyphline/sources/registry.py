@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from glyphline.functions.linear import LinearModel, models_from_rows
 from glyphline.functions.times import utc_now
 from glyphline.operators.history import VERSION, last_stages, version_roles
 from glyphline.sources.catalog import SCHEMAS
+from glyphline.sources.reports import TextReports
 from glyphline.sources.tables import AppendTable
 
 FIT_SCHEMA = (
@@ -29,6 +31,10 @@ DECISION_SCHEMA = (
     "model_name string, deployed_version bigint, candidate_version bigint, n_rows bigint, deployed_score double, "
     "candidate_score double, deployed_objective double, candidate_objective double, accepted boolean"
 )
+REFIT_SCHEMA = (
+    "model_name string, model_version bigint, role string, n_test bigint, coefficients array<double>, "
+    "objective double, score double"
+)
 
 
 def model_run(run_id: str, model_name: str) -> str:
@@ -46,23 +52,25 @@ class Roles(NamedTuple):
 class Registry:
     """The registry kept in a data folder. ``history`` names another one that it continues without changing it.
 
-    Reports live with the other tables unless ``report_location`` puts them elsewhere.
+    With ``report_location``, the reports are also kept there as plain text.
     """
 
     def __init__(
         self, spark: SparkSession, location: str, history: str | None = None, report_location: str | None = None
     ):
-        def table(name: str, own_location: str | None = None) -> AppendTable:
+        def table(name: str) -> AppendTable:
             earlier = f"{history}/{name}.parquet" if history else None
-            return AppendTable(spark, own_location or f"{location}/{name}.parquet", SCHEMAS[name], earlier)
+            return AppendTable(spark, f"{location}/{name}.parquet", SCHEMAS[name], earlier)
 
         self.spark, self.location = spark, location
         self.versions = table("model_versions")
         self.weights = table("model_weights")
         self.stage_log = table("stage_log")
-        self.reports = table("report_lines", report_location)
+        self.reports = table("report_lines")
+        self.text_reports = TextReports(spark, report_location) if report_location else None
         # What each run computed is saved before it is acted on, so that a retry acts on the same result.
         self.fits = AppendTable(spark, f"{location}/fits.parquet", FIT_SCHEMA)
+        self.refits = AppendTable(spark, f"{location}/refits.parquet", REFIT_SCHEMA)
         self.decisions = AppendTable(spark, f"{location}/decisions.parquet", DECISION_SCHEMA)
 
     def set_aside_location(self, run_id: str, data_set: str) -> str:
@@ -115,10 +123,20 @@ class Registry:
         entries = changes.selectExpr("model_name", "bigint(step) AS step", "model_version", "stage")
         return _append_in_order(self.stage_log, run_id, entries.withColumn("logged_at", utc_now()), "log_id")
 
-    def add_report_lines(self, run_id: str, lines: DataFrame) -> DataFrame:
-        """Append ``(model_name, step, line_text)`` rows to the reports, and return the new lines."""
-        entries = lines.selectExpr("model_name", "bigint(step) AS step", "line_text")
-        return _append_in_order(self.reports, run_id, entries, "line_id")
+    def add_report_lines(self, run_id: str, lines: DataFrame) -> None:
+        """Append ``(model_name, step, line_text)`` rows to the reports. New text reports start with the older lines."""
+        earlier, entries = self.reports.read(), lines.selectExpr("model_name", "bigint(step) AS step", "line_text")
+        added = _append_in_order(self.reports, run_id, entries, "line_id")
+        if self.text_reports:
+            if not self.text_reports.folder.names():
+                self.text_reports.append("earlier.lines", earlier.join(added, "line_id", "left_anti"))
+            self.text_reports.append(run_id, added)
+
+    def reported_by(self, run_id: str) -> DataFrame:
+        """``(model_name, line_text)`` of the lines that a run has appended, from the text reports if there are any."""
+        if self.text_reports:
+            return self.text_reports.read(run_id)
+        return self.spark.read.parquet((self.reports.folder / run_id).location).select("model_name", "line_text")
 
     def copy_to(self, location: str) -> None:
         """Start a new registry that holds this one's tables in a single append each.
@@ -132,7 +150,9 @@ class Registry:
             getattr(target, table).append("copied", getattr(self, table).read)
 
     def _next_versions(self, fits: DataFrame, run_id: str) -> DataFrame:
-        known = self.versions.read().select("model_name", "model_version")
+        """A number is taken even if only the weights or the log know it, or two versions would merge."""
+        tables = (table.read().select(*VERSION) for table in (self.versions, self.weights, self.stage_log))
+        known = reduce(DataFrame.union, tables)
         return (
             known.unionByName(fits.select("model_name", "c_value"), allowMissingColumns=True)
             .groupBy("model_name")

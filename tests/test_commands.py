@@ -47,8 +47,21 @@ def test_the_whole_chain(spark, run, tmp_path, capsys):
     guesses = [float(json.loads(line)["message"]) for line in capsys.readouterr().out.splitlines()]
     assert sorted(guesses) == sorted(registry.deployed("main").predict(features))
 
-    run(f"monitor --name hourly-accuracy {models} {names} --source digits --table {tmp_path}/accuracy")
-    assert spark.read.parquet(f"{tmp_path}/accuracy/*").first().accuracy > 0.8
+    run(f"trace-lines {names} --source digits --target guesses --output {tmp_path}/trace")
+    trace = spark.read.parquet(f"{tmp_path}/trace/current").orderBy("line_no").collect()
+    assert [line.outcome for line in trace] == ["corrupt", *["scored"] * 90, "unscorable"]
+    assert [line.prediction for line in trace[1:-1]] == registry.deployed("main").predict(features).tolist()
+    for name in ("first", "second"):
+        run(f"backfill {models} {names} --source digits --table {tmp_path}/{name}")
+        assert spark.read.parquet(f"{tmp_path}/{name}/*").count() == 90
+        run(f"archive-stream {names} --source digits --table {tmp_path}/archive --group {name}")
+        assert spark.read.parquet(f"{tmp_path}/archive").count() == 91
+
+    for table in ("accuracy", "another"):
+        run(f"monitor --name hourly-accuracy {models} {names} --source digits --table {tmp_path}/{table}")
+        assert spark.read.parquet(f"{tmp_path}/{table}", recursiveFileLookup=True).first().accuracy > 0.8
+    with pytest.raises(ValueError, match="kept by a monitor of another"):
+        run(f"monitor --name hourly-accuracy {models} {names} --source guesses --table {tmp_path}/accuracy")
     run(f"monitor --name hourly-accuracy {models} {names} --source digits --table {tmp_path}/accuracy --show")
     assert "hour_start" in capsys.readouterr().out
     run(f"query --name deployment_history --data-dir {tmp_path}/models --output {tmp_path}/periods")
@@ -62,7 +75,7 @@ def test_a_copied_registry_can_be_repaired_retrained_and_promoted(spark, run, od
     run(f"repair-registry {models} --run-id repair")
     run(f"train-warm {models} --table {odd_dir}/train_examples.parquet --run-id warm")
     assert registry.roles("main") == (4, 5)
-    run(f"validate-all {models} --table {odd_dir}/validation_examples.parquet --run-id nightly")
+    run(f"validate-all {models} --table {odd_dir}/validation_examples.parquet --run-id nightly --holdout")
     assert registry.deployed("main").version == 5
     run(f"show-report {models}")
     assert capsys.readouterr().out.splitlines()[-1].startswith("generated model version: 5 scores: 0.")

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,15 +10,16 @@ from pyspark.sql import functions as F
 
 from glyphline.operators import history
 from glyphline.operators.reports import past_comparisons
-from glyphline.plans import retraining, validation
+from glyphline.plans import bulk_validation, retraining, validation
 from glyphline.plans.validation import Measure
 from glyphline.queries import evaluation_sql, registry_sql
 from glyphline.queries import registry as queries
+from glyphline.session import local_table
 from glyphline.sources.catalog import read_table
 from glyphline.sources.registry import Registry, Roles, model_run
 from tests import brute_force
 from tests.brute_force import Classifier
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, run_sql
 from tests.helpers import Interrupted, blobs, examples_csv, examples_table, interrupt, logged, save_version, write_files
 
 GOOD = {0: [1.0, 0, 0, 0], 2: [0, 1.0, 0, 0], 5: [0, 0, 1.0, 0]}
@@ -29,6 +31,10 @@ def report_of(registry: Registry) -> list[str]:
     return [row.line_text for row in sorted(registry.reports.read().collect())]
 
 
+def text_report(location: Path) -> list[str]:
+    return "".join(path.read_text() for path in sorted(location.glob("*/model_name=main/*.txt"))).splitlines()
+
+
 @pytest.mark.parametrize(
     ("deployed", "candidate", "accepted"),
     [
@@ -71,7 +77,8 @@ def test_the_first_version_is_deployed_unscored_and_a_poor_one_is_only_reported(
     data = write_files(tmp_path / "data", {"a.csv": examples_csv(features, labels)})
     validation.validate_and_promote(registry, data, "main", "second", method="holdout", width=4)
     assert logged(registry) == [*FIRST_DEPLOYED, (2, "GENERATED")]
-    [reported] = past_comparisons(spark.read.parquet(f"{tmp_path}/reports/*")).collect()
+    [reported] = past_comparisons(registry.reports.read()).collect()
+    assert text_report(tmp_path / "reports") == report_of(registry)
     scores = [
         brute_force.macro_precision(labels, Classifier(list(w), 0, list(w.values())).predict(features))
         for w in (GOOD, BAD)
@@ -131,16 +138,72 @@ def test_all_models_are_validated_in_one_job(spark, odd_dir, tmp_path):
     registry = Registry(spark, str(tmp_path), history=odd_dir)
     n_entries, n_lines = registry.stage_log.read().count(), registry.reports.read().count()
     for _ in range(2):
-        decisions = validation.validate_all_models(
+        decisions = validation.validate_by_stored_weights(
             registry, read_table(spark, odd_dir, "validation_examples"), "nightly"
         )
     rows = assert_matches_sql(
         decisions.drop("deployed_objective", "candidate_objective"), evaluation_sql.COMPARE_MODELS, odd_dir
     )
-    assert registry.stage_log.read().count() == n_entries + 3 * sum(row.accepted for row in rows)
+    n_changes = len(run_sql(registry_sql.PROMOTE_REPLACEMENT, odd_dir).fetchall())
+    assert registry.stage_log.read().count() - n_entries == n_changes >= 3 * sum(row.accepted for row in rows)
     assert registry.reports.read().count() == n_lines + 2 * len(rows)
 
 
+def test_all_models_are_refitted_reported_and_promoted_once(spark, odd_dir, tmp_path, monkeypatch):
+    registry = Registry(spark, str(tmp_path), odd_dir, f"{tmp_path}/reports")
+    examples, earlier_lines = read_table(spark, odd_dir, "validation_examples"), registry.reports.read().collect()
+    waiting = history.version_roles(registry.stage_log.read()).dropna(subset="candidate_version").collect()
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(registry, "log_stages", interrupt)
+        bulk_validation.validate_by_refits(registry, examples, "nightly")
+    results = [sorted(bulk_validation.validate_by_refits(registry, examples, "nightly").collect()) for _ in range(2)]
+    found = {(row.model_name, row.model_version): row for row in results[0]}
+    assert results[0] == results[1] and len(found) == sum(2 - (row.deployed_version is None) for row in waiting)
+
+    c_values = {row[:2]: row.c_value for row in registry.versions.read().collect()}
+    all_rows = brute_force.read_rows(odd_dir, "validation_examples")
+    for name, deployed, candidate, _ in waiting:
+        if deployed is None:
+            assert found[name, candidate][2:] == ("generated", None, None, None, None, None, "DEPLOYED")
+            continue
+        features, labels = brute_force.usable([row for row in all_rows if name in ("main", row["scope_name"])])
+        test, (old, new) = brute_force.folds(labels) == 0, (found[name, deployed], found[name, candidate])
+        for row in (old, new):
+            assert row.n_test == test.sum() and (row.coefficients is None) == (len(set(labels[~test])) < 2)
+            if row.coefficients:
+                matrix = np.reshape(row.coefficients, (-1, 197))
+                refit = Classifier(np.unique(labels[~test]), matrix[:, 0], matrix[:, 1:])
+                fitted_on = features[~test], labels[~test], c_values.get(row[:2], 0.01)
+                assert row.objective == pytest.approx(refit.objective(*fitted_on))
+                assert row.objective <= 1.01 * Classifier.minimiser(*fitted_on).objective(*fitted_on)
+                predictions = refit.predict(features[test])
+                assert row.score == pytest.approx(brute_force.macro_precision(labels[test], predictions))
+            score = "nan" if row.score is None else row.score
+            assert row.report_line == f"{row.role} model version: {row.model_version} scores: {score}"
+        passes = new.score is not None and new.score >= old.score - 0.5
+        stages = ("DEPRECATED", "DEPLOYED") if passes else ("DEPLOYED", "GENERATED")
+        assert (old.final_stage, new.final_stage) == stages
+
+    own_lines = [row.line_text for row in sorted(earlier_lines) if row.model_name == "main"]
+    added = sorted(row.report_line for row in results[0] if row.model_name == "main")
+    assert text_report(tmp_path / "reports") == own_lines + added
+
+
+def test_any_model_name_has_a_text_report_of_its_own(spark, tmp_path):
+    names = ["", "~", "a/b", "A b+c", "50%25", "é*=.", "__HIVE_DEFAULT_PARTITION__"]
+    registry = Registry(spark, str(tmp_path), report_location=f"{tmp_path}/reports")
+    lines = [(name, 1, f"on {name}") for name in names]
+    registry.add_report_lines("run", local_table(spark, lines, "model_name string, step int, line_text string"))
+    assert sorted(registry.reported_by("run").collect()) == sorted((name, f"on {name}") for name in names)
+
+
+def test_a_new_version_does_not_reuse_a_number_that_only_the_log_knows(spark, registry):
+    schema = "model_name string, step int, model_version bigint, stage string"
+    registry.log_stages("dangling", local_table(spark, [("main", 1, 7, "DEPRECATED")], schema))
+    save_version(registry, "first", GOOD)
+    assert registry.roles("main") == (None, 8)
+
+
 def test_report_lines_read_back_as_their_scores(spark, odd_dir):
     lines = queries.validation_report(spark, odd_dir)
     assert assert_matches_sql(lines.drop("line_text"), registry_sql.REPORTED_SCORES, odd_dir)

@@ -1,6 +1,7 @@
 """The solver against independent minimisers, and the operators that fit many models."""
 
 from collections import Counter
+from datetime import datetime, time, timedelta
 
 import numpy as np
 import pytest
@@ -265,3 +266,31 @@ def test_a_stopped_fit_goes_on_from_its_last_save(spark, tmp_path, monkeypatch):
     )
     passes = len(trials)
     assert refit() == rows and len(trials) == passes
+
+
+def test_the_penalty_report_matches_refits_by_brute_force(spark, odd_dir):
+    features, labels = brute_force.usable(brute_force.read_rows(odd_dir, "train_examples"))
+    rows, folds = queries.select_penalty(spark, odd_dir).collect(), brute_force.folds(labels)
+    assert [row.c_value for row in rows] == [0.001, 0.01, 0.1] and sum(row.chosen for row in rows) == 1
+    for row in rows:
+        objectives, scores = [], []
+        for test in (folds == fold for fold in range(5)):
+            exact = Classifier.minimiser(features[~test], labels[~test], row.c_value)
+            objectives.append(exact.objective(features[~test], labels[~test], row.c_value))
+            scores.append(brute_force.macro_precision(labels[test], exact.predict(features[test])))
+        assert row.mean_objective == pytest.approx(np.mean(objectives), rel=0.01)
+        assert row.mean_score == pytest.approx(np.mean(scores), abs=0.05)
+
+
+def test_each_weekly_version_matches_a_fit_by_brute_force(spark, odd_dir):
+    examples = brute_force.read_rows(odd_dir, "train_examples")
+    unseen, truth = brute_force.usable(brute_force.read_rows(odd_dir, "validation_examples"))
+    weeks = sorted(queries.periodic_retrain(spark, odd_dir).collect())
+    assert len(weeks) > 1 and [week.model_version for week in weeks] == list(range(1, len(weeks) + 1))
+    for week in weeks:
+        end = datetime.combine(week.week_start, time()) + timedelta(days=7)
+        features, labels = brute_force.usable([row for row in examples if (row["collected_at"] or datetime.min) < end])
+        exact = Classifier.minimiser(features, labels, 0.01)
+        assert week.n_train == len(labels)
+        assert week.objective == pytest.approx(exact.objective(features, labels, 0.01), rel=0.01)
+        assert week.score == pytest.approx(brute_force.macro_precision(truth, exact.predict(unseen)), abs=0.05)
