@@ -31,7 +31,9 @@ def overlapping_shards(vectors: DataFrame, shard_size: int, overlap: int, reach:
     until none is left. A vector is a *member* of its ``overlap`` nearest shards, ranked from 1. It also *visits* any
     other whose centroid is within the squared distance ``reach``, so a clump that fills several is searched whole.
     """
-    placed = materialize(vectors.selectExpr("vec_id", "embedding", "shard", "0D AS distance", "true AS is_member", "1 AS rank"))
+    placed = materialize(
+        vectors.selectExpr("vec_id", "embedding", "shard", "0D AS distance", "true AS is_member", "1 AS rank")
+    )
     nearest_first = Window.partitionBy("vec_id").orderBy(F.desc("is_member"), "distance", "shard")
     while not (crowded := broadcast_if_small(shard_sizes(placed).where(F.col("n_members") > shard_size))).isEmpty():
         placed = placed.drop("rank")

@@ -18,7 +18,9 @@ BLOCKS = CONTAINERS | PROSE | set(
 )
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # Tags, ARIA roles, and words of a class or id, by which a page says that something is not its article.
 _FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
 _FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())

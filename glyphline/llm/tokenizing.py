@@ -94,9 +94,8 @@ class TextEncoder:
 
     def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         tokenize, stems = self._tokenizer.model.tokenize, " ".join(words).translate(self._spellings).split(" ")
-        return _in_a_row(
-            [token.id for token in tokenize(stem)] + self._mark_ids.get(word[-1], []) for word, stem in zip(words, stems)
-        )
+        marks = (self._mark_ids.get(word[-1], []) for word in words)
+        return _in_a_row([token.id for token in tokenize(stem)] + mark for stem, mark in zip(stems, marks))
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         return _in_a_row(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)

@@ -47,7 +47,9 @@ def build_graph(points: np.ndarray, degree: int, beam: int, alpha: float, dice:
     return graph
 
 
-def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> np.ndarray:
+def robust_prune(
+    points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
+) -> np.ndarray:
     """Take each node's nearest candidate, drop those that are ``alpha`` times nearer to that one, and repeat."""
     rows, nearby = np.arange(len(nodes)), points[candidates]
     distances = 1 - (nearby @ points[nodes, :, None])[:, :, 0]
@@ -61,7 +63,9 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray,
     return chosen
 
 
-def greedy_search(points: np.ndarray, graph: np.ndarray, starts: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
+def greedy_search(
+    points: np.ndarray, graph: np.ndarray, starts: np.ndarray, queries: np.ndarray, beam: int
+) -> np.ndarray:
     """The ``beam`` nearest nodes that each query finds by always expanding its nearest unexpanded one."""
     found = np.full((len(queries), beam), -1)
     scores = np.full(found.shape, -np.inf, np.float32)

@@ -49,7 +49,8 @@ def test_arrays_survive_parcels_and_files(tmp_path):
 def test_components_of_a_chain_a_star_and_a_tangle(spark):
     dice = np.random.default_rng(0)
     chain = dice.permutation(60).tolist()
-    links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 400)), *dice.integers(-50, 0, (40, 2)).tolist()]
+    links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 400))]
+    links += dice.integers(-50, 0, (40, 2)).tolist()
     roots = smallest_reachable({node for link in links for node in link}, links)
     found = connected_components(local_table(spark, links, "one bigint, other bigint")).collect()
     assert sorted(found) == sorted((node, root) for node, root in roots.items() if node != root)

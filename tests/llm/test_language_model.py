@@ -70,7 +70,8 @@ def test_stirling_ratios_of_many_customers_are_close_to_exact():
     tables = np.array([1, 10, 100, 500, 1500])
     exact = np.exp(np.diff(log_stirling(2000, 0.8))[tables])
     np.testing.assert_allclose(StirlingRatios(0.8)(np.full(5, 2000), tables)[2:], exact[2:], rtol=0.03)
-    np.testing.assert_allclose(StirlingRatios(0.8)(np.array([9]), np.array([4])), np.exp(np.diff(log_stirling(9, 0.8))[4]))
+    few = StirlingRatios(0.8)(np.array([9]), np.array([4]))
+    np.testing.assert_allclose(few, np.exp(np.diff(log_stirling(9, 0.8))[4]))
 
 
 def test_odd_and_very_long_texts_are_counted_exactly_over_many_shards(spark):

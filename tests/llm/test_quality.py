@@ -24,7 +24,8 @@ def test_the_weights_behind_noisy_preferences_are_recovered():
     dice, weights = np.random.default_rng(0), np.array([2.0, -1.0, 0.0])
     differences = dice.normal(size=(50_000, 3))
     first_wins = dice.random(50_000) < 1 / (1 + np.exp(-differences @ weights))
-    np.testing.assert_allclose(fit_preferences(np.where(first_wins[:, None], differences, -differences)), weights, atol=0.06)
+    fitted = fit_preferences(np.where(first_wins[:, None], differences, -differences))
+    np.testing.assert_allclose(fitted, weights, atol=0.06)
 
 
 def test_unlabelled_odd_and_very_long_texts_are_scored(spark):
@@ -32,7 +33,8 @@ def test_unlabelled_odd_and_very_long_texts_are_scored(spark):
     verdicts = [*VERDICTS, (31, 1), (0, None), (3, 7), (None, 0), (999, 1)]
     scores = classify_quality(awkward(documents(spark, texts)), with_clashes(labels(spark, verdicts)), threshold=0.3)
     rows = scores.collect()
-    assert len(rows) == 3 * len(texts) and all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
+    assert len(rows) == 3 * len(texts)
+    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     found = by_id(scores.dropna().distinct(), "predicted", "score")
     assert [found[doc_id][0] for doc_id in range(62)] == [1] * 30 + [0] * 30 + [1, 0]
     assert found[62] == found[63] == found[64]

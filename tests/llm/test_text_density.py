@@ -53,13 +53,14 @@ def test_the_composite_density_follows_its_formula():
     measure(nodes := parse_page("<div><p>twelve chars</p><p>some<a>link</a></p></div><a>elsewhere</a>"))
     box = nodes[1]
     assert (box.chars, box.link_chars, box.tags, box.links) == (20, 4, 3, 1)
-    assert box.density == pytest.approx(20 / 3 * math.log(20 / 4 * 3 / 1, math.log(20 / 16 * 4 + 13 / 29 * 20 + math.e)))
+    base = math.log(20 / 16 * 4 + 13 / 29 * 20 + math.e)
+    assert box.density == pytest.approx(20 / 3 * math.log(20 / 4 * 3 / 1, base))
     assert box.density_sum == pytest.approx(sum(child.density for child in box.children))
 
 
 def test_odd_deep_and_very_long_pages(spark):
     long = prose(300_000, 1)
-    cases = [(None, ""), ("", ""), ("<div>" * 20_000 + "deep", "deep"), (f"<p>{long}", long), (STORY, TEXT), (STORY, TEXT)]
+    cases = [(None, ""), ("", ""), ("<div>" * 20_000 + "deep", "deep"), (f"<p>{long}", long), *[(STORY, TEXT)] * 2]
     pages = local_table(spark, [(None, None, page) for page, _ in cases], "page_id bigint, url string, html string")
     assert_same_rows(extract_main_text(with_clashes(pages)).collect(), [(None, None, text) for _, text in cases])
     assert extract_main_text(pages.limit(0)).collect() == []
