@@ -85,13 +85,13 @@ def near_duplicate_vectors(embeddings: DataFrame, min_cosine: float, index: Grap
         .join(copies, "vec_id", "left")
         .withColumn("node", F.coalesce("original", "vec_id"))
         .join(broadcast_if_small(counts.toDF("node", "n_links").join(components, "node", "left")), "node", "left")
-        .selectExpr("vec_id", "zeroifnull(n_links) + coalesce(weight, 1) - 1 AS n_links", "nvl(root, node) AS component_id")
+        .selectExpr("vec_id", "nvl(n_links, 0) + nvl(weight, 1) - 1 AS n_links", "nvl(root, node) AS component_id")
         .withColumns({"kept": F.col("vec_id") == F.col("component_id"), "recall": F.lit(recall)})
     )
 
 
 def _collapse_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct usable vectors as ``vec_id, embedding, shard, weight``; and ``vec_id, original, weight`` of copies."""
+    """Distinct usable vectors as ``vec_id, embedding, shard, weight``, and copies as ``vec_id, original, weight``."""
     usable = rows.where(
         "label IS NOT NULL AND exists(embedding, x -> x != 0)"
         " AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))"
@@ -122,7 +122,9 @@ def _search_shards(vectors: DataFrame, min_cosine: float, index: GraphIndex) ->
     placed = placed.join(nodes, "vec_id").join(broadcast_if_small(shard_sizes(placed)), "shard")
     members = for_each_tile(placed.where("is_member"))
     visitors = placed.where("NOT is_member").withColumn("tile", F.expr("pmod(xxhash64(vec_id), n_tiles)"))
-    members, visitors = (side.repartition(width, "shard", "tile").groupBy("shard", "tile") for side in (members, visitors))
+    # Spark cannot cogroup two views of one table unless each has columns of its own.
+    sides = (side.toDF(*side.columns).repartition(width, "shard", "tile") for side in (members, visitors))
+    members, visitors = (side.groupBy("shard", "tile") for side in sides)
     return members.cogroup(visitors).applyInArrow(partial(_search, min_cosine, index), _FOUND_SCHEMA)
 
 
