@@ -88,7 +88,8 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     adaptive execution splits hot keys.
     """
     stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    # One task counts, and stops at the limit, so this takes no shuffle.
+    return F.broadcast(stored) if stored.coalesce(1).limit(max_rows + 1).count() <= max_rows else stored
 
 
 def collect_bounded(summary: DataFrame, max_rows: int, what: str) -> list[Row]:
