@@ -8,12 +8,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glyphline.session import broadcast_if_small, local_table, materialize
+from glyphline.session import broadcast_if_small, local_table, materialize, shuffle_width
 
 # A greater mean is drawn as a sum of equal parts, so exp(-mean) never underflows. Beyond this many copies, the
 # tail of one part is smaller than the spacing of the uniform numbers.
 _MAX_PART_MEAN = 8
 _MAX_PART_COPIES = 44
+# The task that reads a document makes this many copies at most. More are dealt out in lots of that size.
+_LOT_COPIES = 256
 
 
 def source_rates(
@@ -67,13 +69,14 @@ def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
         uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("count"), "row.doc_id", part), 11) / 2.0**53
         return F.size(F.filter("cumulative", lambda probability: probability <= uniform))
 
+    may_be_many = not rates.where(f"rate > {_LOT_COPIES}").isEmpty()
     copies = F.aggregate(F.expr("sequence(1L, parts)"), F.lit(0), lambda total, part: total + copies_in(part))
     return (
         documents.drop("copy_no", "shuffle_key")
         .select("source", F.struct("*").alias("row"))
         .join(broadcast_if_small(tables.withColumnRenamed("source", "name")), F.expr("source <=> name"))
         .select("row", copies.alias("copies"))
-        .transform(lambda counted: _numbered_copies(counted, seed))
+        .transform(lambda counted: _numbered_copies(counted, seed, may_be_many))
         .orderBy("shuffle_key", "doc_id", "copy_no")
     )
 
@@ -81,13 +84,23 @@ def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
 def with_shuffle_keys(mixed: DataFrame, seed: int = 0) -> DataFrame:
     """Give a mix that was stored without ``copy_no`` and ``shuffle_key`` the ones it had, and so its order."""
     counted = mixed.select(F.struct("*").alias("row")).groupBy("row").agg(F.count("*").cast("int").alias("copies"))
-    return _numbered_copies(counted, seed)
-
-
-def _numbered_copies(counted: DataFrame, seed: int) -> DataFrame:
-    copy_no = F.explode(F.expr("slice(sequence(0, copies), 1, copies)")).alias("copy_no")
+    may_be_many = not mixed.groupBy("doc_id").count().where(f"count > {_LOT_COPIES}").isEmpty()
+    return _numbered_copies(counted, seed, may_be_many)
+
+
+def _numbered_copies(counted: DataFrame, seed: int, may_be_many: bool) -> DataFrame:
+    """A tiny source with a large weight is a large part of the mix, which its own few tasks must not have to write."""
+    lots = counted.where("copies > 0").selectExpr("row", "0 AS first", "copies AS end")
+    if may_be_many:
+        dealt = (
+            lots.where(f"end > {_LOT_COPIES}")
+            .withColumn("first", F.expr(f"explode(sequence(0, end - 1, {_LOT_COPIES}))"))
+            .withColumn("end", F.expr(f"least(end, first + {_LOT_COPIES})"))
+            .repartition(shuffle_width(counted.sparkSession), "row.doc_id", "first")
+        )
+        lots = lots.where(f"end <= {_LOT_COPIES}").union(dealt)
     key = F.xxhash64(F.lit(seed), F.lit("order"), "row.doc_id", "copy_no").alias("shuffle_key")
-    return counted.select("row", copy_no).select("row.*", "copy_no", key)
+    return lots.selectExpr("row", "explode(sequence(first, end - 1)) AS copy_no").select("row.*", "copy_no", key)
 
 
 def _cumulative_probabilities(mean: Column) -> Column:

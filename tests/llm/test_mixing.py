@@ -45,6 +45,15 @@ def test_sources_reach_their_weights_and_are_shuffled_alike_under_any_partitioni
     assert with_shuffle_keys(mixed.select(corpus.columns)).orderBy("shuffle_key").collect() == rows
 
 
+def test_a_tiny_source_with_a_large_rate_gets_all_its_copies(spark):
+    corpus = local_table(spark, [(1, "x", "tiny"), (2, "y", "web")], SCHEMA)
+    mixed = mix_sources(corpus, rates(spark, {"tiny": 5000.0, "web": 9.0}))
+    rows = mixed.collect()
+    numbers = sorted(row.copy_no for row in rows if row.doc_id == 1)
+    assert numbers == list(range(len(numbers))) and len(rows) > len(numbers) == pytest.approx(5000, rel=0.05)
+    assert with_shuffle_keys(mixed.select(corpus.columns)).orderBy("shuffle_key").collect() == rows
+
+
 def test_odd_rows_are_repeated_whole(spark):
     rows = [(1, None, None), (2, "", "a"), (2, "", "a"), (None, "no id", "a")]
     rows += [(3, prose(100_000, 1), "a"), (4, "x", "b")]
