@@ -90,6 +90,8 @@ class _TreeBuilder(HTMLParser):
         if not (is_unseen or self._unseen_from):
             node.kind = attributes.get("class")
             node.is_furniture = tag in _FURNITURE_TAGS or bool(attributes) and _names_furniture(tag, attributes)
+            # An article inside another is a comment on it.
+            node.is_furniture |= tag == "article" and bool(self._depths[tag])
             self._attach(node)
         if tag not in _VOID:
             if is_unseen and not self._unseen_from:

@@ -92,10 +92,15 @@ def _article_parts(path: list[Node], threshold: float) -> list[Node]:
             return declared
     # An article that is cut into like boxes goes on in those beside the peak that reach the threshold.
     box = [node for node in path if node.chars == peak.chars and not node.is_furniture][-1]
-    if box.parent is None or not (box.kind or box.tag == "section"):
+    if box.parent is None:
         return [peak]
-    alike = (node for node in box.parent.children if (node.tag, node.kind) == (box.tag, box.kind))
-    return [peak if node is box else node for node in alike if node is box or _reaches(node, threshold)]
+    siblings, has_kin = box.parent.children, box.kind or box.tag == "section"
+    alike = (node for node in siblings if (node.tag, node.kind) == (box.tag, box.kind))
+    boxes = [node for node in alike if node is box or has_kin and _reaches(node, threshold)]
+    # The headline often stands before the box of paragraphs.
+    headlines = [node for node in siblings[: siblings.index(boxes[0])] if node.tag == "h1" and not node.link_chars]
+    has_own = any(node.tag == "h1" for node in peak.children)
+    return ([] if has_own else headlines[-1:]) + [peak if node is box else node for node in boxes]
 
 
 def _reaches(node: Node, threshold: float) -> bool:
@@ -109,7 +114,8 @@ def _is_link_list(node: Node) -> bool:
 def _text_of(root: Node, threshold: float) -> str:
     """The text below a node, without furniture and without the doubtful blocks that miss the threshold.
 
-    A block is doubtful if it is mostly links, or if it is a box that lies directly in the body.
+    A block is doubtful if it is mostly links, or if it is a box that lies directly in the body. Of an article's own
+    header, the headings stay.
     """
     texts, pending = [], root.children[::-1]
     while pending:
@@ -118,6 +124,8 @@ def _text_of(root: Node, threshold: float) -> str:
             texts.append(" ")
         elif node.tag is None:
             texts.append(node.text)
+        elif node.tag == "header" and node.parent.tag in ("article", "section"):
+            pending += [None, *(child for child in reversed(node.children) if child.tag in HEADINGS)]
         elif node.tag in BLOCKS:
             texts.append(" ")
             is_box = node.tag in CONTAINERS or node.links > 1

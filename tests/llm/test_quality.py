@@ -63,4 +63,4 @@ def test_the_report_is_right_on_labels_that_it_has_not_seen(spark, larger_dir):
     assert all(held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, (held_out, _) in found.items())
     unseen = [row for row in read_rows(larger_dir, "labels") if found[row["doc_id"]][0]]
     for label in (0, 1):
-        assert np.mean([found[row["doc_id"]][1] == label for row in unseen if row["quality"] == label]) >= 0.75
+        assert np.mean([found[row["doc_id"]][1] == label for row in unseen if row["quality"] == label]) >= 0.9

@@ -15,7 +15,8 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpus import by_id, prose, with_clashes
 
 PARAGRAPHS = [prose(40, seed) for seed in range(4)]
-STORY, TEXT = "<h1>Title</h1>" + "".join(f"<p>{text}</p>" for text in PARAGRAPHS), " ".join(["Title", *PARAGRAPHS])
+BODY = "".join(f"<p>{text}</p>" for text in PARAGRAPHS)
+STORY, TEXT = f"<h1>Title</h1>{BODY}", " ".join(["Title", *PARAGRAPHS])
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(12)) + "</ul>"
 COMMENTS = "".join(f'<div class="comment"><p>{prose(80, seed)}</p></div>' for seed in range(10, 16))
 
@@ -26,6 +27,11 @@ LAYOUTS = {
     "longer comments": f'<main><div>{STORY}</div><section id="comments">{COMMENTS}</section></main>',
     "furniture inside": f'<article>{STORY}<div class="ad">Buy</div><form>Sign up</form><div>{LINKS}</div></article>',
     "a misleading wrapper": f'<div class="has-sidebar"><div>{STORY}</div><aside>{prose(30, 9)}</aside></div>',
+    "a headline apart": f"<div>{LINKS}</div><div><h1>Title</h1><div>{BODY}</div></div>",
+    "sections": f"{LINKS}<div><h1>Title</h1><section>{BODY.replace('</p><p>', '</p></section><section><p>')}</div>",
+    "its own header": f"<header><h1>Site</h1></header><article><header><h1>Title</h1>May 5</header>{BODY}</article>",
+    "comments as articles": f"<article>{STORY}<section><article><p>{prose(300, 9)}</p></article></section></article>",
+    "all in one form": f"<form><div>{LINKS}</div><div>{STORY}</div></form>",
     "unseen parts": f'<title>No</title><div>{STORY}<script>"</p>"</script><!-- no --><p hidden>No</p></div>',
 }
 
