@@ -1,9 +1,10 @@
 """Near-duplicate documents by one-permutation MinHash, banded buckets and star-shaped candidate edges.
 
 1. Documents with equal shingle sets collapse into the one with the smallest id.
-2. Each member of a bucket is compared with the bucket's first member only, so edges are linear in its size.
-3. That misses two members that resemble each other but not the first. So in a bucket that still spans several
-   components, those members that could link at all get further stars, until no pair of components is untried.
+2. Each member of a bucket is compared with the bucket's hub only, so edges are linear in its size. The hub is the
+   member whose buckets are fullest, which is the one nearest to the text that the others vary.
+3. That misses two members that resemble each other but not the hub. So in a bucket that still spans several
+   components, the members outside the largest get stars of their own, if they could link at all.
 
 Every link is confirmed on the full sets.
 """
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glyphline.llm.arrays import owners_of
@@ -26,7 +27,8 @@ from glyphline.llm.tables import one_per_id, stores_result
 from glyphline.llm.texts import pieces
 from glyphline.session import broadcast_if_small, materialize
 
-_HUB_GROWTH = 16
+_HUB_GROWTH = 32
+_PARITY_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -62,10 +64,12 @@ def near_duplicate_groups(documents: DataFrame, rule: Resemblance = Resemblance(
         .join(copies, "doc_id", "left_anti")
         .select("doc_id", F.explode("buckets").alias("bucket"))
     )
-    hubs = members.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("size")).where("size > 1")
-    spokes = materialize(members.join(broadcast_if_small(hubs.drop("size")), "bucket").where("doc_id != hub"))
-    involved = spokes.select(F.explode(F.array("doc_id", "hub")).alias("doc_id")).distinct()
-    texts = materialize(texts.join(broadcast_if_small(involved), "doc_id", "left_semi"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    fullness = F.sum("size").over(Window.partitionBy("doc_id")).alias("fullness")
+    members = materialize(members.join(broadcast_if_small(sizes), "bucket").select("doc_id", "bucket", fullness))
+    hubs = members.groupBy("bucket").agg(F.expr("min(struct(-fullness AS emptiness, doc_id)).doc_id AS hub"))
+    spokes = materialize(members.drop("fullness").join(hubs, "bucket").where("doc_id != hub"))
+    texts = materialize(texts.join(broadcast_if_small(members.select("doc_id").distinct()), "doc_id", "left_semi"))
 
     components = connected_components(_confirmed(spokes, texts, rule))
     components = _settle_buckets(spokes.drop("hub"), components, texts, rule)
@@ -130,47 +134,59 @@ def _confirmed(candidates: DataFrame, texts: DataFrame, rule: Resemblance) -> Da
 def _settle_buckets(members: DataFrame, components: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
     """Merge components until no bucket holds two linked members of different ones.
 
-    Members take turns as hubs in a random order that all buckets share, and ever more of them at once, so the
-    passes are logarithmic in the size of a bucket. A former hub has met all that it had to, and leaves.
+    Those outside a bucket's largest component take turns as hubs, in a random order that all buckets share and
+    ever more of them at once, so the passes are logarithmic in their number. A former hub has met all that it had
+    to, and leaves. Only pairs that a bound on their overlap cannot rule out become candidates.
     """
     members = materialize(_in_mixed_buckets(members, components))
     if members.isEmpty():
         return components
     linkable = _linkable(members.select("doc_id", "component").distinct().join(texts, "doc_id"), rule)
     members = members.select("doc_id", "bucket").join(broadcast_if_small(linkable), "doc_id")
-    members = members.withColumn("turn", F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53)
+    turn = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
 
     n_hubs = _HUB_GROWTH
     while not (members := materialize(_in_mixed_buckets(members, components))).isEmpty():
-        is_hub = F.col("turn") * F.col("bucket_size") < n_hubs
-        hubs = members.where(is_hub).select("bucket", F.struct("*").alias("hub"))
+        members = members.withColumn("is_hub", F.expr("component != largest") & (turn * F.col("n_outside") < n_hubs))
+        hubs = members.where("is_hub").select("bucket", F.struct("*").alias("hub"))
         pairs = (
             members.join(hubs, "bucket")
-            .where("component != hub.component AND (turn, doc_id) > (hub.turn, hub.doc_id)")
-            .where(rule.holds(F.least("n_foreign", "hub.n_foreign"), F.col("n_shingles"), F.col("hub.n_shingles")))
+            .where("component != hub.component AND (NOT is_hub OR doc_id > hub.doc_id)")
+            .where(rule.holds(_most_shared(), F.col("n_shingles"), F.col("hub.n_shingles")))
             .select("doc_id", F.col("hub.doc_id").alias("hub"))
         )
         links = materialize(_confirmed(pairs, texts, rule))
         if not links.isEmpty():
             components = connected_components(components.union(links))
-        members, n_hubs = members.where(~is_hub).drop("component", "bucket_size"), n_hubs * _HUB_GROWTH
+        members = members.where("NOT is_hub").drop("component", "largest", "n_outside", "is_hub")
+        n_hubs *= _HUB_GROWTH
     return components
 
 
+def _most_shared() -> Column:
+    """A bound on the overlap of a member and a hub: a parity bit differs only if some shingle does."""
+    differing = " + ".join(f"bit_count(parities[{word}] ^ hub.parities[{word}])" for word in range(_PARITY_WORDS))
+    return F.expr(f"least(n_foreign, hub.n_foreign, (n_foreign + hub.n_foreign - ({differing})) div 2)")
+
+
 def _in_mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of the buckets that span several components, with ``component`` and ``bucket_size``."""
+    """The members of buckets that span several components, with their own, the ``largest`` and how many are outside."""
     placed = members.join(components.toDF("doc_id", "component"), "doc_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
-    buckets = placed.groupBy("bucket").agg(
-        F.count("*").alias("bucket_size"), (F.min("component") < F.max("component")).alias("is_mixed")
+    buckets = (
+        placed.groupBy("bucket", "component")
+        .agg(F.count("*").alias("n"))
+        .groupBy("bucket")
+        .agg(F.expr("max(struct(n, component)).component AS largest"), F.expr("sum(n) - max(n) AS n_outside"))
     )
-    return placed.join(broadcast_if_small(buckets.where("is_mixed").drop("is_mixed")), "bucket")
+    return placed.join(broadcast_if_small(buckets.where("n_outside > 0")), "bucket")
 
 
 def _linkable(texts: DataFrame, rule: Resemblance) -> DataFrame:
-    """``doc_id, n_shingles, n_foreign`` of the documents that have enough shingles in other components to link.
+    """``doc_id, n_shingles, n_foreign, parities`` of the documents with enough shingles in other components to link.
 
-    Documents that merely quote a common passage fill buckets without being alike, and end here.
+    Documents that merely quote a common passage fill buckets without being alike, and end here. Each of the
+    ``n_foreign`` shingles flips one bit of ``parities``.
     """
 
     def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,9 +197,13 @@ def _linkable(texts: DataFrame, rule: Resemblance) -> DataFrame:
 
     shingles = texts.mapInArrow(explode, "doc_id bigint, component bigint, n_shingles bigint, shingle bigint")
     spread = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_foreign"))
+    flips = (
+        f"bit_xor(shiftleft(bigint(pmod(shingle >> 6, {_PARITY_WORDS}) = {word}), int(shingle & 63)))"
+        for word in range(_PARITY_WORDS)
+    )
     return (
         shingles.join(broadcast_if_small(spread.where("is_foreign").select("shingle")), "shingle")
         .groupBy("doc_id", "n_shingles")
-        .agg(F.count("*").alias("n_foreign"))
+        .agg(F.count("*").alias("n_foreign"), F.array(*map(F.expr, flips)).alias("parities"))
         .where(rule.holds(F.col("n_foreign"), F.col("n_shingles"), F.col("n_foreign")))
     )
