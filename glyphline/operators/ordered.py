@@ -15,7 +15,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from glyphline.session import broadcast_if_small, materialize, shuffle_width
+from glyphline.operators.lookups import Lookup
+from glyphline.session import materialize, shuffle_width
 
 
 class Total(NamedTuple):
@@ -114,9 +115,9 @@ def as_of_join(
     """
     if changes.groupBy(key).count().where(f"count > {max_periods}").isEmpty():
         until = F.lead(time).over(Window.partitionBy(key).orderBy(time))
-        periods = changes.select(F.col(key).alias("_key"), F.col(time).alias("_since"), until.alias("_until"), value)
-        covers = F.expr(f"{key} = _key AND _since <= {time} AND ({time} < _until OR _until IS NULL)")
-        return facts.join(broadcast_if_small(periods), covers, "left").select(*facts.columns, value)
+        periods = Lookup(changes.select(key, F.col(time).alias("_since"), until.alias("_until"), value), [key])
+        covers = f"_since <= {time} AND ({time} < _until OR _until IS NULL)"
+        return periods.attach(facts, covers).drop("_since", "_until")
 
     moments = facts.select(key, time).unionByName(changes.select(key, time, value), allowMissingColumns=True)
     timeline = (
@@ -126,4 +127,4 @@ def as_of_join(
     )
     filled = with_preceding(materialize(timeline), [key], ["seconds"], earlier=Nearest(F.col(value)))
     values = filled.select(key, time, F.coalesce(value, "earlier").alias(value))
-    return facts.join(broadcast_if_small(values), [key, time], "left").select(*facts.columns, value)
+    return Lookup(values, [key, time]).attach(facts)

@@ -24,7 +24,8 @@ from glyphline.streaming.transport import publish
 
 def stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the text events to a named stream, and return what a reader of that stream gets."""
-    return _published(follow_table(spark, data_dir, "text_events")).drop("payload")
+    events = follow_table(spark, data_dir, "text_events")
+    return _published(events).select(events.columns)
 
 
 def relay_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

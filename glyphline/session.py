@@ -88,8 +88,12 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     adaptive execution splits hot keys.
     """
     stored = materialize(rows)
-    # One task counts, and stops at the limit, so this takes no shuffle.
-    return F.broadcast(stored) if stored.coalesce(1).limit(max_rows + 1).count() <= max_rows else stored
+    return F.broadcast(stored) if has_at_most(stored, max_rows) else stored
+
+
+def has_at_most(stored: DataFrame, max_rows: int) -> bool:
+    """Count a stored table without a shuffle, in one task that stops at the limit."""
+    return stored.coalesce(1).limit(max_rows + 1).count() <= max_rows
 
 
 def collect_bounded(summary: DataFrame, max_rows: int, what: str) -> list[Row]:

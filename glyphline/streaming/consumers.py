@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from glyphline.operators.lookups import Lookup
 from glyphline.operators.positions import saved_positions
-from glyphline.session import broadcast_if_small
 from glyphline.sources.streams import ReaderGroup, Stream
 from glyphline.sources.tables import AppendTable, UpsertTable
 
@@ -34,11 +34,11 @@ def deliver_from_commits(
     starts = AppendTable(spark, f"{positions_location}/{group.name}/starts", _STARTS).append(
         "first-start", lambda: committed.selectExpr("scope_name", "last_event_id AS start_position")
     )
-    starts = broadcast_if_small(starts)
+    starts = Lookup(starts, ["scope_name"])
 
     def deliver(batch: DataFrame, batch_name: str) -> None:
         due = F.expr("(event_id <= start_position) IS NOT TRUE")
-        marked = batch.join(starts, "scope_name", "left").withColumn("due", due)
+        marked = starts.attach(batch).withColumn("due", due)
         output.append(marked.where("due"), batch_name)
         received = marked.groupBy("scope_name", "start_position").agg(
             F.expr("count_if(due) AS n_new"), F.expr("max(event_id) FILTER (WHERE due) AS highest")

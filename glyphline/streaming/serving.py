@@ -12,9 +12,10 @@ from glyphline.defaults import IMAGE_WIDTH, SHARED_MODEL
 from glyphline.functions.linear import LinearModel
 from glyphline.functions.records import RecordSchema
 from glyphline.operators.history import VERSION, deployed_weights
+from glyphline.operators.lookups import Lookup
 from glyphline.operators.model_sets import ModelSet, SizeLimits
 from glyphline.operators.scoring import scoring_verdict, with_example, with_prediction
-from glyphline.session import broadcast_if_small, materialize
+from glyphline.session import materialize
 from glyphline.sources.registry import Registry
 from glyphline.sources.streams import ReaderGroup, Scope, Stream
 from glyphline.streaming.dead_letters import append_or_divert
@@ -92,8 +93,8 @@ def serve_per_scope(
     """
     weights = materialize(deployed_weights(registry.stage_log.read(), registry.weights.read()))
     models = ModelSet(weights, VERSION, width, limits)
-    own = broadcast_if_small(weights.selectExpr("model_name AS scope_name", "model_version AS own_version").distinct())
-    shared_name, shared_version = own.where(F.col("scope_name") == SHARED_MODEL).first() or (None, None)
+    own = Lookup(weights.select(*VERSION).distinct().toDF("scope_name", "own_version"), ["scope_name"])
+    shared_name, shared_version = own.rows.where(F.col("scope_name") == SHARED_MODEL).first() or (None, None)
     has_own = F.col("own_version").isNotNull()
     choice = {
         "model_name": F.when(has_own, F.col("scope_name")).otherwise(shared_name),
@@ -103,7 +104,7 @@ def serve_per_scope(
     def score_batch(batch: DataFrame, batch_name: str) -> None:
         # Rows are numbered as they are read, before any shuffle, so that a retried task numbers them alike.
         rows = with_example(batch).drop("payload").withColumn("row_id", F.monotonically_increasing_id())
-        scored = models.predict(rows.join(own, "scope_name", "left").withColumns(choice))
+        scored = models.predict(own.attach(rows).withColumns(choice))
         faulty = batch.withColumn("verdict", scoring_verdict(F.col("payload"), width)).where("verdict != 'ok'")
         sink.append(scored.withColumn("verdict", F.lit("ok")).unionByName(faulty, allowMissingColumns=True), batch_name)
 

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from glyphline.operators.lookups import Lookup
 from glyphline.session import brief_scratch, broadcast_if_small, collect_bounded, local_table, scratch_location
 from glyphline.sources.folders import Folder
 from glyphline.sources.streams import Scope
@@ -60,6 +61,14 @@ def test_only_small_tables_are_broadcast_or_fetched(spark):
         collect_bounded(spark.range(3), 2, "ids")
 
 
+@pytest.mark.parametrize("max_rows", [1, 9])
+def test_a_hot_key_finds_its_row_once_whether_or_not_the_table_is_broadcast(spark, max_rows):
+    facts = spark.range(0, 60, numPartitions=6).selectExpr("id", "if(id < 3, nullif(id, 0), 9) AS key")
+    rows = local_table(spark, [(1, "one"), (9, "hot"), (5, "unused")], "key bigint, name string")
+    found = Lookup(rows, ["key"], max_rows, task_rows=15).attach(facts, "id != 59").orderBy("id").collect()
+    assert [row.name for row in found] == [None, "one", None, *["hot"] * 56, None]
+
+
 def test_brief_scratch_removes_only_the_folders_made_inside_it(spark):
     earlier = Folder(spark, scratch_location(spark, "earlier"))
     with brief_scratch():
