@@ -34,6 +34,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Left alone, these give every job 200 state stores, and a task of its own to every file that is listed.
+_WIDTH_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
 
 
 class Scope:
@@ -144,7 +146,7 @@ class ReaderGroup:
         writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", self.checkpoint)
         spark = rows.sparkSession
         # A query copies the session's settings when it starts.
-        with lend_settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_width(spark))}):
+        with lend_settings(spark, _STATE_SETTINGS | dict.fromkeys(_WIDTH_SETTINGS, str(shuffle_width(spark)))):
             return writer.trigger(**trigger).foreachBatch(handle_batch).start()
 
 
