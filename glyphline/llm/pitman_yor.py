@@ -196,7 +196,8 @@ def _deliver(
     parcels: DataFrame, handle: Callable[[_Step, pa.Table], pa.Table], step: _Step, schema: str = PARCEL_SCHEMA
 ) -> DataFrame:
     """Hand every address its parcels. The tasks are heavy for their bytes, which adaptive execution cannot see."""
-    n_tasks = max(shuffle_width(parcels.sparkSession), step.routing.n_shards)
+    width = shuffle_width(parcels.sparkSession)
+    n_tasks = min(max(width, step.routing.n_shards), 4 * width)
     return parcels.repartition(n_tasks, "address").groupBy("address").applyInArrow(per_group(handle, step), schema)
 
 
