@@ -2,6 +2,9 @@
 
 The data folder holds the tables ``documents``, ``labels`` and ``benchmark``. Each stage works on all that the one
 before it kept, and its result is stored before the next one starts.
+
+Every stage reads texts of any length whole, drops columns other than those of ``documents`` whatever their names,
+passes a null ``lang``, ``source`` or ``n_chars`` on as it is, and turns no rows into no rows.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a ranker learnt from ``labels`` rejects. Without labels, all stay.
 
-    Like each of the filters, it returns the document columns only, one row per id and none without an id.
+    Like each of the filters, it keeps no row without an id, and of rows that share one that with the greatest text.
     Null and empty texts are judged like any other.
     """
     scores = classify_quality(_documents(docs), read_corpus_table(spark, sf_dir, "labels"), QUALITY_THRESHOLD)
@@ -47,7 +50,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw one shuffled epoch that weighs each source, null included, by the square root of its size.
 
-    Copies keep their id. A source with nothing but null and empty texts has no size, and is left out.
+    Copies keep their id, and rows that share or lack an id draw alike. A source with nothing but null and empty
+    texts has no size, and is left out.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return mix_sources(docs, source_rates(docs)).select(*DOCUMENT_COLUMNS)
@@ -56,7 +60,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, location: str | None = None) -> DataFrame:
     """Write every copy as token ids in the order of the mix, and return where each lies in the files.
 
-    A null or empty text is just its end id, and rows without an id are left out.
+    A null or empty text is just its end id. Repeated rows are all written, and rows without an id are left out.
     """
     if location and Folder(spark, location).exists():
         return read_token_documents(spark, location, with_ids=False)
