@@ -2,10 +2,11 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.helpers import interrupt
-from tests.llm.corpus import edited, prose
+from tests.llm.corpus import ODD_TEXTS, awkward, documents, edited, prose
 
 SCHEMAS = {
     "documents": {
@@ -51,5 +52,19 @@ def test_each_stage_acts_on_what_the_last_one_kept_and_a_rerun_repeats_none(spar
     assert corpus_pipeline.run(spark, data_dir, output).orderBy("start").collect() == written
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_every_stage_takes_odd_rows(spark, tmp_path, name, stage):
+    texts, data_dir = [*ODD_TEXTS, prose(100_000, 1)], write_corpus(tmp_path, benchmark=[(None, prose(20, 2))])
+    docs = documents(spark, texts).selectExpr("*", "string(NULL) lang", "string(NULL) source", "bigint(NULL) n_chars")
+    rows = stage(spark, awkward(docs), data_dir).collect()
+    expected = [(doc_id, text, None, None, None) for doc_id, text in enumerate(texts)]
+    if name == "token_ids":
+        assert sorted(row.doc_id for row in rows) == sorted([*range(len(texts))] * 2)
+    elif name == "mixing":
+        assert rows and {row for row in rows if row.doc_id is not None} <= set(expected)
+    else:
+        assert sorted(rows) == [row for row in expected if (name, row[1]) != ("near_duplicates", "One")]
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
