@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glyphline.llm.arrays import combine, offsets_of, owners_of, ranges, run_bounds, window_hashes
@@ -30,6 +30,8 @@ from glyphline.session import broadcast_if_small, materialize, shuffle_width
 
 MAX_SEEDS_TOGETHER = 1024
 
+# Of as many seeds as may stay together, about this many are in the sample that finds the frequent anchors.
+_SAMPLED_PER_PIECE = 16
 _ANCHOR_SCHEMA = "anchor bigint, doc_id bigint, position int, n_left smallint, n_right smallint"
 _SEED_SCHEMA = "anchor bigint, piece int, doc_id bigint, position int, n_left smallint, flanks string"
 _FINDING_SCHEMA = "doc_id bigint, start int, end int, anchor bigint, fingerprint bigint"
@@ -99,12 +101,19 @@ def _seeds(texts: DataFrame, widths: _Widths, max_together: int) -> DataFrame:
 
 @stores_result
 def _seed_places(texts: DataFrame, widths: _Widths, max_together: int) -> DataFrame:
+    """Every anchor is counted exactly, in one shuffle. A sample only says which are so frequent as to be dealt out."""
     anchors = materialize(texts.mapInArrow(partial(_winnow, widths=widths), _ANCHOR_SCHEMA))
-    repeated = broadcast_if_small(anchors.groupBy("anchor").count().where("count > 1"))
-    n_pieces = F.ceil(F.col("count") / max_together)
-    piece = F.when(n_pieces > 1, 1 + F.pmod(F.xxhash64("doc_id", "position"), n_pieces)).otherwise(0).cast("int")
-    place = F.struct("position", "n_left", "n_right", piece.alias("piece"))
-    return anchors.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_list(place).alias("places"))
+    stride = max(max_together // _SAMPLED_PER_PIECE, 1)
+    sample = anchors.where(f"pmod(xxhash64(position, doc_id), {stride}) = 0")
+    sizes = sample.groupBy("anchor").agg(F.expr(f"ceil(count(*) * {stride} / {max_together}) AS n_pieces"))
+    return (
+        anchors.join(broadcast_if_small(sizes.where("n_pieces > 1")), "anchor", "left")
+        .withColumn("piece", F.expr("int(zeroifnull(1 + pmod(xxhash64(doc_id, position), n_pieces)))"))
+        .withColumn("n_together", F.count("*").over(Window.partitionBy("anchor", "piece")))
+        .where("piece > 0 OR n_together > 1")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("position", "n_left", "n_right", "piece")).alias("places"))
+    )
 
 
 def _winnow(batches: Iterable[pa.RecordBatch], widths: _Widths) -> Iterator[pa.RecordBatch]:
