@@ -119,7 +119,8 @@ def _search_shards(vectors: DataFrame, min_cosine: float, index: GraphIndex) ->
     )
     nodes = materialize(united.join(vectors.select("vec_id", "weight"), "vec_id"))
 
-    placed = placed.join(nodes, "vec_id").join(broadcast_if_small(shard_sizes(placed)), "shard")
+    # A shard may have lost all its members to nearer ones, and then its visitors have nothing to find.
+    placed = placed.join(nodes, "vec_id").join(broadcast_if_small(shard_sizes(placed).where("n_members > 0")), "shard")
     members = for_each_tile(placed.where("is_member"))
     visitors = placed.where("NOT is_member").withColumn("tile", F.expr("pmod(xxhash64(vec_id), n_tiles)"))
     # Spark cannot cogroup two views of one table unless each has columns of its own.
