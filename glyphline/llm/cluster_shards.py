@@ -16,7 +16,6 @@ from glyphline.llm.tables import per_group
 from glyphline.llm.vamana import unit_rows
 from glyphline.session import broadcast_if_small, materialize
 
-SAMPLE_SIZE = 8192
 TILE_ROWS = 2048
 
 _MAX_CHILDREN = 256
@@ -24,10 +23,10 @@ _TARGET_FILL = 0.4
 _LLOYD_STEPS = 6
 
 
-def overlapping_shards(vectors: DataFrame, shard_size: int, overlap: int, reach: float) -> DataFrame:
+def overlapping_shards(vectors: DataFrame, shard_size: int, overlap: int, reach: float, sample_size: int) -> DataFrame:
     """``vec_id, embedding, shard, rank, is_member`` from vectors that start in one ``shard`` each.
 
-    A shard with more than ``shard_size`` members is split around centroids fitted on about ``SAMPLE_SIZE`` of them,
+    A shard with more than ``shard_size`` members is split around centroids fitted on about ``sample_size`` of them,
     until none is left. A vector is a *member* of its ``overlap`` nearest shards, ranked from 1. It also *visits* any
     other whose centroid is within the squared distance ``reach``, so a clump that fills several is searched whole.
     """
@@ -38,7 +37,7 @@ def overlapping_shards(vectors: DataFrame, shard_size: int, overlap: int, reach:
     while not (crowded := broadcast_if_small(shard_sizes(placed).where(F.col("n_members") > shard_size))).isEmpty():
         placed = placed.drop("rank")
         moving = placed.join(crowded, "shard")
-        sample = moving.where(f"is_member AND pmod(xxhash64(vec_id, shard), n_members) < {SAMPLE_SIZE}")
+        sample = moving.where(f"is_member AND pmod(xxhash64(vec_id, shard), n_members) < {sample_size}")
         fit = per_group(_fit_centroids, overlap, shard_size)
         centroids = sample.groupBy("shard").applyInArrow(fit, "shard bigint, n_tiles bigint, centroids binary")
         children = (

@@ -36,13 +36,17 @@ _FOUND_SCHEMA = "vec_id bigint, n_links bigint, root bigint"
 
 @dataclass(frozen=True)
 class GraphIndex:
-    """The shape of the index, and the audit: that many vectors, chosen by hash, are searched by brute force."""
+    """The shape of the index, and the two samples that are chosen by hash.
+
+    A shard's centroids are fitted on ``centroid_sample`` vectors, and ``audit_size`` are searched by brute force.
+    """
 
     shard_size: int = 1024
     overlap: int = 3
     degree: int = 16
     beam: int = 24
     alpha: float = 1.2
+    centroid_sample: int = 8192
     audit_size: int = 2048
     min_recall: float = 0.9
 
@@ -106,7 +110,7 @@ def _collapse_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _search_shards(vectors: DataFrame, min_cosine: float, index: GraphIndex) -> DataFrame:
     """Per shard and linked vector: the weight of the links counted there, and the smallest id they lead to."""
     width = shuffle_width(vectors.sparkSession)
-    placed = overlapping_shards(vectors, index.shard_size, index.overlap, reach=2 * (1 - min_cosine))
+    placed = overlapping_shards(vectors, index.shard_size, index.overlap, 2 * (1 - min_cosine), index.centroid_sample)
     edges = (
         placed.where("is_member")
         .repartition(width, "shard")
