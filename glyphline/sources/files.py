@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from glyphline.defaults import IMAGE_WIDTH
 from glyphline.functions.numbers import NUMBER, SMALL_NUMBER, is_number, none_overflows
 from glyphline.functions.records import EXAMPLE_RECORD, RecordSchema, has_sound_quoting, split_fields, undouble_quotes
-from glyphline.session import broadcast_if_small
+from glyphline.session import BROADCAST_ROWS, broadcast_if_small, has_at_most, materialize
 from glyphline.sources.catalog import follow_files, streamable
 from glyphline.sources.folders import Folder
 from glyphline.sources.task_files import open_file, tasks_can_open
@@ -132,9 +132,8 @@ def check_headed_lines(lines: DataFrame, headers: DataFrame | None = None) -> Da
     ``field_count`` or ``bad_label``. ``headers``, as from ``first_lines``, spares the search for them.
     """
     line, fields = F.col("line_text"), F.col("fields")
-    headers = _earliest_lines(lines) if headers is None else headers
     bound = (
-        lines.join(broadcast_if_small(_header_layouts(headers)), "file_path")
+        _with_layout(lines, _earliest_lines(lines) if headers is None else headers)
         .where("NOT header_ok OR md5(line_text) != header_digest")
         # A generator splits each line once; a projection would be copied into every filter on a field.
         .withColumn("fields", F.explode(F.array(split_fields(line))))
@@ -171,6 +170,14 @@ def _first_line(path: str) -> bytes:
     return bytes(head + chunk[: end.start()] if chunk else head).removeprefix(codecs.BOM_UTF8)
 
 
+def _with_layout(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Join each file's layout to its lines. Those of a split stay together and in order, even through a shuffle."""
+    layouts = materialize(_header_layouts(headers))
+    if has_at_most(layouts, BROADCAST_ROWS):
+        return lines.join(F.broadcast(layouts), "file_path")
+    return lines.join(layouts.hint("merge"), "file_path").sortWithinPartitions("file_path", "line_id")
+
+
 def _header_layouts(headers: DataFrame) -> DataFrame:
     """One row of fixed size per file, saying where its header puts the two columns."""
     header = F.col("header")

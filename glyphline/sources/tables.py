@@ -97,7 +97,7 @@ class UpsertTable:
 
     def _refresh(self) -> None:
         """Find the layers that no other covers. The folder is listed only if it has a layer not yet known."""
-        if (self.folder / (_LAYER % (self._next_number(), self._next_number()))).exists():
+        if not self._layers or (self.folder / (_LAYER % (self._next_number(), self._next_number()))).exists():
             layers = (tuple(map(int, name.split("-"))) for name in self.folder.names())
             for first, last in sorted(layers, key=lambda layer: (layer[1], -layer[0])):
                 self._note_layer(first, last)

@@ -63,7 +63,9 @@ def test_wide_cells_keep_their_positions(spark, tmp_path):
     assert_same_rows(reasons.collect(), [("too_many_cells",), ("bad_cell",)])
 
 
-def test_examples_keep_file_order_when_files_are_split_across_tasks(spark, tmp_path):
+@pytest.mark.parametrize("few_files", [1, 2])
+def test_examples_keep_file_order_when_files_are_split_across_tasks(spark, tmp_path, monkeypatch, few_files):
+    monkeypatch.setattr("glyphline.sources.files.BROADCAST_ROWS", few_files)
     labels = np.random.default_rng(0).choice([9, 4, 0, 7], 600, p=[0.6, 0.3, 0.095, 0.005]).tolist()
 
     def content(first: int) -> str:
