@@ -134,9 +134,8 @@ class Registry:
 
     def reported_by(self, run_id: str) -> DataFrame:
         """``(model_name, line_text)`` of the lines that a run has appended, from the text reports if there are any."""
-        if self.text_reports:
-            return self.text_reports.read(run_id)
-        return self.spark.read.parquet((self.reports.folder / run_id).location).select("model_name", "line_text")
+        lines = self.spark.read.parquet((self.reports.folder / run_id).location).select("model_name", "line_text")
+        return self.text_reports.read(run_id, lines) if self.text_reports else lines
 
     def copy_to(self, location: str) -> None:
         """Start a new registry that holds this one's tables in a single append each.

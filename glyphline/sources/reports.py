@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphline.session import shuffle_width
@@ -17,23 +17,27 @@ class TextReports:
 
     def append(self, run_id: str, lines: DataFrame) -> None:
         """Write ``(line_id, model_name, line_text)`` rows, unless that run has done so already."""
-        # A folder name cannot hold every text, and Spark would take an empty one for null.
-        name = F.concat(F.url_encode("model_name"), F.expr("if(model_name = '', '~', '')")).alias("model_name")
         ordered = (
-            lines.select(name, "line_id", "line_text")
+            lines.select(_folder_name().alias("model_name"), "line_id", "line_text")
             .repartitionByRange(shuffle_width(self.spark), "model_name", "line_id")
             .sortWithinPartitions("model_name", "line_id")
         )
         self.folder.commit(self._name_of(run_id), ordered.drop("line_id").write.partitionBy("model_name").text)
 
-    def read(self, run_id: str) -> DataFrame:
-        """``(model_name, line_text)`` as one run wrote them."""
+    def read(self, run_id: str, models: DataFrame) -> DataFrame:
+        """``(model_name, line_text)`` as one run wrote them, for each ``model_name`` in a table."""
         lines = self.spark.read.text((self.folder / self._name_of(run_id)).location, recursiveFileLookup=True)
-        # The name was encoded here, once more as a folder name, and a third time as part of a URI.
-        encoded = F.regexp_extract("_metadata.file_path", r"/model_name=([^/~]*)~?/[^/]*\z", 1)
-        name = F.url_decode(F.regexp_replace(encoded, "%25(25)?", "%"))
-        return lines.select(name.alias("model_name"), F.col("value").alias("line_text"))
+        folder = F.regexp_extract("_metadata.file_path", r"/model_name=([^/]*)/[^/]*\z", 1)
+        names = models.select("model_name", _folder_name().alias("folder")).distinct()
+        return lines.withColumn("folder", folder).join(names, "folder").selectExpr("model_name", "value AS line_text")
 
     def _name_of(self, run_id: str) -> str:
         known = {name.partition("-")[2]: name for name in self.folder.names()}
         return known.get(run_id, f"{len(known):08d}-{checked_name(run_id)}")
+
+
+def _folder_name() -> Column:
+    """The model's name or, if that cannot name a folder, its plain characters and a digest."""
+    plain = F.expr("left(regexp_replace(model_name, '[^A-Za-z0-9._-]', ''), 100)")
+    is_plain = (plain == F.col("model_name")) & (plain != "")
+    return F.when(is_plain, plain).otherwise(F.concat_ws("~", plain, F.md5("model_name")))

@@ -190,7 +190,7 @@ def test_all_models_are_refitted_reported_and_promoted_once(spark, odd_dir, tmp_
 
 
 def test_any_model_name_has_a_text_report_of_its_own(spark, tmp_path):
-    names = ["", "~", "a/b", "A b+c", "50%25", "é*=.", "__HIVE_DEFAULT_PARTITION__"]
+    names = ["", "~", "a/b", "A b+c", "50%25", "é*=.", "é" * 300, "__HIVE_DEFAULT_PARTITION__"]
     registry = Registry(spark, str(tmp_path), report_location=f"{tmp_path}/reports")
     lines = [(name, 1, f"on {name}") for name in names]
     registry.add_report_lines("run", local_table(spark, lines, "model_name string, step int, line_text string"))
