@@ -95,7 +95,7 @@ def build_examples(
 
 
 def read_examples(spark: SparkSession, output: str) -> DataFrame:
-    """The usable examples in the current edition of what ``build_examples`` wrote."""
+    """The usable examples that ``build_examples`` last wrote."""
     usable = Folder(spark, f"{output}/current/verdict=ok")
     return read_parquet(spark, EXAMPLES_SCHEMA, *([usable.location] if usable.exists() else []))
 

@@ -16,6 +16,7 @@ def spark():
         "tests",
         {
             "spark.master": "local[4]",
+            "spark.driver.memory": "2g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             # A zone whose clocks change within the data, to show that no result depends on it.
