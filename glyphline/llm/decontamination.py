@@ -135,7 +135,8 @@ def _shingles(rows: DataFrame, rule: Likeness, *kept: str) -> DataFrame:
 
 def _bags(passages: DataFrame, rule: Likeness) -> DataFrame:
     """``passage, size, shingle, weight``, with the weight of all occurrences of a shingle in a distinct passage."""
-    distinct = passages.select("passage", "size", "words").distinct()
+    # A passage's shingles stay together from here on, so neither this sum nor any later one shuffles them.
+    distinct = passages.groupBy("passage").agg(F.first("size").alias("size"), F.first("words").alias("words"))
     shingles = _shingles(distinct, rule, "passage", "size")
     return shingles.groupBy("passage", "size", "shingle").agg(F.sum("weight").alias("weight"))
 
