@@ -1,14 +1,18 @@
-"""Finding benchmark items in documents by SimHash, in DataFrame operations alone.
+"""Finding benchmark items in documents, with their SimHash distances, in DataFrame operations alone.
 
 Texts are lower-cased and split at everything but letters and digits. A *shingle* is a run of words and weighs its
 length, so that runs of short, common words count little. A *window* has as many shingles as some item.
 
 1. A window is skipped if too little of its weight occurs anywhere in the benchmark. That loses no match, and it
    spares nearly all windows their fingerprint.
-2. Windows and items get 64-bit SimHash fingerprints of their weighted shingles.
-3. Fingerprints are cut into blocks. Two within ``radius`` bits differ by at most ``radius // blocks`` bits in some
-   block, so an index of those variants of the items' blocks finds them all (Norouzi, Punjani and Fleet, 2012).
-4. The weighted Jaccard similarity of the two bags of shingles decides.
+2. A window is paired with an item of its size if it holds one of the item's rarest shingles. Those are so many
+   that the others weigh too little for a match, so that loses none either (Chaudhuri, Ganti and Kaushik, 2006).
+3. The weighted Jaccard similarity of the two bags of shingles decides.
+
+A pair's *distance* is the number of bits in which the 64-bit SimHash fingerprints of its weighted shingles differ.
+If only pairs within a ``radius`` are wanted, step 2 cuts fingerprints into blocks instead. Two within the radius differ
+by at most ``radius // blocks`` bits in some block, so an index of those variants of the items' blocks finds them all
+(Norouzi, Punjani and Fleet, 2012).
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from __future__ import annotations
 import itertools
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glyphline.llm.tables import broadcast_if_short, one_per_id, stores_result
@@ -27,11 +31,14 @@ _BITS = 64
 
 @dataclass(frozen=True)
 class Likeness:
-    """When a window counts as an item. Fingerprints at a similarity of 0.8 are about 10 bits apart."""
+    """When a window counts as an item.
+
+    Similarity puts no bound on the distance of two fingerprints, so setting a ``radius`` gives up some matches.
+    """
 
     shingle_words: int = 3
     min_similarity: float = 0.7
-    radius: int = 14
+    radius: int | None = None
     blocks: int = 5
 
 
@@ -39,7 +46,7 @@ class Likeness:
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, rule: Likeness = Likeness()) -> DataFrame:
     """``doc_id, item_id, similarity, distance, start_word, n_words``: each document's best window for each item.
 
-    A window matches if it is within ``radius`` and reaches ``min_similarity``, which a verbatim item always does.
+    Every window that reaches ``min_similarity`` matches, at any distance unless the rule sets a ``radius``.
     The earliest window wins a tie. A window may be cut short by the end of its document.
 
     Null and blank texts, and texts or items with fewer words than a shingle, match nothing. Texts of any length are
@@ -54,8 +61,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, rule: Likeness
 
     windows = materialize(_possible_windows(texts, item_bags, rule).withColumn("passage", _passage_key()))
     window_bags = materialize(_bags(windows, rule))
-    near = within_radius(_fingerprints(window_bags), _fingerprints(item_bags), rule.radius, rule.blocks)
-    verified = _with_similarity(near, window_bags, item_bags).where(F.col("similarity") >= rule.min_similarity)
+    pairs = _possible_pairs(window_bags, item_bags, rule)
+    verified = _with_similarity(pairs, window_bags, item_bags).where(F.col("similarity") >= rule.min_similarity)
 
     match = F.struct("similarity", (-F.col("start")).alias("earliness"), "distance", "n_words")
     return (
@@ -189,6 +196,38 @@ def _possible_windows(texts: DataFrame, item_bags: DataFrame, rule: Likeness) ->
     )
 
 
+def _possible_pairs(window_bags: DataFrame, item_bags: DataFrame, rule: Likeness) -> DataFrame:
+    """``passage, item, distance`` for the windows and items of one size that could match under the rule."""
+    windows, items = _fingerprints(window_bags), _fingerprints(item_bags)
+    if rule.radius is not None:
+        return within_radius(windows, items, rule.radius, rule.blocks)
+    sharing = window_bags.join(broadcast_if_small(_rarest_shingles(item_bags, rule)), ["size", "shingle"])
+    return (
+        sharing.select("passage", "item")
+        .distinct()
+        .join(windows, "passage")
+        .join(broadcast_if_small(items.selectExpr("passage AS item", "fingerprint AS item_fingerprint")), "item")
+        .selectExpr("passage", "item", "bit_count(fingerprint ^ item_fingerprint) AS distance")
+    )
+
+
+def _rarest_shingles(item_bags: DataFrame, rule: Likeness) -> DataFrame:
+    """``item, size, shingle`` for so many of each item's shingles that no window can match without one of them.
+
+    Taking the rarest keeps a phrase that many items share from pairing a window with them all.
+    """
+    counts = item_bags.groupBy("size", "shingle").agg(F.count("*").alias("n_items"))
+    item = Window.partitionBy("passage")
+    commonest_first = item.orderBy(F.desc("n_items"), "shingle")
+    return (
+        item_bags.join(counts, ["size", "shingle"])
+        .withColumn("needed", F.floor(F.sum("weight").over(item) * rule.min_similarity))
+        .withColumn("reached", F.sum("weight").over(commonest_first))
+        .where("reached >= needed")
+        .selectExpr("passage AS item", "size", "shingle")
+    )
+
+
 def _with_similarity(pairs: DataFrame, window_bags: DataFrame, item_bags: DataFrame) -> DataFrame:
     """Add to ``passage, item, distance`` the sum of the lesser weights over the sum of the greater ones."""
     wanted = item_bags.selectExpr("passage AS item", "shingle", "weight AS item_weight")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from glyphline.llm import queries
-from glyphline.llm.decontamination import benchmark_matches, contamination_report, within_radius
+from glyphline.llm.decontamination import Likeness, benchmark_matches, contamination_report, within_radius
 from glyphline.session import local_table
 from tests.brute_force import read_rows
 from tests.llm.corpus import ODD_TEXTS, awkward, by_id, documents, edited, prose, with_clashes
@@ -22,6 +22,11 @@ def weighted_similarity(first: list[str], second: list[str]) -> float:
     return shared / either
 
 
+def all_windows(text: str, item: str) -> list[list[str]]:
+    words = text.split()
+    return [words[start:][: len(item.split())] for start in range(len(words) - 2)]
+
+
 @pytest.mark.parametrize(("radius", "n_blocks"), [(3, 4), (14, 5)])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, radius, n_blocks):
     dice = np.random.default_rng(0)
@@ -63,12 +68,39 @@ def test_edited_items_are_found_with_their_exact_similarity(spark):
     items = [prose(50, seed) for seed in range(40)]
     texts = [f"{prose(20, 99)} {edited(item, [seed])} {prose(20, 98)}" for seed, item in enumerate(items)]
     matches = benchmark_matches(documents(spark, texts), benchmark(spark, enumerate(items))).collect()
-    assert len(matches) >= 38
+    assert len(matches) == 40
     for match in matches:
         window = texts[match.doc_id].split()[match.start_word :][: match.n_words]
         assert match.similarity == pytest.approx(weighted_similarity(window, items[match.item_id].split()))
 
 
+def test_every_window_that_reaches_the_similarity_is_found_however_far_its_fingerprint(spark):
+    # Made-up items and edits. The last item has one very long word, whose loss moves a fingerprint furthest.
+    items = [prose(12 + seed, seed) for seed in range(48)] + [f"{prose(30, 50)} {'q' * 90} {prose(30, 51)}"]
+    dice = np.random.default_rng(0)
+    copies = [(n, dice.choice(12 + n, count, replace=False)) for n in range(48) for count in (1, 2, 3) * 4]
+    copies.append((48, [30]))
+    texts = [f"{prose(5, 99)} {edited(items[n], places)} {prose(n % 3, 98)}" for n, places in copies]
+    expected = {}
+    for doc_id, (n, _) in enumerate(copies):
+        scores = [weighted_similarity(window, items[n].split()) for window in all_windows(texts[doc_id], items[n])]
+        if max(scores) >= 0.7:
+            expected[doc_id, n] = (max(scores), scores.index(max(scores)))
+
+    tables = documents(spark, texts), benchmark(spark, enumerate(items))
+    matches = benchmark_matches(*tables).collect()
+    found = {(row.doc_id, row.item_id): (row.similarity, row.start_word) for row in matches if row.similarity >= 0.7}
+    assert len(found) == len(expected) and found == expected
+    near = benchmark_matches(*tables, Likeness(radius=14)).collect()
+    assert {row for row in matches if row.distance <= 14} <= set(near) and max(row.distance for row in near) == 14
+
+
+def test_a_window_matches_all_the_items_that_are_mostly_one_template(spark):
+    items = [f"{prose(40, 1)} {prose(n_own, 10 + n_own)}" for n_own in (3, 4, 30)] + [f"{prose(40, 1)} {prose(3, 2)}"]
+    matches = benchmark_matches(documents(spark, items[:1]), benchmark(spark, enumerate(items)))
+    assert sorted(match.item_id for match in matches.collect()) == [0, 1, 3]
+
+
 def test_empty_tables_give_no_matches(spark):
     assert benchmark_matches(documents(spark, []), benchmark(spark, [(1, "a b c")])).collect() == []
     assert benchmark_matches(documents(spark, ["a b c"]), benchmark(spark, [])).collect() == []
