@@ -7,7 +7,8 @@ length, so that runs of short, common words count little. A *window* has as many
    spares nearly all windows their fingerprint.
 2. A window is paired with an item of its size if it holds one of the item's rarest shingles. Those are so many
    that the others weigh too little for a match, so that loses none either (Chaudhuri, Ganti and Kaushik, 2006).
-3. The weighted Jaccard similarity of the two bags of shingles decides.
+3. The two bags of shingles decide: their weighted Jaccard similarity, or the *share* of the item's weight that the
+   window holds. The share finds a part of an item whatever text fills the rest of the window.
 
 A pair's *distance* is the number of bits in which the 64-bit SimHash fingerprints of its weighted shingles differ.
 If only pairs within a ``radius`` are wanted, step 2 cuts fingerprints into blocks instead. Two within the radius differ
@@ -40,13 +41,20 @@ class Likeness:
     min_similarity: float = 0.7
     radius: int | None = None
     blocks: int = 5
+    min_share: float = 0.7
+
+    @property
+    def least_share(self) -> float:
+        """What any match holds of its item's weight, as a window's share is never below its similarity."""
+        return min(self.min_similarity, self.min_share)
 
 
 @stores_result
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, rule: Likeness = Likeness()) -> DataFrame:
     """``doc_id, item_id, similarity, distance, start_word, n_words``: each document's best window for each item.
 
-    Every window that reaches ``min_similarity`` matches, at any distance unless the rule sets a ``radius``.
+    Every window that reaches ``min_similarity`` or ``min_share`` matches, at any distance unless the rule sets a
+    ``radius``. The most similar one is the best, and for a partial quote it may lie below ``min_similarity``.
     The earliest window wins a tie. A window may be cut short by the end of its document.
 
     Null and blank texts, and texts or items with fewer words than a shingle, match nothing. Texts of any length are
@@ -62,7 +70,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, rule: Likeness
     windows = materialize(_possible_windows(texts, item_bags, rule).withColumn("passage", _passage_key()))
     window_bags = materialize(_bags(windows, rule))
     pairs = _possible_pairs(window_bags, item_bags, rule)
-    verified = _with_similarity(pairs, window_bags, item_bags).where(F.col("similarity") >= rule.min_similarity)
+    is_match = (F.col("similarity") >= rule.min_similarity) | (F.col("share") >= rule.min_share)
+    verified = _with_similarity(pairs, window_bags, item_bags).where(is_match)
 
     match = F.struct("similarity", (-F.col("start")).alias("earliness"), "distance", "n_words")
     return (
@@ -165,7 +174,7 @@ def _possible_windows(texts: DataFrame, item_bags: DataFrame, rule: Likeness) ->
     """
     totals = item_bags.groupBy("passage").agg(F.sum("weight").alias("total"))
     needs = item_bags.join(totals, "passage").groupBy("shingle", "size")
-    needs = broadcast_if_small(needs.agg(F.floor(F.min("total") * rule.min_similarity).alias("needed")))
+    needs = broadcast_if_small(needs.agg(F.floor(F.min("total") * rule.least_share).alias("needed")))
     hits = _shingles(texts.select("doc_id", _words().alias("words")), rule, "doc_id").join(needs, "shingle")
 
     def is_heavy(start: Column) -> Column:
@@ -221,7 +230,7 @@ def _rarest_shingles(item_bags: DataFrame, rule: Likeness) -> DataFrame:
     commonest_first = item.orderBy(F.desc("n_items"), "shingle")
     return (
         item_bags.join(counts, ["size", "shingle"])
-        .withColumn("needed", F.floor(F.sum("weight").over(item) * rule.min_similarity))
+        .withColumn("needed", F.floor(F.sum("weight").over(item) * rule.least_share))
         .withColumn("reached", F.sum("weight").over(commonest_first))
         .where("reached >= needed")
         .selectExpr("passage AS item", "size", "shingle")
@@ -229,7 +238,7 @@ def _rarest_shingles(item_bags: DataFrame, rule: Likeness) -> DataFrame:
 
 
 def _with_similarity(pairs: DataFrame, window_bags: DataFrame, item_bags: DataFrame) -> DataFrame:
-    """Add to ``passage, item, distance`` the sum of the lesser weights over the sum of the greater ones."""
+    """Add ``similarity`` and ``share``: the sum of the lesser weights over that of the greater, and of the item's."""
     wanted = item_bags.selectExpr("passage AS item", "shingle", "weight AS item_weight")
     totals = wanted.groupBy("item").agg(F.sum("item_weight").alias("item_total"))
     return (
@@ -238,5 +247,6 @@ def _with_similarity(pairs: DataFrame, window_bags: DataFrame, item_bags: DataFr
         .groupBy("passage", "item", "distance")
         .agg(F.sum("weight").alias("total"), F.sum(F.least("weight", F.zeroifnull("item_weight"))).alias("shared"))
         .join(totals, "item")
-        .selectExpr("passage", "item", "distance", "shared / (total + item_total - shared) AS similarity")
+        .withColumn("share", F.col("shared") / F.col("item_total"))
+        .selectExpr("passage", "item", "distance", "share", "shared / (total + item_total - shared) AS similarity")
     )

@@ -22,6 +22,12 @@ def weighted_similarity(first: list[str], second: list[str]) -> float:
     return shared / either
 
 
+def weighted_share(window: list[str], item: list[str]) -> float:
+    held, wanted = (Counter(zip(words, words[1:], words[2:])) for words in (window, item))
+    shared, total = (sum(n * len("".join(words)) for words, n in bag.items()) for bag in (held & wanted, wanted))
+    return shared / total
+
+
 def all_windows(text: str, item: str) -> list[list[str]]:
     words = text.split()
     return [words[start:][: len(item.split())] for start in range(len(words) - 2)]
@@ -95,6 +101,23 @@ def test_every_window_that_reaches_the_similarity_is_found_however_far_its_finge
     assert {row for row in matches if row.distance <= 14} <= set(near) and max(row.distance for row in near) == 14
 
 
+def test_most_of_an_item_is_found_inside_other_text(spark):
+    # Made-up items, of which the documents quote the start, the middle or the end.
+    items = [prose(15 + 2 * seed, seed) for seed in range(20)]
+    texts, expected = [], {}
+    for n, words in enumerate(map(str.split, items)):
+        for length in (len(words) * tenths // 10 for tenths in (3, 7, 8, 9)):
+            for start in (0, (len(words) - length) // 2, len(words) - length):
+                text = f"{prose(20, 99)} {' '.join(words[start:][:length])} {prose(20, 98)}"
+                holding = [window for window in all_windows(text, items[n]) if weighted_share(window, words) >= 0.7]
+                if holding:
+                    expected[len(texts), n] = max(weighted_similarity(window, words) for window in holding)
+                texts.append(text)
+    matches = benchmark_matches(documents(spark, texts), benchmark(spark, enumerate(items))).collect()
+    assert len(matches) == len(expected)
+    assert {(row.doc_id, row.item_id): row.similarity for row in matches} == expected
+
+
 def test_a_window_matches_all_the_items_that_are_mostly_one_template(spark):
     items = [f"{prose(40, 1)} {prose(n_own, 10 + n_own)}" for n_own in (3, 4, 30)] + [f"{prose(40, 1)} {prose(3, 2)}"]
     matches = benchmark_matches(documents(spark, items[:1]), benchmark(spark, enumerate(items)))
