@@ -86,9 +86,13 @@ def print_stream(
     group: str = "group2",
     logs: str | None = None,
     keep_running: bool = False,
+    console: bool = False,
 ) -> Jobs:
-    """Print every event of a stream to the console or, with --logs, to files."""
-    return [transport.print_stream(Scope(spark, root, scope), stream, group, logs, keep_running)]
+    """Print every event of a stream to files or, with --console, to the console.
+
+    The files lie at LOGS, by default ROOT/SCOPE/printed/STREAM/GROUP.
+    """
+    return [transport.print_stream(Scope(spark, root, scope), stream, group, logs, keep_running, console)]
 
 
 def restore_files(spark: SparkSession, root: str, scope: str, stream: str, output: str) -> str:

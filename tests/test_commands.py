@@ -43,7 +43,7 @@ def test_the_whole_chain(spark, run, tmp_path, capsys):
     assert_is_minimiser(registry.fits.read().collect(), features, labels, 0.01)
     assert Scope(spark, str(tmp_path), "site").stream("guesses-rejected").read().count() == 1
     capsys.readouterr()
-    run(f"print-stream {names} --stream guesses")
+    run(f"print-stream {names} --stream guesses --console")
     guesses = [float(json.loads(line)["message"]) for line in capsys.readouterr().out.splitlines()]
     assert sorted(guesses) == sorted(registry.deployed("main").predict(features))
 

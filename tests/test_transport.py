@@ -115,12 +115,23 @@ def test_redeliveries_are_recognised_after_a_restart(scope):
     assert scope.stream("output").read().dropna(subset="event_id").count() == 5
 
 
+def test_events_are_printed_to_files_unless_the_console_is_asked_for(spark, scope, capsys):
+    send(scope.stream("output"), {1: "a", 2: "b"})
+    for _ in range(2):
+        transport.print_stream(scope, "output").awaitTermination()
+    assert len(capsys.readouterr().out.splitlines()) == 0
+    logs = f"{scope.folder.location}/printed/output/group2"
+    assert sorted(transport.read_printed(spark, logs).collect()) == [(1, "a"), (2, "b")]
+    with pytest.raises(ValueError, match="not to both"):
+        transport.print_stream(scope, "output", log_location=logs, console=True)
+
+
 def test_the_console_gets_every_new_event_in_full(spark, scope, capsys):
     events = local_table(spark, enumerate(MESSAGES), "event_id bigint, message string")
     scope.stream("output").append(events.withColumn("payload", TEXT_RECORD.encode()), "odd")
 
     def printed() -> list[tuple]:
-        transport.print_stream(scope, "output").awaitTermination()
+        transport.print_stream(scope, "output", console=True).awaitTermination()
         return [tuple(json.loads(line).values()) for line in capsys.readouterr().out.split("\n") if line]
 
     assert printed() == list(enumerate(MESSAGES))
