@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,14 @@ from glyphline.llm.arrays import groups_of
 from glyphline.llm.cluster_shards import for_each_tile, overlapping_shards, shard_sizes, unit_embeddings
 from glyphline.llm.components import connected_components
 from glyphline.llm.tables import one_per_id, per_group, stores_result
-from glyphline.session import broadcast_if_small, materialize, shuffle_width
+from glyphline.session import broadcast_if_small, has_at_most, local_table, materialize, shuffle_width
 
 _MAX_WIDENINGS = 3
 # The walk goes on through nodes up to this many times the squared distance of a link.
 _RANGE_SLACK = 1.5
 _AUDIT_BLOCK_ROWS = 1024
+# A pass of the audit broadcasts its sample, which doubles only up to this many times the first. Passes are not limited.
+_MAX_AUDIT_GROWTH = 8
 _FOUND_SCHEMA = "vec_id bigint, n_links bigint, root bigint"
 
 
@@ -38,7 +41,8 @@ _FOUND_SCHEMA = "vec_id bigint, n_links bigint, root bigint"
 class GraphIndex:
     """The shape of the index, and the two samples that are chosen by hash.
 
-    A shard's centroids are fitted on ``centroid_sample`` vectors, and ``audit_size`` are searched by brute force.
+    A shard's centroids are fitted on ``centroid_sample`` vectors. About ``audit_size`` are searched by brute force,
+    and then more, until ``audit_linked`` of them have links or none is left.
     """
 
     shard_size: int = 1024
@@ -49,10 +53,13 @@ class GraphIndex:
     centroid_sample: int = 8192
     audit_size: int = 2048
     min_recall: float = 0.9
+    audit_linked: int = 256
 
     def __post_init__(self):
         if not 1 <= self.overlap <= min(self.shard_size // 4, 64):
             raise ValueError("The overlap must be at least 1, and at most 64 and a quarter of the shard size.")
+        if min(self.audit_size, self.audit_linked) < 1:
+            raise ValueError("The audit must ask for at least one vector, and for one that has links.")
 
 
 @stores_result
@@ -62,6 +69,7 @@ def near_duplicate_vectors(embeddings: DataFrame, min_cosine: float, index: Grap
     Vectors of one label and length are linked if found with a cosine of at least ``min_cosine``; equal ones always
     are. ``component_id`` is the smallest id reachable, and ``kept`` marks the vector that has it. ``recall`` is the
     audit's: the lower of the share of links found and its mean per vector. Failing to reach ``min_recall`` raises.
+    It is null if there was nothing to find: brute force on all vectors saw no link between unequal ones.
 
     A vector with a null label, or one that is null, empty, zero, or has a null or non-finite component, links with
     nothing. Rows without an id are left out, of rows that share one the greatest vector counts, and other columns
@@ -71,13 +79,13 @@ def near_duplicate_vectors(embeddings: DataFrame, min_cosine: float, index: Grap
         raise ValueError("The least cosine must be above 0 and at most 1.")
     rows = one_per_id(embeddings, "vec_id", "embedding", "label")
     vectors, copies = _collapse_copies(rows)
-    expected = _links_by_brute_force(vectors, min_cosine, index.audit_size)
+    expected = _audited_links(vectors, min_cosine, index)
     for _ in range(_MAX_WIDENINGS + 1):
         found = materialize(_search_shards(vectors, min_cosine, index))
         # A vector that only others found has at least that one link.
         counts = found.groupBy("vec_id").agg(F.greatest(F.sum("n_links"), F.lit(1)).alias("n_links"))
         recall = _recall(counts, expected)
-        if recall >= index.min_recall:
+        if recall is None or recall >= index.min_recall:
             break
         index = replace(index, shard_size=index.shard_size * 5 // 4 + 8, overlap=index.overlap + 2, beam=2 * index.beam)
     else:
@@ -90,7 +98,7 @@ def near_duplicate_vectors(embeddings: DataFrame, min_cosine: float, index: Grap
         .withColumn("node", F.coalesce("original", "vec_id"))
         .join(broadcast_if_small(counts.toDF("node", "n_links").join(components, "node", "left")), "node", "left")
         .selectExpr("vec_id", "nvl(n_links, 0) + nvl(weight, 1) - 1 AS n_links", "nvl(root, node) AS component_id")
-        .withColumns({"kept": F.col("vec_id") == F.col("component_id"), "recall": F.lit(recall)})
+        .withColumns({"kept": F.col("vec_id") == F.col("component_id"), "recall": F.lit(recall).cast("double")})
     )
 
 
@@ -206,11 +214,26 @@ def _local_roots(sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndar
     return roots
 
 
-def _links_by_brute_force(vectors: DataFrame, min_cosine: float, audit_size: int) -> DataFrame:
+def _audited_links(vectors: DataFrame, min_cosine: float, index: GraphIndex) -> DataFrame:
+    """``vec_id, expected`` for at least ``audit_linked`` vectors that have links, or else for all that have any.
+
+    Vectors are hashed to as many places as there are vectors, and each pass samples the next range of places.
+    """
+    n_vectors = vectors.count()
+    place = F.pmod(F.xxhash64("vec_id"), F.lit(n_vectors))
+    expected = local_table(vectors.sparkSession, [], "vec_id bigint, expected bigint")
+    start, size = 0, index.audit_size
+    while start < n_vectors and has_at_most(expected, index.audit_linked - 1):
+        sample = vectors.where(place.between(start, start + size - 1)).toArrow()
+        expected = materialize(expected.union(_links_by_brute_force(vectors, sample, min_cosine)))
+        start, size = start + size, min(2 * size, _MAX_AUDIT_GROWTH * index.audit_size)
+    return expected
+
+
+def _links_by_brute_force(vectors: DataFrame, sample: pa.Table, min_cosine: float) -> DataFrame:
     """``vec_id, expected`` for those of a sample of vectors that have links, from comparing them with all."""
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(audit_size).toArrow()
     by_label = {
-        shard: (sample["vec_id"].to_numpy()[own], unit_embeddings(sample.take(own)))
+        shard: [(block["vec_id"].to_numpy(), unit_embeddings(block)) for block in _blocks(sample, own)]
         for shard, own in groups_of(sample["shard"].to_numpy())
     }
     shared = vectors.sparkSession.sparkContext.broadcast(by_label)
@@ -218,16 +241,25 @@ def _links_by_brute_force(vectors: DataFrame, min_cosine: float, audit_size: int
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, own in groups_of(batch["shard"].to_numpy()):
-                for start in range(0, len(own) if shard in shared.value else 0, _AUDIT_BLOCK_ROWS):
-                    (ids, queries), block = shared.value[shard], batch.take(own[start : start + _AUDIT_BLOCK_ROWS])
+                for block, (ids, queries) in product(_blocks(batch, own), shared.value.get(shard, [])):
                     is_link = queries @ unit_embeddings(block).T >= min_cosine
                     is_link &= ids[:, None] != block["vec_id"].to_numpy()
-                    yield pa.record_batch({"vec_id": ids, "links": is_link @ block["weight"].to_numpy()})
+                    linked = is_link.any(axis=1)
+                    links = is_link[linked] @ block["weight"].to_numpy()
+                    yield pa.record_batch({"vec_id": ids[linked], "links": links})
+
+    counts = vectors.mapInArrow(compare, "vec_id bigint, links bigint")
+    expected = materialize(counts.groupBy("vec_id").agg(F.sum("links").alias("expected")))
+    shared.destroy()
+    return expected
+
 
-    counts = vectors.mapInArrow(compare, "vec_id bigint, links bigint").where("links > 0")
-    return materialize(counts.groupBy("vec_id").agg(F.sum("links").alias("expected")))
+def _blocks(rows: pa.Table | pa.RecordBatch, positions: np.ndarray) -> Iterator[pa.Table | pa.RecordBatch]:
+    for start in range(0, len(positions), _AUDIT_BLOCK_ROWS):
+        yield rows.take(positions[start : start + _AUDIT_BLOCK_ROWS])
 
 
-def _recall(counts: DataFrame, expected: DataFrame) -> float:
+def _recall(counts: DataFrame, expected: DataFrame) -> float | None:
     audited = expected.join(counts, "vec_id", "left").fillna(0)
-    return audited.selectExpr("least(1D, sum(n_links) / sum(expected), avg(n_links / expected))").first()[0]
+    recall = audited.selectExpr("least(sum(n_links) / sum(expected), avg(n_links / expected))").first()[0]
+    return None if recall is None else min(recall, 1.0)

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from glyphline.llm import cluster_shards, queries, vamana
+from glyphline.llm import cluster_shards, embedding_dedup, queries, vamana
 from glyphline.llm.embedding_dedup import GraphIndex, near_duplicate_vectors
 from glyphline.session import local_table
 from tests.brute_force import read_rows
@@ -70,6 +70,27 @@ def test_odd_vectors_link_with_nothing_and_chains_join(spark):
     assert by_id(near_duplicate_vectors(awkward(embeddings(spark, rows)), 0.93), *RESULT) == expected
 
 
+def test_the_audit_grows_until_it_notices_that_rare_links_were_lost(spark, monkeypatch):
+    rows = [(index, vector, 0) for index, vector in enumerate(clumps([1] * 400 + [2] * 2, 0.05, 0).tolist())]
+    narrow, search = GraphIndex(audit_size=32), embedding_dedup._search_shards
+
+    def blind_until_widened(vectors, min_cosine, index):
+        if index == narrow:
+            return local_table(spark, [], embedding_dedup._FOUND_SCHEMA)
+        return search(vectors, min_cosine, index)
+
+    monkeypatch.setattr(embedding_dedup, "_search_shards", blind_until_widened)
+    result = near_duplicate_vectors(embeddings(spark, rows), 0.93, narrow)
+    assert (result.where("n_links > 0").count(), result.first().recall) == (4, 1.0)
+    assert by_id(result, *RESULT) == by_brute_force(rows, 0.93)
+
+
+def test_recall_is_null_without_a_link_to_measure_it_on(spark):
+    rows = [(index, vector, 0) for index, vector in enumerate(np.eye(4).tolist())]
+    result = near_duplicate_vectors(embeddings(spark, rows), 0.93, GraphIndex(audit_size=1))
+    assert [row.recall for row in result.collect()] == [None] * 4 and dict(result.dtypes)["recall"] == "double"
+
+
 def test_no_vectors_give_no_rows(spark):
     assert near_duplicate_vectors(embeddings(spark, []), 0.93).collect() == []
 
