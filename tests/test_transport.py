@@ -1,5 +1,6 @@
 """Streams under restarts, replays and several jobs at once. The corrupt events are made up for the tests."""
 
+import gzip
 import json
 import os
 from datetime import date, datetime
@@ -60,6 +61,44 @@ def test_lines_keep_their_numbers_and_ids_however_files_are_split_and_come_back_
     assert restored.collect() == [(text.count("\n"), text) for text in texts.values()]
 
 
+def test_many_small_files_are_listed_and_published_by_few_tasks(spark, scope, tmp_path):
+    source, settings = write_files(tmp_path / "in", {f"{n}.txt": f"{n}\n" for n in range(400)}), spark.conf.getAll
+    job = transport.ingest_text(scope, source, "input", keep_running=True)
+    try:
+        job.processAllAvailable()
+        assert spark.streams.get(job.id) is not None
+    finally:
+        job.stop()
+    assert payloads(scope.stream("input")) == sorted(map(str, range(400)))
+    assert len(scope.stream("input").read().inputFiles()) <= 5
+    tracker = spark.sparkContext.statusTracker()
+    stage_ids = (stage for run in tracker.getJobIdsForGroup(job.runId) for stage in tracker.getJobInfo(run).stageIds)
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stage_ids) if stage) <= 16
+    assert spark.conf.getAll == settings
+
+
+def test_a_file_gives_the_same_events_whether_it_counts_as_small_or_large(spark, scope, tmp_path, monkeypatch):
+    # The broken UTF-8 is made up for the test.
+    contents = {
+        "ends.txt": "a\r\nb\rc\n\r\r\n d\x0b\x0c\x1c\x85\u2028e\0\r",
+        "marked [1]{a,b}*?.txt": "\ufeff\ufeffa\n\ufeffb",
+        "only mark.txt": "\ufeff",
+        "k=v/50%20 +#\\.txt": "\ufeff\n",
+        "empty.txt": "",
+        "broken.txt": b"\xff\xfe\n\xc3",
+        "long.txt": "".join(f"line {n}\r\n" for n in range(200)),
+        "packed.txt.gz": gzip.compress(b"x\ny\n"),
+    }
+    source, found = write_files(tmp_path / "in", contents), []
+    for small_bytes in (0, 100, 10_000):
+        monkeypatch.setattr("glyphline.sources.files.SMALL_FILE_BYTES", small_bytes)
+        with lend_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+            transport.ingest_text(scope, source, f"up-to-{small_bytes}").awaitTermination()
+        events = scope.stream(f"up-to-{small_bytes}").read().selectExpr("*", "hex(payload)")
+        found.append(events.orderBy("file_path", "line_no").collect())
+    assert len(found[0]) == 213 and found[0] == found[1] == found[2]
+
+
 def test_two_relays_under_one_group_name_both_keep_running(scope):
     relays = {name: transport.relay(scope, name, f"{name}-copy", keep_running=True) for name in "ab"}
     try:
