@@ -8,10 +8,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from glyphline.functions.matrices import feature_matrix, row_groups
+from glyphline.functions.matrices import byte_pixels, feature_matrix, row_groups
 
 BLOCK_ROWS = 2_000
 BLOCK_SCHEMA = "shard int, parts array<bigint>, labels array<bigint>, dtype string, features binary"
+# Blocks and their sums are such large rows that Spark's usual batches would hand a worker hundreds at once.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 20)}
 _COLUMNS = pa.schema(
     {
         "shard": pa.int32(),
@@ -35,8 +37,8 @@ def pack_blocks(rows: pa.Table, width: int) -> pa.Table:
     Rows whose values are all bytes, as pixels usually are, are stored as such.
     """
     matrix, valid = feature_matrix(rows["features"], width)
-    as_bytes = np.clip(matrix, 0, 255).astype(np.uint8)
-    kept = rows.drop_columns("features").filter(valid).append_column("exact", [(as_bytes == matrix).all(axis=1)])
+    as_bytes, is_exact = byte_pixels(matrix)
+    kept = rows.drop_columns("features").filter(valid).append_column("exact", [is_exact])
     parts, labels, blocks = kept["part"].to_numpy(), kept["label"].to_numpy(), []
     for (shard, exact), positions in row_groups(kept, ["shard", "exact"]):
         for chunk in np.split(positions, range(BLOCK_ROWS, len(positions), BLOCK_ROWS)):

@@ -12,30 +12,35 @@ from glyphline.functions.numbers import NUMBER
 
 # The smallest magnitude that a 32-bit float takes for infinity.
 _FLOAT_OVERFLOW = 2.0**128 - 2.0**103
+# Parsing needs about twenty times the size of its text as working space, so it takes this many rows at a time.
+_SLICE_ROWS = 1_000
 
 
 def feature_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Turn packed images, ``parsed_images`` or numeric arrays into a matrix of the valid ones, and say which."""
-    if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
-    valid, blocks = np.zeros(len(column), dtype=bool), []
-    for rows, lists in _number_lists(column):
-        fits = _as_mask(pc.equal(pc.list_value_length(lists), width))
-        block = lists.filter(fits).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-        finite = np.abs(block).max(axis=1).astype(np.float64) < _FLOAT_OVERFLOW
-        valid[rows[fits][finite]] = True
-        blocks.append((rows[fits][finite], block[finite]))
+    matrix, masks, n_valid = np.empty((len(column), width)), [], 0
+    for features, valid in feature_slices(column, width):
+        matrix[n_valid : n_valid + len(features)] = features
+        n_valid += len(features)
+        masks.append(valid)
+    return matrix[:n_valid], np.concatenate(masks)
 
-    matrix, places = np.empty((valid.sum(), width)), np.cumsum(valid) - 1
-    for rows, block in blocks:
-        matrix[places[rows]] = block
-    return matrix, valid
+
+def feature_slices(column: pa.Array | pa.ChunkedArray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``feature_matrix`` for one short run of rows after the other. An empty column gives a single empty run."""
+    for start in range(0, max(len(column), 1), _SLICE_ROWS):
+        yield _parse_slice(column.slice(start, _SLICE_ROWS), width)
+
+
+def byte_pixels(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The matrix with a byte for each value, and the rows for which that is exact."""
+    as_bytes = np.clip(matrix, 0, 255, out=np.empty(matrix.shape, np.uint8), casting="unsafe")
+    return as_bytes, (as_bytes == matrix).all(axis=1)
 
 
 def parsed_images(matrix: np.ndarray) -> pa.Array:
     """Each row as binary that needs no parsing: 0 and a byte per pixel if that is exact, or else 1 and doubles."""
-    as_bytes = np.clip(matrix, 0, 255).astype(np.uint8)
-    is_exact = (as_bytes == matrix).all(axis=1)
+    as_bytes, is_exact = byte_pixels(matrix)
     untagged = as_bytes[is_exact], matrix[~is_exact].view(np.uint8)
     lots = [np.insert(lot, 0, tag, axis=1) for tag, lot in enumerate(untagged)]
     rows = [pa.Array.from_buffers(pa.binary(lot.shape[1]), len(lot), [None, pa.py_buffer(lot.ravel())]) for lot in lots]
@@ -62,6 +67,23 @@ def row_groups(rows: pa.Table, keys: Sequence[str]) -> Iterator[tuple[tuple, np.
     return zip(key_values, (positions.values.to_numpy() for positions in groups["position_list"]))
 
 
+def _parse_slice(column: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    valid, blocks = np.zeros(len(column), dtype=bool), []
+    for rows, lists in _number_lists(column):
+        fits = _as_mask(pc.equal(pc.list_value_length(lists), width))
+        block = lists.filter(fits).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+        finite = np.abs(block).max(axis=1).astype(np.float64) < _FLOAT_OVERFLOW
+        valid[rows[fits][finite]] = True
+        blocks.append((rows[fits][finite], block[finite]))
+
+    matrix, places = np.empty((valid.sum(), width)), np.cumsum(valid) - 1
+    for rows, block in blocks:
+        matrix[places[rows]] = block
+    return matrix, valid
+
+
 def _number_lists(column: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
     """The rows that hold only numbers, in one or two lots: their positions and their values."""
     if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type):

@@ -34,6 +34,8 @@ _FIRST_RADIUS = 3.0
 _CURVATURE_DRIFT = 0.15
 _CURVATURE_PASSES = 6
 _INNER_ITERATIONS = 60
+# Rows are scaled this many at a time, so that they are never all copied in double precision.
+_SCALED_ROWS = 500
 
 # A row's size is its Euclidean length. Rows are counted by the power of two above it.
 _OCTAVES = 2.0 ** np.arange(-60, 160)
@@ -190,7 +192,9 @@ def _penalty(coefficients: np.ndarray) -> float:
 def _curvature(features: np.ndarray, errors: np.ndarray) -> Curvature:
     low, high = features.min(axis=0), features.max(axis=0)
     span = _span(low, high)
-    unit = ((features - low) / span).astype(np.float32)
+    unit = np.empty(features.shape, np.float32)
+    for start in range(0, len(features), _SCALED_ROWS):
+        unit[start : start + _SCALED_ROWS] = (features[start : start + _SCALED_ROWS] - low) / span
     row_weights = np.maximum(errors * (1 - errors), 1e-14).astype(np.float32, order="C")
     mass = row_weights.sum(axis=1)
     means = row_weights @ unit / mass[:, None]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -14,11 +15,11 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from glyphline.defaults import C_VALUE, IMAGE_WIDTH
-from glyphline.functions.blocks import BLOCK_SCHEMA, pack_blocks, unpack_blocks
+from glyphline.functions.blocks import BLOCK_SCHEMA, SMALL_BATCHES, pack_blocks, unpack_blocks
 from glyphline.functions.matrices import feature_matrix
 from glyphline.functions.newton import LossTerms, combine
 from glyphline.operators.training import MERGE_FAN_IN, Fit, Fitted, Run, fit_in_memory
-from glyphline.session import broadcast_if_small, materialize, shuffle_width
+from glyphline.session import broadcast_if_small, lend_settings, materialize, shuffle_width
 from glyphline.sources.registry import FIT_SCHEMA
 
 _FIT_FIELDS = {"model_name": pa.string(), "c_value": pa.float64()}
@@ -67,7 +68,8 @@ def fit_per_model(
     )
     if large.isEmpty():
         return fits
-    finished = _fit_sharded(rows.join(large, _FIT), width)
+    with lend_settings(examples.sparkSession, SMALL_BATCHES):
+        finished = _fit_sharded(rows.join(large, _FIT), width)
     return fits.unionByName(finished.mapInArrow(read_finished, FIT_SCHEMA))
 
 
@@ -75,13 +77,15 @@ def _fit_sharded(rows: DataFrame, width: int) -> DataFrame:
     """Advance all fits together until each is finished, and return their states.
 
     The states are a table, written anew after every pass. Shards stay where they are cached; trials travel to them.
+    Shards and terms are taken batch by batch, so a worker needs no more memory for many of them than for few.
     """
 
-    def pack(shard: pa.Table) -> pa.Table:
-        blocks = pack_blocks(shard, width)
-        for name in _FIT:
-            blocks = blocks.append_column(name, pa.repeat(shard[name][0], len(blocks)))
-        return blocks
+    def pack(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in shard:
+            blocks = pack_blocks(pa.table(batch), width)
+            for name in _FIT:
+                blocks = blocks.append_column(name, pa.repeat(batch[name][0], len(blocks)))
+            yield from blocks.to_batches()
 
     def begin(classes: pa.Table) -> pa.Table:
         sizes = dict(zip(classes["label"].to_pylist(), classes["n_rows"].to_pylist()))
@@ -108,7 +112,7 @@ def _fit_sharded(rows: DataFrame, width: int) -> DataFrame:
         )
         while most_shards := states.where("trial IS NOT NULL").agg(F.max("n_shards")).first()[0]:
             terms = _measure(blocks, states, most_shards, width)
-            both = states.groupBy(*_FIT).cogroup(terms.groupBy(*_FIT))
+            both = states.unionByName(terms, allowMissingColumns=True).groupBy(*_FIT)
             states = materialize(both.applyInArrow(_advance, from_arrow_schema(_STATES)))
     finally:
         blocks.unpersist()
@@ -118,12 +122,14 @@ def _fit_sharded(rows: DataFrame, width: int) -> DataFrame:
 def _measure(blocks: DataFrame, states: DataFrame, most_shards: int, width: int) -> DataFrame:
     """The terms of every running fit's shards, merged until no fit has more than ``MERGE_FAN_IN`` rows."""
 
-    def measure_shard(shard: pa.Table) -> pa.Table:
-        trial = cloudpickle.loads(_first(shard, "trial"))
-        return _terms_row(shard, reduce(combine, map(trial.measure, unpack_blocks(shard.to_batches(), width))))
+    def measure_shard(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head = next(shard)
+        trial = cloudpickle.loads(_first(head, "trial"))
+        yield _terms_row(head, reduce(combine, map(trial.measure, unpack_blocks(chain([head], shard), width))))
 
-    def merge(shards: pa.Table) -> pa.Table:
-        return _terms_row(shards, _total(shards))
+    def merge(shards: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head = next(shards)
+        yield _terms_row(head, reduce(_add_terms, chain([head], shards), None))
 
     measured = blocks.join(_trials_by_shard(states, most_shards).hint("merge"), _SHARD).groupBy(*_SHARD)
     terms = measured.applyInArrow(measure_shard, from_arrow_schema(_TERMS))
@@ -145,12 +151,19 @@ def _trials_by_shard(states: DataFrame, most_shards: int) -> DataFrame:
     return runs.selectExpr(*_FIT, "trial", f"explode(sequence(start, least(start + {step}, n_shards) - 1)) AS shard")
 
 
-def _advance(state: pa.Table, terms: pa.Table) -> pa.Table:
+def _advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The next state of a fit, from its state and its terms in any order."""
+    state = total = None
+    for batch in batches:
+        total = _add_terms(total, batch)
+        if len(own := batch.select(_STATES.names).filter(batch["state"].is_valid())):
+            state = own
     if _first(state, "trial") is None:
-        return state
+        yield state
+        return
     run = cloudpickle.loads(_first(state, "state"))
-    run.descent.advance(_total(terms))
-    return _state_row(_fit_key(state), _first(state, "n_shards"), run)
+    run.descent.advance(total)
+    yield from _state_row(_fit_key(state), _first(state, "n_shards"), run).to_batches()
 
 
 def _state_row(key: tuple, n_shards: int, run: Run) -> pa.Table:
@@ -158,17 +171,19 @@ def _state_row(key: tuple, n_shards: int, run: Run) -> pa.Table:
     return pa.table([[value] for value in (*key, n_shards, trial, cloudpickle.dumps(state))], schema=_STATES)
 
 
-def _terms_row(shard: pa.Table, terms: LossTerms) -> pa.Table:
-    return pa.table([*([_first(shard, key)] for key in _SHARD), [cloudpickle.dumps(terms)]], schema=_TERMS)
+def _terms_row(shard: pa.RecordBatch, terms: LossTerms) -> pa.RecordBatch:
+    return pa.record_batch([*([_first(shard, key)] for key in _SHARD), [cloudpickle.dumps(terms)]], schema=_TERMS)
 
 
-def _total(terms: pa.Table) -> LossTerms:
-    return reduce(combine, (cloudpickle.loads(packed.as_buffer()) for packed in terms["terms"]))
+def _add_terms(total: LossTerms | None, batch: pa.RecordBatch) -> LossTerms | None:
+    for terms in (cloudpickle.loads(packed.as_buffer()) for packed in batch["terms"] if packed.is_valid):
+        total = combine(total, terms) if total else terms
+    return total
 
 
-def _fit_key(group: pa.Table) -> tuple:
+def _fit_key(group: pa.Table | pa.RecordBatch) -> tuple:
     return tuple(_first(group, name) for name in _FIT)
 
 
-def _first(group: pa.Table, column: str):
+def _first(group: pa.Table | pa.RecordBatch, column: str):
     return group[column][0].as_py()
