@@ -23,11 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glyphline.defaults import C_VALUE, IMAGE_WIDTH, MAX_CLASSES
-from glyphline.functions.blocks import BLOCK_ROWS, BLOCK_SCHEMA, Block, pack_blocks, unpack_blocks
+from glyphline.functions.blocks import BLOCK_ROWS, BLOCK_SCHEMA, SMALL_BATCHES, Block, pack_blocks, unpack_blocks
 from glyphline.functions.linear import LinearModel, confusion_cells
 from glyphline.functions.newton import Curvature, Descent, LossTerms, combine, measure
 from glyphline.operators.metrics import macro_precision
-from glyphline.session import collect_bounded, shuffle_width
+from glyphline.session import collect_bounded, lend_settings, shuffle_width
 
 MERGE_FAN_IN = 64
 
@@ -207,7 +207,8 @@ class TrainingSet:
                     yield pa.record_batch([np.full(len(cells[0]), index), *cells], names)
 
         confusion = self._blocks.mapInArrow(count, ", ".join(f"{name} bigint" for name in names))
-        scores = dict(macro_precision(confusion, ["test"]).select("test", "score").collect()) if tests else {}
+        with lend_settings(confusion.sparkSession, SMALL_BATCHES):
+            scores = dict(macro_precision(confusion, ["test"]).select("test", "score").collect()) if tests else {}
         return [scores.get(index) for index in range(len(tests))]
 
     def _measure(self, runs: Sequence[Run]) -> list[LossTerms]:
@@ -231,7 +232,9 @@ class TrainingSet:
                 .repartitionById(min(tasks * len(runs), self._tasks), merge_id)
                 .mapInArrow(lambda batches: _write_terms(_read_terms(batches)), _TERMS_SCHEMA)
             )
-        totals = _add_by_key((index, terms) for (index, _), terms in _read_terms(partial.toArrow().to_batches()))
+        with lend_settings(partial.sparkSession, SMALL_BATCHES):
+            merged = partial.toArrow().to_batches()
+        totals = _add_by_key((index, terms) for (index, _), terms in _read_terms(merged))
         return [totals[index] for index in range(len(runs))]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from glyphline.defaults import IMAGE_WIDTH
 from glyphline.functions.images import img_verdict
-from glyphline.functions.matrices import feature_matrix, parsed_images, row_groups, spread
+from glyphline.functions.matrices import feature_slices, parsed_images, row_groups, spread
 from glyphline.operators.features import wide_to_positional
 from glyphline.session import materialize
 from glyphline.sources.files import check_wide_lines, read_headed_csv, read_lines, rejected_lines
@@ -60,12 +60,13 @@ def _parse_in_order(width: int) -> Column:
     def parse(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         counts = Counter()
         for splits, labels, imgs in batches:
-            features, valid = feature_matrix(imgs, width)
-            keys, places = pa.table({"split": splits, "label": labels}).filter(valid), np.empty(len(features), np.int64)
+            pieces, masks = zip(*((parsed_images(features), valid) for features, valid in feature_slices(imgs, width)))
+            parsed, valid = pa.concat_arrays(pieces), np.concatenate(masks)
+            keys, places = pa.table({"split": splits, "label": labels}).filter(valid), np.empty(len(parsed), np.int64)
             for key, rows in row_groups(keys, keys.column_names):
                 places[rows] = counts[key] + np.arange(len(rows))
                 counts[key] += len(rows)
-            fields = [spread(values, valid) for values in (parsed_images(features), pa.array(places))]
+            fields = [spread(values, valid) for values in (parsed, pa.array(places))]
             yield pa.StructArray.from_arrays(fields, ["img", "place_in_label"])
 
     parser = F.arrow_udf(parse, "img binary, place_in_label bigint").asNondeterministic()

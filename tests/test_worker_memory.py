@@ -9,6 +9,7 @@ from pyspark import cloudpickle
 
 from glyphline.functions import blocks, matrices
 from glyphline.operators import group_training, training
+from glyphline.plans import loading
 from tests import helpers
 
 
@@ -47,3 +48,37 @@ def test_the_terms_of_many_shards_are_added_up_as_they_arrive():
     descent = cloudpickle.loads(advanced["state"][0].as_py()).descent
     assert descent.passes == 1 and descent.objective == pytest.approx(0.01 * n_shards * terms.loss)
     assert max(held) < 4 * len(packed)
+
+
+def test_passes_get_the_blocks_of_a_large_partition_a_few_at_a_time(spark, monkeypatch):
+    unpack = training.unpack_blocks
+
+    def small(batch):
+        if batch.nbytes > 2 << 20:
+            raise MemoryError(f"Got a batch of {batch.nbytes} bytes.")
+        return batch
+
+    monkeypatch.setattr(training, "unpack_blocks", lambda batches, width: unpack(map(small, batches), width))
+    examples = spark.range(200_000).selectExpr("id % 2 AS label", "array_repeat(id % 2 * 99 + id % 97, 50) AS img")
+    settings = spark.conf.getAll
+    with training.TrainingSet(examples, width=50) as data:
+        [fitted] = data.fit([training.Fit(1e-5)])
+        assert data.macro_precisions([(fitted.model, 0)]) == [1.0]
+    assert fitted.class_sizes.tolist() == [100_000, 100_000] and spark.conf.getAll == settings
+
+
+def test_examples_are_loaded_in_short_runs_that_keep_their_order(spark, tmp_path, monkeypatch):
+    store = loading.parsed_images
+
+    def store_few(features):
+        if len(features) > 1_000:
+            raise MemoryError(f"Got {len(features)} rows at once.")
+        return store(features)
+
+    monkeypatch.setattr(loading, "parsed_images", store_few)
+    kept = [n for n in range(3_500) if not 900 <= n <= 2_100]
+    lines = "".join("7,1\n" if 900 <= n <= 2_100 else f"7,{n} 0\n" for n in range(3_500))
+    source = helpers.write_files(tmp_path / "in", {"a.csv": f"label,img\n{lines}"})
+    rows = loading.load_examples(spark, source, f"{tmp_path}/rejected", width=2).orderBy("place").toArrow()
+    assert matrices.feature_matrix(rows["img"], 2)[0][:, 0].tolist() == kept
+    assert rows["place_in_label"].to_pylist() == list(range(len(kept)))
