@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from glyphline.functions.matrices import feature_matrix, list_column, row_groups, spread
+from glyphline.functions.matrices import feature_slices, list_column, row_groups, spread
 
 
 @dataclass(frozen=True, eq=False)
@@ -105,8 +105,7 @@ def label_array(model: LinearModel) -> Column:
 
 def _image_function(compute: Callable[[np.ndarray], pa.Array], width: int, result_type: str):
     def score_images(imgs: pa.Array) -> pa.Array:
-        features, valid = feature_matrix(imgs, width)
-        return spread(compute(features), valid)
+        return pa.concat_arrays([spread(compute(features), valid) for features, valid in feature_slices(imgs, width)])
 
     # The mark stops Catalyst from copying the call into every filter on its result.
     return F.arrow_udf(score_images, result_type).asNondeterministic()

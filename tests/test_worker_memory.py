@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
-from glyphline.functions import blocks, matrices
+from glyphline.functions import blocks, linear, matrices
 from glyphline.operators import group_training, training
 from glyphline.plans import loading
 from tests import helpers
@@ -67,6 +67,17 @@ def test_passes_get_the_blocks_of_a_large_partition_a_few_at_a_time(spark, monke
     assert fitted.class_sizes.tolist() == [100_000, 100_000] and spark.conf.getAll == settings
 
 
+def test_a_batch_is_scored_in_short_runs_that_keep_their_places(spark):
+    def first_pixels(features):
+        if len(features) > 1_000:
+            raise MemoryError(f"Got {len(features)} rows at once.")
+        return pa.array(features[:, 0])
+
+    rows = spark.range(0, 3_500, 1, 1).selectExpr("id", "if(id BETWEEN 900 AND 2100, NULL, id || ' 0') AS img")
+    scored = rows.select("id", linear._image_function(first_pixels, 2, "double")("img"))
+    assert scored.collect() == [(n, None if 900 <= n <= 2_100 else n) for n in range(3_500)]
+
+
 def test_examples_are_loaded_in_short_runs_that_keep_their_order(spark, tmp_path, monkeypatch):
     store = loading.parsed_images
 
